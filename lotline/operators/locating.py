@@ -17,6 +17,7 @@ from lotline.runtime import checkpoint, in_parallel
 BY_PARCEL, BY_ADDRESS, BY_ADDRESS_PARCEL, BY_STREET = LOOKUPS = ("geocode", "fulladdr", "a.parcelid", "TH/C")
 
 LOCATION = ("notes", "match_fid", "x", "y")
+LOCATION_SCHEMA = "notes string, match_fid bigint, x double, y double"
 
 
 def _lowest_fid(lookup: str, fid: str = "fid") -> str:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lotline.runtime import checkpoint_observed, shuffle_partitions
 
@@ -80,12 +80,15 @@ def _fixed_bytes(kind: DataType) -> int | None:
     if isinstance(kind, StructType):
         sizes = [_fixed_bytes(field.dataType) for field in kind]
         return None if None in sizes else 16 + sum(sizes)
-    return None if isinstance(kind, (StringType, BinaryType, ArrayType)) else 8
+    return None if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)) else 8
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
     if fixed := _fixed_bytes(kind):
         return f"{fixed}L"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(f"map_entries({value})", ArrayType(entry))
     if isinstance(kind, StructType):
         content = " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif not isinstance(kind, ArrayType):

@@ -44,14 +44,19 @@ def is_removed(geocode: str = "geocode") -> Column:
     return F.col(geocode).eqNullSafe(REMOVAL_MARK)
 
 
-def mark_corrections(permits: DataFrame, overrides: DataFrame) -> DataFrame:
+def correction_lookup(overrides: DataFrame) -> Lookup:
+    """Prepare ``active_overrides`` for joining."""
+    corrections = overrides.selectExpr("permit_number", "struct(line_id, address, geocode) AS correction")
+    return Lookup.build(corrections, "permit_number")
+
+
+def mark_corrections(permits: DataFrame, corrections: Lookup) -> DataFrame:
     """Replace address and geocode of the permits that have an override, also by an empty value.
 
     An emptied geocode is how clerks force a match by address. Adds ``old_geocode``, ``override_line_id`` (null
     without an override) and ``removed``.
     """
-    corrections = overrides.selectExpr("permit_number", "struct(line_id, address, geocode) AS correction")
-    joined = Lookup.build(corrections, "permit_number").join(permits)
+    joined = corrections.join(permits)
     corrected = joined.withColumns(
         {
             "old_geocode": joined["geocode"],
@@ -65,7 +70,7 @@ def mark_corrections(permits: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def correct_permits(permits: DataFrame, overrides: DataFrame) -> DataFrame:
     """The permits after their overrides, without those marked for removal. Adds ``old_geocode`` and ``overridden``."""
-    surviving = mark_corrections(permits, overrides).filter("NOT removed")
+    surviving = mark_corrections(permits, correction_lookup(overrides)).filter("NOT removed")
     return surviving.selectExpr(*permits.columns, "old_geocode", "override_line_id IS NOT NULL AS overridden")
 
 

@@ -13,6 +13,7 @@ from lotline.operators.frames import first_by, union_all
 JURISDICTIONS = ("city", "county")
 SUMMARY_KEY = ("year", "jurisdiction")
 MEASURES = ("tot_permits", "tot_dwellings", "sd", "dup_units", "dup_permits", "md_units", "md_permits")
+SUMMARY_SCHEMA = ", ".join(["year int", "jurisdiction string", *(f"{measure} bigint" for measure in MEASURES)])
 
 
 def size_measures(classed_by: str = "dwellings", n_permits: str = "1L") -> list[Column]:

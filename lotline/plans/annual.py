@@ -16,8 +16,10 @@ from lotline.plans.inputs import CORE_COLUMNS, Inputs, Measurement
 from lotline.plans.publishing import YearlyTables, checkpoint_with_years, read_summary, seed_summary, update_summary
 from lotline.rules import DEFAULT_RULES, Rules
 from lotline.runtime import checkpoint, in_parallel
+from lotline.sources import files
 from lotline.sources.store import Store, years_of
 
+_RUNS_TABLE = "city/runs"
 _FINISHED_TABLE = "city/finished_years"
 
 
@@ -131,22 +133,33 @@ def finish_annual_reports(
     of finished years are dropped at the scan.
     """
     inputs, store = Inputs(spark, data_dir, years=years), Store.open(spark, out_dir)
-    finished = dict(finished_years(store).collect())
-    pending = inputs.city_permits().filter(~F.col("year").isin(list(finished)))
-    publish_years(store, inputs.measured(pending.select(*CORE_COLUMNS)), max(finished.values(), default=0) + 1)
+    run_no = start_run(store)
+    pending = inputs.city_permits().filter(~F.col("year").isin(years_of(finished_years(store))))
+    close_years(store, publish_density(store, inputs.measured(pending.select(*CORE_COLUMNS))), run_no)
     return published_years(store)
 
 
-def publish_years(store: Store, measured: Measurement, run_no: int) -> None:
-    """Write the density rows of some years, then their summary rows, and then record them as finished."""
+def start_run(store: Store) -> int:
+    """Note in the store that a run has begun, and give its number."""
+    run_no = len(files.matching(store.spark, store.path(f"{_RUNS_TABLE}/run_no=*"))) + 1
+    started = store.spark.range(1, numPartitions=1).select(F.current_timestamp().alias("started_at"))
+    store.write(f"{_RUNS_TABLE}/run_no={run_no}", started)
+    return run_no
+
+
+def publish_density(store: Store, measured: Measurement) -> DataFrame:
+    """Replace the density rows of the measured years, and give the summary rows that are still to be written."""
     permits, years = checkpoint_with_years(measured.permits)
-    if not years:
-        return
     summary, _ = in_parallel(
         store.spark,
         lambda: checkpoint(permits.groupBy("year").agg(*size_measures())),
         lambda: YearlyTables(store.within("city"), years).write_density(density_rows(permits), measured.located),
     )
+    return summary
+
+
+def close_years(store: Store, summary: DataFrame, run_no: int) -> None:
+    """Write the summary rows of some years, and only then record them as finished."""
     update_summary(store, "city", summary)
     store.replace_years(_FINISHED_TABLE, summary.select("year", F.lit(run_no).alias("finished_in_run")))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from lotline.operators.city import PERMIT
 from lotline.operators.density import multipoints
 from lotline.operators.locating import unlocated
-from lotline.operators.summaries import MEASURES, SUMMARY_KEY, zero_rows
+from lotline.operators.summaries import MEASURES, SUMMARY_KEY, SUMMARY_SCHEMA, zero_rows
 from lotline.runtime import checkpoint, checkpoint_observed, in_parallel
 from lotline.sources.store import PARQUET, FileFormat, Store
 
@@ -71,5 +71,4 @@ def update_summary(store: Store, jurisdiction: str, yearly: DataFrame) -> None:
 
 
 def read_summary(store: Store) -> DataFrame:
-    columns = ["year int", "jurisdiction string", *(f"{measure} bigint" for measure in MEASURES)]
-    return store.read(SUMMARY_TABLE, StructType.fromDDL(", ".join(columns)))
+    return store.read(SUMMARY_TABLE, StructType.fromDDL(SUMMARY_SCHEMA))

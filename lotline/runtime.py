@@ -23,14 +23,24 @@ def start_session(name: str = "lotline", settings: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def tune(spark: SparkSession) -> None:
-    """Size shuffles for the cluster at hand. A setting that the session already has is left alone."""
-    defaults = {
-        # Rows here are narrow but costly to process, so even a small shuffle is worth all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    """Fit shuffles and streaming state to the cluster at hand. A setting that the session has is left alone."""
+    # Rows here are narrow but costly to process, so even a small shuffle is worth all cores.
+    defaults = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(cores)
+    else:
+        defaults["spark.sql.shuffle.partitions"] = str(max(4 * cores, 200))
+        # Streaming state never expires here, so it is kept off the heap.
+        defaults["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+        defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
@@ -45,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lotline-")
     if not in_use:

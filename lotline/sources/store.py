@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.runtime import new_folder
@@ -26,7 +27,7 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"})
 TEXT = FileFormat("text")
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 # Null is written as an empty field and '' as a quoted one. The reader tells them apart only if its own stand-in for
@@ -64,10 +65,13 @@ class Store:
     def read(self, table: str, schema: StructType, file_format: FileFormat = PARQUET) -> DataFrame:
         """The table with a declared schema, which for CSV must be the one written. A missing table is empty."""
         if not self.has(table):
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.empty(schema)
         reader = self.spark.read.format(file_format.name).options(**file_format.read_options).schema(schema)
         return reader.load(self.path(table)).select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
+    def empty(self, schema: StructType) -> DataFrame:
+        return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
     def write(self, table: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> None:
         """Replace the whole table."""
         _writer(rows, file_format).save(self.path(table))
