@@ -7,6 +7,7 @@ from lotline.functions.geometry import let, ring_edges_sql
 
 # Up to this many edges, testing all of them is cheaper than sorting them into bands.
 _EDGES_WITHOUT_BANDS = 24
+_FINE_BANDS = 3
 
 
 def _side(edge: str, x: str, y: str) -> str:
@@ -14,14 +15,15 @@ def _side(edge: str, x: str, y: str) -> str:
     return f"signum(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
 
-def _ray_crosses(edge: str, x: str, y: str) -> str:
-    return f"{edge}.y1 <= {y} AND {y} < {edge}.y2 AND {_side(edge, x, y)} > 0"
-
-
-def _lies_on(edge: str, x: str, y: str) -> str:
+def _touches(edges: str, x: str, y: str) -> str:
+    """Even-odd rule: each edge that a ray to the east crosses flips the sign, and one under the point zeroes it."""
+    side, flipped = _side("e", x, y), f"IF({y} < e.y2, -sign, sign)"
     return f"""
-        {edge}.y1 <= {y} AND {y} <= {edge}.y2
-        AND least({edge}.x1, {edge}.x2) <= {x} AND {x} <= greatest({edge}.x1, {edge}.x2) AND {_side(edge, x, y)} = 0"""
+        aggregate({edges}, 1, (sign, e) -> CASE
+          WHEN {y} < e.y1 OR {y} > e.y2 OR {x} > e.x1 AND {x} > e.x2 THEN sign
+          WHEN {x} < e.x1 AND {x} < e.x2 OR {side} > 0 THEN {flipped}
+          WHEN {side} = 0 THEN 0
+          ELSE sign END) <= 0"""
 
 
 def _ends_sides(line: str, edge: str) -> str:
@@ -34,46 +36,63 @@ def _band_no(y: str, low: str, high: str, n_bands: str) -> str:
 
 
 def _bands(edges: str, low: str, high: str) -> str:
-    n_bands = f"CAST(sqrt(size({edges})) AS int)"
+    """The edges that reach into each of a few times sqrt(n) level bands, sorted first coarsely and then finely."""
+    n_coarse = f"CAST(sqrt(size({edges})) AS int)"
+    n_bands = f"({n_coarse} * {_FINE_BANDS})"
     reaches = f"""
         transform({edges}, e -> named_struct(
           'lowest', {_band_no("e.y1", low, high, n_bands)},
           'highest', {_band_no("e.y2", low, high, n_bands)},
           'edge', e))"""
-    sorted_into_bands = f"""
-        transform(sequence(0, {n_bands} - 1), n -> filter(reaches, r -> r.lowest <= n AND n <= r.highest).edge)"""
-    return f"""
-        IF(size({edges}) <= {_EDGES_WITHOUT_BANDS} OR {low} = {high},
-           array({edges}),
-           {let("reaches", reaches, sorted_into_bands)})"""
+    coarse = f"filter(reaches, r -> r.lowest < base + {_FINE_BANDS} AND base <= r.highest)"
+    fine = f"""
+        transform(sequence(base, base + {_FINE_BANDS - 1}), n ->
+          filter(coarse, r -> r.lowest <= n AND n <= r.highest).edge)"""
+    bands = f"flatten(transform(sequence(0, {n_bands} - 1, {_FINE_BANDS}), base -> {let('coarse', coarse, fine)}))"
+    return let("reaches", reaches, bands)
 
 
 def edge_bands(edges: str, min_y: str, max_y: str) -> Column:
-    """Sort a polygon's n edges into about sqrt(n) level bands, so that a point is tested against one band only."""
-    return F.expr(_bands(edges, min_y, max_y))
+    """Prepare a polygon for ``touches_band``: an array of level bands, each with the ``edges`` that reach into it.
+
+    A long outline gets many bands, and each notes its ``stretches``: from where to where it has edges at all, and a
+    middle part without edges that is inside. Most points are settled by those four numbers.
+    """
+    wests, easts = "array_min(concat(band.x1, band.x2))", "array_max(concat(band.x1, band.x2))"
+    gap = f"""named_struct(
+        'west', array_max(transform(band, e -> IF(e.x1 <= middle, greatest(e.x1, e.x2), NULL))),
+        'east', array_min(transform(band, e -> IF(e.x1 > middle, least(e.x1, e.x2), NULL))),
+        'y', {min_y} + ({max_y} - {min_y}) * (band_no + 0.5D) / size(bands))"""
+    is_inside = let("x", "(gap.west + gap.east) / 2", _touches("band", "x", "gap.y"))
+    stretches = f"""named_struct(
+        'west', {wests}, 'east', {easts}, 'inside_from', gap.west, 'inside_to', IF({is_inside}, gap.east, NULL))"""
+    described = f"""
+        transform(bands, (band, band_no) -> named_struct(
+          'edges', band, 'stretches', {let("middle", f"({wests} + {easts}) / 2", let("gap", gap, stretches))}))"""
+    return F.expr(f"""
+        IF(size({edges}) <= {_EDGES_WITHOUT_BANDS},
+           array(named_struct('edges', {edges}, 'stretches', NULL)),
+           {let("bands", _bands(edges, min_y, max_y), described)})""")
 
 
 def band_at(bands: str, min_y: str, max_y: str, y: str) -> Column:
-    """The one of ``edge_bands`` that has all edges at a height between ``min_y`` and ``max_y``."""
+    """The one of ``edge_bands`` for a height between ``min_y`` and ``max_y``."""
     return F.expr(f"{bands}[{_band_no(y, min_y, max_y, f'size({bands})')}]")
 
 
-def ray_crosses(edge: str, x: str, y: str) -> Column:
-    """Whether a ray from the point to the east crosses the edge. A vertex counts with the edge above it."""
-    return F.expr(_ray_crosses(edge, x, y))
-
-
-def lies_on(edge: str, x: str, y: str) -> Column:
-    return F.expr(_lies_on(edge, x, y))
+def touches_band(band: str, x: str, y: str) -> Column:
+    """Whether a point lies in or on a polygon, given the ``band_at`` the point's height."""
+    return F.expr(f"""
+        CASE
+          WHEN {x} < {band}.stretches.west OR {x} > {band}.stretches.east THEN false
+          WHEN {x} > {band}.stretches.inside_from AND {x} < {band}.stretches.inside_to THEN true
+          ELSE {_touches(f"{band}.edges", x, y)}
+        END""")
 
 
 def any_touches(points: str, outlines: str) -> Column:
     """Whether one of an array of points lies in or on a shape that is given by its ``shape_outlines``."""
-    level_edges = "filter(outline, e -> e.y1 <= spot.y AND spot.y <= e.y2)"
-    verdict = f"""
-        size(filter(level, e -> {_ray_crosses("e", "spot.x", "spot.y")})) % 2 = 1
-        OR exists(level, e -> {_lies_on("e", "spot.x", "spot.y")})"""
-    return F.expr(f"exists({points}, spot -> exists({outlines}, outline -> {let('level', level_edges, verdict)}))")
+    return F.expr(f"exists({points}, spot -> exists({outlines}, outline -> {_touches('outline', 'spot.x', 'spot.y')}))")
 
 
 def edges_meet(one: str, other: str) -> Column:
@@ -99,9 +118,10 @@ def crosses_itself(shape: str) -> Column:
     within_band = f"""
         exists(band, one -> exists(band, other -> one.y1 <= other.y1 AND other.y1 < one.y2
           AND {_ends_sides("one", "other")} < 0 AND {_ends_sides("other", "one")} < 0))"""
-    within_ring = let(
-        "outline",
-        f"named_struct('edges', {ring_edges_sql('ring')}, 'low', array_min(ring.y), 'high', array_max(ring.y))",
-        f"exists({_bands('outline.edges', 'outline.low', 'outline.high')}, band -> {within_band})",
-    )
+    bands = f"""
+        IF(size(outline.edges) <= {_EDGES_WITHOUT_BANDS} OR outline.low = outline.high,
+           array(outline.edges),
+           {_bands("outline.edges", "outline.low", "outline.high")})"""
+    outline = f"named_struct('edges', {ring_edges_sql('ring')}, 'low', array_min(ring.y), 'high', array_max(ring.y))"
+    within_ring = let("outline", outline, f"exists({bands}, band -> {within_band})")
     return F.expr(f"exists(flatten({shape}), ring -> {within_ring})")

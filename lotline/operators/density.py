@@ -1,6 +1,7 @@
 """Dwelling units per acre ("duac") for permits, parcels and projects."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from lotline.functions.permits import acres, lift_zero_density, units_per_acre
 from lotline.operators.city import PERMIT
 from lotline.operators.frames import MAX_PART_SIZE, collect_in_parts, first_by, union_all
 from lotline.operators.lookup import Lookup
-from lotline.operators.spatial_join import usable_shapes
+from lotline.operators.spatial_join import ShapeGrid, usable_shapes
 
 DENSITY_MEASURES = ("geocode", "address", "dwellings", "n_parcels", "acres", "duac")
 
@@ -38,9 +39,27 @@ def measure_permits(located: DataFrame, touched_stacks: DataFrame, keys: Sequenc
     return permits.select(*keys, *DENSITY_MEASURES, "row_sum", "unlocated_rows")
 
 
-def density_rows(measured: DataFrame) -> DataFrame:
-    """The measured permits that touch a parcel."""
-    return measured.filter("n_parcels > 0").drop("row_sum", "unlocated_rows")
+@dataclass(frozen=True)
+class Measurement:
+    """Located permit rows, the parcel stacks that each permit touches, and the permits measured on them."""
+
+    located: DataFrame
+    touched_stacks: DataFrame
+    permits: DataFrame
+    keys: Sequence[str]
+
+    @classmethod
+    def of(cls, located: DataFrame, stacks: ShapeGrid, keys: Sequence[str] = PERMIT) -> "Measurement":
+        return cls.on_stacks(located, stacks.touching(located, keys), keys)
+
+    @classmethod
+    def on_stacks(cls, located: DataFrame, touched: DataFrame, keys: Sequence[str] = PERMIT) -> "Measurement":
+        return cls(located, touched, measure_permits(located, touched, keys), keys)
+
+    @property
+    def density(self) -> DataFrame:
+        """The permits that touch a parcel."""
+        return self.permits.filter("n_parcels > 0").select(*self.keys, *DENSITY_MEASURES)
 
 
 def multipoints(located: DataFrame, keys: Sequence[str] = PERMIT, part_size: int = MAX_PART_SIZE) -> DataFrame:

@@ -19,6 +19,8 @@ BY_PARCEL, BY_ADDRESS, BY_ADDRESS_PARCEL, BY_STREET = LOOKUPS = ("geocode", "ful
 LOCATION = ("notes", "match_fid", "x", "y")
 LOCATION_SCHEMA = "notes string, match_fid bigint, x double, y double"
 
+_ON_PARCEL = f"(_match_geocode.rank <=> {LOOKUPS.index(BY_PARCEL)})"
+
 
 def _lowest_fid(lookup: str, fid: str = "fid") -> str:
     """An aggregate for a key's match. Its parts have a fixed width, which lets Spark aggregate by hashing."""
@@ -80,8 +82,7 @@ class Gazetteer:
         else:
             # Most rows are settled by their parcel and need not go through two more shuffles.
             tried = checkpoint(tried)
-            settled = F.expr(f"_match_geocode.rank <=> {LOOKUPS.index(BY_PARCEL)}")
-            tried = union_all(tried.filter(settled), self._try_addresses(tried.filter(~settled)))
+            tried = union_all(tried.filter(_ON_PARCEL), self._try_addresses(tried.filter(f"NOT {_ON_PARCEL}")))
         best = tried.withColumn("_best", F.least(*(name for name in tried.columns if name.startswith("_match_"))))
         notes = F.get(F.lit(list(LOOKUPS)), "_best.rank").alias("notes")
         return best.select(*permits.columns, notes, "_best.match_fid", "_best.x", "_best.y")
@@ -89,7 +90,7 @@ class Gazetteer:
     def _try_addresses(self, rows: DataFrame) -> DataFrame:
         if self.by_street is None:
             return self.by_address.join(rows)
-        keyed = with_costly_column(rows, "_street", street_keys("address"))
+        keyed = with_costly_column(rows, "_street", F.when(F.expr(f"NOT {_ON_PARCEL}"), street_keys("address")))
         return self.by_street.join(self.by_address.join(keyed, key_source=rows), key_source=keyed)
 
     def with_address_point(self, rows: DataFrame) -> DataFrame:

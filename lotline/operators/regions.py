@@ -23,8 +23,13 @@ def region_grid(shapes: DataFrame, name_column: str = "name") -> ShapeGrid:
 
 
 def region_members(density: DataFrame, located: DataFrame, regions: ShapeGrid) -> DataFrame:
-    """Each density row once with every region that one of its points touches."""
-    return regions.touching(located, PERMIT).join(density, list(PERMIT))
+    """Each density row once with every region that one of its points touches.
+
+    A permit's regions travel as one set, which can't outgrow the list of regions, so one shuffle serves both to
+    remove repeats and to join.
+    """
+    touched = regions.hits(located).groupBy(*PERMIT).agg(F.collect_set(F.struct(*REGION)).alias("regions"))
+    return density.join(touched, list(PERMIT)).select(*density.columns, F.inline("regions"))
 
 
 def class_totals(members: DataFrame) -> DataFrame:

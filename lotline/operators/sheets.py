@@ -1,7 +1,5 @@
 """Sheets as rows of ``source_file``, ``row_no`` and ``cells``, where every file has its own header."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,9 +84,3 @@ def layout_report(sheet_rows: DataFrame) -> DataFrame:
 def names_not_in(names: str | Column, others: str | Column) -> Column:
     """The difference of two arrays of names, sorted and joined with commas."""
     return F.array_join(F.sort_array(F.array_except(names, others)), ",")
-
-
-def drop_empty_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Drop the columns of a table that are null in every row, except those to ``keep``. Takes one pass."""
-    counts = rows.select(*(F.count(rows[position]) for position in range(len(rows.columns)))).first()
-    return rows.drop(*(name for name, count in zip(rows.columns, counts, strict=True) if not count and name not in keep))

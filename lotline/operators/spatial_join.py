@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.geometry import BOX, bounding_box, is_usable_point, polygon_edges, shape_area
-from lotline.functions.topology import band_at, edge_bands, lies_on, ray_crosses
+from lotline.functions.topology import band_at, edge_bands, touches_band
 from lotline.operators.frames import with_costly_column
 from lotline.operators.lookup import Lookup, total_bytes
 from lotline.runtime import checkpoint_observed
@@ -88,28 +88,21 @@ class ShapeGrid:
         polygons = (
             shapes.selectExpr("* EXCEPT (geometry)", "explode(geometry) AS polygon")
             .withColumns({"edges": polygon_edges("polygon"), **bounding_box("flatten(polygon)")})
-            .withColumns({"polygon_id": F.xxhash64("edges"), "bands": edge_bands("edges", "min_y", "max_y")})
+            .withColumn("bands", edge_bands("edges", "min_y", "max_y"))
             .drop("polygon", "edges")
         )
         return cls(BoxGrid.build(polygons, cells_across), tuple(name for name in shapes.columns if name != "geometry"))
 
-    def touching(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each value of ``keys`` once with the columns of each shape that one of its points ``x``, ``y`` touches.
-
-        Edges count and holes don't. A point is inside if a ray to the east crosses an odd number of edges. The edges
-        are unnested and counted by an aggregate, which runs as generated code, several times faster than a lambda.
-        """
+    def hits(self, points: DataFrame) -> DataFrame:
+        """Rows that have ``x`` and ``y``, with the attributes of each polygon they touch. Edges count; holes don't."""
         band = band_at("bands", "min_y", "max_y", "y")
-        edges = self.polygons.containing(points).select("*", F.posexplode(band).alias("edge_no", "edge"))
-        tested = edges.withColumns({"crossed": ray_crosses("edge", "x", "y"), "on_edge": lies_on("edge", "x", "y")})
-        # Copies of a point or polygon multiply its crossings; the first edge of the band tells by how much.
-        touches = F.expr("bool_or(on_edge) OR count_if(crossed) DIV count_if(edge_no = 0) % 2 = 1 AS touches")
-        verdicts = (
-            tested.filter("edge_no = 0 OR crossed OR on_edge")
-            .groupBy(*keys, "x", "y", "polygon_id", *self.attributes)
-            .agg(touches)
-        )
-        return verdicts.filter("touches").select(*keys, *self.attributes).distinct()
+        # This keeps the exact test out of the join, which can then run as generated code.
+        candidates = with_costly_column(self.polygons.containing(points), "_band", band)
+        return candidates.filter(touches_band("_band", "x", "y")).select(*points.columns, *self.attributes)
+
+    def touching(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each value of ``keys`` once with the attributes of each shape that one of its points touches."""
+        return self.hits(points).select(*keys, *self.attributes).distinct()
 
 
 def meeting_boxes(boxes: DataFrame, id_column: str) -> DataFrame:

@@ -15,6 +15,8 @@ SUMMARY_KEY = ("year", "jurisdiction")
 MEASURES = ("tot_permits", "tot_dwellings", "sd", "dup_units", "dup_permits", "md_units", "md_permits")
 SUMMARY_SCHEMA = ", ".join(["year int", "jurisdiction string", *(f"{measure} bigint" for measure in MEASURES)])
 
+_CLASSED_DWELLINGS = "coalesce(sd, 0) + coalesce(dup_units, 0) + coalesce(md_units, 0)"
+
 
 def size_measures(classed_by: str = "dwellings", n_permits: str = "1L") -> list[Column]:
     """The aggregates of ``MEASURES`` over rows that each stand for ``n_permits`` permits. An empty class sums to null.
@@ -40,9 +42,9 @@ def size_measures(classed_by: str = "dwellings", n_permits: str = "1L") -> list[
     return [F.expr(formula).alias(name) for name, formula in zip(MEASURES, formulas, strict=True)]
 
 
-def is_balanced() -> Column:
+def _is_balanced() -> Column:
     """Whether single, duplex and multi dwellings add up to a summary row's total."""
-    return F.expr("coalesce(tot_dwellings, 0) = coalesce(sd, 0) + coalesce(dup_units, 0) + coalesce(md_units, 0)")
+    return F.expr(f"coalesce(tot_dwellings, 0) = {_CLASSED_DWELLINGS} AS balanced")
 
 
 def summarize_run(measured: DataFrame, keys: Sequence[str], classed_by: str = "dwellings") -> DataFrame:
@@ -56,7 +58,18 @@ def summarize_run(measured: DataFrame, keys: Sequence[str], classed_by: str = "d
     totals = measured.groupBy(*keys).agg(
         *size_measures(classed_by), *(F.expr(formula).alias(name) for name, formula in checks.items())
     )
-    return totals.select(*keys, *MEASURES, is_balanced().alias("balanced"), *checks)
+    return totals.select(*keys, *MEASURES, _is_balanced(), *checks)
+
+
+def reconcile(permits: DataFrame) -> DataFrame:
+    """Per year and jurisdiction of the register, total dwellings beside those in a size class and those in none."""
+    totals = permits.groupBy(*SUMMARY_KEY).agg(
+        *size_measures(),
+        F.expr("sum(least(dwellings, 0)) AS lost_dwellings"),
+        F.expr("count_if(dwellings IS NULL) AS review_permits"),
+    )
+    classed = F.expr(_CLASSED_DWELLINGS).alias("classed_dwellings")
+    return totals.select(*SUMMARY_KEY, "tot_dwellings", classed, "lost_dwellings", "review_permits", _is_balanced())
 
 
 def zero_rows(years: DataFrame) -> DataFrame:

@@ -7,60 +7,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.operators import city, county
-from lotline.operators.density import density_rows
+from lotline.operators import city, county, overrides
+from lotline.operators.density import Measurement
 from lotline.operators.quality import warn_if_any
 from lotline.operators.summaries import JURISDICTIONS, SUMMARY_KEY, size_measures, summarize_run
 from lotline.plans.cleaning import quarantine_city_lines, quarantine_county_lines
-from lotline.plans.inputs import CORE_COLUMNS, Inputs, Measurement
-from lotline.plans.publishing import YearlyTables, checkpoint_with_years, read_summary, seed_summary, update_summary
+from lotline.plans.inputs import CORE_COLUMNS, Inputs
+from lotline.plans.publishing import (
+    DensityTable,
+    YearlyTables,
+    checkpoint_with_years,
+    read_summary,
+    seed_summary,
+    update_summary,
+)
 from lotline.rules import DEFAULT_RULES, Rules
 from lotline.runtime import checkpoint, in_parallel
-from lotline.sources import files
 from lotline.sources.store import Store, years_of
 
 _RUNS_TABLE = "city/runs"
 _FINISHED_TABLE = "city/finished_years"
 
 
-def _analyse(
-    inputs: Inputs,
-    store: Store,
-    jurisdiction: str,
-    permits: DataFrame,
-    street_lookup: bool = True,
-    classed_by: str = "dwellings",
-) -> DataFrame:
+def _analyse(inputs: Inputs, store: Store, jurisdiction: str, cleaned: DataFrame, by_rows: bool = False) -> DataFrame:
     """Locate, measure and total cleaned rows, publishing each stage. The summary rows are written last."""
     (permits, years), gazetteer, parcels = in_parallel(
         inputs.spark,
-        lambda: checkpoint_with_years(permits, inputs.years),
-        lambda: inputs.gazetteer(street_lookup),
+        lambda: checkpoint_with_years(cleaned, inputs.years),
+        lambda: inputs.gazetteer(street_lookup=not by_rows),
         inputs.parcel_grid,
     )
     tables = YearlyTables(store.within(jurisdiction), years)
     located = checkpoint(gazetteer.locate(permits))
 
     def measure_and_total() -> DataFrame:
-        measured = Measurement.of(located, parcels).checkpointed()
-        totals = summarize_run(measured.permits.withColumn("jurisdiction", F.lit(jurisdiction)), SUMMARY_KEY, classed_by)
-        steps = [lambda: checkpoint(totals), lambda: tables.write_density(measured.density, located)]
+        density = DensityTable.prepare(Measurement.of(located, parcels), years)
+        measured = density.measured.permits.withColumn("jurisdiction", F.lit(jurisdiction))
+        totals = summarize_run(measured, SUMMARY_KEY, classed_by="row_sum" if by_rows else "dwellings")
+        steps = [lambda: checkpoint(totals), lambda: density.write(tables)]
         if "needs_review" in permits.columns:
-            uncounted = measured.permits.filter("dwellings IS NULL").select(*city.PERMIT, "address")
+            uncounted = measured.filter("dwellings IS NULL").select(*city.PERMIT, "address")
             steps.append(lambda: tables.write("needs_review", uncounted.hint("rebalance", "year")))
         return in_parallel(inputs.spark, *steps)[0]
 
     summary, _ = in_parallel(inputs.spark, measure_and_total, lambda: tables.write_located(permits, located))
-    update_summary(store, jurisdiction, summary)
-    warn_if_any(summary.filter("NOT balanced").select("year"), f"The {jurisdiction}'s size classes don't add up in years")
+    update_summary(store, jurisdiction, summary, years)
+    warn_if_any(summary.filter("NOT balanced").select("year"), f"Years whose {jurisdiction} classes don't add up")
     return summary
 
 
-def _analyse_city(inputs: Inputs, out_dir: str | None, **variant) -> DataFrame:
-    store = Store.open(inputs.spark, out_dir)
+def _analyse_city(inputs: Inputs, out_dir: str | None, by_rows: bool = False, corrected: bool = False) -> DataFrame:
+    store, permits = Store.open(inputs.spark, out_dir), inputs.city_permits()
+    if corrected:
+        permits = overrides.correct_permits(checkpoint(permits), overrides.active_overrides(inputs.table("override_lines")))
     summary, _ = in_parallel(
         inputs.spark,
-        lambda: _analyse(inputs, store, "city", inputs.city_permits(), **variant),
+        lambda: _analyse(inputs, store, "city", permits, by_rows),
         lambda: quarantine_city_lines(inputs, store.within("city")),
     )
     return summary.drop("review_permits")
@@ -71,10 +73,11 @@ def city_annual_report(
     data_dir: str,
     out_dir: str | None = None,
     years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the city's whole analysis: clean, locate with four lookups, measure density, total and reconcile."""
-    return _analyse_city(Inputs(spark, data_dir, rules, years), out_dir)
+    return _analyse_city(Inputs(spark, data_dir, rules, years, layer_dir), out_dir)
 
 
 def city_annual_report_by_rows(
@@ -82,6 +85,7 @@ def city_annual_report_by_rows(
     data_dir: str,
     out_dir: str | None = None,
     years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the city's analysis the way older figures were made, for comparison with them.
@@ -89,7 +93,19 @@ def city_annual_report_by_rows(
     It uses three lookups and tests the single and multi classes on the sum over a permit's rows, so a house on two
     parcels is in no class and a duplex on two parcels is in two.
     """
-    return _analyse_city(Inputs(spark, data_dir, rules, years), out_dir, street_lookup=False, classed_by="row_sum")
+    return _analyse_city(Inputs(spark, data_dir, rules, years, layer_dir), out_dir, by_rows=True)
+
+
+def corrected_annual_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Run the city's whole analysis on the permits as the hand-kept corrections leave them."""
+    return _analyse_city(Inputs(spark, data_dir, rules, years, layer_dir), out_dir, corrected=True)
 
 
 def county_annual_report(
@@ -97,10 +113,11 @@ def county_annual_report(
     data_dir: str,
     out_dir: str | None = None,
     years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the county's whole analysis, and list the permits whose dwellings someone has to look up."""
-    inputs, store = Inputs(spark, data_dir, rules, years), Store.open(spark, out_dir)
+    inputs, store = Inputs(spark, data_dir, rules, years, layer_dir), Store.open(spark, out_dir)
     summary, _ = in_parallel(
         spark,
         lambda: _analyse(inputs, store, "county", county.identified(inputs.county_permits())),
@@ -141,21 +158,16 @@ def finish_annual_reports(
 
 def start_run(store: Store) -> int:
     """Note in the store that a run has begun, and give its number."""
-    run_no = len(files.matching(store.spark, store.path(f"{_RUNS_TABLE}/run_no=*"))) + 1
-    started = store.spark.range(1, numPartitions=1).select(F.current_timestamp().alias("started_at"))
-    store.write(f"{_RUNS_TABLE}/run_no={run_no}", started)
-    return run_no
+    store.add_version(_RUNS_TABLE, store.spark.sql("SELECT current_timestamp() AS started_at"))
+    return len(store.versions(_RUNS_TABLE))
 
 
 def publish_density(store: Store, measured: Measurement) -> DataFrame:
     """Replace the density rows of the measured years, and give the summary rows that are still to be written."""
-    permits, years = checkpoint_with_years(measured.permits)
-    summary, _ = in_parallel(
-        store.spark,
-        lambda: checkpoint(permits.groupBy("year").agg(*size_measures())),
-        lambda: YearlyTables(store.within("city"), years).write_density(density_rows(permits), measured.located),
-    )
-    return summary
+    density = DensityTable.prepare(measured)
+    totals = density.measured.permits.groupBy("year").agg(*size_measures())
+    tables = YearlyTables(store.within("city"), density.years)
+    return in_parallel(store.spark, lambda: checkpoint(totals), lambda: density.write(tables))[0]
 
 
 def close_years(store: Store, summary: DataFrame, run_no: int) -> None:

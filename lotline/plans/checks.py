@@ -21,8 +21,10 @@ def check_single_year(spark: SparkSession, data_dir: str, strict: bool = False)
     return reports
 
 
-def rejected_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine in full the city and county lines that cleaning can't read, and give every reason for each."""
+def rejected_report_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Quarantine the city and county lines that cleaning can't read, and give each reason; if strict, fail on any."""
     inputs, store = Inputs(spark, data_dir), Store.open(spark, out_dir)
 
     def reasons(jurisdiction: str, rejected: DataFrame, unreadable: str, cell: str) -> DataFrame:
@@ -39,10 +41,13 @@ def rejected_report_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
         lambda: quarantine_city_lines(inputs, store.within("city")),
         lambda: quarantine_county_lines(inputs, store.within("county")),
     )
-    return union_all(
+    faults = union_all(
         reasons("city", from_city, "bad_dwellings", "number_of_dwellings"),
         reasons("county", from_county, "bad_date", "issued_date"),
     )
+    if strict:
+        quality.fail_if_any(faults, "Faults in report lines")
+    return faults
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +67,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for both jurisdictions that each year's size classes add up, and say how much lost dwellings explain."""
+    return summaries.reconcile(Inputs(spark, data_dir).register())
+
+
 def explain_summary_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the permits that keep the size classes of ``city_annual_report_by_rows`` from adding up."""
     return summaries.class_mismatches(Inputs(spark, data_dir).city_permits())

@@ -4,42 +4,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators import density
+from lotline.operators import county, density
 from lotline.operators.city import PERMIT
 from lotline.operators.dissolve import dissolve, project_footprints, project_shapes
 from lotline.operators.sketches import density_quantiles
 from lotline.operators.spatial_join import ShapeGrid
-from lotline.plans.inputs import Inputs, Measurement
-from lotline.plans.publishing import YearlyTables, checkpoint_with_years
+from lotline.plans.inputs import Inputs
+from lotline.plans.publishing import DensityTable, YearlyTables
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources import geojson
-from lotline.sources.store import JSON_LINES, Store
-
-
-def _measure(inputs: Inputs, out_dir: str | None) -> tuple[Measurement, YearlyTables]:
-    measured = inputs.measured()
-    permits, years = checkpoint_with_years(measured.permits, inputs.years)
-    tables = YearlyTables(Store.open(inputs.spark, out_dir).within("city"), years)
-    return Measurement(measured.located, measured.touched_stacks, permits), tables
+from lotline.sources.store import JSON_LINES, Store, years_of
 
 
 def permit_density(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Publish each city permit's dwellings per acre of the parcels that its points touch."""
-    measured, tables = _measure(Inputs(spark, data_dir, years=years), out_dir)
-    tables.write_density(measured.density, measured.located)
-    return measured.density
+    table = DensityTable.prepare(Inputs(spark, data_dir, years=years).measured(), years)
+    table.write(YearlyTables(Store.open(spark, out_dir).within("city"), table.years))
+    return table.measured.density
+
+
+def county_permit_density(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Publish each county permit's dwellings per acre. One whose dwellings are unknown has acres but no density."""
+    inputs = Inputs(spark, data_dir, years=years)
+    table = DensityTable.prepare(inputs.measured(county.identified(inputs.county_permits())), years)
+    table.write(YearlyTables(Store.open(spark, out_dir).within("county"), table.years))
+    return table.measured.density
 
 
 def export_density_geojson(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Export the density table as GeoJSON Features in a folder per year, and give the points that the files hold."""
-    measured, tables = _measure(Inputs(spark, data_dir, years=years), out_dir)
-    features = geojson.to_features(measured.density.join(density.multipoints(measured.located), list(PERMIT)))
-    tables.write("geojson", features, JSON_LINES)
-    points = geojson.feature_points(tables.store.read("geojson", features.schema, JSON_LINES))
+    store = Store.open(spark, out_dir).within("city")
+    table = DensityTable.prepare(Inputs(spark, data_dir, years=years).measured(), years)
+    features = geojson.to_features(table.measured.density.join(table.points, list(PERMIT)))
+    store.replace_years("geojson", features, table.years, JSON_LINES)
+    points = geojson.feature_points(store.read("geojson", features.schema, JSON_LINES))
     return points.select(*PERMIT, "point_no", "lon", "lat", "geocode", "address", "dwellings", "acres", "duac")
 
 
@@ -75,33 +79,35 @@ def tag_condo_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.tag_projects(located.select(*PERMIT).distinct(), footprints.touching(located, PERMIT))
 
 
-def _measure_projects(inputs: Inputs, out_dir: str | None) -> tuple[Measurement, YearlyTables, DataFrame, DataFrame]:
-    """Also gives which permits lie in which projects, and the projects' yearly density."""
-    (measured, tables), footprints, (projects, _) = in_parallel(
+def _measure_with_projects(inputs: Inputs) -> tuple[density.Measurement, DataFrame, DataFrame]:
+    """The city's measurement, which permits lie in which projects, and the dissolved projects."""
+    measured, footprints, (projects, _) = in_parallel(
         inputs.spark,
-        lambda: _measure(inputs, out_dir),
+        inputs.measured,
         lambda: _footprint_grid(inputs),
         lambda: dissolve(project_footprints(inputs.table("condos"))),
     )
-    in_projects = checkpoint(footprints.touching(measured.located, PERMIT))
-    return measured, tables, in_projects, checkpoint(density.project_density(measured.density, in_projects, projects))
+    return measured, footprints.touching(measured.located, PERMIT), projects
 
 
 def condo_project_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish dwellings, acres and density for each townhouse or condominium project and year."""
-    _, tables, _, by_project = _measure_projects(Inputs(spark, data_dir), out_dir)
-    tables.write("projects", by_project)
+    measured, in_projects, projects = _measure_with_projects(Inputs(spark, data_dir))
+    by_project, years = in_parallel(
+        spark,
+        lambda: checkpoint(density.project_density(measured.density, in_projects, projects)),
+        lambda: years_of(measured.located),
+    )
+    Store.open(spark, out_dir).within("city").replace_years("projects", by_project, years)
     return by_project
 
 
 def apply_project_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Republish the density table with project densities for townhouses and condominiums, and no density of zero."""
-    measured, tables, in_projects, by_project = _measure_projects(Inputs(spark, data_dir), out_dir)
-
-    def write_corrected() -> DataFrame:
-        rows = checkpoint(density.with_project_density(measured.density, in_projects, by_project))
-        tables.write_density(rows, measured.located)
-        return rows
-
-    corrected, _ = in_parallel(spark, write_corrected, lambda: tables.write("projects", by_project))
+    measured, touching, projects = _measure_with_projects(Inputs(spark, data_dir))
+    table, in_projects = in_parallel(spark, lambda: DensityTable.prepare(measured), lambda: checkpoint(touching))
+    by_project = checkpoint(density.project_density(table.measured.density, in_projects, projects))
+    corrected = checkpoint(density.with_project_density(table.measured.density, in_projects, by_project))
+    tables = YearlyTables(Store.open(spark, out_dir).within("city"), table.years)
+    in_parallel(spark, lambda: table.write(tables, corrected), lambda: tables.write("projects", by_project))
     return corrected.select(*PERMIT, "dwellings", "condo_project", "parcel_duac", "duac")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators import developments, hotspots
 from lotline.operators.city import PERMIT
+from lotline.operators.density import Measurement
 from lotline.operators.parcels import stack_parcels
 from lotline.operators.spatial_join import ShapeGrid
-from lotline.plans.inputs import Inputs, Measurement
+from lotline.plans.inputs import Inputs
 from lotline.runtime import checkpoint, in_parallel
 
 QUARTER_MILE_FEET = 1320.0

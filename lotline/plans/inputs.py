@@ -6,60 +6,44 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators import city, county, density, regions, summaries
+from lotline.operators import city, county, regions, summaries
+from lotline.operators.density import Measurement
+from lotline.operators.layers import BASE_LAYERS
 from lotline.operators.locating import Gazetteer
 from lotline.operators.parcels import stack_parcels
 from lotline.operators.spatial_join import ShapeGrid
 from lotline.rules import DEFAULT_RULES, Rules
 from lotline.runtime import checkpoint, in_parallel, tune
-from lotline.sources.tables import read_as_stored, read_spread, read_table
+from lotline.sources.tables import read_spread, read_table, table_path
 
 # All that locating, measuring and totalling need of a cleaned row.
 CORE_COLUMNS = (*city.PERMIT_ROW, "address", "dwellings")
 
 
-@dataclass(frozen=True)
-class Measurement:
-    """Located permit rows, the parcel stacks that each permit touches, and the permits measured on them."""
-
-    located: DataFrame
-    touched_stacks: DataFrame
-    permits: DataFrame
-
-    @classmethod
-    def of(cls, located: DataFrame, parcels: ShapeGrid, keys: Sequence[str] = city.PERMIT) -> "Measurement":
-        return cls.on_stacks(located, parcels.touching(located, keys), keys)
-
-    @classmethod
-    def on_stacks(cls, located: DataFrame, touched: DataFrame, keys: Sequence[str] = city.PERMIT) -> "Measurement":
-        return cls(located, touched, density.measure_permits(located, touched, keys))
-
-    def checkpointed(self) -> "Measurement":
-        """The same, for jobs that read ``permits`` more than once."""
-        return Measurement(self.located, self.touched_stacks, checkpoint(self.permits))
-
-    @property
-    def density(self) -> DataFrame:
-        return density.density_rows(self.permits)
-
-
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables under one set of rules, for some issue years or all. Nothing is kept between calls."""
+    """The input tables under one set of rules, for some issue years or all. Nothing is kept between calls.
+
+    With ``layer_dir``, the ``layers`` folder that ``refresh_base_layers`` wrote, the map layers come from there.
+    """
 
     spark: SparkSession
     data_dir: str
     rules: Rules = DEFAULT_RULES
     years: Sequence[int] | None = None
+    layer_dir: str | None = None
 
     def __post_init__(self) -> None:
         tune(self.spark)
 
+    def path(self, name: str) -> str:
+        return f"{self.layer_dir}/{name}" if self.layer_dir and name in BASE_LAYERS else table_path(self.data_dir, name)
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.path(name), name)
 
     def spread(self, name: str) -> DataFrame:
-        return read_spread(self.spark, self.data_dir, name)
+        return read_spread(self.spark, self.path(name), name)
 
     def city_permits(self) -> DataFrame:
         return city.clean_permits(city.issued_in(self.table("city_lines"), self.years), self.rules)
@@ -79,7 +63,7 @@ class Inputs:
     def region_grid(self, layer: str | None = None, name_column: str = "name") -> ShapeGrid:
         """The regions of one layer or of all, named by any column that the table has, declared or not."""
         declared = self.spread("region_shapes")
-        shapes = declared if name_column in declared.columns else read_as_stored(self.spark, self.data_dir, "region_shapes")
+        shapes = declared if name_column in declared.columns else self.spark.read.parquet(self.path("region_shapes"))
         return regions.region_grid(shapes if layer is None else shapes.filter(F.col("layer") == layer), name_column)
 
     def located(self, permits: DataFrame | None = None) -> DataFrame:
@@ -95,7 +79,9 @@ class Inputs:
         """Locate and measure cleaned rows, by default the city's."""
         return Measurement.of(*in_parallel(self.spark, lambda: checkpoint(self.located(permits)), self.parcel_grid))
 
-    def region_members(self, layer: str | None = None, name_column: str = "name") -> DataFrame:
-        """The city's density rows with each region they lie in."""
-        measured, grid = in_parallel(self.spark, self.measured, lambda: self.region_grid(layer, name_column))
+    def region_members(self, layer: str | None = None, name_column: str = "name", permits: DataFrame | None = None) -> DataFrame:
+        """The density rows of cleaned rows, by default the city's, with each region they lie in."""
+        measured, grid = in_parallel(
+            self.spark, lambda: self.measured(permits), lambda: self.region_grid(layer, name_column)
+        )
         return regions.region_members(measured.density, measured.located, grid)

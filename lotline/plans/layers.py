@@ -12,6 +12,7 @@ from lotline.operators.locating import parcel_points
 from lotline.plans.inputs import Inputs
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources.store import Store
+from lotline.sources.tables import read_spread
 
 _TABLES_WITH_GEOMETRY = ("parcels", "addrs", "condos", "annexations", "region_shapes")
 
@@ -44,11 +45,12 @@ def refresh_base_layers(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merge_parcel_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert newly delivered and redrawn parcels into a stored copy of the parcel layer."""
+    """Upsert newly delivered and redrawn parcels into the stored copy of the parcel layer, as its next version."""
     inputs, store = Inputs(spark, data_dir), Store.open(spark, out_dir).within("layers")
-    delivery = layers.current_features(inputs.table("source_features"), ["parcels"])
-    merged = layers.merge_features(inputs.spread("parcels"), checkpoint(layers.layer_table(delivery, "parcels")))
-    stored = store.keep("merged_parcels", merged)
+    versions = store.versions("merged_parcels")
+    current = read_spread(spark, store.path(versions[-1]) if versions else inputs.path("parcels"), "parcels")
+    delivery = layers.layer_table(layers.current_features(inputs.table("source_features"), ["parcels"]), "parcels")
+    stored = store.add_version("merged_parcels", layers.merge_features(current, checkpoint(delivery)))
     return stored.select("fid", "merge_action", "parcelid", "geocode", shape_area("geometry").alias("area_sqft"))
 
 

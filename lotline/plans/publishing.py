@@ -1,18 +1,18 @@
 """The tables that a run leaves in a jurisdiction's store, each partitioned by year."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.operators.city import PERMIT
-from lotline.operators.density import multipoints
+from lotline.operators.density import Measurement, multipoints
 from lotline.operators.locating import unlocated
+from lotline.operators.lookup import Lookup
 from lotline.operators.summaries import MEASURES, SUMMARY_KEY, SUMMARY_SCHEMA, zero_rows
 from lotline.runtime import checkpoint, checkpoint_observed, in_parallel
-from lotline.sources.store import PARQUET, FileFormat, Store
+from lotline.sources.store import Store
 
 SUMMARY_TABLE = "summary"
 
@@ -24,10 +24,8 @@ class YearlyTables:
     store: Store
     years: Sequence[int | None]
 
-    def write(
-        self, table: str, rows: DataFrame, file_format: FileFormat = PARQUET, order_by: Sequence[str] = ()
-    ) -> None:
-        self.store.replace_years(table, rows, self.years, file_format, order_by)
+    def write(self, table: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+        self.store.replace_years(table, rows, self.years, order_by=order_by)
 
     def write_located(self, before_locating: DataFrame, located: DataFrame) -> None:
         """The permits as a backup, the same with their points, and the work list of those without one."""
@@ -38,16 +36,50 @@ class YearlyTables:
             lambda: self.write("unlocated", unlocated(located).hint("rebalance", "year")),
         )
 
-    def write_density(self, density: DataFrame, located: DataFrame, keys: Sequence[str] = PERMIT) -> None:
-        """The density rows by address, each with its permit's points as one multipoint.
 
-        The points of a permit with more than fit in one row continue in ``density_overflow``.
+@dataclass(frozen=True)
+class ReportTables(YearlyTables):
+    """Writes that replace only the rows of some ``reports`` within those years, by ``source_file``."""
+
+    reports: Lookup
+
+    def write(self, table: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+        if self.store.has(table):
+            stored = self.store.read(table, rows.schema).filter(F.col("year").isin(*self.years))
+            rows = rows.unionByName(checkpoint(self.reports.join(stored, "left_anti")))
+        super().write(table, rows, order_by)
+
+
+@dataclass(frozen=True)
+class DensityTable:
+    """A checkpointed measurement with each permit's points as one multipoint, ready to be published."""
+
+    measured: Measurement
+    points: DataFrame
+    years: Sequence[int]
+
+    @classmethod
+    def prepare(cls, measured: Measurement, requested_years: Sequence[int] | None = None) -> "DensityTable":
+        (permits, years), points = in_parallel(
+            measured.located.sparkSession,
+            lambda: checkpoint_with_years(measured.permits, requested_years),
+            lambda: checkpoint(multipoints(measured.located, measured.keys)),
+        )
+        return cls(replace(measured, permits=permits), points, years)
+
+    def write(self, tables: YearlyTables, corrected: DataFrame | None = None) -> None:
+        """Publish the density rows, or a corrected version of them, sorted by address.
+
+        The points of a permit that has more than fit in one row continue in ``density_overflow``.
         """
-        rows, seen = checkpoint_observed(density.join(multipoints(located, keys), list(keys)), last=F.max("first_no"))
-        order = ["address", *(key for key in keys if key != "year")]
-        self.write("density", rows.filter("first_no = 1").drop("first_no"), order_by=order)
-        if (seen["last"] or 1) > 1 or self.store.has("density_overflow"):
-            self.write("density_overflow", rows.filter("first_no > 1").select(*keys, "first_no", "geometry"))
+        keys = list(self.measured.keys)
+        rows = self.measured.density if corrected is None else corrected
+        rows = rows.join(self.points.filter("first_no = 1").drop("first_no"), keys)
+        in_parallel(
+            tables.store.spark,
+            lambda: tables.write("density", rows, order_by=["address", *(key for key in keys if key != "year")]),
+            lambda: tables.write("density_overflow", self.points.filter("first_no > 1")),
+        )
 
 
 def checkpoint_with_years(rows: DataFrame, requested: Sequence[int] | None = None) -> tuple[DataFrame, list[int]]:
@@ -64,10 +96,9 @@ def seed_summary(store: Store, years: DataFrame) -> None:
     store.replace_partitions(SUMMARY_TABLE, missing, SUMMARY_KEY)
 
 
-def update_summary(store: Store, jurisdiction: str, yearly: DataFrame) -> None:
+def update_summary(store: Store, jurisdiction: str, yearly: DataFrame, years: Sequence[int] = ()) -> None:
     """Insert or replace one jurisdiction's summary rows. Each row is a partition, so no other row is rewritten."""
-    rows = yearly.select("year", F.lit(jurisdiction.lower()).alias("jurisdiction"), *MEASURES)
-    store.replace_partitions(SUMMARY_TABLE, rows, SUMMARY_KEY)
+    store.replace_years(SUMMARY_TABLE, yearly.select("year", *MEASURES), years, jurisdiction=jurisdiction.lower())
 
 
 def read_summary(store: Store) -> DataFrame:

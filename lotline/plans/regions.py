@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators import regions
+from lotline.operators import county, regions
+from lotline.operators.density import Measurement
 from lotline.operators.spatial_join import ShapeGrid, usable_shapes
-from lotline.plans.inputs import CORE_COLUMNS, Inputs, Measurement
-from lotline.plans.publishing import YearlyTables, checkpoint_with_years
+from lotline.plans.inputs import CORE_COLUMNS, Inputs
+from lotline.plans.publishing import checkpoint_with_years
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources.store import Store
 
@@ -24,13 +25,31 @@ def region_summary(
 ) -> DataFrame:
     """Publish single, duplex and multi-dwelling totals per year for the regions of one layer, or of all."""
     members = Inputs(spark, data_dir, years=years).region_members(layer, name_column)
-    totals, years = checkpoint_with_years(regions.class_totals(members), years)
-    tables = YearlyTables(Store.open(spark, out_dir).within(f"city/regions/{layer or 'all'}"), years)
+    return _publish_classes(Store.open(spark, out_dir).within(f"city/regions/{layer or 'all'}"), members, years)
+
+
+def county_region_summary(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    layer: str | None = None,
+    name_column: str = "name",
+) -> DataFrame:
+    """Publish the county's totals by year, region and size class, as planning regions reach beyond the city."""
+    inputs = Inputs(spark, data_dir, years=years)
+    members = inputs.region_members(layer, name_column, county.identified(inputs.county_permits()))
+    return _publish_classes(Store.open(spark, out_dir).within(f"county/regions/{layer or 'all'}"), members, years)
+
+
+def _publish_classes(store: Store, members: DataFrame, requested_years: Sequence[int] | None) -> DataFrame:
+    """Write one table per size class, sorted by region name."""
+    totals, years = checkpoint_with_years(regions.class_totals(members), requested_years)
 
     def write_class(size_class: str) -> None:
-        tables.write(size_class, totals.filter(F.col("size_class") == size_class), order_by=("name", "layer"))
+        store.replace_years(size_class, totals.filter(F.col("size_class") == size_class), years, order_by=("name", "layer"))
 
-    in_parallel(spark, *(partial(write_class, size_class) for size_class in ("single", "duplex", "multi")))
+    in_parallel(store.spark, *(partial(write_class, size_class) for size_class in ("single", "duplex", "multi")))
     return totals
 
 
@@ -47,9 +66,10 @@ def multi_year_projects(spark: SparkSession, data_dir: str, layer: str = "counci
 def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many dwellings fall in no region of a layer or in several, and so why region totals miss the city's."""
     inputs = Inputs(spark, data_dir)
-    measured, grid = in_parallel(spark, lambda: inputs.measured().checkpointed(), inputs.region_grid)
-    members = regions.region_members(measured.density, measured.located, grid)
-    return regions.coverage(measured.density, members, inputs.table("region_shapes"))
+    measured, grid = in_parallel(spark, inputs.measured, inputs.region_grid)
+    permits = checkpoint(measured.density.select(*measured.keys, "dwellings"))
+    members = regions.region_members(permits, measured.located, grid)
+    return regions.coverage(permits, members, inputs.table("region_shapes"))
 
 
 def region_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@
 WITH runs AS (
     SELECT unnest(['city', 'three lookups', 'retry']) AS run, * FROM clean_city_permits
     UNION ALL BY NAME SELECT 'county' AS run, * FROM clean_county_permits
-    UNION ALL BY NAME SELECT 'corrected' AS run, * FROM corrected_rows
+    UNION ALL BY NAME SELECT 'corrected' AS run, * FROM corrected_rows WHERE geocode IS DISTINCT FROM 'REMOVE'
 ), asked AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, CASE run WHEN 'retry' THEN 'delivered' ELSE 'stored' END AS edition, *
     FROM runs LEFT JOIN address_keys USING (address)

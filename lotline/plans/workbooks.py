@@ -7,19 +7,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotline.functions.text import file_jurisdiction, file_name
 from lotline.operators import city, sheets
+from lotline.operators.density import Measurement
 from lotline.operators.intake import Intake, city_intake, county_intake
 from lotline.operators.lookup import Lookup
 from lotline.operators.quality import warn_if_any
 from lotline.operators.summaries import summarize_run
 from lotline.plans.cleaning import PROCESSED_TABLE
-from lotline.plans.inputs import Inputs, Measurement
-from lotline.plans.publishing import YearlyTables, checkpoint_with_years
+from lotline.plans.inputs import Inputs
+from lotline.plans.publishing import DensityTable, ReportTables, checkpoint_with_years
 from lotline.rules import DEFAULT_RULES, Rules
-from lotline.runtime import checkpoint, in_parallel
-from lotline.sources.store import CSV, Store
+from lotline.runtime import checkpoint, in_parallel, shuffle_partitions
+from lotline.sources.store import CSV, Store, years_of
 from lotline.sources.workbooks import first_sheets, read_workbook_folder, unreadable_files
 
 _CITY_RESULT = "source_file permit_number geocode year permit_issued_date address permit_type dwellings".split()
@@ -54,18 +56,18 @@ def ingest_workbooks(
     return cells
 
 
-def _city_reports_to_csv(inputs: Inputs, store: Store, workbook_dir: str | None) -> tuple[DataFrame, list[int]]:
-    """Write each accepted report to ``processed/year=.../report=<file>_processed``; give its rows and the years."""
-    intake = city_intake(_open_sheets(inputs, workbook_dir, "city"), inputs.rules)
-    report = F.regexp_replace(file_name("source_file"), r"\.[^.]*\z", "_processed")
+def _write_city_reports(store: Store, intake: Intake, years: Sequence[int] | None = None) -> DataFrame:
+    """Write each accepted report to ``processed/year=<year>/report=<file>_processed``, and give the rows written."""
 
-    def write_reports() -> tuple[DataFrame, list[int]]:
-        chosen = city.issued_in(intake.permits, inputs.years).withColumn("report", report)
-        permits, years = checkpoint_with_years(chosen.hint("rebalance", "report"), inputs.years)
-        store.replace_partitions(PROCESSED_TABLE, permits, ["year", "report"], CSV)
-        return permits, years
+    def write_reports() -> DataFrame:
+        report = F.regexp_replace(file_name("source_file"), r"\.[^.]*\z", "_processed")
+        permits = checkpoint(city.issued_in(intake.permits, years).withColumn("report", report))
+        # Ranges keep a small report in one task and spread a large one over several.
+        by_report = permits.repartitionByRange(shuffle_partitions(store.spark), "report", *city.PERMIT_ROW)
+        store.replace_partitions(PROCESSED_TABLE, by_report, ["year", "report"], CSV)
+        return permits
 
-    return in_parallel(inputs.spark, write_reports, lambda: _list_problems(store, intake))[0]
+    return in_parallel(store.spark, write_reports, lambda: _list_problems(store, intake))[0]
 
 
 def city_workbooks_to_csv(
@@ -73,8 +75,8 @@ def city_workbooks_to_csv(
 ) -> DataFrame:
     """Turn each city report into a CSV of residential permits, refusing those that are broken or span years."""
     store = Store.open(spark, out_dir).within("city_workbooks")
-    permits, _ = _city_reports_to_csv(Inputs(spark, data_dir), store, workbook_dir)
-    return permits.select(*_CITY_RESULT)
+    intake = city_intake(_open_sheets(Inputs(spark, data_dir), workbook_dir, "city"))
+    return _write_city_reports(store, intake).select(*_CITY_RESULT)
 
 
 def county_workbooks_to_csv(
@@ -99,40 +101,49 @@ def process_city_workbooks(
     out_dir: str | None = None,
     workbook_dir: str | None = None,
     years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Take every city report from workbook to summary: clean, locate, measure density, total and reconcile.
 
-    Each report is totalled on its own. A run replaces the years that its reports are for, so it must be given all
-    reports of those years.
+    Each report is totalled on its own, and replaces what an earlier run stored of it. Other reports' rows stay.
     """
-    inputs, store = Inputs(spark, data_dir, rules, years), Store.open(spark, out_dir).within("city_workbooks")
-
-    def load_processed() -> tuple[DataFrame, list[int]]:
-        written, own_years = _city_reports_to_csv(inputs, store, workbook_dir)
-        # The CSV of a report that an earlier run accepted, but this one didn't, stays behind and must not be loaded.
-        accepted = Lookup.build(written.select("source_file", "year").distinct(), "source_file", "year")
-        stored = store.read(PROCESSED_TABLE, written.schema, CSV).filter(F.col("year").isin(own_years))
-        return checkpoint(accepted.join(stored.drop("report"), "left_semi").hint("rebalance", "year")), own_years
-
-    (permits, own_years), gazetteer, parcels = in_parallel(spark, load_processed, inputs.gazetteer, inputs.parcel_grid)
-    tables, permit_key = YearlyTables(store, own_years), ("source_file", *city.PERMIT)
+    inputs = Inputs(spark, data_dir, rules, layer_dir=layer_dir)
+    store = Store.open(spark, out_dir).within("city_workbooks")
+    (permits, tables), gazetteer, parcels = in_parallel(
+        spark, lambda: _load_city_reports(inputs, store, workbook_dir, years), inputs.gazetteer, inputs.parcel_grid
+    )
     located = checkpoint(gazetteer.locate(permits))
 
     def measure_and_total() -> DataFrame:
-        measured = Measurement.of(located.select(*_CITY_RESULT, "x", "y"), parcels, permit_key).checkpointed()
-        totals = summarize_run(measured.permits, ["source_file", "year"]).drop("review_permits")
-        summary, _ = in_parallel(
-            spark, lambda: checkpoint(totals), lambda: tables.write_density(measured.density, measured.located, permit_key)
-        )
-        return summary
+        density = DensityTable.prepare(Measurement.of(located, parcels, ("source_file", *city.PERMIT)))
+        totals = summarize_run(density.measured.permits, ["source_file", "year"]).drop("review_permits")
+        return in_parallel(spark, lambda: checkpoint(totals), lambda: density.write(tables))[0]
 
     summary, _ = in_parallel(spark, measure_and_total, lambda: tables.write_located(permits, located))
     tables.write("summary", summary)
-    warn_if_any(summary.filter("NOT balanced").select("source_file"), "Size classes don't add up in reports")
+    warn_if_any(summary.filter("NOT balanced").select("source_file"), "Reports whose size classes don't add up")
     return summary
 
 
+def _load_city_reports(
+    inputs: Inputs, store: Store, workbook_dir: str | None, years: Sequence[int] | None
+) -> tuple[DataFrame, ReportTables]:
+    """Write the processed CSV and load it again; also gives the tables in which these reports are to be replaced."""
+    intake = city_intake(_open_sheets(inputs, workbook_dir, "city"), inputs.rules)
+    written = _write_city_reports(store, intake, years)
+    # The folder also holds the reports of other runs.
+    own = Lookup.build(written.select("source_file", "year").distinct(), "source_file", "year")
+    stored = store.read(PROCESSED_TABLE, written.schema, CSV).filter(F.col("year").isin(years_of(own.table)))
+    permits, own_years = checkpoint_with_years(own.join(stored.drop("report"), "left_semi"), years)
+
+    reports = Lookup.build(intake.files.select("source_file"), "source_file")
+    if years is None:
+        earlier = store.read("summary", StructType.fromDDL("source_file string, year int"))
+        own_years = sorted({*own_years, *years_of(reports.join(earlier, "left_semi"))})
+    return permits, ReportTables(store, own_years, reports)
+
+
 def promote_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the cells of archived sheets by each file's own header, dropping banners and blank rows and columns."""
     return sheets.promote_headers(Inputs(spark, data_dir).table("sheet_rows"))

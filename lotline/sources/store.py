@@ -36,8 +36,6 @@ CSV = FileFormat(
     "csv", _CSV_DIALECT, _CSV_DIALECT | {"multiLine": "true", "nullValue": "\ufdd0null\ufdd0", "mode": "FAILFAST"}
 )
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Store:
@@ -101,23 +99,32 @@ class Store:
         self,
         table: str,
         rows: DataFrame,
-        years: Iterable[int | None] = (),
+        years: Iterable[int] = (),
         file_format: FileFormat = PARQUET,
         order_by: Sequence[str] = (),
+        **subpartition: str,
     ) -> None:
-        """Replace the years that ``rows`` fall in. Those of ``years`` that have no rows any more are emptied."""
-        self._empty_stale_years(table, rows, years, file_format)
-        self.replace_partitions(table, rows, ["year"], file_format, order_by)
+        """Replace the years that ``rows`` fall in, and empty those of ``years`` that have no rows any more.
 
-    def _empty_stale_years(
-        self, table: str, rows: DataFrame, years: Iterable[int | None], file_format: FileFormat = PARQUET
-    ) -> None:
-        if not self.has(table):
-            return
-        partitions = {year: f"{table}/year={_NULL_PARTITION if year is None else year}" for year in years}
+        ``subpartition`` gives the values of further partition columns, if only that part of each year is meant.
+        """
+        below = "".join(f"/{name}={value}" for name, value in subpartition.items())
+        partitions = {year: f"{table}/year={year}{below}" for year in years} if self.has(table) else {}
         if stored := {year for year, partition in partitions.items() if self.has(partition)}:
             for year in stored - set(years_of(rows)):
                 self.write(partitions[year], rows.drop("year").limit(0), file_format)
+        rows = rows.withColumns({name: F.lit(value) for name, value in subpartition.items()})
+        self.replace_partitions(table, rows, ["year", *subpartition], file_format, order_by)
+
+    def versions(self, table: str) -> list[str]:
+        """The complete versions of a table that is kept as one folder per version, oldest first."""
+        markers = files.matching(self.spark, self.path(f"{table}/*/_SUCCESS"))
+        return sorted(f"{table}/{marker.split('/')[-2]}" for marker in markers)
+
+    def add_version(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store the next version of a table. The last one stays whole, so ``rows`` may be computed from it."""
+        last = max((int(version.rpartition("/")[2]) for version in self.versions(table)), default=0)
+        return self.keep(f"{table}/{last + 1:06d}", rows)
 
 
 def years_of(rows: DataFrame) -> list[int | None]:

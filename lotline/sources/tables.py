@@ -35,18 +35,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with all the columns that its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table whose rows take much computing. Only one that is too small to split is dealt out to all cores."""
-    table = read_table(spark, data_dir, name)
-    if files.size_in_bytes(spark, table_path(data_dir, name)) > _ROW_GROUP_BYTES:
+    table = read_table(spark, path, name)
+    if files.size_in_bytes(spark, path) > _ROW_GROUP_BYTES:
         return table
     return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])

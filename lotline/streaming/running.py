@@ -31,12 +31,12 @@ def table_stream(store: Store, data_dir: str, name: str) -> DataFrame:
     """
     spark, folder = store.spark, table_path(data_dir, name)
     if not files.is_folder(spark, folder):
-        inbox, table = f"inbox/{name}", read_table(spark, data_dir, name)
+        inbox, table = f"inbox/{name}", read_table(spark, folder, name)
         per_batch = min(files.size_in_bytes(spark, folder) // _SPLIT_FILE_BYTES + 1, spark.sparkContext.defaultParallelism)
         if not store.is_complete(inbox):
             store.write(inbox, table.repartitionByRange(BACKLOG_BATCHES * per_batch, "received_at", table.columns[0]))
         folder = store.path(inbox)
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    n_files = len(read_table(spark, folder, name).inputFiles())
     batch_files = min(max(math.ceil(n_files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", batch_files).parquet(folder)
 

@@ -1,6 +1,5 @@
 """Appends and upserts on plain Parquet that cost as much as the batch, and that a repeated batch doesn't double."""
 
-import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lotline.operators.frames import union_all
-from lotline.sources import files
 from lotline.sources.store import Store
 
 
@@ -67,9 +65,8 @@ class KeyedTable:
     def _folders(self, as_of: int | None) -> list[str]:
         """The complete folders to read. The snapshot of ``as_of`` itself is left out, as a retry writes it anew."""
         needed: list[str] = []
-        for marker in sorted(files.matching(self.store.spark, self.store.path(f"{self.name}/*/_SUCCESS"))):
-            folder = posixpath.dirname(marker)
-            batch_id, kind = posixpath.basename(folder).split("-")
+        for version in self.store.versions(self.name):
+            batch_id, kind = version.rpartition("/")[2].split("-")
             if as_of is None or int(batch_id) < as_of or (int(batch_id), kind) == (as_of, "changes"):
-                needed = [folder] if kind == "snapshot" else [*needed, folder]
-        return needed
+                needed = [version] if kind == "snapshot" else [*needed, version]
+        return [self.store.path(version) for version in needed]
