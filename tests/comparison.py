@@ -23,17 +23,17 @@ def _sorted_rows(table: pa.Table, columns: list[str]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def _same(found, expected) -> bool:
-    if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-12, abs_tol=1e-5)
-    return found == expected
+def assert_same_rows(found: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
+    """The tables have the same columns, types and rows; floating-point values may differ by rounding."""
 
+    def same(ours, theirs) -> bool:
+        if isinstance(ours, float) and isinstance(theirs, float):
+            return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=tolerance)
+        return ours == theirs
 
-def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
-    """The tables have the same columns, types and rows; floating-point values may differ by rounding."""
     assert {field.name: field.type for field in found.schema} == {field.name: field.type for field in expected.schema}
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     columns = sorted(found.column_names, key=lambda name: pa.types.is_floating(found[name].type))
     pairs = zip(_sorted_rows(found, columns), _sorted_rows(expected, columns), strict=True)
-    different = [(ours, theirs) for ours, theirs in pairs if not all(map(_same, ours, theirs))]
+    different = [(ours, theirs) for ours, theirs in pairs if not all(map(same, ours, theirs))]
     assert not different, f"{len(different)} rows of {columns} differ, such as {different[:2]}"
