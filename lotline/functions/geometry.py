@@ -8,6 +8,8 @@ lambdas read better and cost one call to the JVM instead of hundreds.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotline.functions.sql import let
+
 POINT = "struct<x: double, y: double>"
 SHAPE = f"array<array<array<{POINT}>>>"
 BOX = ("min_x", "min_y", "max_x", "max_y")
@@ -16,11 +18,6 @@ BOX = ("min_x", "min_y", "max_x", "max_y")
 _INFINITY = "double('inf')"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """SQL for ``body``, with ``value`` evaluated once and known there as ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _is_finite(point: str) -> str:
     return f"coalesce(abs({point}.x) < {_INFINITY} AND abs({point}.y) < {_INFINITY}, false)"
 
@@ -106,7 +103,8 @@ def interior_point(shape: str) -> Column:
           'narrowness', xs[i - 1] - east,
           'part_no', part_no,
           'point', named_struct('x', (xs[i - 1] + east) / 2, 'y', scan))))"""
-    all_spans = f"flatten(transform({shape}, (part, part_no) -> {let('scan', scan_height, let('xs', crossings, spans))}))"
+    spans_of_part = let("scan", scan_height, let("xs", crossings, spans))
+    all_spans = f"flatten(transform({shape}, (part, part_no) -> {spans_of_part}))"
     return F.expr(f"IF({_shape_area(shape)} IS NULL, NULL, array_min({all_spans}).point)")
 
 

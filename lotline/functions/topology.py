@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotline.functions.geometry import let, ring_edges_sql
+from lotline.functions.geometry import ring_edges_sql
+from lotline.functions.sql import let
 
 # Up to this many edges, testing all of them is cheaper than sorting them into bands.
 _EDGES_WITHOUT_BANDS = 24

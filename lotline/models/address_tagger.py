@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.addresses import HOUSE_NUMBER, address_words
-from lotline.functions.geometry import let
+from lotline.functions.sql import let
 from lotline.models.terms import TermClassifier, labelled_terms
 from lotline.operators.frames import with_costly_column
 
@@ -37,8 +37,11 @@ def _with_terms(contexts: DataFrame) -> DataFrame:
 def fit_tagger(addrs: DataFrame) -> TermClassifier:
     """Learn the tags 'number', 'road' and 'other' from address points whose parts can be found in their address."""
     complete = addrs.dropna(subset=["fulladdress", "addnum", "roadname"])
-    worded = complete.select("addnum", address_words("fulladdress").alias("words"), address_words("roadname").alias("road"))
-    road_start = "array_position(transform(words, (word, i) -> i > 0 AND slice(words, i + 1, size(road)) = road), true) - 1"
+    worded = complete.select("addnum", "fulladdress", "roadname").withColumns(
+        {"words": address_words("fulladdress"), "road": address_words("roadname")}
+    )
+    starts_road = "transform(words, (word, i) -> i > 0 AND slice(words, i + 1, size(road)) = road)"
+    road_start = f"array_position({starts_road}, true) - 1"
     aligned = with_costly_column(worded, "start", F.expr(road_start)).filter("start > 0")
     label = f"""
         CASE WHEN i >= start AND i < start + size(road) THEN 'road'

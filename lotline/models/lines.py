@@ -59,7 +59,8 @@ def predict_permit_type(lines: DataFrame, test_from: int) -> Predictions:
     )
     model = TermClassifier.fit(examples.withColumn("terms", terms))
     predicted = model.predict(coded.filter(f"actual IS NULL OR year >= {test_from}").withColumn("terms", terms))
-    return Predictions(predicted.withColumn("baseline", F.lit(model.labels[0] if model.labels else None).cast("string")))
+    commonest = model.labels[0] if model.labels else None
+    return Predictions(predicted.withColumn("baseline", F.lit(commonest).cast("string")))
 
 
 def _count_features(rules: Rules) -> Column:
@@ -67,7 +68,8 @@ def _count_features(rules: Rules) -> Column:
         return f"try_cast(nullif(regexp_extract(description, r'(?i){pattern}', 1), '') AS double)"
 
     units = "coalesce(" + ", ".join(map(stated, (r"\b(\d{1,4})[ -]*(?:unit|plex)", r"\((\d{1,4})\)"))) + ")"
-    amounts = [F.expr(f"log1p(greatest({amount}, 0D))") for amount in (units, stated(r"\b(\d{1,7}) *s[fq]"), "valuation")]
+    floor_area = stated(r"\b(\d{1,7}) *s[fq]")
+    amounts = [F.expr(f"log1p(greatest({amount}, 0D))") for amount in (units, floor_area, "valuation")]
     flags = [
         F.col("construction_type").eqNullSafe(rules.commercial_filing),
         *(F.col("permit_type") == code for code in rules.residential_codes),
@@ -86,10 +88,13 @@ def predict_dwelling_count(lines: DataFrame, test_from: int, rules: Rules = DEFA
         "line_id", "year", F.col("dwellings").alias("actual"), _count_features(rules).alias("features")
     )
     is_example = f"actual IS NOT NULL AND year < {test_from}"
-    featured, seen = checkpoint_observed(featured, median=F.expr(f"percentile_approx(IF({is_example}, actual, NULL), 0.5)"))
+    median = F.expr(f"percentile_approx(IF({is_example}, actual, NULL), 0.5)")
+    featured, seen = checkpoint_observed(featured, median=median)
     asked = featured.filter(f"NOT ({is_example})").withColumn("baseline", F.lit(float(seen["median"] or 1)))
     if seen["median"] is None:
         return Predictions(asked.withColumn("predicted", F.col("baseline")))
-    forest = RandomForestRegressor(numTrees=10, maxDepth=8, maxBins=64, minInstancesPerNode=2, featureSubsetStrategy="0.7", seed=1)
+    forest = RandomForestRegressor(
+        numTrees=10, maxDepth=8, maxBins=64, minInstancesPerNode=2, featureSubsetStrategy="0.7", seed=1
+    )
     model = forest.fit(featured.filter(is_example).withColumn("label", F.log("actual")))
     return Predictions(model.transform(asked).withColumn("predicted", F.expr("greatest(round(exp(prediction)), 1D)")))

@@ -9,7 +9,11 @@ from lotline.operators.frames import number_rows
 from lotline.operators.lookup import Lookup
 
 # A mistyped count shows in all three figures, a mistyped valuation or parcel in one.
-FIGURES = {"dwellings": "dwellings", "valuation_per_dwelling": "try_divide(valuation, abs(dwellings))", "density": "abs(duac)"}
+FIGURES = {
+    "dwellings": "dwellings",
+    "valuation_per_dwelling": "try_divide(valuation, abs(dwellings))",
+    "density": "abs(duac)",
+}
 
 
 def rank_by_surprise(permits: DataFrame) -> DataFrame:
@@ -41,5 +45,6 @@ def rank_by_surprise(permits: DataFrame) -> DataFrame:
             "IF(array_max(surprises).bits > 0, array_max(surprises).figure, NULL) AS main_reason",
         )
     )
-    ranked = number_rows(scored.withColumn("ordinariness", -F.col("score")), [], ["ordinariness", *PERMIT], "suspect_rank")
+    sortable = scored.withColumn("ordinariness", -F.col("score"))
+    ranked = number_rows(sortable, [], ["ordinariness", *PERMIT], "suspect_rank")
     return ranked.select("suspect_rank", *scored.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.functions.geometry import let
+from lotline.functions.sql import let
 from lotline.runtime import checkpoint
 from lotline.sources.store import Store
 
@@ -35,7 +35,7 @@ def magnitude(number: str, steps_per_doubling: int = 1) -> str:
 
 def labelled_terms(**values: str) -> Column:
     """One term 'name=value' for each SQL expression; a null value is a term too."""
-    return F.expr("array(" + ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in values.items()) + ")")
+    return F.array(*(F.expr(f"concat_ws('=', '{name}', string({value}))") for name, value in values.items()))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -57,13 +57,16 @@ class TermClassifier:
         labels = [row.label for row in commonest]
         if len(labels) < 2:
             return cls(labels, None)
-        numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1).filter("label >= 0")
+        label_no = F.array_position(F.lit(labels), F.col("label")) - 1
+        numbered = examples.withColumn("label", label_no).filter("label >= 0")
         return cls(labels, NaiveBayes(weightCol="count", smoothing=_SMOOTHING).fit(numbered))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` label, which is null only if there was nothing to learn from."""
-        scored = rows.withColumn("prediction", F.lit(0)) if self.model is None else self.model.transform(_with_features(rows))
-        return scored.select(*rows.columns, F.get(self._label_array(), F.col("prediction").cast("int")).alias("predicted"))
+        if self.model is None:
+            return rows.withColumn("predicted", F.get(self._label_array(), 0))
+        label = F.get(self._label_array(), F.col("prediction").cast("int"))
+        return self.model.transform(_with_features(rows)).select(*rows.columns, label.alias("predicted"))
 
     def _label_array(self) -> Column:
         return F.lit(self.labels).cast("array<string>")

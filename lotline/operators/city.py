@@ -129,4 +129,5 @@ def years_per_report(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         year_in_file_name("source_file").alias("name_year"),
         *per_file.columns[1:],
     )
-    return named.selectExpr("*", "n_years = 1 AS single_year", "n_years = 1 AND first_year <=> name_year AS matches_name")
+    verdicts = ("n_years = 1 AS single_year", "n_years = 1 AND first_year <=> name_year AS matches_name")
+    return named.selectExpr("*", *verdicts)

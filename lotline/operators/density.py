@@ -11,6 +11,7 @@ from lotline.operators.city import PERMIT
 from lotline.operators.frames import MAX_PART_SIZE, collect_in_parts, first_by, union_all
 from lotline.operators.lookup import Lookup
 from lotline.operators.spatial_join import ShapeGrid, usable_shapes
+from lotline.operators.summaries import permit_totals
 
 DENSITY_MEASURES = ("geocode", "address", "dwellings", "n_parcels", "acres", "duac")
 
@@ -91,11 +92,8 @@ def tag_projects(permits: DataFrame, in_projects: DataFrame) -> DataFrame:
 
 def project_density(density: DataFrame, in_projects: DataFrame, projects: DataFrame) -> DataFrame:
     """Dwellings per acre of each project and year. A project's land counts once, however many permits it has."""
-    yearly = (
-        in_projects.join(density.select(*PERMIT, "dwellings"), list(PERMIT))
-        .groupBy("year", "name")
-        .agg(F.count("*").alias("n_permits"), F.sum("dwellings").alias("sum_dwellings"))
-    )
+    dwellings = Lookup.build(density.select(*PERMIT, "dwellings"), *PERMIT)
+    yearly = permit_totals(dwellings.join(in_projects, "inner"), "year", "name")
     # A dissolved area carries rounding errors, which must not tip a whole quotient below its floor.
     floored = "CAST(floor(round(try_divide(sum_dwellings, acres), 6)) AS double)"
     measured = yearly.join(projects.select("name", "acres"), "name")

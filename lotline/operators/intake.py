@@ -67,7 +67,8 @@ def _headers(sheets: DataFrame, jurisdiction: str, missing: Column) -> Lookup:
 def _commonest_further_columns(headers: DataFrame) -> list[str]:
     names = headers.filter("outcome IS NULL").select(F.explode("columns.name").alias("name"))
     usable = names.filter(F.col("name").rlike(_PLAIN_NAME) & ~F.col("name").isin(*_TAKEN_NAMES))
-    return sorted(row.name for row in usable.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_FURTHER_COLUMNS))
+    commonest = usable.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_FURTHER_COLUMNS)
+    return sorted(row.name for row in commonest)
 
 
 def city_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES, further: Sequence[str] | None = None) -> Intake:

@@ -96,7 +96,8 @@ class Gazetteer:
     def with_address_point(self, rows: DataFrame) -> DataFrame:
         """The rows whose whole address is known, with that point as ``addr_fid``, ``addr_x`` and ``addr_y``."""
         matched = self.by_address.join(rows, "inner").withColumnRenamed("_match_address", "point")
-        return matched.selectExpr(*rows.columns, "point.match_fid AS addr_fid", "point.x AS addr_x", "point.y AS addr_y")
+        point = ("point.match_fid AS addr_fid", "point.x AS addr_x", "point.y AS addr_y")
+        return matched.selectExpr(*rows.columns, *point)
 
 
 def unlocated(located: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ REGION = ("layer", "name")
 
 def region_grid(shapes: DataFrame, name_column: str = "name") -> ShapeGrid:
     """File region shapes in large cells, as their outlines are long."""
-    return ShapeGrid.build(usable_shapes(shapes).select("layer", F.col(name_column).cast("string").alias("name"), "geometry"), cells_across=2)
+    name = F.col(name_column).cast("string").alias("name")
+    return ShapeGrid.build(usable_shapes(shapes).select("layer", name, "geometry"), cells_across=2)
 
 
 def region_members(density: DataFrame, located: DataFrame, regions: ShapeGrid) -> DataFrame:

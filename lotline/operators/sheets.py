@@ -40,7 +40,7 @@ def cells_of(sheet_rows: DataFrame) -> DataFrame:
 def lines_under(sheet_rows: DataFrame, headers: Lookup) -> DataFrame:
     """The rows below their file's header that have a cell in one of its ``columns``, with those as ``fields``."""
     below = headers.join(sheet_rows.filter(F.col("row_no") > header_row_no()), "inner")
-    fields = F.expr("transform(columns, c -> named_struct('column_name', c.name, 'cell_value', get(cells, c.position)))")
+    fields = F.expr("transform(columns, c -> struct(c.name AS column_name, get(cells, c.position) AS cell_value))")
     return with_costly_column(below, "fields", fields).filter("array_max(fields.cell_value) IS NOT NULL")
 
 

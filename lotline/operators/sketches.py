@@ -47,10 +47,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     entries = [
         F.struct(
             F.lit(column).alias("key_name"),
-            F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column)).alias("key_value"),
+            F.when(F.col(column).isin(values), F.col(column)).alias("key_value"),
         )
         for column, values in zip(columns, candidates, strict=True)
     ]
-    counts = rows.select(F.inline(F.array(*entries))).groupBy("key_name", "key_value").agg(F.count("*").alias("est_rows"))
+    keys = rows.select(F.inline(F.array(*entries)))
+    counts = keys.groupBy("key_name", "key_value").agg(F.count("*").alias("est_rows"))
     shares = counts.withColumn("share", F.col("est_rows") / F.sum("est_rows").over(Window.partitionBy("key_name")))
     return shares.filter(F.isnotnull("key_value") & (F.col("share") > min_share)).drop("share")

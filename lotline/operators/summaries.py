@@ -99,7 +99,8 @@ def register(city_rows: DataFrame, county_rows: DataFrame) -> DataFrame:
     lead = first_by(["geocode", "address", "dwellings"], "line_id", "CAST(permit_issued_date AS date) AS issued_on")
     permits = rows.groupBy("jurisdiction", *PERMIT).agg(F.min(lead).alias("lead"), F.count("*").alias("n_rows"))
     from_lead = [f"lead.{name}" for name in ("geocode", "address", "dwellings", "issued_on")]
-    return permits.select("jurisdiction", *PERMIT, *from_lead, size_class("lead.dwellings").alias("size_class"), "n_rows")
+    its_class = size_class("lead.dwellings").alias("size_class")
+    return permits.select("jurisdiction", *PERMIT, *from_lead, its_class, "n_rows")
 
 
 def permit_totals(permits: DataFrame, *keys: str | Column) -> DataFrame:

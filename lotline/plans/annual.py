@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from lotline.operators import city, county, overrides
 from lotline.operators.density import Measurement
 from lotline.operators.quality import warn_if_any
-from lotline.operators.summaries import JURISDICTIONS, SUMMARY_KEY, size_measures, summarize_run
+from lotline.operators.summaries import JURISDICTIONS, SUMMARY_KEY, permit_totals, size_measures, summarize_run
 from lotline.plans.cleaning import quarantine_city_lines, quarantine_county_lines
 from lotline.plans.inputs import CORE_COLUMNS, Inputs
 from lotline.plans.publishing import (
@@ -59,7 +59,8 @@ def _analyse(inputs: Inputs, store: Store, jurisdiction: str, cleaned: DataFrame
 def _analyse_city(inputs: Inputs, out_dir: str | None, by_rows: bool = False, corrected: bool = False) -> DataFrame:
     store, permits = Store.open(inputs.spark, out_dir), inputs.city_permits()
     if corrected:
-        permits = overrides.correct_permits(checkpoint(permits), overrides.active_overrides(inputs.table("override_lines")))
+        active = overrides.active_overrides(inputs.table("override_lines"))
+        permits = overrides.correct_permits(checkpoint(permits), active)
     summary, _ = in_parallel(
         inputs.spark,
         lambda: _analyse(inputs, store, "city", permits, by_rows),
@@ -179,7 +180,7 @@ def close_years(store: Store, summary: DataFrame, run_no: int) -> None:
 def published_years(store: Store) -> DataFrame:
     """For each finished year, what the density and summary tables hold."""
     density = store.read("city/density", StructType.fromDDL("year int, dwellings int"))
-    stored = density.groupBy("year").agg(F.count("*").alias("density_rows"), F.sum("dwellings").alias("density_dwellings"))
+    stored = permit_totals(density, "year").toDF("year", "density_rows", "density_dwellings")
     totals = read_summary(store).filter("jurisdiction = 'city'").select("year", "tot_permits", "tot_dwellings")
     return finished_years(store).join(stored, "year", "left").fillna(0).join(totals, "year")
 
@@ -197,7 +198,7 @@ def republish_late_years(
 
     def stored_totals(stage: str) -> DataFrame:
         stored = store.read("permits", StructType.fromDDL("year int, dwellings int"))
-        return stored.groupBy("year").agg(F.count("*").alias(f"rows_{stage}"), F.sum("dwellings").alias(f"dwellings_{stage}"))
+        return permit_totals(stored, "year").toDF("year", f"rows_{stage}", f"dwellings_{stage}")
 
     def totals_before() -> DataFrame:
         if not store.has("permits"):

@@ -12,7 +12,7 @@ from lotline.sources.store import Store
 
 
 def check_single_year(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Check that each city report covers one calendar year, the one in its name; if strict, fail on any that doesn't."""
+    """Check that each city report covers one calendar year, the one in its name; if strict, fail on any other."""
     reports = city.years_per_report(Inputs(spark, data_dir).table("city_lines"))
     if strict:
         reports = checkpoint(reports)

@@ -104,7 +104,9 @@ def load_processed_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
         return folder.read(PROCESSED_TABLE, permits.schema, CSV).withColumn("jurisdiction", F.lit(jurisdiction))
 
     loaded = in_parallel(
-        spark, lambda: through_csv("city", inputs.city_permits()), lambda: through_csv("county", inputs.county_permits())
+        spark,
+        lambda: through_csv("city", inputs.city_permits()),
+        lambda: through_csv("county", inputs.county_permits()),
     )
     shared = ("permit_issued_date", "address", "dwellings", "permit_type", "description")
     return store.keep("all_permits", union_all(*loaded).select("jurisdiction", *city.PERMIT_ROW, *shared))

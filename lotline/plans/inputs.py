@@ -79,7 +79,9 @@ class Inputs:
         """Locate and measure cleaned rows, by default the city's."""
         return Measurement.of(*in_parallel(self.spark, lambda: checkpoint(self.located(permits)), self.parcel_grid))
 
-    def region_members(self, layer: str | None = None, name_column: str = "name", permits: DataFrame | None = None) -> DataFrame:
+    def region_members(
+        self, layer: str | None = None, name_column: str = "name", permits: DataFrame | None = None
+    ) -> DataFrame:
         """The density rows of cleaned rows, by default the city's, with each region they lie in."""
         measured, grid = in_parallel(
             self.spark, lambda: self.measured(permits), lambda: self.region_grid(layer, name_column)

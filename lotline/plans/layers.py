@@ -23,7 +23,9 @@ def reproject_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.vertices(records, "record_id", "projected")
 
 
-def refresh_base_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+def refresh_base_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False
+) -> DataFrame:
     """Build the store of six map layers from the map server's delivery, and give a catalogue of what it holds.
 
     Unless told to replace, it skips layers that are completely stored, so a stopped run can simply be repeated.

@@ -30,7 +30,7 @@ def _settled(predictions: Predictions, *keys: str) -> Predictions:
 
 def _report(store: Store, score: DataFrame) -> None:
     stored = store.keep("score", score).first()
-    log.info("%s on %d rows: %s, against %s for the baseline", stored.metric, stored.n_rows, stored.model, stored.baseline)
+    log.info("%(metric)s on %(n_rows)d rows: %(model)s, against %(baseline)s for the baseline", stored.asDict())
 
 
 def learn_size_class(
@@ -47,7 +47,8 @@ def learn_size_class(
     )
     predictions = _settled(lines.predict_size_class(TermClassifier.load(store), asked), "jurisdiction", "line_id")
     _report(store, predictions.accuracy())
-    return predictions.rows.selectExpr("jurisdiction", "line_id", "actual AS actual_class", "predicted AS predicted_class")
+    classes = ("actual AS actual_class", "predicted AS predicted_class")
+    return predictions.rows.selectExpr("jurisdiction", "line_id", *classes)
 
 
 def learn_permit_type(

@@ -47,7 +47,8 @@ def _publish_classes(store: Store, members: DataFrame, requested_years: Sequence
     totals, years = checkpoint_with_years(regions.class_totals(members), requested_years)
 
     def write_class(size_class: str) -> None:
-        store.replace_years(size_class, totals.filter(F.col("size_class") == size_class), years, order_by=("name", "layer"))
+        of_class = totals.filter(F.col("size_class") == size_class)
+        store.replace_years(size_class, of_class, years, order_by=("name", "layer"))
 
     in_parallel(store.spark, *(partial(write_class, size_class) for size_class in ("single", "duplex", "multi")))
     return totals

@@ -4,7 +4,8 @@ WITH files AS (
         CASE
             WHEN starts_with(split_part(source_file, '/', -1), 'city_')
                 THEN ['permit_number', 'geocode', 'permit_issued_date', 'address', 'subtype', 'number_of_dwellings']
-            ELSE ['permit_id', 'geo_code', 'issued_date', 'property_address', 'type_of_work', 'description', 'property_city']
+            ELSE ['permit_id', 'geo_code', 'issued_date', 'property_address', 'type_of_work', 'description',
+                'property_city']
         END AS required,
         ARRAY(SELECT column_name FROM sheet_columns c WHERE c.source_file = f.source_file) AS named,
         ARRAY(
@@ -15,8 +16,8 @@ WITH files AS (
     FROM (SELECT DISTINCT source_file FROM sheet_rows) f
 )
 SELECT source_file, n_lines,
-    coalesce(array_to_string(list_sort([n FOR n IN required IF NOT list_contains(named, n)]), ','), '') AS missing_columns,
-    coalesce(array_to_string(list_sort([n FOR n IN named IF NOT list_contains(required, n)]), ','), '') AS extra_columns,
+    coalesce(array_to_string(list_sort([n FOR n IN required IF n NOT IN named]), ','), '') AS missing_columns,
+    coalesce(array_to_string(list_sort([n FOR n IN named IF n NOT IN required]), ','), '') AS extra_columns,
     coalesce(array_to_string(list_sort([n FOR n IN named IF NOT list_contains(filled, n)]), ','), '') AS empty_columns,
     list_has_all(named, required) AS conforms
 FROM files

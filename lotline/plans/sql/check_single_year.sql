@@ -1,6 +1,7 @@
 -- uses: city_line_values
 WITH files AS (
-    SELECT DISTINCT source_file, split_part(source_file, '/', -1) AS file_name, regexp_extract(file_name, '[0-9]+') AS digits
+    SELECT DISTINCT source_file, split_part(source_file, '/', -1) AS file_name,
+        regexp_extract(file_name, '[0-9]+') AS digits
     FROM city_lines
 ), judged AS (
     SELECT * FROM city_line_values WHERE NOT rejected AND NOT is_master AND dwellings <> 0

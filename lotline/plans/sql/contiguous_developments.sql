@@ -30,7 +30,9 @@ WITH RECURSIVE hits AS (
 ), members AS (
     SELECT fid, min(origin) AS tract_id FROM reached GROUP BY fid
 ), land AS (
-    SELECT tract_id, count(*) AS n_parcels, sum(area_sqft) / 43560 AS acres FROM members JOIN built USING (fid) GROUP BY ALL
+    SELECT tract_id, count(*) AS n_parcels, sum(area_sqft) / 43560 AS acres
+    FROM members JOIN built USING (fid)
+    GROUP BY ALL
 ), permits AS (
     SELECT tract_id, count(*) AS n_permits, sum(dwellings)::BIGINT AS sum_dwellings
     FROM (SELECT DISTINCT tract_id, year, permit_number, dwellings FROM members JOIN hits USING (fid))

@@ -10,7 +10,8 @@ SELECT *,
     trim(issued_date, ' ') AS date_text,
     CASE
         WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') THEN try_strptime(date_text, '%Y-%m-%d')
-        WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN try_strptime(date_text, '%Y-%m-%d %H:%M:%S')
+        WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+            THEN try_strptime(date_text, '%Y-%m-%d %H:%M:%S')
         WHEN regexp_full_match(date_text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(date_text, '%m/%d/%Y')
         WHEN regexp_full_match(date_text, '\d{5}') THEN TIMESTAMP '1899-12-30' + to_days(date_text::INT)
     END AS permit_issued_date

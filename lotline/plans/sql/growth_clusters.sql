@@ -13,7 +13,9 @@ WITH RECURSIVE spots AS (
 ), from_cores AS MATERIALIZED (
     SELECT spot, other FROM near JOIN counted USING (spot) WHERE nearby_dwellings >= 25
 ), reached(origin, spot) AS (
-    SELECT spot, spot FROM from_cores UNION SELECT origin, other FROM reached JOIN from_cores USING (spot) WHERE origin <= spot
+    SELECT spot, spot FROM from_cores
+    UNION
+    SELECT origin, other FROM reached JOIN from_cores USING (spot) WHERE origin <= spot
 )
 SELECT year, permit_number, nearby_dwellings,
     CASE WHEN nearby_dwellings >= 25 THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END AS cluster_role,

@@ -13,7 +13,8 @@ WITH runs AS (
 ), lots AS (
     SELECT i.*, parcelid FROM interior_points i JOIN parcels USING (fid) WHERE edition = 'stored'
     UNION ALL
-    SELECT i.*, parcelid FROM interior_points i JOIN delivered USING (fid) WHERE edition = 'delivered' AND layer = 'parcels'
+    SELECT i.*, parcelid
+    FROM interior_points i JOIN delivered USING (fid) WHERE edition = 'delivered' AND layer = 'parcels'
 ), points AS (
     SELECT 'stored' AS edition, fid, x, y, parcelid, fulladdress, addnum, roadname FROM address_points
     UNION ALL

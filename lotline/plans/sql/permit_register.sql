@@ -10,4 +10,6 @@ FROM (
     UNION ALL BY NAME
     SELECT 'county' AS jurisdiction, * FROM clean_county_permits WHERE permit_number IS NOT NULL AND year IS NOT NULL
 )
-QUALIFY row_number() OVER (PARTITION BY jurisdiction, year, permit_number ORDER BY geocode, address, dwellings, line_id) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY jurisdiction, year, permit_number ORDER BY geocode, address, dwellings, line_id
+)

@@ -6,7 +6,9 @@ WITH land AS (
 ), profile AS (
     SELECT layer, name, count(*) AS n_permits, sum(dwellings)::BIGINT AS sum_dwellings,
         median(duac) AS median_duac, max(duac) AS max_duac,
-        (SELECT sum(area_sqft) / 43560 FROM land l WHERE l.layer = m.layer AND l.name IS NOT DISTINCT FROM m.name) AS land_acres
+        (
+            SELECT sum(area_sqft) / 43560 FROM land l WHERE l.layer = m.layer AND l.name IS NOT DISTINCT FROM m.name
+        ) AS land_acres
     FROM region_members m
     WHERE dwellings >= 1
     GROUP BY layer, name

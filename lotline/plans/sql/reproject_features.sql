@@ -10,7 +10,8 @@ WITH vertices AS (
 ), convertible AS (
     SELECT vertices.*, srid
     FROM vertices JOIN source_features USING (record_id)
-    QUALIFY srid = 2256 OR srid IN (4269, 4326) AND bool_and(abs(v.x) <= 180 AND abs(v.y) < 90) OVER (PARTITION BY record_id)
+    QUALIFY srid = 2256
+        OR srid IN (4269, 4326) AND bool_and(abs(v.x) <= 180 AND abs(v.y) < 90) OVER (PARTITION BY record_id)
 ), latitudes AS (
     SELECT latitude, sqrt(1 - pow(1 - 1 / 298.257222101::DOUBLE, 2)) AS e, e * sin(radians(latitude)) AS e_sin,
         cos(radians(latitude)) / sqrt(1 - e_sin * e_sin) AS m,
@@ -24,5 +25,7 @@ WITH vertices AS (
 )
 SELECT record_id, polygon_no, ring_no, vertex_no,
     CASE WHEN srid = 2256 THEN v.x ELSE 1968503.937 + c.scale * pow(t, c.n) * sin(c.n * radians(v.x + 109.5)) END AS x,
-    CASE WHEN srid = 2256 THEN v.y ELSE c.origin_radius - c.scale * pow(t, c.n) * cos(c.n * radians(v.x + 109.5)) END AS y
+    CASE
+        WHEN srid = 2256 THEN v.y ELSE c.origin_radius - c.scale * pow(t, c.n) * cos(c.n * radians(v.x + 109.5))
+    END AS y
 FROM (SELECT *, (SELECT cone FROM cone) AS c FROM convertible) LEFT JOIN latitudes ON latitude = v.y

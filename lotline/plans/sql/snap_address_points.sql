@@ -15,7 +15,9 @@ WITH strays AS (
     WHERE table_name = 'parcels'
     GROUP BY ALL
 ), tied AS (
-    FROM distances WHERE distance_ft <= 100 QUALIFY distance_ft <= min(distance_ft) OVER (PARTITION BY addr_fid) + 0.000001
+    FROM distances
+    WHERE distance_ft <= 100
+    QUALIFY distance_ft <= min(distance_ft) OVER (PARTITION BY addr_fid) + 0.000001
 )
 SELECT addr_fid, parcel_fid, parcelid, distance_ft
 FROM strays LEFT JOIN (SELECT DISTINCT ON (addr_fid) * FROM tied ORDER BY parcel_fid) USING (addr_fid)

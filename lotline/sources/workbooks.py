@@ -25,7 +25,17 @@ _ARROW_SCHEMA = pa.schema(
 )
 _ROWS_PER_BATCH = 10_000
 _CELL_NAME = re.compile(r"([A-Z]{1,3})[0-9]+")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+# What a cut, encrypted, incomplete or garbled file raises.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -123,11 +133,12 @@ def _column_no(cell_name: str) -> int:
 
 
 def _sheet_rows(package: zipfile.ZipFile) -> Iterator[tuple[int, list[str | None]]]:
-    workbook = _related_parts(package, "")["officeDocument"] if "_rels/.rels" in package.NameToInfo else "xl/workbook.xml"
+    members = package.namelist()
+    workbook = _related_parts(package, "")["officeDocument"] if "_rels/.rels" in members else "xl/workbook.xml"
     parts = _related_parts(package, workbook)
     sheets = _elements(package, workbook, "sheet")
     sheet_ids = [value for sheet in sheets for key, value in sheet.items() if _local_name(key) == "id"]
-    has_strings = parts.get("sharedStrings") in package.NameToInfo
+    has_strings = parts.get("sharedStrings") in members
     shared_strings = list(map(_rich_text, _elements(package, parts["sharedStrings"], "si"))) if has_strings else []
 
     # A row or cell that doesn't state its place follows the one before.

@@ -16,7 +16,7 @@ from lotline.operators.locating import LOCATION, LOCATION_SCHEMA, unlocated
 from lotline.plans.inputs import Inputs
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources.workbooks import first_sheets, read_workbook_folder
-from lotline.streaming.running import open_stream_store, run_available, table_stream
+from lotline.streaming.running import first_copies, open_stream_store, run_available, table_stream
 from lotline.streaming.sinks import KeyedTable, append_batch
 
 _FILE_LOG_SCHEMA = "source_file string, jurisdiction string, outcome string, n_rows bigint"
@@ -30,7 +30,10 @@ def stream_workbook_inbox(
 ) -> DataFrame:
     """Process each uploaded workbook once, append its permits to a table by year, and give the log of files."""
     store = open_stream_store(spark, out_dir, "workbooks")
-    uploads = read_workbook_folder(spark, workbook_dir, True) if workbook_dir else table_stream(store, data_dir, "workbooks")
+    if workbook_dir:
+        uploads = read_workbook_folder(spark, workbook_dir, streaming=True)
+    else:
+        uploads = table_stream(store, data_dir, "workbooks")
 
     def take_in(workbooks: DataFrame, batch_id: int) -> None:
         named = workbooks.withColumn("jurisdiction", file_jurisdiction("source_file"))
@@ -59,7 +62,7 @@ def stream_city_permits(spark: SparkSession, data_dir: str, out_dir: str | None
     store = open_stream_store(spark, out_dir, "city_permits")
     lines = table_stream(store, data_dir, "city_lines")
     needed = ("line_id", *city.PERMIT_ROW, "permit_issued_date", "address", "permit_type", "dwellings", "valuation")
-    kept = city.residential_lines(lines).select(*needed).dropDuplicates(["line_id"])
+    kept = first_copies(city.residential_lines(lines).select(*needed))
     rows = city.merge_lines(kept, city.PERMIT_ROW, ["valuation"], n_lines=F.count("*"))
     permits = KeyedTable(store, "permits", city.PERMIT_ROW, rows.schema)
 
@@ -69,7 +72,7 @@ def stream_city_permits(spark: SparkSession, data_dir: str, out_dir: str | None
     in_parallel(
         spark,
         lambda: run_available(store, "permits", rows, permits.upsert),
-        lambda: run_available(store, "rejected", city.rejected_lines(lines).dropDuplicates(["line_id"]), quarantine),
+        lambda: run_available(store, "rejected", first_copies(city.rejected_lines(lines)), quarantine),
     )
     return permits.read()
 
@@ -103,11 +106,13 @@ def stream_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     store = open_stream_store(spark, out_dir, "corrections")
     city_lines, override_lines = in_parallel(
-        spark, lambda: table_stream(store, data_dir, "city_lines"), lambda: table_stream(store, data_dir, "override_lines")
+        spark,
+        lambda: table_stream(store, data_dir, "city_lines"),
+        lambda: overrides.parse_lines(table_stream(store, data_dir, "override_lines")),
     )
     candidates = union_all(
         city.residential_lines(city_lines).selectExpr(*city.PERMIT_ROW, "struct(address, dwellings) AS line"),
-        overrides.parse_lines(override_lines).selectExpr("permit_number", "struct(line_id, address, geocode) AS override"),
+        override_lines.selectExpr("permit_number", "struct(line_id, address, geocode) AS override"),
     )
     stream = (
         candidates.filter("permit_number IS NOT NULL")

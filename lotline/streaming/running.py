@@ -1,11 +1,13 @@
 """Opening input tables as streams, and running a stream over whatever has arrived."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.runtime import tune
+from lotline.runtime import ship_with_tasks, tune
 from lotline.sources import files
 from lotline.sources.store import Store
 from lotline.sources.tables import SCHEMAS, read_table, table_path
@@ -32,7 +34,8 @@ def table_stream(store: Store, data_dir: str, name: str) -> DataFrame:
     spark, folder = store.spark, table_path(data_dir, name)
     if not files.is_folder(spark, folder):
         inbox, table = f"inbox/{name}", read_table(spark, folder, name)
-        per_batch = min(files.size_in_bytes(spark, folder) // _SPLIT_FILE_BYTES + 1, spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        per_batch = min(files.size_in_bytes(spark, folder) // _SPLIT_FILE_BYTES + 1, cores)
         if not store.is_complete(inbox):
             store.write(inbox, table.repartitionByRange(BACKLOG_BATCHES * per_batch, "received_at", table.columns[0]))
         folder = store.path(inbox)
@@ -41,6 +44,20 @@ def table_stream(store: Store, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", batch_files).parquet(folder)
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """Each ``line_id`` of a stream once, however far apart its copies arrive.
+
+    Spark's stateful deduplication shuffles every copy to one task, so each task first thins out its own.
+    """
+    ship_with_tasks(__name__)
+    return lines.mapInArrow(_thin_out_copies, lines.schema).dropDuplicates(["line_id"])
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
+
+
 def run_available(store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
     """Hand the new or changed rows of each batch to ``handle``, and return when nothing more has arrived.
 

@@ -1,7 +1,8 @@
 -- uses: residential_lines
 SELECT year, permit_number, geocode,
     any_value(
-        COLUMNS(['permit_issued_date', 'address', 'permit_type', 'dwellings', 'valuation']) ORDER BY address, dwellings, line_id
+        COLUMNS(['permit_issued_date', 'address', 'permit_type', 'dwellings', 'valuation'])
+        ORDER BY address, dwellings, line_id
     ),
     count(*) AS n_lines
 FROM residential_lines

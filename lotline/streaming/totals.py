@@ -32,10 +32,12 @@ def stream_summary(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Keep the yearly summary of city and county current, moving amended permits between size classes."""
     store = open_stream_store(spark, out_dir, "summary")
     city_lines, county_lines = in_parallel(
-        spark, lambda: table_stream(store, data_dir, "city_lines"), lambda: table_stream(store, data_dir, "county_lines")
+        spark,
+        lambda: city.residential_lines(table_stream(store, data_dir, "city_lines")),
+        lambda: county.clean_permits(table_stream(store, data_dir, "county_lines")),
     )
     permit_key = (*SUMMARY_KEY, "permit_number")
-    stream = register(city.residential_lines(city_lines), county.clean_permits(county_lines)).select(*permit_key, "dwellings")
+    stream = register(city_lines, county_lines).select(*permit_key, "dwellings")
     permits = KeyedTable(store, "permits", permit_key, stream.schema)
     summary = KeyedTable(store, "summary", SUMMARY_KEY, StructType.fromDDL(f"{SUMMARY_SCHEMA}, counted_permits bigint"))
     # Each sum is null while the count beside it is 0.
@@ -61,7 +63,10 @@ def stream_region_totals(
     """Keep monthly dwelling totals per region current, correcting past months as late lines come in."""
     inputs, store = Inputs(spark, data_dir), open_stream_store(spark, out_dir, f"region_totals/{layer}")
     lines, gazetteer, ground = in_parallel(
-        spark, lambda: table_stream(store, data_dir, "city_lines"), inputs.gazetteer, lambda: _ground_grid(inputs, layer)
+        spark,
+        lambda: table_stream(store, data_dir, "city_lines"),
+        inputs.gazetteer,
+        lambda: _ground_grid(inputs, layer),
     )
     placed = KeyedTable(store, "placed", city.PERMIT_ROW, StructType.fromDDL(_PLACED_SCHEMA))
     totals = KeyedTable(store, "totals", ("month_start", "name"), StructType.fromDDL(_REGION_TOTALS_SCHEMA))

@@ -87,7 +87,8 @@ def county_line(description: str | None = "New SFR", **values) -> dict:
 
 
 def override_line(text: str, **values) -> dict:
-    return {"line_id": next(_ids), "source_file": "fixes.txt", "received_at": datetime(2016, 1, 1), "line_text": text} | values
+    origin = {"line_id": next(_ids), "source_file": "fixes.txt", "received_at": datetime(2016, 1, 1)}
+    return origin | {"line_text": text} | values
 
 
 def point(x, y) -> dict:
@@ -114,7 +115,10 @@ def workbook_of(sheet_data: str, shared_strings: str = "") -> bytes:
     """A workbook from the XML of its first sheet, which is stored after a second sheet that must be ignored."""
 
     def relationships(**targets: tuple[str, str]) -> str:
-        links = (f'<Relationship Id="{id_}" Type="{_OFFICE}/{kind}" Target="{to}"/>' for id_, (kind, to) in targets.items())
+        links = (
+            f'<Relationship Id="{link_id}" Type="{_OFFICE}/{kind}" Target="{target}"/>'
+            for link_id, (kind, target) in targets.items()
+        )
         return f'<Relationships xmlns="urn:relationships">{"".join(links)}</Relationships>'
 
     parts = {
@@ -126,7 +130,7 @@ def workbook_of(sheet_data: str, shared_strings: str = "") -> bytes:
             r2=("worksheet", "/xl/worksheets/sheet2.xml"),
             r3=("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData><row><c><v>9</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": "<worksheet><sheetData><row><c><v>9</v></c></row></sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared_strings}</sst>',
     }
@@ -139,7 +143,11 @@ def workbook_of(sheet_data: str, shared_strings: str = "") -> bytes:
 
 def workbook(rows: list[list[str | None]]) -> bytes:
     """A workbook with these rows of text from A1 on."""
-    cells = (("<c/>" if text is None else f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in row) for row in rows)
+
+    def cell(text: str | None) -> str:
+        return "<c/>" if text is None else f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>'
+
+    cells = (map(cell, row) for row in rows)
     return workbook_of("".join(f"<row>{''.join(row)}</row>" for row in cells))
 
 

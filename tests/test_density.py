@@ -127,9 +127,11 @@ def test_geojson_files_are_features_in_degrees(spark, street_dir, tmp_path):
 def test_geojson_holds_the_density_table_and_every_point(spark, town_dir):
     session = sql_session(town_dir)
     expected = session.sql(f"""
-        SELECT d.* EXCLUDE (n_parcels), row_number() OVER (PARTITION BY year, permit_number ORDER BY x, y)::INT AS point_no, x, y
+        SELECT d.* EXCLUDE (n_parcels), x, y,
+            row_number() OVER (PARTITION BY year, permit_number ORDER BY x, y)::INT AS point_no
         FROM ({definition("permit_density")}) d
-        JOIN (SELECT DISTINCT year, permit_number, x, y FROM ({definition("locate_permits")})) USING (year, permit_number)
+        JOIN (SELECT DISTINCT year, permit_number, x, y FROM ({definition("locate_permits")}))
+            USING (year, permit_number)
         WHERE x IS NOT NULL""")
     on_map = STATE_PLANE.project(F.expr("struct(lon AS x, lat AS y)"))
     exported = density.export_density_geojson(spark, town_dir).withColumn("point", on_map)

@@ -125,9 +125,15 @@ def test_forecast_beats_the_past_mean(spark, sample_dir):
 
 
 def test_forecast_follows_the_trend_and_ignores_the_year_itself(spark):
-    series = {("up", "A"): [10, 20, 30, 999], ("up", None): [1, 2, 3, 0], ("up", "new"): [0, 0, 0, 5], ("down", "B"): [9, 3, 0, 7]}
+    series = {
+        ("up", "A"): [10, 20, 30, 999],
+        ("up", None): [1, 2, 3, 0],
+        ("up", "new"): [0, 0, 0, 5],
+        ("down", "B"): [9, 3, 0, 7],
+    }
     rows = [(*region, 2014 + n, value) for region, values in series.items() for n, value in enumerate(values)]
-    forecast = forecast_regions(spark.createDataFrame(rows, "layer string, name string, year int, dwellings long"), 2017)
+    yearly = spark.createDataFrame(rows, "layer string, name string, year int, dwellings bigint")
+    forecast = forecast_regions(yearly, 2017)
     assert dict(forecast.rows.select("name", "predicted").collect()) == pytest.approx({"A": 40, None: 4, "B": 0})
 
 

@@ -40,7 +40,13 @@ def test_area_and_interior_point(spark):
         [[box(far, far, far + 0.5, far + 0.25)]],
     ]
     measured = shapes_frame(spark, shapes).select(shape_area("geometry"), interior_point("geometry"))
-    assert measured.collect() == [(94, (2, 5)), (52, (1, 6)), (52, (1, 6)), (11, (6.5, 0.5)), (0.125, (far + 0.25, far + 0.125))]
+    assert measured.collect() == [
+        (94, (2, 5)),
+        (52, (1, 6)),
+        (52, (1, 6)),
+        (11, (6.5, 0.5)),
+        (0.125, (far + 0.25, far + 0.125)),
+    ]
 
 
 def test_faulty_shapes_are_named_and_not_measured(spark):

@@ -58,7 +58,8 @@ def test_numbering_equals_a_window(piled_rows):
 
 
 def test_large_groups_are_collected_in_parts(spark):
-    rows = spark.createDataFrame([("big", n % 7) for n in range(20)] + [("small", 2), ("small", 1)], "key string, n int")
+    values = [("big", n % 7) for n in range(20)] + [("small", 2), ("small", 1)]
+    rows = spark.createDataFrame(values, "key string, n int")
     assert sorted(collect_in_parts(rows, ["key"], "n", part_size=3).collect()) == [
         ("big", [0, 1, 2], 1),
         ("big", [3, 4, 5], 4),

@@ -23,7 +23,8 @@ def data_files(folder: Path) -> set[Path]:
 
 
 def delivered(record_id: int, fid: int, parcelid: str, **values) -> dict:
-    return parcel(fid, parcelid, box(0, 0, 10, 10)) | {"record_id": record_id, "layer": "parcels", "srid": 2256} | values
+    record = {"record_id": record_id, "layer": "parcels", "srid": 2256}
+    return parcel(fid, parcelid, box(0, 0, 10, 10)) | record | values
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -76,7 +77,12 @@ def test_summary_updates_leave_the_other_jurisdiction_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", city_lines=[city_line("A", "2", 2015)], county_lines=[county_line()])
     store = Store.open(spark, tmp_path)
     first = sorted(annual.upsert_summary(spark, data_dir, tmp_path).collect())
-    assert [row[:4] for row in first] == [(2015, "city", 1, 2), (2015, "county", 0, 0), (2016, "city", 0, 0), (2016, "county", 1, 1)]
+    assert [row[:4] for row in first] == [
+        (2015, "city", 1, 2),
+        (2015, "county", 0, 0),
+        (2016, "city", 0, 0),
+        (2016, "county", 1, 1),
+    ]
     assert sorted(annual.upsert_summary(spark, data_dir, tmp_path).collect()) == first
 
     figures = spark.createDataFrame(first[:1], publishing.read_summary(store).schema)
@@ -126,7 +132,11 @@ def test_layer_refresh_skips_whole_layers_and_redoes_half_written_ones(spark, tm
     (tmp_path / "layers/condos/part-0.parquet").write_bytes(b"PAR1")
 
     catalog = sorted(layers.refresh_base_layers(spark, data_dir, tmp_path).collect())
-    assert [row[:5] for row in catalog] == [("condos", 1, 2, "Row", 5), ("parcels", 1, 1, "G1", 5), ("parcels", 2, 3, "G3", 0)]
+    assert [row[:5] for row in catalog] == [
+        ("condos", 1, 2, "Row", 5),
+        ("parcels", 1, 1, "G1", 5),
+        ("parcels", 2, 3, "G3", 0),
+    ]
     assert spark.read.parquet(f"{tmp_path}/layers/unconverted/parcels").collect() == [(2, 3, 0, "unknown_srid")]
     files = data_files(tmp_path / "layers")
     for replace in (False, True):
@@ -161,7 +171,8 @@ def test_relocating_merges_hits_once(spark, tmp_path):
 
 
 def test_region_tables_for_chosen_years_layer_and_name_column(spark, tmp_path):
-    shapes = [LOT | {"fid": fid, "layer": layer, "name": "Same"} for fid, layer in ((8, "wards"), (7, "wards"), (1, "x"))]
+    layer_of = {8: "wards", 7: "wards", 1: "other"}
+    shapes = [LOT | {"fid": fid, "layer": layer, "name": "Same"} for fid, layer in layer_of.items()]
     lines = [city_line("A", "2"), city_line("B", "2", 2015)]
     data_dir = write_tables(tmp_path / "in", city_lines=lines, parcels=[LOT], region_shapes=shapes)
     regions.region_summary(spark, data_dir, tmp_path, years=[2016], layer="wards", name_column="fid")

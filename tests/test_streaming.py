@@ -62,7 +62,8 @@ def test_a_late_line_takes_a_permit_out_of_its_class_month_and_totals(spark, tmp
     data_dir = write_tables(tmp_path / "in", city_lines=[city_line("A", "4")], parcels=[lot], region_shapes=[region])
 
     def run() -> list:
-        return [job(spark, data_dir, tmp_path).collect() for job in (totals.stream_summary, totals.stream_region_totals)]
+        jobs = (totals.stream_summary, totals.stream_region_totals)
+        return [job(spark, data_dir, tmp_path).collect() for job in jobs]
 
     assert run() == [[(2016, "city", 1, 4, None, None, 0, 4, 1)], [(date(2016, 3, 1), None, 1, 4)]]
     add_rows(data_dir, "city_lines", [city_line("A", "2", geocode="G0", permit_issued_date=datetime(2016, 1, 9))])

@@ -33,7 +33,9 @@ def test_cells_come_as_stored(spark, tmp_path):
     sheet = """
         <row r="2"><c r="B2" t="s"><v>1</v></c><c r="C2" t="s"><v>0</v></c><c r="AA2" s="1"><v>42436.50</v></c></row>
         <row><c t="inlineStr"><is><t> a &amp;&#10;b </t></is></c><c/><c t="str"><f>A1</f><v>sum</v></c></row>"""
-    strings = '<si><t/></si><si><r><rPr><b/></rPr><t>Cô</t></r><r><t xml:space="preserve">te </t></r><rPh><t>x</t></rPh></si>'
+    strings = """
+        <si><t/></si>
+        <si><r><rPr><b/></rPr><t>Cô</t></r><r><t xml:space="preserve">te </t></r><rPh><t>hint</t></rPh></si>"""
     good = workbook_of(sheet, strings)
     files = {
         "good.XLSX": good,
@@ -99,7 +101,8 @@ def test_a_run_on_a_folder_replaces_only_its_own_reports(spark, tmp_path):
         (tmp_path / folder / f"city_{folder}.xlsx").write_bytes(city_report(*lines))
         workbooks.process_city_workbooks(spark, data_dir, tmp_path / "out", tmp_path / folder)
         tables = [spark.read.parquet(f"{tmp_path}/out/city_workbooks/{table}") for table in ("summary", "density")]
-        assert sorted(tables[0].select("year", "sum_duac").collect()) == sorted(tables[1].select("year", "duac").collect())
+        summed, measured = tables[0].select("year", "sum_duac"), tables[1].select("year", "duac")
+        assert sorted(summed.collect()) == sorted(measured.collect())
         return sorted(tables[0].select("year", "tot_dwellings").collect())
 
     assert run("north", line("A")) == [(2016, 1)]

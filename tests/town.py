@@ -13,6 +13,10 @@ from tests.builders import add_rows, box, city_line, county_line, override_line,
 STEP = 25
 GEOCODES = [f"08{number:015d}" for number in range(40)]
 ROADS = ["ELM", "OLD MILL", "CAÑON", "E", "ST ANN", "WAY", "O'NEIL CREEK"]
+ODD_FILE_NAMES = ["a.b/city_2015.v2.xlsx", "2016/city.xlsx", "city_20151.xlsx"]
+COUNTY_DESCRIPTIONS = ["New SFR", "DUPLEX", "2400 sf duplex", "transfer shed", "multi-family", "multiple sfr", "barn"]
+ANNEXATION_DAYS = [None, date(2015, 3, 1), date(2014, 12, 30)]
+REGION_LAYERS = ["nhoods", "council_dists"]
 
 FAULTY_SHAPES = {
     "missing": [None],
@@ -48,7 +52,8 @@ def random_shape(draw: random.Random, reach: int = 30, size: int = 4) -> list:
             [[ring(*((k % 2 / 2, k / 8) for k in range(17)), *((2 + k % 3 / 2, k / 8) for k in range(16, -1, -1)))]],
         ]
     )
-    x, y, scale, turn = draw.randrange(-reach, reach), draw.randrange(-reach, reach), draw.randint(1, size), draw.choice([1, -1])
+    x, y = draw.randrange(-reach, reach), draw.randrange(-reach, reach)
+    scale, turn = draw.randint(1, size), draw.choice([1, -1])
     return [
         [[point((x + v["x"] * scale) * STEP, (y + v["y"] * scale) * STEP) for v in each[::turn]] for each in polygon]
         for polygon in outlines
@@ -68,11 +73,13 @@ def write_town(folder: Path, seed: int = 1) -> str:
 
     def geocode() -> str | None:
         good = draw.choice(GEOCODES)
-        return pick(*[good] * 6, *[GEOCODES[0]] * 4, None, "", good[1:], f"{good}.0", f" {good}", f"08-{good[2:]}", "REMOVE")
+        damaged = [good[1:], f"{good}.0", f" {good}", f"08-{good[2:]}"]
+        return pick(*[good] * 6, *[GEOCODES[0]] * 4, None, "", *damaged, "REMOVE")
 
     def address() -> str | None:
         street = f"{draw.randrange(1, 12)} {pick('', '', 'N ')}{draw.choice(ROADS)}"
-        odd = [None, "", "LOT 7", "5", "5 UNIT 2", f"{street} MSTR", f"{street}x rd", f"0{street}\xa0Ave., #4", f"{street}\n"]
+        odd = [None, "", "LOT 7", "5", "5 UNIT 2"]
+        odd += [f"{street} MSTR", f"{street}x rd", f"0{street}\xa0Ave., #4", f"{street}\n"]
         return pick(*[f"{street} ST"] * 6, f"{street.lower()}  st apt 2", street[:-1], *odd)
 
     def moment() -> datetime:
@@ -89,7 +96,7 @@ def write_town(folder: Path, seed: int = 1) -> str:
         city_line(
             pick(*[f"P{draw.randrange(300)}"] * 12, "P0", "p0", "", None),
             pick(*"11112223", "4", "24", "0", "-1", " 2 ", "2.9", "-0.5", "two", "1\n", "+1", "", "1234567890", None),
-            source_file=pick("a.b/city_2015.v2.xlsx", "2016/city.xlsx", "city_20151.xlsx", f"city_2014_{draw.randrange(90)}"),
+            source_file=pick(*ODD_FILE_NAMES, f"city_2014_{draw.randrange(90)}"),
             received_at=pick(*[moment()] * 150, datetime(2018, 1, 1)),
             geocode=geocode(),
             permit_issued_date=pick(*[moment()] * 20, None),
@@ -103,7 +110,7 @@ def write_town(folder: Path, seed: int = 1) -> str:
     ]
     county = [
         county_line(
-            pick("New SFR", "DUPLEX", "2400 sf duplex", "transfer shed", "multi-family", "multiple sfr", "barn", "NA", None),
+            pick(*COUNTY_DESCRIPTIONS, "NA", None),
             source_system=pick("legacy", "current"),
             permit_id=pick(*[f"C{draw.randrange(120)}"] * 8, "n/a", "", None),
             geo_code=pick(*[geocode()] * 9, "nan"),
@@ -118,7 +125,10 @@ def write_town(folder: Path, seed: int = 1) -> str:
         for _ in range(400)
     ]
     corrections = [
-        override_line(pick(*[f"P{draw.randrange(60)} ,\t{address() or ''},\t{geocode() or ''}"] * 6, " ", ",\t,\t", "P1,\tx") + pick("", "\r"))
+        override_line(
+            pick(*[f"P{draw.randrange(60)} ,\t{address() or ''},\t{geocode() or ''}"] * 6, " ", ",\t,\t", "P1,\tx")
+            + pick("", "\r")
+        )
         for _ in range(60)
     ]
 
@@ -156,16 +166,17 @@ def write_town(folder: Path, seed: int = 1) -> str:
         folder,
         sheet_rows=sheet_rows + sheet_rows[::3],
         parcels=[
-            {"fid": fid, "parcelid": geocode(), "geocode": geocode(), "geometry": shape} for fid, shape in enumerate(shapes(45))
+            {"fid": fid, "parcelid": geocode(), "geocode": geocode(), "geometry": shape}
+            for fid, shape in enumerate(shapes(45))
         ],
         addrs=[address_point() | {"fid": fid} for fid in range(120)],
         condos=[{"fid": fid, "name": name(), "geometry": shape} for fid, shape in enumerate(shapes(40, size=7))],
         annexations=[
-            {"fid": fid, "name": name(), "annexed_on": pick(None, date(2015, 3, 1), date(2014, 12, 30)), "geometry": shape}
+            {"fid": fid, "name": name(), "annexed_on": pick(*ANNEXATION_DAYS), "geometry": shape}
             for fid, shape in enumerate(shapes(8, size=12))
         ],
         region_shapes=[
-            {"fid": fid, "layer": pick("nhoods", "council_dists") if shape else "wards", "name": name(), "geometry": shape}
+            {"fid": fid, "layer": pick(*REGION_LAYERS) if shape else "wards", "name": name(), "geometry": shape}
             for fid, shape in enumerate(shapes(16, size=20))
         ],
         source_features=[delivered(number, shape) for number, shape in enumerate(shapes(150))],
