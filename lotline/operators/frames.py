@@ -49,11 +49,10 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     window, which gives the number that the stretch starts from.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = checkpoint(
-        ranged.withColumns({"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    ).withColumn("_stretch", F.struct("_partition", *keys))
+    stretch = F.struct(F.struct(*keys or [F.lit(0)]).alias("group"), F.spark_partition_id().alias("partition"))
+    placed = checkpoint(ranged.withColumns({"_stretch": stretch, "_id": F.monotonically_increasing_id()}))
     stretches = placed.groupBy("_stretch").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    so_far = Window.partitionBy(*(f"_stretch.{key}" for key in keys)).orderBy("_stretch._partition")
+    so_far = Window.partitionBy("_stretch.group").orderBy("_stretch.partition")
     shifts = stretches.select("_stretch", (F.sum("size").over(so_far) - F.col("last_id")).alias("_shift"))
     return Lookup.build(shifts, "_stretch").join(placed).select(*rows.columns, F.expr("_id + _shift").alias(name))
 

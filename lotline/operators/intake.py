@@ -1,7 +1,7 @@
 """Judging and cleaning uploaded workbooks. Each file stands or falls on its own, but all go through one plan."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ _PLAIN_NAME = r"\A[a-z][a-z0-9_]*\z"
 _TAKEN_NAMES = (
     *CITY_COLUMNS,
     *"source_file line_id year permit_type dwellings city other_columns first_line reasons report".split(),
-    *"outcome reason notes match_fid x y".split(),
+    *"outcome reason report_year notes match_fid x y".split(),
 )
 
 
@@ -35,13 +35,13 @@ class Intake:
     and the ``reason`` for a refusal. ``permits`` are the cleaned rows of the loaded ones.
     """
 
-    files: DataFrame
+    files: Lookup
     rejected_lines: DataFrame
     permits: DataFrame
 
     @property
     def refused_files(self) -> DataFrame:
-        return self.files.filter("outcome != 'loaded'")
+        return self.files.table.filter("outcome != 'loaded'").select("source_file", "outcome", "reason")
 
 
 def _headers(sheets: DataFrame, jurisdiction: str, missing: Column) -> Lookup:
@@ -99,12 +99,13 @@ def city_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES, further: Sequen
             "source_file",
             "coalesce(outcome, IF(n_years = 1, 'loaded', 'not_one_year')) AS outcome",
             "coalesce(reason, IF(n_years = 1, NULL, 'has lines of ' || n_years || ' years')) AS reason",
+            "IF(n_years = 1, first_year, NULL) AS report_year",
         )
     )
     verdicts = Lookup.build(files, "source_file")
     accepted = verdicts.join(city.residential_lines(lines, rules), "inner").filter("outcome = 'loaded'")
     permits = city.merge_lines(accepted, ("source_file", *city.PERMIT_ROW), (*further, "other_columns"))
-    return Intake(verdicts.table, city.rejected_lines(lines), permits.withColumn("city", F.lit(rules.city_name)))
+    return Intake(verdicts, city.rejected_lines(lines), permits.withColumn("city", F.lit(rules.city_name)))
 
 
 def county_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES) -> Intake:
@@ -116,8 +117,9 @@ def county_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES) -> Intake:
         for cell, spelled in zip(county.CELLS, COUNTY_HEADERS, strict=True)
     ]
     lines = with_costly_column(below, "line", F.struct(*cells)).select("source_file", "row_no", "line.*")
+    files = headers.table.selectExpr("source_file", "coalesce(outcome, 'loaded') AS outcome", "reason")
     return Intake(
-        headers.table.selectExpr("source_file", "coalesce(outcome, 'loaded') AS outcome", "reason"),
+        replace(headers, table=files),
         county.rejected_lines(lines, rules),
         county.clean_permits(lines, rules, keep=("source_file", "row_no")),
     )

@@ -1,6 +1,5 @@
 """Joining many rows, which may pile up on a few keys, to a table with few rows per key."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,9 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 # _CROWDING times the average, so a share fills a quarter of a partition and the table grows by about an eighth at most.
 _BUCKETS_PER_PARTITION = 32
 _CROWDING = 8
+# A large table is first thinned out to the rows' keys if it has this many times the bytes of their hashes.
+_WORTH_THINNING = 100
+_HASH_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -33,41 +35,49 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= self._broadcast_limit
+
+    @property
+    def _broadcast_limit(self) -> int:
+        return int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
     def join(self, rows: DataFrame, how: str = "left", key_source: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table: by broadcast if it is small, otherwise by a shuffle with crowded keys salted.
 
         The second way counts the keys of ``rows`` first. Where ``rows`` is costly to compute twice, ``key_source``
-        names a cheaper frame with about the same keys; it affects the balance of the join, never its result.
+        names a cheaper frame with the same keys.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        return salted_join(rows, self.table, self.keys, how, rows if key_source is None else key_source)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame) -> DataFrame:
-    """Deal the rows of crowded keys out to several tasks, each with its own copy of the table's rows for them."""
-    n_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    typed_keys = [F.col(key).cast(table.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(n_buckets))
-    counts, seen = checkpoint_observed(key_source.groupBy(bucket.alias("_bucket")).count(), n_rows=F.sum("count"))
-    share = _CROWDING * max((seen["n_rows"] or 0) / n_buckets, 1)
-    # At most n_buckets / _CROWDING buckets can be crowded, whatever the size of the data.
-    crowded = F.broadcast(
-        counts.filter(F.col("count") > share).select("_bucket", F.ceil(F.col("count") / share).alias("_ways"))
-    )
-
-    def salt(frame: DataFrame, value: Column) -> DataFrame:
-        with_ways = frame.withColumn("_bucket", bucket).join(crowded, "_bucket", "left")
-        return with_ways.select(*frame.columns, value.alias("_salt"))
-
-    ways = F.coalesce("_ways", F.lit(1))
-    # The salt comes from the row's values, so that a retried task deals its rows out the same way.
-    dealt = salt(rows, F.pmod(F.xxhash64(*rows.columns), ways))
-    copied = salt(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return self._salted_join(rows, how, rows if key_source is None else key_source)
+
+    def _salted_join(self, rows: DataFrame, how: str, key_source: DataFrame) -> DataFrame:
+        """Deal the rows of crowded keys out to several tasks, each with its own copy of the table's rows for them."""
+        n_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        key_hash = F.xxhash64(*(F.col(key).cast(self.table.schema[key].dataType.simpleString()) for key in self.keys))
+        bucket = F.pmod(key_hash, F.lit(n_buckets)).alias("_bucket")
+        counts, seen = checkpoint_observed(key_source.groupBy(bucket).count(), n_rows=F.sum("count"))
+        n_rows = seen["n_rows"] or 0
+        share = _CROWDING * max(n_rows / n_buckets, 1)
+        # At most n_buckets / _CROWDING buckets can be crowded, whatever the size of the data.
+        crowded = F.broadcast(
+            counts.filter(F.col("count") > share).select("_bucket", F.ceil(F.col("count") / share).alias("_ways"))
+        )
+
+        table = self.table
+        if n_rows * _HASH_BYTES <= min(self._broadcast_limit, self.n_bytes / _WORTH_THINNING):
+            # Few rows, such as one batch of a stream: most of the table need not be shuffled for them.
+            wanted = F.broadcast(key_source.select(key_hash.alias("_wanted")))
+            table = table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+        def salt(frame: DataFrame, value: Column) -> DataFrame:
+            return frame.select("*", bucket).join(crowded, "_bucket", "left").select(*frame.columns, value)
+
+        ways = F.coalesce("_ways", F.lit(1))
+        # The salt comes from the row's values, so that a retried task deals its rows out the same way.
+        dealt = salt(rows, F.pmod(F.xxhash64(*rows.columns), ways).alias("_salt"))
+        copied = salt(table, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt"))
+        return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def total_bytes(table: DataFrame) -> Column:

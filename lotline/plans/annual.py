@@ -193,7 +193,8 @@ def republish_late_years(
     A store without permits is first loaded from the earlier lines. Gives each year's rows before and after.
     """
     store = Store.open(spark, out_dir).within("city")
-    lines = Inputs(spark, data_dir).table("city_lines")
+    inputs = Inputs(spark, data_dir)
+    lines = inputs.city_lines()
     is_late = F.col("received_at") >= F.lit(since.isoformat()).cast("timestamp_ntz")
 
     def stored_totals(stage: str) -> DataFrame:
@@ -205,9 +206,8 @@ def republish_late_years(
             store.replace_years("permits", city.clean_permits(lines.filter(~is_late)))
         return checkpoint(stored_totals("before"))
 
-    before, late_years = in_parallel(
-        spark, totals_before, lambda: years_of(city.convert_lines(lines.filter(is_late)).dropna(subset="year"))
-    )
+    late_lines = city.convert_lines(inputs.table("city_lines").filter(is_late)).dropna(subset="year")
+    before, late_years = in_parallel(spark, totals_before, lambda: years_of(late_lines))
     store.replace_years("permits", city.clean_permits(city.issued_in(lines, late_years)), late_years)
     compared = before.join(stored_totals("after"), "year", "right").fillna(0)
     return compared.select("year", F.col("year").isin(late_years).alias("republished"), *compared.columns[1:])

@@ -95,7 +95,7 @@ def repair_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_jurisdiction_duplicates(spark: SparkSession, data_dir: str, max_days: int = 90) -> DataFrame:
     """Find county permits that probably repeat a city permit, so that joint totals don't count a building twice."""
-    register = Inputs(spark, data_dir).register().drop("address", "size_class", "n_rows")
+    register = Inputs(spark, data_dir).register().drop("address", "size_class")
     return quality.repeats_across_jurisdictions(checkpoint(register), max_days)
 
 

@@ -114,7 +114,7 @@ def load_processed_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def strict_residential_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the permits that add at least one dwelling, marking apartments filed as commercial construction."""
-    return city.permits_adding_dwellings(Inputs(spark, data_dir).table("city_lines")).drop("permit_issued_date")
+    return city.permits_adding_dwellings(Inputs(spark, data_dir).city_lines()).drop("permit_issued_date")
 
 
 def commercial_permits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

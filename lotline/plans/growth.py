@@ -32,7 +32,7 @@ def contiguous_developments(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
 
     def stacks_and_grid() -> tuple[DataFrame, ShapeGrid]:
-        saved = checkpoint(stack_parcels(inputs.table("parcels")))
+        saved = checkpoint(stack_parcels(inputs.spread("parcels")))
         return saved, ShapeGrid.build(saved)
 
     located, (stacks, grid) = in_parallel(spark, lambda: checkpoint(inputs.located()), stacks_and_grid)

@@ -42,23 +42,28 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), name)
 
-    def spread(self, name: str) -> DataFrame:
-        return read_spread(self.spark, self.path(name), name)
+    def spread(self, name: str, *by: str) -> DataFrame:
+        return read_spread(self.spark, self.path(name), name, by)
+
+    def city_lines(self) -> DataFrame:
+        return city.issued_in(self.spread("city_lines", "permit_number", "geocode"), self.years)
 
     def city_permits(self) -> DataFrame:
-        return city.clean_permits(city.issued_in(self.table("city_lines"), self.years), self.rules)
+        return city.clean_permits(self.city_lines(), self.rules)
 
     def county_permits(self, keep: Sequence[str] = ("line_id",)) -> DataFrame:
         return city.issued_in(county.clean_permits(self.table("county_lines"), self.rules, keep), self.years)
 
     def register(self) -> DataFrame:
-        return summaries.register(self.city_permits(), self.county_permits())
+        """One row per permit of both jurisdictions. Without ``n_rows``, the city's lines needn't be merged first."""
+        lines = city.residential_lines(city.issued_in(self.table("city_lines"), self.years), self.rules)
+        return summaries.register(lines, self.county_permits()).drop("n_rows")
 
     def gazetteer(self, street_lookup: bool = True) -> Gazetteer:
         return Gazetteer.build(self.spread("parcels"), self.table("addrs"), street_lookup)
 
     def parcel_grid(self) -> ShapeGrid:
-        return ShapeGrid.build(stack_parcels(self.table("parcels")))
+        return ShapeGrid.build(stack_parcels(self.spread("parcels")))
 
     def region_grid(self, layer: str | None = None, name_column: str = "name") -> ShapeGrid:
         """The regions of one layer or of all, named by any column that the table has, declared or not."""

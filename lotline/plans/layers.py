@@ -87,9 +87,9 @@ def address_parcel_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def snap_address_points(spark: SparkSession, data_dir: str, reach_feet: float = 100.0) -> DataFrame:
     """Find the nearest parcel for address points that miss the parcel layer, where permits get no density."""
     inputs = Inputs(spark, data_dir)
-    return parcels.nearest_parcels(inputs.spread("addrs"), inputs.table("parcels"), reach_feet)
+    return parcels.nearest_parcels(inputs.spread("addrs"), inputs.spread("parcels"), reach_feet)
 
 
 def overlapping_parcels(spark: SparkSession, data_dir: str, min_square_feet: float = 10.0) -> DataFrame:
     """Find the pairs of parcels that cover the same ground, which makes density count acres twice."""
-    return parcels.overlapping_pairs(Inputs(spark, data_dir).table("parcels"), min_square_feet)
+    return parcels.overlapping_pairs(Inputs(spark, data_dir).spread("parcels"), min_square_feet)

@@ -8,7 +8,8 @@ from lotline.plans.inputs import Inputs
 
 def permit_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce city and county rows to one row per permit, classed by its number of dwellings."""
-    return Inputs(spark, data_dir).register()
+    inputs = Inputs(spark, data_dir)
+    return summaries.register(inputs.city_permits(), inputs.county_permits())
 
 
 def housing_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from lotline.functions.text import file_jurisdiction, file_name
 from lotline.operators import city, sheets
 from lotline.operators.density import Measurement
 from lotline.operators.intake import Intake, city_intake, county_intake
-from lotline.operators.lookup import Lookup
 from lotline.operators.quality import warn_if_any
 from lotline.operators.summaries import summarize_run
 from lotline.plans.cleaning import PROCESSED_TABLE
@@ -56,16 +55,17 @@ def ingest_workbooks(
     return cells
 
 
-def _write_city_reports(store: Store, intake: Intake, years: Sequence[int] | None = None) -> DataFrame:
-    """Write each accepted report to ``processed/year=<year>/report=<file>_processed``, and give the rows written."""
+def _write_city_reports(store: Store, intake: Intake, years: Sequence[int] | None) -> tuple[DataFrame, list[int]]:
+    """Write each accepted report to ``processed/year=<year>/report=<file>_processed``; give the rows and years."""
 
-    def write_reports() -> DataFrame:
+    def write_reports() -> tuple[DataFrame, list[int]]:
         report = F.regexp_replace(file_name("source_file"), r"\.[^.]*\z", "_processed")
-        permits = checkpoint(city.issued_in(intake.permits, years).withColumn("report", report))
+        chosen = city.issued_in(intake.permits, years).withColumn("report", report)
+        permits, own_years = checkpoint_with_years(chosen, years)
         # Ranges keep a small report in one task and spread a large one over several.
         by_report = permits.repartitionByRange(shuffle_partitions(store.spark), "report", *city.PERMIT_ROW)
         store.replace_partitions(PROCESSED_TABLE, by_report, ["year", "report"], CSV)
-        return permits
+        return permits, own_years
 
     return in_parallel(store.spark, write_reports, lambda: _list_problems(store, intake))[0]
 
@@ -76,7 +76,8 @@ def city_workbooks_to_csv(
     """Turn each city report into a CSV of residential permits, refusing those that are broken or span years."""
     store = Store.open(spark, out_dir).within("city_workbooks")
     intake = city_intake(_open_sheets(Inputs(spark, data_dir), workbook_dir, "city"))
-    return _write_city_reports(store, intake).select(*_CITY_RESULT)
+    permits, _ = _write_city_reports(store, intake, years=None)
+    return permits.select(*_CITY_RESULT)
 
 
 def county_workbooks_to_csv(
@@ -131,17 +132,14 @@ def _load_city_reports(
 ) -> tuple[DataFrame, ReportTables]:
     """Write the processed CSV and load it again; also gives the tables in which these reports are to be replaced."""
     intake = city_intake(_open_sheets(inputs, workbook_dir, "city"), inputs.rules)
-    written = _write_city_reports(store, intake, years)
-    # The folder also holds the reports of other runs.
-    own = Lookup.build(written.select("source_file", "year").distinct(), "source_file", "year")
-    stored = store.read(PROCESSED_TABLE, written.schema, CSV).filter(F.col("year").isin(years_of(own.table)))
-    permits, own_years = checkpoint_with_years(own.join(stored.drop("report"), "left_semi"), years)
-
-    reports = Lookup.build(intake.files.select("source_file"), "source_file")
-    if years is None:
+    written, own_years = _write_city_reports(store, intake, years)
+    stored = store.read(PROCESSED_TABLE, written.schema, CSV).filter(F.col("year").isin(own_years)).drop("report")
+    # The folder also holds the reports of other runs, and earlier versions of these under another year.
+    permits = checkpoint(intake.files.join(stored, "inner").filter("year = report_year").select(*stored.columns))
+    if years is None and store.has("summary"):
         earlier = store.read("summary", StructType.fromDDL("source_file string, year int"))
-        own_years = sorted({*own_years, *years_of(reports.join(earlier, "left_semi"))})
-    return permits, ReportTables(store, own_years, reports)
+        own_years = sorted({*own_years, *years_of(intake.files.join(earlier, "left_semi"))})
+    return permits, ReportTables(store, own_years, intake.files)
 
 
 def promote_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a single file, or None for a folder."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).isDirectory()
+    status = file_system.getFileStatus(location)
+    return None if status.isDirectory() else status.getLen()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The number of a folder's entries, without markers and hidden files."""
+    file_system, location = _resolve(spark, f"{folder}/[^_.]*")
+    return len(file_system.globStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet``, a file or a folder, in one data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.functions.geometry import POINT, SHAPE
@@ -27,7 +29,7 @@ SCHEMAS = {
         fulladdress string, addnum int, roadname string, name string, geometry {SHAPE}, position_xy {POINT}""",
 }
 
-# A Parquet row group is read by a single task, and a table up to this size may be just one.
+# A Parquet row group is read by a single task, and a file up to this size may be just one.
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -39,9 +41,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_spread(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table whose rows take much computing. Only one that is too small to split is dealt out to all cores."""
-    table = read_table(spark, path, name)
-    if files.size_in_bytes(spark, path) > _ROW_GROUP_BYTES:
+def read_spread(spark: SparkSession, path: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Read a table whose rows take much computing.
+
+    Only a table that a single task might have to read, one small file, is dealt out to all cores: by its first column,
+    or by the keys of an aggregate that follows, which then needs no shuffle of its own.
+    """
+    table, size = read_table(spark, path, name), files.file_size(spark, path)
+    if size is None or size > _ROW_GROUP_BYTES:
         return table
-    return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    return table.repartition(spark.sparkContext.defaultParallelism, *(by or table.columns[:1]))

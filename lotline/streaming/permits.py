@@ -41,7 +41,7 @@ def stream_workbook_inbox(
         intakes = in_parallel(spark, lambda: city_intake(sheets, further=city.DETAILS), lambda: county_intake(sheets))
         permits = union_all(*(intake.permits for intake in intakes))
         permits = checkpoint(permits.withColumn("jurisdiction", file_jurisdiction("source_file")))
-        files = union_all(named.select("source_file"), *(intake.files for intake in intakes), permits)
+        files = union_all(named.select("source_file"), *(intake.files.table for intake in intakes), permits)
         log = files.groupBy("source_file", file_jurisdiction("source_file").alias("jurisdiction")).agg(
             F.expr("coalesce(max(outcome), 'ignored') AS outcome"),
             F.count(files["jurisdiction"]).alias("n_rows"),

@@ -1,6 +1,5 @@
 """Opening input tables as streams, and running a stream over whatever has arrived."""
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,15 +31,13 @@ def table_stream(store: Store, data_dir: str, name: str) -> DataFrame:
     is one file is first cut into deliveries by time of receipt, once per store.
     """
     spark, folder = store.spark, table_path(data_dir, name)
-    if not files.is_folder(spark, folder):
+    if size := files.file_size(spark, folder):
         inbox, table = f"inbox/{name}", read_table(spark, folder, name)
-        cores = spark.sparkContext.defaultParallelism
-        per_batch = min(files.size_in_bytes(spark, folder) // _SPLIT_FILE_BYTES + 1, cores)
+        n_files = BACKLOG_BATCHES * min(size // _SPLIT_FILE_BYTES + 1, spark.sparkContext.defaultParallelism)
         if not store.is_complete(inbox):
-            store.write(inbox, table.repartitionByRange(BACKLOG_BATCHES * per_batch, "received_at", table.columns[0]))
+            store.write(inbox, table.repartitionByRange(n_files, "received_at", table.columns[0]))
         folder = store.path(inbox)
-    n_files = len(read_table(spark, folder, name).inputFiles())
-    batch_files = min(max(math.ceil(n_files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
+    batch_files = min(max(files.count_data_files(spark, folder) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", batch_files).parquet(folder)
 
 

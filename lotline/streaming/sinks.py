@@ -40,17 +40,17 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows now or after some batch; ``among`` limits them to its values of some of the keys."""
-        folders = self._folders(as_of)
-        if not folders:
-            return self.store.empty(self.schema)
-        stamped = StructType([*self.schema, StructField("batch_id", LongType())])
-        versions = self.store.spark.read.schema(stamped).parquet(*folders)
-        if among is not None:
-            versions = versions.join(among, among.columns, "semi")
-        if len(folders) > 1:
-            latest = F.max_by(F.struct(*self._values), "batch_id").alias("latest")
-            versions = versions.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-        return versions.select(*self.schema.names)
+        latest = F.max_by(F.struct(*self._values), "batch_id").alias("row")
+        rows = self._versions(as_of, among).groupBy(*self.keys).agg(latest)
+        return rows.select(*self.keys, "row.*").select(*self.schema.names)
+
+    def after_and_before(self, batch_id: int, among: DataFrame) -> DataFrame:
+        """Some keys' rows as a batch left them, with a ``sign`` of 1, and as it found them, with a sign of -1."""
+        values, earlier = F.struct(*self._values), F.when(F.col("batch_id") < batch_id, F.col("batch_id"))
+        both = (F.max_by(values, "batch_id").alias("after"), F.max_by(values, earlier).alias("before"))
+        rows = self._versions(batch_id, among).groupBy(*self.keys).agg(*both)
+        signed = rows.selectExpr(*self.keys, "stack(2, 1L, after, -1L, before) AS (sign, row)")
+        return signed.filter("row IS NOT NULL").select(*self.keys, "sign", "row.*")
 
     def plus(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """For a table of sums: the rows that a batch's ``changes`` have, added to what earlier batches stored."""
@@ -62,6 +62,11 @@ class KeyedTable:
     def _values(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.keys]
 
+    def _versions(self, as_of: int | None, among: DataFrame | None) -> DataFrame:
+        stamped, folders = StructType([*self.schema, StructField("batch_id", LongType())]), self._folders(as_of)
+        versions = self.store.spark.read.schema(stamped).parquet(*folders) if folders else self.store.empty(stamped)
+        return versions if among is None else versions.join(among, among.columns, "semi")
+
     def _folders(self, as_of: int | None) -> list[str]:
         """The complete folders to read. The snapshot of ``as_of`` itself is left out, as a retry writes it anew."""
         needed: list[str] = []

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lotline.operators import city, county
 from lotline.operators.frames import first_by, union_all
+from lotline.operators.locating import Gazetteer
 from lotline.operators.parcels import stack_parcels
 from lotline.operators.spatial_join import ShapeGrid, usable_shapes
 from lotline.operators.summaries import MEASURES, SUMMARY_KEY, SUMMARY_SCHEMA, register, size_measures
@@ -24,10 +25,6 @@ _PLACED_SCHEMA = """
 _REGION_TOTALS_SCHEMA = "month_start date, name string, n_permits bigint, sum_dwellings bigint"
 
 
-def _signed_versions(now: DataFrame, before: DataFrame) -> DataFrame:
-    return union_all(now.selectExpr("*", "1L AS sign"), before.selectExpr("*", "-1L AS sign"))
-
-
 def stream_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the yearly summary of city and county current, moving amended permits between size classes."""
     store = open_stream_store(spark, out_dir, "summary")
@@ -46,7 +43,7 @@ def stream_summary(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = permits.upsert(batch, batch_id)
         changes = (
-            _signed_versions(changed, permits.read(batch_id - 1, among=changed.select(*permit_key)))
+            permits.after_and_before(batch_id, among=changed.select(*permit_key))
             .groupBy(*SUMMARY_KEY)
             .agg(*size_measures(n_permits="sign"), F.expr("sum(IF(dwellings IS NULL, 0, sign)) AS counted_permits"))
         )
@@ -72,9 +69,8 @@ def stream_region_totals(
     totals = KeyedTable(store, "totals", ("month_start", "name"), StructType.fromDDL(_REGION_TOTALS_SCHEMA))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        located = checkpoint(gazetteer.locate(checkpoint(batch)))
-        touched = placed.upsert(_place(located, ground), batch_id).select(*city.PERMIT)
-        versions = _signed_versions(placed.read(batch_id, among=touched), placed.read(batch_id - 1, among=touched))
+        changed = placed.upsert(_place(checkpoint(batch), gazetteer, ground), batch_id)
+        versions = placed.after_and_before(batch_id, among=changed.select(*city.PERMIT))
         totals.upsert(totals.plus(_region_changes(versions), batch_id), batch_id)
 
     run_available(store, "permits", city.merge_lines(city.residential_lines(lines), city.PERMIT_ROW), update)
@@ -83,15 +79,16 @@ def stream_region_totals(
 
 def _ground_grid(inputs: Inputs, layer: str) -> ShapeGrid:
     """Parcels, with a null ``region``, and regions in one grid, so that a batch needs a single spatial join."""
-    regions = usable_shapes(inputs.table("region_shapes").filter(F.col("layer") == layer))
-    parcels = stack_parcels(inputs.table("parcels")).select("geometry")
+    regions = usable_shapes(inputs.spread("region_shapes").filter(F.col("layer") == layer))
+    parcels = stack_parcels(inputs.spread("parcels")).select("geometry")
     return ShapeGrid.build(union_all(regions.selectExpr("struct(name) AS region", "geometry"), parcels), cells_across=2)
 
 
-def _place(located: DataFrame, ground: ShapeGrid) -> DataFrame:
+def _place(rows: DataFrame, gazetteer: Gazetteer, ground: ShapeGrid) -> DataFrame:
     """For each permit row, whether its point is on a parcel and in which regions."""
+    hits = ground.hits(gazetteer.locate(rows)).selectExpr(*city.PERMIT_ROW, "region", "region IS NULL AS on_parcel")
     return (
-        union_all(located, ground.touching(located, city.PERMIT_ROW).selectExpr("*", "region IS NULL AS on_parcel"))
+        union_all(rows, hits)
         .groupBy(*city.PERMIT_ROW)
         .agg(
             F.max("dwellings").alias("dwellings"),

@@ -33,11 +33,21 @@ def town_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Make every lookup take the way it takes when its table is large."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
+def configure(spark):
+    """A function that changes a setting, which must be one that the session doesn't have, for one test."""
+    changed = []
+
+    def change(setting: str, value: object) -> None:
+        changed.append(setting)
+        spark.conf.set(setting, str(value))
+
+    yield change
+    for setting in changed:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def no_broadcast(configure):
+    """Make every lookup take the way it takes when its table is large."""
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -28,25 +28,28 @@ def test_salted_join_equals_a_plain_join(spark, piled_rows, no_broadcast, how):
     assert sorted(salted.collect(), key=str) == sorted(piled_rows.join(table, "key", how).collect(), key=str)
 
 
-def test_salted_join_spreads_crowded_keys(spark, piled_rows, no_broadcast):
+def test_salted_join_spreads_crowded_keys(spark, piled_rows, no_broadcast, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     lookup = Lookup.build(spark.range(30_000).selectExpr("int(id) AS key"), "key")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sizes = [row["count"] for row in lookup.join(piled_rows).groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [row["count"] for row in lookup.join(piled_rows).groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
-def test_broadcast_goes_by_the_uncompressed_size(spark):
+def test_broadcast_goes_by_the_uncompressed_size(spark, configure):
     compressible = spark.range(1000).selectExpr("id AS key", "array(struct(repeat('x', 1000))) AS value")
     lookup = Lookup.build(compressible, "key")
     assert 1_000_000 < lookup.n_bytes < 1_200_000 and lookup.fits_broadcast
-    spark.conf.set(BROADCAST_LIMIT_SETTING, "1000000")
-    try:
-        assert not lookup.fits_broadcast
-    finally:
-        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    configure(BROADCAST_LIMIT_SETTING, 1_000_000)
+    assert not lookup.fits_broadcast
+
+
+def test_a_large_table_is_thinned_out_for_few_rows(spark, configure, capsys):
+    configure(BROADCAST_LIMIT_SETTING, 1000)
+    lookup = Lookup.build(spark.range(10_000).selectExpr("id AS key", "-id AS value"), "key")
+    joined = lookup.join(spark.createDataFrame([(5,), (5,), (20_000,), (None,)], "key int"))
+    assert sorted(joined.collect(), key=str) == [(20_000, None), (5, -5), (5, -5), (None, None)]
+    joined.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
 
 
 def test_numbering_equals_a_window(piled_rows):
