@@ -108,6 +108,11 @@ def interior_point(shape: str) -> Column:
     return F.expr(f"IF({_shape_area(shape)} IS NULL, NULL, array_min({all_spans}).point)")
 
 
+def cell_no_sql(coordinate: str, cell_size: str) -> str:
+    """SQL for the number of a coordinate's grid cell. Absurd ones share the outermost cells, rather than overflow."""
+    return f"floor(least(greatest({coordinate} / {cell_size}, -1E18), 1E18))"
+
+
 def point_fault(point: str) -> Column:
     """Why a point isn't usable, or null."""
     return F.expr(f"CASE WHEN {point} IS NULL THEN 'missing' WHEN NOT {_is_finite(point)} THEN 'bad_coordinate' END")

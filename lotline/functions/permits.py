@@ -72,7 +72,9 @@ def units_per_acre(dwellings: str, area_in_acres: str) -> Column:
 
     Dividing by acres matters: 4 dwellings on 1,760 square feet give 98, but 99 if multiplied by 43,560 first.
     """
-    return F.expr(f"CAST(floor(try_divide({dwellings}, {area_in_acres})) AS double)")
+    quotient = f"try_divide({dwellings}, {area_in_acres})"
+    # Spark floors to a long. A double too large for one, from a sliver of a parcel, is whole already.
+    return F.expr(f"IF(abs({quotient}) < 1E18, double(floor({quotient})), {quotient})")
 
 
 def lift_zero_density(duac: str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.geometry import cell_no_sql
 from lotline.operators.city import PERMIT
 from lotline.operators.components import connected_components
 from lotline.operators.frames import first_by, union_all
@@ -23,7 +24,7 @@ def permit_points(located: DataFrame) -> DataFrame:
 
 def heat_map(permits: DataFrame, cell_feet: float) -> DataFrame:
     """Permits and dwellings per grid cell, and the dwellings of the nine cells around it, to which each cell adds."""
-    cell = [F.floor(F.col(axis) / cell_feet).alias(f"own_{axis}") for axis in "xy"]
+    cell = [F.expr(cell_no_sql(axis, f"{cell_feet}D")).alias(f"own_{axis}") for axis in "xy"]
     spread = permit_totals(permits, *cell).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(8))))
     return spread.groupBy(F.expr("own_x + k % 3 - 1 AS cell_x"), F.expr("own_y + k DIV 3 - 1 AS cell_y")).agg(
         F.expr("sum(IF(k = 4, n_permits, 0)) AS n_permits"),

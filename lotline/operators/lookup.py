@@ -45,7 +45,7 @@ class Lookup:
         """Join ``rows`` to the table: by broadcast if it is small, otherwise by a shuffle with crowded keys salted.
 
         The second way counts the keys of ``rows`` first. Where ``rows`` is costly to compute twice, ``key_source``
-        names a cheaper frame with the same keys.
+        names a cheaper frame that has all its keys, about as often.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.geometry import bounding_box, is_usable_point, polygon_edges, shape_area
+from lotline.functions.geometry import bounding_box, cell_no_sql, is_usable_point, polygon_edges, shape_area
 from lotline.functions.topology import band_at, edge_bands, touches_band
 from lotline.operators.frames import with_costly_column
 from lotline.operators.lookup import Lookup, total_bytes
@@ -31,7 +31,7 @@ def usable_points(features: DataFrame) -> DataFrame:
 
 
 def _cell_no(coordinate: str) -> str:
-    return f"floor(least(greatest({coordinate} / cell_size, -1E15), 1E15))"
+    return cell_no_sql(coordinate, "cell_size")
 
 
 def _cell(x: str, y: str) -> str:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators import county, regions
+from lotline.operators.annexations import AnnexedAreas
 from lotline.operators.density import Measurement
-from lotline.operators.spatial_join import ShapeGrid, usable_shapes
 from lotline.plans.inputs import CORE_COLUMNS, Inputs
 from lotline.plans.publishing import checkpoint_with_years
 from lotline.runtime import checkpoint, in_parallel
@@ -97,10 +97,9 @@ def top_density_permits(spark: SparkSession, data_dir: str, layer: str = "nhoods
 def annexation_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dwellings that the city permitted in each annexed area, before and after its annexation."""
     inputs = Inputs(spark, data_dir)
-    annexations = inputs.table("annexations")
-    located, grid = in_parallel(
+    located, areas = in_parallel(
         spark,
         lambda: checkpoint(inputs.located(inputs.city_permits().select(*CORE_COLUMNS, "permit_issued_date"))),
-        lambda: ShapeGrid.build(usable_shapes(annexations).select("fid", "annexed_on", "geometry"), cells_across=2),
+        lambda: AnnexedAreas.build(inputs.table("annexations")),
     )
-    return regions.annexation_totals(located, annexations, grid)
+    return areas.totals(located)

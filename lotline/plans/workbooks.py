@@ -20,7 +20,7 @@ from lotline.plans.inputs import Inputs
 from lotline.plans.publishing import DensityTable, ReportTables, checkpoint_with_years
 from lotline.rules import DEFAULT_RULES, Rules
 from lotline.runtime import checkpoint, in_parallel, shuffle_partitions
-from lotline.sources.store import CSV, Store, years_of
+from lotline.sources.store import CSV, LENIENT_CSV, Store, years_of
 from lotline.sources.workbooks import first_sheets, read_workbook_folder, unreadable_files
 
 _CITY_RESULT = "source_file permit_number geocode year permit_issued_date address permit_type dwellings".split()
@@ -133,8 +133,9 @@ def _load_city_reports(
     """Write the processed CSV and load it again; also gives the tables in which these reports are to be replaced."""
     intake = city_intake(_open_sheets(inputs, workbook_dir, "city"), inputs.rules)
     written, own_years = _write_city_reports(store, intake, years)
-    stored = store.read(PROCESSED_TABLE, written.schema, CSV).filter(F.col("year").isin(own_years)).drop("report")
-    # The folder also holds the reports of other runs, and earlier versions of these under another year.
+    # The folder also holds other runs' reports, maybe with other columns, and older versions of these in other years.
+    in_folder = store.read(PROCESSED_TABLE, written.schema, LENIENT_CSV)
+    stored = in_folder.filter(F.col("year").isin(own_years)).drop("report")
     permits = checkpoint(intake.files.join(stored, "inner").filter("year = report_year").select(*stored.columns))
     if years is None and store.has("summary"):
         earlier = store.read("summary", StructType.fromDDL("source_file string, year int"))

@@ -33,9 +33,8 @@ TEXT = FileFormat("text")
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 # Null is written as an empty field and '' as a quoted one. The reader tells them apart only if its own stand-in for
 # null differs from every text, hence the Unicode noncharacters.
-CSV = FileFormat(
-    "csv", _CSV_DIALECT, _CSV_DIALECT | {"multiLine": "true", "nullValue": "\ufdd0null\ufdd0", "mode": "FAILFAST"}
-)
+LENIENT_CSV = FileFormat("csv", _CSV_DIALECT, _CSV_DIALECT | {"multiLine": "true", "nullValue": "\ufdd0null\ufdd0"})
+CSV = FileFormat("csv", _CSV_DIALECT, LENIENT_CSV.read_options | {"mode": "FAILFAST"})
 
 
 @dataclass(frozen=True)

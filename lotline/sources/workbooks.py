@@ -4,6 +4,7 @@ Only values are read, as the characters stored: a date stays a day count. All fu
 """
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -23,7 +24,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 _ARROW_SCHEMA = pa.schema(
     {"source_file": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string()), "problem": pa.string()}
 )
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 1000
 _CELL_NAME = re.compile(r"([A-Z]{1,3})[0-9]+")
 # What a cut, encrypted, incomplete or garbled file raises.
 _DAMAGE = (
@@ -39,7 +40,7 @@ _DAMAGE = (
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """All files under a folder, with the columns of the ``workbooks`` table."""
+    """All files under a folder, with the columns of the ``workbooks`` table. Spark skips files of 0 bytes."""
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(BINARY_FILE_SCHEMA)
     found = reader.option("recursiveFileLookup", "true").load(str(folder))
     return found.selectExpr("path AS source_file", "CAST(modificationTime AS timestamp_ntz) AS received_at", "content")
@@ -51,7 +52,9 @@ def first_sheets(workbooks: DataFrame) -> DataFrame:
     Every file also gets one row with a null ``row_no``, whose ``problem`` says why it couldn't be read, if so.
     """
     ship_with_tasks(__name__)
-    return workbooks.select("source_file", "content").mapInArrow(_open_workbooks, SHEET_SCHEMA)
+    opened = workbooks.select("source_file", "content").mapInArrow(_open_workbooks, SHEET_SCHEMA)
+    # One task has to unzip a file, but the further work on a large one can be shared.
+    return opened.repartition("source_file", F.expr(f"coalesce(row_no DIV {_ROWS_PER_BATCH}, 0)"))
 
 
 def unreadable_files(sheets: DataFrame) -> DataFrame:
@@ -59,29 +62,26 @@ def unreadable_files(sheets: DataFrame) -> DataFrame:
 
 
 def _open_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
     for batch in batches:
-        for path, content in zip(*batch.columns, strict=True):
-            for row in _file_rows(path.as_py(), content.as_py()):
-                pending.append(row)
-                if len(pending) == _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, _ARROW_SCHEMA)
-                    pending = []
-    yield pa.RecordBatch.from_pylist(pending, _ARROW_SCHEMA)
+        for path, content in zip(batch["source_file"].to_pylist(), batch["content"], strict=True):
+            rows, problem = _read_whole(path, content.as_py())
+            yield pa.RecordBatch.from_pylist([{"source_file": path, "problem": problem}], _ARROW_SCHEMA)
+            yield from rows
 
 
-def _file_rows(path: str, content: bytes | None) -> list[dict]:
-    """A sheet is read to its end before any row is given out, so that a damaged file gives none."""
+def _read_whole(path: str, content: bytes | None) -> tuple[list[pa.RecordBatch], str | None]:
+    """A file's rows, or its problem. The sheet, of a million rows at most, is read to its end before any row counts."""
     if not path.lower().endswith(".xlsx"):
-        return [{"source_file": path, "problem": "not an .xlsx file"}]
+        return [], "not an .xlsx file"
     if not content:
-        return [{"source_file": path, "problem": "empty file"}]
+        return [], "empty file"
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            rows = [{"source_file": path, "row_no": no, "cells": cells} for no, cells in _sheet_rows(package)]
+            rows = ({"source_file": path, "row_no": number, "cells": cells} for number, cells in _sheet_rows(package))
+            chunks = itertools.batched(rows, _ROWS_PER_BATCH)
+            return [pa.RecordBatch.from_pylist(list(chunk), _ARROW_SCHEMA) for chunk in chunks], None
     except _DAMAGE as error:
-        return [{"source_file": path, "problem": f"damaged file: {error}"}]
-    return [{"source_file": path}, *rows]
+        return [], f"damaged file: {error}"
 
 
 def _local_name(qualified: str) -> str:

@@ -96,9 +96,10 @@ def test_each_report_gets_a_csv_with_its_further_columns(spark, tmp_path):
 def test_a_run_on_a_folder_replaces_only_its_own_reports(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", parcels=[parcel(1, "01", box(0, 0, 110, 198))])
 
-    def run(folder: str, *lines: list) -> list:
+    def run(folder: str, only_line: list, *further: str) -> list:
         (tmp_path / folder).mkdir(exist_ok=True)
-        (tmp_path / folder / f"city_{folder}.xlsx").write_bytes(city_report(*lines))
+        report = city_report([*only_line, *further], header=[*CITY_HEADER, *further])
+        (tmp_path / folder / f"city_{folder}.xlsx").write_bytes(report)
         workbooks.process_city_workbooks(spark, data_dir, tmp_path / "out", tmp_path / folder)
         tables = [spark.read.parquet(f"{tmp_path}/out/city_workbooks/{table}") for table in ("summary", "density")]
         summed, measured = tables[0].select("year", "sum_duac"), tables[1].select("year", "duac")
@@ -106,7 +107,7 @@ def test_a_run_on_a_folder_replaces_only_its_own_reports(spark, tmp_path):
         return sorted(tables[0].select("year", "tot_dwellings").collect())
 
     assert run("north", line("A")) == [(2016, 1)]
-    assert run("south", line("A", dwellings="2")) == [(2016, 1), (2016, 2)]
+    assert run("south", line("A", dwellings="2"), "Ward") == [(2016, 1), (2016, 2)]
     assert run("north", line("A", "2015-05-05", "4")) == [(2015, 4), (2016, 2)]
 
 
