@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators import county, regions
+from lotline.operators import city, county, regions
 from lotline.operators.annexations import AnnexedAreas
 from lotline.operators.density import Measurement
+from lotline.operators.lookup import Lookup
 from lotline.plans.inputs import CORE_COLUMNS, Inputs
 from lotline.plans.publishing import checkpoint_with_years
 from lotline.runtime import checkpoint, in_parallel
@@ -59,9 +60,17 @@ def multi_year_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.totals_over_years(regions.class_totals(Inputs(spark, data_dir).region_members()))
 
 
+def _multi_dwelling_members(inputs: Inputs, layer: str) -> DataFrame:
+    """Only permits with three or more dwellings on some row are located and measured, but with all their rows."""
+    lines = city.residential_lines(inputs.city_lines(), inputs.rules)
+    large = lines.filter("dwellings >= 3").select(*city.PERMIT).distinct()
+    rows = inputs.city_permits().select(*CORE_COLUMNS)
+    return inputs.region_members(layer, permits=Lookup.build(large, *city.PERMIT).join(rows, "left_semi", lines))
+
+
 def multi_year_projects(spark: SparkSession, data_dir: str, layer: str = "council_dists") -> DataFrame:
     """Total multi-dwelling projects per region over all years, with and without those that recur unchanged."""
-    return regions.projects_over_years(Inputs(spark, data_dir).region_members(layer)).drop("layer")
+    return regions.projects_over_years(_multi_dwelling_members(Inputs(spark, data_dir), layer)).drop("layer")
 
 
 def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +99,7 @@ def region_density_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_density_permits(spark: SparkSession, data_dir: str, layer: str = "nhoods", places: int = 5) -> DataFrame:
     """List each region's densest multi-dwelling permits of every year."""
-    best = regions.densest_permits(Inputs(spark, data_dir).region_members(layer), places)
+    best = regions.densest_permits(_multi_dwelling_members(Inputs(spark, data_dir), layer), places)
     return best.select("year", "name", "place", "permit_number", "address", "dwellings", "acres", "duac")
 
 

@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 
 from lotline.operators import city, county
 from lotline.operators.frames import first_by, union_all
-from lotline.operators.locating import Gazetteer
-from lotline.operators.parcels import stack_parcels
-from lotline.operators.spatial_join import ShapeGrid, usable_shapes
+from lotline.operators.spatial_join import ShapeGrid
 from lotline.operators.summaries import MEASURES, SUMMARY_KEY, SUMMARY_SCHEMA, register, size_measures
 from lotline.plans.inputs import Inputs
 from lotline.runtime import checkpoint, in_parallel
@@ -59,17 +57,19 @@ def stream_region_totals(
 ) -> DataFrame:
     """Keep monthly dwelling totals per region current, correcting past months as late lines come in."""
     inputs, store = Inputs(spark, data_dir), open_stream_store(spark, out_dir, f"region_totals/{layer}")
-    lines, gazetteer, ground = in_parallel(
+    lines, gazetteer, parcels, regions = in_parallel(
         spark,
         lambda: table_stream(store, data_dir, "city_lines"),
         inputs.gazetteer,
-        lambda: _ground_grid(inputs, layer),
+        inputs.parcel_grid,
+        lambda: inputs.region_grid(layer),
     )
     placed = KeyedTable(store, "placed", city.PERMIT_ROW, StructType.fromDDL(_PLACED_SCHEMA))
     totals = KeyedTable(store, "totals", ("month_start", "name"), StructType.fromDDL(_REGION_TOTALS_SCHEMA))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = placed.upsert(_place(checkpoint(batch), gazetteer, ground), batch_id)
+        located = checkpoint(gazetteer.locate(checkpoint(batch)))
+        changed = placed.upsert(_place(located, parcels, regions), batch_id)
         versions = placed.after_and_before(batch_id, among=changed.select(*city.PERMIT))
         totals.upsert(totals.plus(_region_changes(versions), batch_id), batch_id)
 
@@ -77,18 +77,12 @@ def stream_region_totals(
     return totals.read().filter("n_permits > 0")
 
 
-def _ground_grid(inputs: Inputs, layer: str) -> ShapeGrid:
-    """Parcels, with a null ``region``, and regions in one grid, so that a batch needs a single spatial join."""
-    regions = usable_shapes(inputs.spread("region_shapes").filter(F.col("layer") == layer))
-    parcels = stack_parcels(inputs.spread("parcels")).select("geometry")
-    return ShapeGrid.build(union_all(regions.selectExpr("struct(name) AS region", "geometry"), parcels), cells_across=2)
-
-
-def _place(rows: DataFrame, gazetteer: Gazetteer, ground: ShapeGrid) -> DataFrame:
+def _place(located: DataFrame, parcels: ShapeGrid, regions: ShapeGrid) -> DataFrame:
     """For each permit row, whether its point is on a parcel and in which regions."""
-    hits = ground.hits(gazetteer.locate(rows)).selectExpr(*city.PERMIT_ROW, "region", "region IS NULL AS on_parcel")
+    on_parcel = parcels.hits(located).selectExpr(*city.PERMIT_ROW, "true AS on_parcel")
+    in_region = regions.hits(located).selectExpr(*city.PERMIT_ROW, "struct(name) AS region")
     return (
-        union_all(rows, hits)
+        union_all(located, on_parcel, in_region)
         .groupBy(*city.PERMIT_ROW)
         .agg(
             F.max("dwellings").alias("dwellings"),
