@@ -33,6 +33,11 @@ class Lookup:
         saved, seen = checkpoint_observed(table, n_bytes=total_bytes(table))
         return cls(saved, keys, seen["n_bytes"])
 
+    @classmethod
+    def of_keys(cls, rows: DataFrame, *keys: str) -> "Lookup":
+        """Just the distinct keys of some rows, for semi and anti joins."""
+        return cls.build(rows.select(*keys).distinct(), *keys)
+
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= self._broadcast_limit

@@ -63,9 +63,9 @@ def multi_year_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _multi_dwelling_members(inputs: Inputs, layer: str) -> DataFrame:
     """Only permits with three or more dwellings on some row are located and measured, but with all their rows."""
     lines = city.residential_lines(inputs.city_lines(), inputs.rules)
-    large = lines.filter("dwellings >= 3").select(*city.PERMIT).distinct()
+    large = Lookup.of_keys(lines.filter("dwellings >= 3"), *city.PERMIT)
     rows = inputs.city_permits().select(*CORE_COLUMNS)
-    return inputs.region_members(layer, permits=Lookup.build(large, *city.PERMIT).join(rows, "left_semi", lines))
+    return inputs.region_members(layer, permits=large.join(rows, "left_semi", key_source=lines))
 
 
 def multi_year_projects(spark: SparkSession, data_dir: str, layer: str = "council_dists") -> DataFrame:

@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,9 +39,9 @@ def tune(spark: SparkSession) -> None:
     defaults = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
     cores = spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(cores)
+        defaults[PARTITIONS_SETTING] = str(cores)
     else:
-        defaults["spark.sql.shuffle.partitions"] = str(max(4 * cores, 200))
+        defaults[PARTITIONS_SETTING] = str(max(4 * cores, 200))
         # Streaming state never expires here, so it is kept off the heap.
         defaults["spark.sql.streaming.stateStore.providerClass"] = (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -74,7 +75,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

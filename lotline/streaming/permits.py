@@ -123,10 +123,10 @@ def stream_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = N
     corrected = KeyedTable(store, "corrected", (*city.PERMIT, "old_geocode"), StructType.fromDDL(_CORRECTED_SCHEMA))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        numbers = winners.upsert(batch, batch_id).select("permit_number")
-        active = winners.read(batch_id, among=numbers).filter("year IS NULL").select("permit_number", "override.*")
-        corrections = overrides.correction_lookup(active)
-        rows = winners.read(batch_id, among=corrections.table.select("permit_number")).filter("year IS NOT NULL")
+        changed = winners.upsert(batch, batch_id).select("permit_number").distinct()
+        active = winners.read(batch_id).filter("year IS NULL").select("permit_number", "override.*")
+        corrections = overrides.correction_lookup(active.join(changed, "permit_number"))
+        rows = winners.read(batch_id, among=corrections).filter("year IS NOT NULL")
         corrected.upsert(overrides.mark_corrections(rows.select(*city.PERMIT_ROW, "line.*"), corrections), batch_id)
 
     run_available(store, "winners", stream, correct)

@@ -1,12 +1,14 @@
 """Opening input tables as streams, and running a stream over whatever has arrived."""
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.runtime import ship_with_tasks, tune
+from lotline.runtime import PARTITIONS_SETTING, is_single_machine, ship_with_tasks, shuffle_partitions, tune
 from lotline.sources import files
 from lotline.sources.store import Store
 from lotline.sources.tables import SCHEMAS, read_table, table_path
@@ -16,6 +18,7 @@ BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 _SPLIT_FILE_BYTES = 1 << 20
+_starting = threading.Lock()
 
 
 def open_stream_store(spark: SparkSession, out_dir: str | None, name: str) -> Store:
@@ -62,8 +65,24 @@ def run_available(store: Store, name: str, stream: DataFrame, handle: Callable[[
     over again with the same id, which every sink here uses to replace what it had written of it.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", store.path(f"progress/{name}")).start()
+    with _state_partitions(store.spark):
+        query = writer.option("checkpointLocation", store.path(f"progress/{name}")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, let a stream that starts now have no more state partitions than there are cores.
+
+    A stream takes their number from the shuffle setting and can't coalesce them, and each commits files every batch.
+    """
+    with _starting:
+        usual, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+        spark.conf.set(PARTITIONS_SETTING, min(usual, cores) if is_single_machine(spark) else usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lotline.operators.frames import union_all
+from lotline.operators.lookup import Lookup
 from lotline.sources.store import Store
 
 
@@ -38,13 +39,13 @@ class KeyedTable:
             self.store.write(f"{self.name}/{batch_id:010d}-snapshot", self.read(batch_id).select("*", stamp))
         return changed.drop("batch_id")
 
-    def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, among: Lookup | None = None) -> DataFrame:
         """The rows now or after some batch; ``among`` limits them to its values of some of the keys."""
         latest = F.max_by(F.struct(*self._values), "batch_id").alias("row")
         rows = self._versions(as_of, among).groupBy(*self.keys).agg(latest)
         return rows.select(*self.keys, "row.*").select(*self.schema.names)
 
-    def after_and_before(self, batch_id: int, among: DataFrame) -> DataFrame:
+    def after_and_before(self, batch_id: int, among: Lookup) -> DataFrame:
         """Some keys' rows as a batch left them, with a ``sign`` of 1, and as it found them, with a sign of -1."""
         values, earlier = F.struct(*self._values), F.when(F.col("batch_id") < batch_id, F.col("batch_id"))
         both = (F.max_by(values, "batch_id").alias("after"), F.max_by(values, earlier).alias("before"))
@@ -62,10 +63,10 @@ class KeyedTable:
     def _values(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.keys]
 
-    def _versions(self, as_of: int | None, among: DataFrame | None) -> DataFrame:
+    def _versions(self, as_of: int | None, among: Lookup | None) -> DataFrame:
         stamped, folders = StructType([*self.schema, StructField("batch_id", LongType())]), self._folders(as_of)
         versions = self.store.spark.read.schema(stamped).parquet(*folders) if folders else self.store.empty(stamped)
-        return versions if among is None else versions.join(among, among.columns, "semi")
+        return versions if among is None else among.join(versions, "left_semi")
 
     def _folders(self, as_of: int | None) -> list[str]:
         """The complete folders to read. The snapshot of ``as_of`` itself is left out, as a retry writes it anew."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lotline.operators import city, county
 from lotline.operators.frames import first_by, union_all
+from lotline.operators.lookup import Lookup
 from lotline.operators.spatial_join import ShapeGrid
 from lotline.operators.summaries import MEASURES, SUMMARY_KEY, SUMMARY_SCHEMA, register, size_measures
 from lotline.plans.inputs import Inputs
@@ -39,9 +40,9 @@ def stream_summary(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     counted_by = {"tot_dwellings": "counted_permits", "sd": "sd", "dup_units": "dup_permits", "md_units": "md_permits"}
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = permits.upsert(batch, batch_id)
+        changed = Lookup.build(permits.upsert(batch, batch_id).select(*permit_key), *permit_key)
         changes = (
-            permits.after_and_before(batch_id, among=changed.select(*permit_key))
+            permits.after_and_before(batch_id, among=changed)
             .groupBy(*SUMMARY_KEY)
             .agg(*size_measures(n_permits="sign"), F.expr("sum(IF(dwellings IS NULL, 0, sign)) AS counted_permits"))
         )
@@ -70,7 +71,7 @@ def stream_region_totals(
     def update(batch: DataFrame, batch_id: int) -> None:
         located = checkpoint(gazetteer.locate(checkpoint(batch)))
         changed = placed.upsert(_place(located, parcels, regions), batch_id)
-        versions = placed.after_and_before(batch_id, among=changed.select(*city.PERMIT))
+        versions = placed.after_and_before(batch_id, among=Lookup.of_keys(changed, *city.PERMIT))
         totals.upsert(totals.plus(_region_changes(versions), batch_id), batch_id)
 
     run_available(store, "permits", city.merge_lines(city.residential_lines(lines), city.PERMIT_ROW), update)
