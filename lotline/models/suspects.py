@@ -1,6 +1,6 @@
 """Scoring permits by how unusual their figures are for their code, to find entry errors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.models.terms import magnitude
@@ -8,42 +8,47 @@ from lotline.operators.city import PERMIT
 from lotline.operators.frames import number_rows
 from lotline.operators.lookup import Lookup
 
-# A mistyped count shows in all three figures, a mistyped valuation or parcel in one.
+# Each figure, and what it is judged against besides the permit's code: a large building is dense without any error.
 FIGURES = {
-    "dwellings": "dwellings",
-    "valuation_per_dwelling": "try_divide(valuation, abs(dwellings))",
-    "density": "abs(duac)",
+    "dwellings": ("dwellings", "0"),
+    "valuation_per_dwelling": ("try_divide(valuation, abs(dwellings))", "0"),
+    "density": ("duac", magnitude("dwellings")),
 }
 
 
+def _observations() -> Column:
+    """An array with the ``step`` of each ``figure`` of a permit, and the ``peers`` to compare it with."""
+    return F.array(
+        *(
+            F.expr(f"struct('{name}' AS figure, {peers} AS peers, {magnitude(value)} AS step)")
+            for name, (value, peers) in FIGURES.items()
+        )
+    )
+
+
+def _rarities(permits: DataFrame) -> Lookup:
+    """For each code, a map from observation to bits. Steps are logarithmic, so there are few of them."""
+    histogram = permits.select("permit_type", F.inline(_observations())).dropna()
+    histogram = histogram.groupBy(*histogram.columns).count()
+    commonest = F.max("count").over(Window.partitionBy("permit_type", "figure", "peers"))
+    entries = F.expr("map_from_entries(collect_list(struct(struct(figure, peers, step), bits))) AS rarities")
+    by_code = histogram.withColumn("bits", F.log2(commonest / F.col("count"))).groupBy("permit_type").agg(entries)
+    return Lookup.build(by_code, "permit_type")
+
+
 def rank_by_surprise(permits: DataFrame) -> DataFrame:
     """Add ``score``, the ``main_reason`` for it, and ``suspect_rank`` from 1 for the most unusual permit.
 
     Each figure is put on a scale of doublings. Its surprise is the number of bits by which its step is rarer than the
-    commonest step for the permit's code, and the score adds those up (Goldstein and Dengel, "Histogram-based Outlier
+    commonest step among like permits, and the score adds those up (Goldstein and Dengel, "Histogram-based Outlier
     Score", 2012). A missing figure is no surprise.
     """
-    steps = ", ".join(f"'{name}', {magnitude(figure)}" for name, figure in FIGURES.items())
-    observed = permits.selectExpr("permit_type", f"stack({len(FIGURES)}, {steps}) AS (figure, step)").dropna()
-    histogram = observed.groupBy("permit_type", "figure", "step").count()
-    bits = F.log2(F.max("count").over(Window.partitionBy("permit_type", "figure")) / F.col("count"))
-    # A double has some two thousand steps, so one code's histograms fit in a row.
-    by_code = histogram.withColumn("bits", bits).groupBy("permit_type").agg(
-        F.expr("map_from_entries(collect_list(struct(figure || step, bits))) AS bits")
-    )
-    surprises = ", ".join(
-        f"named_struct('bits', coalesce(bits['{name}' || {magnitude(figure)}], 0D), 'figure', '{name}')"
-        for name, figure in FIGURES.items()
-    )
-    scored = (
-        Lookup.build(by_code, "permit_type")
-        .join(permits)
-        .withColumn("surprises", F.expr(f"array({surprises})"))
-        .selectExpr(
-            *permits.columns,
-            "round(aggregate(surprises.bits, 0D, (total, bits) -> total + bits), 6) AS score",
-            "IF(array_max(surprises).bits > 0, array_max(surprises).figure, NULL) AS main_reason",
-        )
+    surprises = F.expr("transform(observed, o -> struct(coalesce(try_element_at(rarities, o), 0D) AS bits, o.figure))")
+    judged = _rarities(permits).join(permits).withColumn("observed", _observations()).withColumn("surprises", surprises)
+    scored = judged.selectExpr(
+        *permits.columns,
+        "round(aggregate(surprises.bits, 0D, (total, bits) -> total + bits), 6) AS score",
+        "IF(array_max(surprises).bits > 0, array_max(surprises).figure, NULL) AS main_reason",
     )
     sortable = scored.withColumn("ordinariness", -F.col("score"))
     ranked = number_rows(sortable, [], ["ordinariness", *PERMIT], "suspect_rank")

@@ -66,9 +66,9 @@ def collect_in_parts(rows: DataFrame, keys: Sequence[str], item: str, part_size:
     rows = rows.select(*keys, item)
     items = F.sort_array(F.collect_set(item)).alias("items")
     large = Lookup.build(rows.groupBy(*keys).count().filter(F.col("count") > part_size).drop("count"), *keys)
-    whole = large.join(rows, "left_anti") if large.n_bytes else rows
+    whole = rows if large.is_empty else large.join(rows, "left_anti")
     parts = whole.groupBy(*keys).agg(items).withColumn("first_no", F.lit(1).cast("bigint"))
-    if not large.n_bytes:
+    if large.is_empty:
         return parts
     numbered = number_rows(large.join(rows, "left_semi").distinct(), keys, [item], "item_no")
     first_no = F.expr(f"item_no - (item_no - 1) % {part_size}").alias("first_no")

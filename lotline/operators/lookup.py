@@ -38,6 +38,10 @@ class Lookup:
         """Just the distinct keys of some rows, for semi and anti joins."""
         return cls.build(rows.select(*keys).distinct(), *keys)
 
+    @property
+    def is_empty(self) -> bool:
+        return self.n_bytes == 0
+
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= self._broadcast_limit
@@ -50,7 +54,8 @@ class Lookup:
         """Join ``rows`` to the table: by broadcast if it is small, otherwise by a shuffle with crowded keys salted.
 
         The second way counts the keys of ``rows`` first. Where ``rows`` is costly to compute twice, ``key_source``
-        names a cheaper frame that has all its keys, about as often.
+        names a cheaper frame that has all its keys, about as often. Rows whose values could change when they are
+        computed again, such as sums of doubles, must be checkpointed first.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)

@@ -1,13 +1,13 @@
 """Spatial joins as equi-joins on grid cells (Patel and DeWitt, "Partition Based Spatial-Merge Join", 1996).
 
 One layer mixes house lots with tracts that are miles wide, so no single cell size suits it. Every box is filed
-in the finest of several grids on which it spans few cells, and a point looks into its cell of each grid in use.
+in the one of several grids that fits its size, and a point looks into its cell of each grid in use.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.geometry import bounding_box, cell_no_sql, is_usable_point, polygon_edges, shape_area
@@ -16,8 +16,11 @@ from lotline.operators.frames import with_costly_column
 from lotline.operators.lookup import Lookup, total_bytes
 from lotline.runtime import checkpoint_observed
 
-FINEST_CELL_FEET = 512
+USUAL_CELL_FEET = 512
 GRID_RATIO = 8
+# A box moves to a finer grid if more than this many of its kind would fit along a cell, which keeps cells sparse.
+_MAX_BOXES_ACROSS = 32
+_FINEST_GRID = -6
 
 
 def usable_shapes(features: DataFrame) -> DataFrame:
@@ -30,6 +33,14 @@ def usable_points(features: DataFrame) -> DataFrame:
     return features.filter(is_usable_point("geometry")).select("*", "geometry.x", "geometry.y").drop("geometry")
 
 
+def _cell_size(cells_across: int) -> Column:
+    """The usual size, or the nearest coarser or finer one for a box that is too long or too short for it."""
+    length = f"greatest(max_x - min_x, max_y - min_y) / {USUAL_CELL_FEET}"
+    coarser = f"greatest(ceil(log({GRID_RATIO}, {length} / {cells_across})), 0)"
+    finer = f"least(greatest(floor(log({GRID_RATIO}, {length} * {_MAX_BOXES_ACROSS})), {_FINEST_GRID}), 0)"
+    return F.expr(f"{USUAL_CELL_FEET} * pow({GRID_RATIO}, {coarser} + {finer})")
+
+
 def _cell_no(coordinate: str) -> str:
     return cell_no_sql(coordinate, "cell_size")
 
@@ -56,12 +67,10 @@ class BoxGrid:
 
     @classmethod
     def build(cls, boxes: DataFrame, cells_across: int = 8) -> "BoxGrid":
-        """File each box on the finest grid where it is at most ``cells_across`` cells long."""
-        excess = f"greatest(max_x - min_x, max_y - min_y) / {cells_across * FINEST_CELL_FEET}"
-        cell_size = f"{FINEST_CELL_FEET} * pow({GRID_RATIO}, ceil(log({GRID_RATIO}, greatest({excess}, 1D))))"
-        filed = _covered_cells(boxes.withColumn("cell_size", F.expr(cell_size)))
+        """File each box on a grid where it is at most ``cells_across`` cells long."""
+        filed = _covered_cells(boxes.withColumn("cell_size", _cell_size(cells_across)))
         saved, seen = checkpoint_observed(filed, n_bytes=total_bytes(filed), sizes=F.collect_set("cell_size"))
-        return cls(Lookup(saved, ("cell",), seen["n_bytes"]), tuple(sorted(seen["sizes"])) or (FINEST_CELL_FEET,))
+        return cls(Lookup(saved, ("cell",), seen["n_bytes"]), tuple(sorted(seen["sizes"])) or (USUAL_CELL_FEET,))
 
     def on_each_grid(self, rows: DataFrame) -> DataFrame:
         sizes = ", ".join(f"double('{size}')" for size in self.cell_sizes)

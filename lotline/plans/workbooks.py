@@ -16,7 +16,7 @@ from lotline.operators.intake import Intake, city_intake, county_intake
 from lotline.operators.quality import warn_if_any
 from lotline.operators.summaries import summarize_run
 from lotline.plans.cleaning import PROCESSED_TABLE
-from lotline.plans.inputs import Inputs
+from lotline.plans.inputs import CORE_COLUMNS, Inputs
 from lotline.plans.publishing import DensityTable, ReportTables, checkpoint_with_years
 from lotline.rules import DEFAULT_RULES, Rules
 from lotline.runtime import checkpoint, in_parallel, shuffle_partitions
@@ -117,7 +117,9 @@ def process_city_workbooks(
     located = checkpoint(gazetteer.locate(permits))
 
     def measure_and_total() -> DataFrame:
-        density = DensityTable.prepare(Measurement.of(located, parcels, ("source_file", *city.PERMIT)))
+        # A report's further columns can have any name, so they stay out of the spatial join.
+        placed = located.select("source_file", *CORE_COLUMNS, "x", "y")
+        density = DensityTable.prepare(Measurement.of(placed, parcels, ("source_file", *city.PERMIT)))
         totals = summarize_run(density.measured.permits, ["source_file", "year"]).drop("review_permits")
         return in_parallel(spark, lambda: checkpoint(totals), lambda: density.write(tables))[0]
 

@@ -1,4 +1,4 @@
-"""Appends and upserts on plain Parquet that cost as much as the batch, and that a repeated batch doesn't double."""
+"""Appends and upserts on plain Parquet that write only the batch, and that a repeated batch doesn't double."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -94,10 +94,18 @@ def test_grid_join_equals_testing_every_pair(spark):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_tiny_shapes_do_not_crowd_one_cell(spark):
+    stalls = [[[box(x, y, x + 1, y + 1)]] for x in range(60) for y in range(60)]
+    grid = ShapeGrid.build(shapes_frame(spark, [*stalls, [[box(0, 0, 60, 60)]]]))
+    assert grid.polygons.cells.table.groupBy("cell").count().agg(F.max("count")).first()[0] < 100
+    found = grid.touching(spark.sql("SELECT 8D AS x, 0.5D AS y"), [])
+    assert sorted(row.fid for row in found.collect()) == [420, 480, 3600]
+
+
 def test_meeting_boxes_are_found_once_each(spark):
     draw = random.Random(2)
     corners = [(draw.randrange(-20, 20) * 128.0, draw.randrange(-20, 20) * 128.0) for _ in range(150)]
-    sizes = [128, 256, 512, 5_000, 90_000]
+    sizes = [0, 1, 128, 256, 512, 5_000, 90_000]
     boxes = [(fid, x, y, x + draw.choice(sizes), y + draw.choice(sizes)) for fid, (x, y) in enumerate(corners)]
     expected = [
         (a[0], b[0]) for a, b in combinations(boxes, 2) if all(a[k] <= b[k + 2] and b[k] <= a[k + 2] for k in (1, 2))

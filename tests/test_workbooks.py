@@ -107,7 +107,7 @@ def test_a_run_on_a_folder_replaces_only_its_own_reports(spark, tmp_path):
         return sorted(tables[0].select("year", "tot_dwellings").collect())
 
     assert run("north", line("A")) == [(2016, 1)]
-    assert run("south", line("A", dwellings="2"), "Ward") == [(2016, 1), (2016, 2)]
+    assert run("south", line("A", dwellings="2"), "Area", "Cell", "Values") == [(2016, 1), (2016, 2)]
     assert run("north", line("A", "2015-05-05", "4")) == [(2015, 4), (2016, 2)]
 
 
