@@ -91,42 +91,56 @@ def _sweep_in_runs(shapes: list[pa.Array], window: pa.Array) -> Iterator[tuple[n
     run = (np.cumsum(np.bincount(row) ** 2) // _RUN_BUDGET)[row]
     by_run = np.argsort(run, kind="stable")
     for chosen in np.split(by_run, np.flatnonzero(np.diff(run[by_run])) + 1):
-        yield _sweep(edges[:, chosen], height, len(shapes) + 1)
-
-
-def _sweep(edges: np.ndarray, height: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        yield _trapezoids(_Edges(edges[:, chosen], height), len(shapes) + 1)
+
+
+class _Edges:
+    """The parts of an edge table's edges between the bottom and top of their window, from the lowest up.
+
+    A height is kept as the complex number row + y * i, as NumPy sorts those by row first and by y second.
+    """
+
+    def __init__(self, table: np.ndarray, window_height: np.ndarray):
+        ends = table[0] + 1j * np.clip(np.sort(table[[4, 6]], axis=0), 0, window_height[table[0].astype(int)])
+        rising = np.flatnonzero(ends[0] != ends[1])
+        rising = rising[np.argsort(ends[0, rising])]
+        self.low, self.high = ends[:, rising]
+        self.row, self.owner, self.polygon, self._x1, self._y1, x2, y2 = table[:, rising]
+        self._slope = (x2 - self._x1) / (y2 - self._y1)
+
+    def x_at(self, edge: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return self._x1[edge] + (y - self._y1[edge]) * self._slope[edge]
+
+    def cuts(self) -> np.ndarray:
+        """The heights at which an edge ends or two edges swap sides. Slab n lies between cuts n and n + 1."""
+        one, other = _ranges(np.arange(len(self.low)) + 1, np.searchsorted(self.low, self.high))
+        bottom, top = self.low.imag[other], np.minimum(self.high.imag[one], self.high.imag[other])
+        gap_below, gap_above = (self.x_at(one, y) - self.x_at(other, y) for y in (bottom, top))
+        swap = np.flatnonzero(gap_below * gap_above < 0)
+        crossings = self.low[other[swap]] + 1j * ((top - bottom) * gap_below)[swap] / (gap_below - gap_above)[swap]
+        return np.unique(np.concatenate([self.low, self.high, crossings]))
+
+    def covered_spans(self, cuts: np.ndarray, n_owners: int) -> np.ndarray:
+        """Columns of slab, western edge and eastern edge for the ground that all owners cover."""
+        edge, slab = _ranges(np.searchsorted(cuts, self.low), np.searchsorted(cuts, self.high))
+        x = self.x_at(edge, (cuts.imag[slab] + cuts.imag[slab + 1]) / 2)
+        # From west to east, a polygon's edges enter and leave it in turn.
+        step = np.empty(len(edge), dtype=int)
+        step[np.lexsort((x, self.polygon[edge] * n_owners + self.owner[edge], slab))] = np.resize([1, -1], len(edge))
+        eastward = np.lexsort((-step, x, slab))
+        edge, slab, step = edge[eastward], slab[eastward], step[eastward]
+        covered = np.all([np.cumsum(step * (self.owner[edge] == owner)) > 0 for owner in range(n_owners)], axis=0)
+        enter, leave = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
+        return np.stack([slab[enter], edge[enter], edge[leave]])
+
+
+def _trapezoids(edges: _Edges, n_owners: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The trapezoids that all owners cover: their rows, and x and y of their corners from the south-west one on."""
-    # A height is kept as the complex number row + y * i, as NumPy sorts those by row first and by y second.
-    ends = edges[0] + 1j * np.clip(np.sort(edges[[4, 6]], axis=0), 0, height[edges[0].astype(int)])
-    rising = np.flatnonzero(ends[0] != ends[1])
-    rising = rising[np.argsort(ends[0, rising])]
-    (row, owner, polygon, x1, y1, x2, y2), (low, high) = edges[:, rising], ends[:, rising]
-    slope = (x2 - x1) / (y2 - y1)
-
-    def x_at(edge: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return x1[edge] + (y - y1[edge]) * slope[edge]
-
-    one, other = _ranges(np.arange(len(low)) + 1, np.searchsorted(low, high))
-    bottom, top = low.imag[other], np.minimum(high.imag[one], high.imag[other])
-    gap_below, gap_above = x_at(one, bottom) - x_at(other, bottom), x_at(one, top) - x_at(other, top)
-    swap = np.flatnonzero(gap_below * gap_above < 0)
-    crossings = low[other[swap]] + 1j * ((top - bottom) * gap_below)[swap] / (gap_below - gap_above)[swap]
-
-    cuts = np.unique(np.concatenate([low, high, crossings]))
-    edge, slab = _ranges(np.searchsorted(cuts, low), np.searchsorted(cuts, high))
-    x = x_at(edge, (cuts.imag[slab] + cuts.imag[slab + 1]) / 2)
-    # From west to east, a polygon's edges enter and leave it in turn.
-    step = np.empty(len(edge), dtype=int)
-    step[np.lexsort((x, polygon[edge] * n_owners + owner[edge], slab))] = np.resize([1, -1], len(edge))
-    eastward = np.lexsort((-step, x, slab))
-    edge, slab, step = edge[eastward], slab[eastward], step[eastward]
-    covered = np.all([np.cumsum(step * (owner[edge] == each)) > 0 for each in range(n_owners)], axis=0)
-    enter, leave = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
-
-    # Trapezoids that lie on top of each other between the same two edges are one.
-    spans = np.stack([slab[enter], edge[enter], edge[leave]])
+    cuts = edges.cuts()
+    spans = edges.covered_spans(cuts, n_owners)
+    # Spans that lie on top of each other between the same two edges make one trapezoid.
     spans = spans[:, np.lexsort(spans)]
     apart = np.any(np.diff(spans, prepend=-2, append=-2) != [[1], [0], [0]], axis=0)
     (first, left, right), last = spans[:, apart[:-1]], spans[0, apart[1:]]
     y = cuts.imag[[first, first, last + 1, last + 1]]
-    return row[left].astype(int), x_at(np.stack([left, right, right, left]), y), y
+    return edges.row[left].astype(int), edges.x_at(np.stack([left, right, right, left]), y), y

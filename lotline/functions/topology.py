@@ -8,6 +8,7 @@ from lotline.functions.sql import let
 
 # Up to this many edges, testing all of them is cheaper than sorting them into bands.
 _EDGES_WITHOUT_BANDS = 24
+# Each coarse band is cut into this many.
 _FINE_BANDS = 3
 
 

@@ -6,32 +6,29 @@ from pyspark.sql import functions as F
 from lotline.functions.addresses import HOUSE_NUMBER, address_words
 from lotline.functions.sql import let
 from lotline.models.terms import TermClassifier, labelled_terms
-from lotline.operators.frames import with_costly_column
-
-_CONTEXT = ("shape", "before", "after", "from_start", "from_end")
+from lotline.operators.frames import union_all, with_costly_column
+from lotline.operators.lookup import Lookup
 
 
 def _in_context(addresses: DataFrame) -> DataFrame:
-    """One row per word of ``words``, with what the tagger sees of it and its neighbours.
+    """One row per word of ``words``, with the ``context`` that the tagger sees of it and its neighbours.
 
     Numbers and long words are seen by their shape only. The model so learns the short words that frame a street
     name, and copes with streets that it never saw or that are misspelled.
     """
     shapes = r"""
         split(regexp_replace(regexp_replace(array_join(words, ' '), r'\d+', '0'), r'[^ ]{5,}', 'long'), ' ')"""
-    return addresses.withColumn("shapes", F.expr(shapes)).selectExpr("*", "posexplode(words) AS (i, word)").selectExpr(
-        "* EXCEPT (words, shapes)",
-        "shapes[i] AS shape",
-        "get(shapes, i - 1) AS before",
-        "get(shapes, i + 1) AS after",
-        "least(i, 3) AS from_start",
-        "least(size(words) - 1 - i, 3) AS from_end",
-    )
+    context = """struct(
+        shapes[i] AS shape, get(shapes, i - 1) AS before, get(shapes, i + 1) AS after,
+        least(i, 3) AS from_start, least(size(words) - 1 - i, 3) AS from_end) AS context"""
+    words = addresses.withColumn("shapes", F.expr(shapes)).selectExpr("*", "posexplode(words) AS (i, word)")
+    return words.selectExpr("* EXCEPT (words, shapes)", context)
 
 
 def _with_terms(contexts: DataFrame) -> DataFrame:
-    pairs = {"opening": "concat_ws(' ', before, shape)", "closing": "concat_ws(' ', shape, after)"}
-    return contexts.withColumn("terms", labelled_terms(**{name: name for name in _CONTEXT}, **pairs))
+    single = {name: f"context.{name}" for name in contexts.schema["context"].dataType.names}
+    pairs = {f"with_{side}": f"concat_ws(' ', context.shape, context.{side})" for side in ("before", "after")}
+    return contexts.withColumn("terms", labelled_terms(**single, **pairs))
 
 
 def fit_tagger(addrs: DataFrame) -> TermClassifier:
@@ -47,12 +44,14 @@ def fit_tagger(addrs: DataFrame) -> TermClassifier:
         CASE WHEN i >= start AND i < start + size(road) THEN 'road'
              WHEN i < start AND word RLIKE r'\\A{HOUSE_NUMBER}\\z' AND try_cast(word AS int) = addnum THEN 'number'
              ELSE 'other' END AS label"""
-    return TermClassifier.fit(_with_terms(_in_context(aligned).groupBy(*_CONTEXT, F.expr(label)).count()))
+    return TermClassifier.fit(_with_terms(_in_context(aligned).groupBy("context", F.expr(label)).count()))
 
 
 def tag_addresses(tagger: TermClassifier, addresses: DataFrame) -> DataFrame:
     """For each distinct ``address``, the first word tagged as a number and the first run of words tagged as a road."""
     words = _in_context(addresses.withColumn("words", address_words("address")))
+    # Far fewer contexts than words occur, so the model is asked once for each.
+    tags = Lookup.build(tagger.predict(_with_terms(words.select("context").distinct())).drop("terms"), "context")
     is_number = f"predicted = 'number' AND word RLIKE r'\\A{HOUSE_NUMBER}\\z'"
     first_run = let(
         "road",
@@ -60,7 +59,7 @@ def tag_addresses(tagger: TermClassifier, addresses: DataFrame) -> DataFrame:
         "array_join(filter(road, (each, n) -> each.i = road[0].i + n).word, ' ')",
     )
     return (
-        addresses.unionByName(tagger.predict(_with_terms(words)), allowMissingColumns=True)
+        union_all(addresses, tags.join(words, "inner").filter("predicted != 'other'"))
         .groupBy("address")
         .agg(
             F.expr(f"try_cast(min_by(word, IF({is_number}, i, NULL)) AS int) AS tagged_addnum"),

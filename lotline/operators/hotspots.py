@@ -1,8 +1,6 @@
-"""Where growth gathers, free of parcel and region borders: a heat map, clusters and centres."""
+"""Where growth gathers, free of parcel and region borders: a heat map and clusters."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.geometry import cell_no_sql
@@ -12,7 +10,7 @@ from lotline.operators.frames import first_by, union_all
 from lotline.operators.lookup import Lookup
 from lotline.operators.proximity import FEW_POINTS, block_of_point, weights_in_reach
 from lotline.operators.summaries import permit_totals
-from lotline.runtime import checkpoint, checkpoint_observed
+from lotline.runtime import checkpoint
 
 
 def permit_points(located: DataFrame) -> DataFrame:
@@ -25,10 +23,11 @@ def permit_points(located: DataFrame) -> DataFrame:
 def heat_map(permits: DataFrame, cell_feet: float) -> DataFrame:
     """Permits and dwellings per grid cell, and the dwellings of the nine cells around it, to which each cell adds."""
     cell = [F.expr(cell_no_sql(axis, f"{cell_feet}D")).alias(f"own_{axis}") for axis in "xy"]
-    spread = permit_totals(permits, *cell).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(8))))
-    return spread.groupBy(F.expr("own_x + k % 3 - 1 AS cell_x"), F.expr("own_y + k DIV 3 - 1 AS cell_y")).agg(
-        F.expr("sum(IF(k = 4, n_permits, 0)) AS n_permits"),
-        F.expr("sum(IF(k = 4, sum_dwellings, 0)) AS dwellings"),
+    steps = F.explode(F.lit([-1, 0, 1]))
+    spread = permit_totals(permits, *cell).withColumn("east", steps).withColumn("north", steps)
+    return spread.groupBy(F.expr("own_x + east AS cell_x"), F.expr("own_y + north AS cell_y")).agg(
+        F.expr("sum(IF(east = 0 AND north = 0, n_permits, 0)) AS n_permits"),
+        F.expr("sum(IF(east = 0 AND north = 0, sum_dwellings, 0)) AS dwellings"),
         F.sum("sum_dwellings").alias("nearby_dwellings"),
     )
 
@@ -70,64 +69,3 @@ def _lowest_label(nodes: DataFrame, components: DataFrame) -> DataFrame:
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = Lookup.build(placed.groupBy("component").agg(F.min("label").alias("lowest")), "component")
     return lowest.join(placed, "inner").select("node", "lowest")
-
-
-def service_centers(permits: DataFrame, n_centers: int, seed: int = 1) -> DataFrame:
-    """Add to each permit the nearest of some centres, found by k-means weighted by dwellings, which must be positive.
-
-    Centres are numbered from west to east. With no more distinct points than centres, each point is one.
-    """
-    points, seen = checkpoint_observed(
-        permits.groupBy("x", "y").agg(F.sum("dwellings").cast("double").alias("weight")),
-        n_points=F.count("*"),
-        spread=F.expr("sqrt(var_pop(x) + var_pop(y))"),
-    )
-    centers = []
-    if seen["n_points"] > n_centers:
-        k_means = KMeans(k=n_centers, weightCol="weight", seed=seed, maxIter=100, tol=seen["spread"] * 2e-3)
-        model = k_means.fit(points.withColumn("features", array_to_vector(F.array("x", "y"))))
-        centers = [(float(x), float(y)) for x, y in model.clusterCenters()]
-    centers = _settle(points, centers, min(n_centers, seen["n_points"]))
-    assigned = permits.withColumn("center", _nearest(centers))
-    return assigned.select(*permits.columns, "center.center_no", "center.center_x", "center.center_y")
-
-
-def _nearest(centers: list[tuple[float, float]]) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre, its number and its place."""
-    options = [
-        f"struct(pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2), {number}, {x!r}D, {y!r}D)"
-        for number, (x, y) in enumerate(sorted(centers), 1)
-    ]
-    nearest = F.expr(f"least({', '.join([*options, 'NULL'])})") if options else F.lit(None)
-    return nearest.cast("struct<distance: double, center_no: int, center_x: double, center_y: double>")
-
-
-def _settle(points: DataFrame, centers: list[tuple[float, float]], n_centers: int) -> list[tuple[float, float]]:
-    """Go on until there are ``n_centers`` that all serve a point and are within a thousandth of their best cost.
-
-    K-means stops on small moves, whatever they would gain, and may leave a centre unused. A missing centre is put
-    on the point that is served worst.
-    """
-    while n_centers:
-        served = (
-            points.select("*", _nearest(centers).alias("center"))
-            .groupBy("center.center_x", "center.center_y")
-            .agg(
-                F.expr("sum(weight * x) / sum(weight) AS x"),
-                F.expr("sum(weight * y) / sum(weight) AS y"),
-                F.sum("weight").alias("weight"),
-                F.expr("sum(weight * center.distance) AS cost"),
-                F.expr("max(struct(weight * coalesce(center.distance, 1), x, y)) AS worst"),
-            )
-            .collect()
-        )
-        centers = [(row.center_x, row.center_y) for row in served if row.center_x is not None]
-        if len(centers) < n_centers:
-            centers.append(tuple(max(row.worst for row in served)[1:]))
-            continue
-        cost = sum(row.cost for row in served)
-        gain = sum(row.weight * ((row.x - row.center_x) ** 2 + (row.y - row.center_y) ** 2) for row in served)
-        if cost == 0 or gain <= 1e-3 * cost:
-            break
-        centers = [(row.x, row.y) for row in served]
-    return centers

@@ -20,6 +20,7 @@ COUNTY_HEADERS = tuple(cell.replace("_", " ").title() for cell in county.CELLS)
 # At most this many further columns of city reports get a column of their own; the rest share ``other_columns``.
 MAX_FURTHER_COLUMNS = 64
 _PLAIN_NAME = r"\A[a-z][a-z0-9_]*\z"
+# Columns that cleaning and locating add themselves.
 _TAKEN_NAMES = (
     *CITY_COLUMNS,
     *"source_file line_id year permit_type dwellings city other_columns first_line reasons report".split(),
@@ -71,6 +72,31 @@ def _commonest_further_columns(headers: DataFrame) -> list[str]:
     return sorted(row.name for row in commonest)
 
 
+def _city_lines(sheets: DataFrame, headers: Lookup, further: Sequence[str]) -> DataFrame:
+    """The lines of the reports that have all needed columns, with their sheet row as ``line_id``."""
+    own_columns = (*CITY_COLUMNS, *further)
+    others = F.map_filter("by_name", lambda name, value: value.isNotNull() & ~name.isin(*own_columns))
+    cells = lines_under(sheets, headers).filter("outcome IS NULL").withColumn("by_name", F.map_from_entries("fields"))
+    lines = cells.select(
+        "source_file",
+        F.col("row_no").alias("line_id"),
+        *(F.try_element_at("by_name", F.lit(name)).alias(name) for name in own_columns),
+        F.nullif(F.to_json(others), F.lit("{}")).alias("other_columns"),
+    )
+    return lines.withColumn("permit_issued_date", report_timestamp("permit_issued_date"))
+
+
+def _judge_years(files: DataFrame, years: DataFrame) -> DataFrame:
+    """Give the files that aren't refused yet their ``outcome``, and those that are loaded their ``report_year``."""
+    counted = files.join(years, "source_file", "left").fillna({"n_years": 0})
+    return counted.selectExpr(
+        "source_file",
+        "coalesce(outcome, IF(n_years = 1, 'loaded', 'not_one_year')) AS outcome",
+        "coalesce(reason, IF(n_years = 1, NULL, 'has lines of ' || n_years || ' years')) AS reason",
+        "IF(n_years = 1, first_year, NULL) AS report_year",
+    )
+
+
 def city_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES, further: Sequence[str] | None = None) -> Intake:
     """Clean each city report among ``first_sheets`` on its own, refusing it unless its lines fall in one year.
 
@@ -79,30 +105,8 @@ def city_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES, further: Sequen
     """
     headers = _headers(sheets, "city", names_not_in(F.lit(list(CITY_COLUMNS)), "columns.name"))
     further = _commonest_further_columns(headers.table) if further is None else further
-    own_columns = (*CITY_COLUMNS, *further)
-    others = F.map_filter("values", lambda name, value: value.isNotNull() & ~name.isin(*own_columns))
-    cells = lines_under(sheets, headers).filter("outcome IS NULL").withColumn("values", F.map_from_entries("fields"))
-    lines = checkpoint(
-        cells.select(
-            "source_file",
-            F.col("row_no").alias("line_id"),
-            *(F.expr(f"try_element_at(`values`, '{name}')").alias(name) for name in own_columns),
-            F.nullif(F.to_json(others), F.lit("{}")).alias("other_columns"),
-        ).withColumn("permit_issued_date", report_timestamp("permit_issued_date"))
-    )
-
-    years = city.years_per_report(lines, rules)
-    files = (
-        headers.table.join(years, "source_file", "left")
-        .fillna({"n_years": 0})
-        .selectExpr(
-            "source_file",
-            "coalesce(outcome, IF(n_years = 1, 'loaded', 'not_one_year')) AS outcome",
-            "coalesce(reason, IF(n_years = 1, NULL, 'has lines of ' || n_years || ' years')) AS reason",
-            "IF(n_years = 1, first_year, NULL) AS report_year",
-        )
-    )
-    verdicts = Lookup.build(files, "source_file")
+    lines = checkpoint(_city_lines(sheets, headers, further))
+    verdicts = Lookup.build(_judge_years(headers.table, city.years_per_report(lines, rules)), "source_file")
     accepted = verdicts.join(city.residential_lines(lines, rules), "inner").filter("outcome = 'loaded'")
     permits = city.merge_lines(accepted, ("source_file", *city.PERMIT_ROW), (*further, "other_columns"))
     return Intake(verdicts, city.rejected_lines(lines), permits.withColumn("city", F.lit(rules.city_name)))

@@ -83,23 +83,10 @@ def overlapping_pairs(parcels: DataFrame, min_area: float) -> DataFrame:
 
     Common ground is measured once for each pair of distinct shapes, and only then credited to their parcels.
     """
-    stacks = checkpoint(
-        stack_parcels(parcels).select("stack_id", "n_parcels", "geometry").withColumns(shape_box("geometry"))
-    )
-    with_themselves = stacks.filter("n_parcels > 1").selectExpr("struct(*) AS a", "struct(*) AS b")
-    window = [F.expr(f"{'greatest' if 'min' in name else 'least'}(a.{name}, b.{name}) AS {name}") for name in BOX]
-    candidates = (
-        meeting_boxes(stacks, "stack_id")
-        .unionByName(with_themselves)
-        .select("*", *window)
-        .filter(F.expr("(max_x - min_x) * (max_y - min_y)") > min_area)
-    )
-    measured = with_costly_column(candidates, "overlap_sqft", common_area("a.geometry", "b.geometry", F.struct(*BOX)))
-    overlaps = checkpoint(measured.filter(F.col("overlap_sqft") > min_area).select("a", "b", "overlap_sqft"))
-
+    overlaps = checkpoint(_overlapping_stacks(stack_parcels(parcels), min_area))
     involved = overlaps.selectExpr("inline(array(a, b))").select("stack_id", "geometry").dropDuplicates(["stack_id"])
-    members = Lookup.build(involved, "geometry").join(parcels, "inner").select("stack_id", "fid", "parcelid")
-    members = Lookup.build(members, "stack_id")
+    with_stack = Lookup.build(involved, "geometry").join(parcels, "inner")
+    members = Lookup.build(with_stack.select("stack_id", "fid", "parcelid"), "stack_id")
     one_side = members.join(overlaps.selectExpr("a.stack_id", "b.stack_id AS other_stack", "overlap_sqft"), "inner")
     # Rebalanced, as the members of a tall stack come out of the first join in one task.
     turned = one_side.selectExpr(
@@ -114,6 +101,26 @@ def overlapping_pairs(parcels: DataFrame, min_area: float) -> DataFrame:
     )
 
 
+def _overlapping_stacks(stacks: DataFrame, min_area: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of stacks with their ``overlap_sqft``. A stack of several parcels also overlaps itself."""
+    boxed = checkpoint(stacks.select("stack_id", "n_parcels", "geometry").withColumns(shape_box("geometry")))
+    with_themselves = boxed.filter("n_parcels > 1").selectExpr("struct(*) AS a", "struct(*) AS b")
+    common_box = {
+        "min_x": F.greatest("a.min_x", "b.min_x"),
+        "min_y": F.greatest("a.min_y", "b.min_y"),
+        "max_x": F.least("a.max_x", "b.max_x"),
+        "max_y": F.least("a.max_y", "b.max_y"),
+    }
+    candidates = (
+        meeting_boxes(boxed, "stack_id")
+        .unionByName(with_themselves)
+        .withColumns(common_box)
+        .filter(F.expr("(max_x - min_x) * (max_y - min_y)") > min_area)
+    )
+    measured = with_costly_column(candidates, "overlap_sqft", common_area("a.geometry", "b.geometry", F.struct(*BOX)))
+    return measured.filter(F.col("overlap_sqft") > min_area).select("a", "b", "overlap_sqft")
+
+
 def adjoining_stacks(stacks: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of stack ids whose shapes have a point in common; a pair may come several times.
 

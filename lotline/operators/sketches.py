@@ -41,17 +41,17 @@ def density_quantiles(density: DataFrame, percents: Sequence[int]) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values of text columns that more than ``min_share`` of the rows have, with their exact counts.
 
-    One pass finds a bounded set of candidates that includes them all, and a second counts only those.
+    One pass finds candidates that include them all, at most 2 / ``min_share`` per column. A second counts those, and
+    all other rows together under a null value.
     """
-    candidates = rows.stat.freqItems(list(columns), min_share / 2).first()
-    entries = [
-        F.struct(
-            F.lit(column).alias("key_name"),
-            F.when(F.col(column).isin(values), F.col(column)).alias("key_value"),
-        )
-        for column, values in zip(columns, candidates, strict=True)
-    ]
-    keys = rows.select(F.inline(F.array(*entries)))
-    counts = keys.groupBy("key_name", "key_value").agg(F.count("*").alias("est_rows"))
+    names = ("key_name", "key_value")
+    found = rows.stat.freqItems(list(columns), min_share / 2).toDF(*columns).unpivot([], list(columns), *names)
+    candidates = F.broadcast(found.selectExpr("key_name", "explode(key_value) AS key_value", "true AS is_candidate"))
+    counts = (
+        rows.unpivot([], list(columns), *names)
+        .join(candidates, list(names), "left")
+        .groupBy("key_name", F.expr("IF(is_candidate, key_value, NULL) AS key_value"))
+        .agg(F.count("*").alias("est_rows"))
+    )
     shares = counts.withColumn("share", F.col("est_rows") / F.sum("est_rows").over(Window.partitionBy("key_name")))
     return shares.filter(F.isnotnull("key_value") & (F.col("share") > min_share)).drop("share")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.models.centers import service_centers
 from lotline.operators import developments, hotspots
 from lotline.operators.city import PERMIT
 from lotline.operators.density import Measurement
@@ -50,5 +51,5 @@ def growth_clusters(
 
 def growth_centers(spark: SparkSession, data_dir: str, n_centers: int = 8) -> DataFrame:
     """Place the centres that best represent where new dwellings go, for siting services."""
-    assigned = hotspots.service_centers(_new_housing_points(Inputs(spark, data_dir)), n_centers)
+    assigned = service_centers(_new_housing_points(Inputs(spark, data_dir)), n_centers)
     return assigned.select(*PERMIT, "center_no", "center_x", "center_y")

@@ -3,14 +3,16 @@
 import json
 import math
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from lotline.definitions import definition
 from lotline.functions.projection import STATE_PLANE
+from lotline.operators.density import multipoints
 from lotline.operators.quality import DataQualityError
-from lotline.plans import annual, density, locating
+from lotline.plans import annual, density, locating, publishing
 from tests.builders import box, city_line, parcel, point, write_tables
 from tests.comparison import assert_same_rows, sql_session
 
@@ -124,7 +126,17 @@ def test_geojson_files_are_features_in_degrees(spark, street_dir, tmp_path):
     assert -117.1 < west < east < -116.9 and 43.9 < north < 44.1
 
 
-def test_geojson_holds_the_density_table_and_every_point(spark, town_dir):
+def test_points_that_outgrow_a_row_continue_in_the_overflow_table(spark, street_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "multipoints", partial(multipoints, part_size=1))
+    density.permit_density(spark, street_dir, tmp_path)
+    tables = [spark.read.parquet(f"{tmp_path}/city/{name}") for name in ("density", "density_overflow")]
+    stored = [table.filter("permit_number = 'two lots'").select("geometry").collect() for table in tables]
+    assert stored == [[([(165, 99)],)], [([(275, 99)],)]]
+
+
+@pytest.mark.parametrize("part_size", [2, 1000])
+def test_geojson_holds_the_density_table_and_every_point(spark, town_dir, monkeypatch, part_size):
+    monkeypatch.setattr(publishing, "multipoints", partial(multipoints, part_size=part_size))
     session = sql_session(town_dir)
     expected = session.sql(f"""
         SELECT d.* EXCLUDE (n_parcels), x, y,

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from lotline.definitions import definition
+from lotline.models.centers import service_centers
 from lotline.models.forecast import forecast_regions
-from lotline.operators.hotspots import service_centers
 from lotline.plans import checks, density, growth, learning
 from tests.builders import box, city_line, county_line, parcel, write_tables
 from tests.comparison import sql_session
