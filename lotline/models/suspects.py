@@ -7,6 +7,7 @@ from lotline.models.terms import magnitude
 from lotline.operators.city import PERMIT
 from lotline.operators.frames import number_rows
 from lotline.operators.lookup import Lookup
+from lotline.runtime import checkpoint
 
 # Each figure, and what it is judged against besides the permit's code: a large building is dense without any error.
 FIGURES = {
@@ -27,11 +28,11 @@ def _observations() -> Column:
 
 
 def _rarities(permits: DataFrame) -> Lookup:
-    """For each code, a map from observation to bits. Steps are logarithmic, so there are few of them."""
+    """For each code, a map from an observation's hash to bits. Steps are logarithmic, so there are few of them."""
     histogram = permits.select("permit_type", F.inline(_observations())).dropna()
     histogram = histogram.groupBy(*histogram.columns).count()
     commonest = F.max("count").over(Window.partitionBy("permit_type", "figure", "peers"))
-    entries = F.expr("map_from_entries(collect_list(struct(struct(figure, peers, step), bits))) AS rarities")
+    entries = F.expr("map_from_entries(collect_list(struct(xxhash64(figure, peers, step), bits))) AS rarities")
     by_code = histogram.withColumn("bits", F.log2(commonest / F.col("count"))).groupBy("permit_type").agg(entries)
     return Lookup.build(by_code, "permit_type")
 
@@ -43,13 +44,16 @@ def rank_by_surprise(permits: DataFrame) -> DataFrame:
     commonest step among like permits, and the score adds those up (Goldstein and Dengel, "Histogram-based Outlier
     Score", 2012). A missing figure is no surprise.
     """
-    surprises = F.expr("transform(observed, o -> struct(coalesce(try_element_at(rarities, o), 0D) AS bits, o.figure))")
+    bits = "coalesce(try_element_at(rarities, xxhash64(observed[{}])), 0D)"
+    surprises = F.array(
+        *(F.expr(f"struct({bits.format(i)} AS bits, '{name}' AS figure)") for i, name in enumerate(FIGURES))
+    )
     judged = _rarities(permits).join(permits).withColumn("observed", _observations()).withColumn("surprises", surprises)
     scored = judged.selectExpr(
         *permits.columns,
         "round(aggregate(surprises.bits, 0D, (total, bits) -> total + bits), 6) AS score",
         "IF(array_max(surprises).bits > 0, array_max(surprises).figure, NULL) AS main_reason",
     )
-    sortable = scored.withColumn("ordinariness", -F.col("score"))
+    sortable = checkpoint(scored).withColumn("ordinariness", -F.col("score"))
     ranked = number_rows(sortable, [], ["ordinariness", *PERMIT], "suspect_rank")
     return ranked.select("suspect_rank", *scored.columns)

@@ -1,8 +1,10 @@
 """Opening input tables as streams, and running a stream over whatever has arrived."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.runtime import PARTITIONS_SETTING, is_single_machine, ship_with_tasks, shuffle_partitions, tune
 from lotline.sources import files
-from lotline.sources.store import Store
+from lotline.sources.store import PARQUET, Store
 from lotline.sources.tables import SCHEMAS, read_table, table_path
 
 # A backlog is worked off in at least this many batches, of at most this many files.
@@ -31,19 +33,23 @@ def table_stream(store: Store, data_dir: str, name: str) -> DataFrame:
     """Stream an input table file by file.
 
     A table that is a folder is the inbox itself, and files added to it are picked up by the next run. A table that
-    is one file is first cut into deliveries by time of receipt, once per store.
+    is one file is first cut into deliveries in its stored order, once per store.
     """
     spark, folder = store.spark, table_path(data_dir, name)
     if size := files.file_size(spark, folder):
-        inbox, table = f"inbox/{name}", read_table(spark, folder, name)
         n_files = BACKLOG_BATCHES * min(size // _SPLIT_FILE_BYTES + 1, spark.sparkContext.defaultParallelism)
-        if not store.is_complete(inbox):
-            store.write(inbox, table.repartitionByRange(n_files, "received_at", table.columns[0]))
-        folder = store.path(inbox)
+        folder = _cut_into_files(store, f"inbox/{name}", read_table(spark, folder, name), n_files)
     batch_files = min(max(files.count_data_files(spark, folder) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", batch_files).parquet(folder)
 
 
+def _cut_into_files(store: Store, inbox: str, table: DataFrame, n_files: int) -> str:
+    if not store.is_complete(inbox):
+        limit = {"maxRecordsPerFile": str(math.ceil(table.count() / n_files))}
+        store.write(inbox, table, replace(PARQUET, write_options=PARQUET.write_options | limit))
+    return store.path(inbox)
+
+
 def first_copies(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` of a stream once, however far apart its copies arrive.
 
