@@ -1,54 +1,63 @@
 """Connected components by randomised contraction.
 
-See Boegeholz, Brand and Todor, "In-database connected component analysis" (2020). In each step every node joins
-the neighbour with the lowest hash, which shrinks any graph by a constant factor: long chains take a logarithmic
-number of steps, and no step gathers a hub's neighbours or a component's members in one task.
+See Boegeholz, Brand and Todor, "In-database connected component analysis" (2020). In each step every node joins the
+node with the lowest hash that any one batch of edges links it to, which shrinks a graph by a constant factor at least.
+Long chains take a logarithmic number of steps, and no step gathers a hub's neighbours or a component in one task.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.lookup import Lookup
-from lotline.runtime import checkpoint, checkpoint_observed, ship_with_tasks
+from lotline.runtime import materialize, materialize_observed, ship_with_tasks
 
-# Once the graph is counted to have no more edges than this, one task finishes it in well under a second.
-FINISHING_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES, step: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that an edge ``a``, ``b`` links to another with its ``component``, one of its nodes."""
-    links = edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    links, seen = checkpoint_observed(links, n_edges=F.count("*"))
-    if seen["n_edges"] <= finishing_edges:
-        ship_with_tasks(__name__)
-        return checkpoint(links.coalesce(1).mapInPandas(_label_in_memory, links.toDF("node", "component").schema))
-
-    def priority(node: str) -> str:
-        return f"named_struct('hash', xxhash64({step}, {node}), 'node', {node})"
-
-    ends = links.selectExpr("explode(array(a, b)) AS node", f"least({priority('a')}, {priority('b')}) AS choice")
-    parents = Lookup.build(ends.groupBy("node").agg(F.min("choice")["node"].alias("parent")), "node")
-    from_a, from_b = links.toDF("node", "b"), links.toDF("a", "node")
-    half_moved = parents.join(from_a, "inner").selectExpr("parent AS a", "b AS node")
-    contracted = parents.join(half_moved, "inner", key_source=from_b).selectExpr("a", "parent AS b")
-
-    roots = connected_components(contracted, finishing_edges, step + 1).withColumnRenamed("node", "parent")
-    labelled = Lookup.build(roots, "parent").join(parents.table)
-    return checkpoint(labelled.selectExpr("node", "coalesce(component, parent) AS component"))
-
-
-def _label_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook each tree to the lowest tree it has an edge to, and flatten the trees, until no edge joins two."""
-    if not (frames := list(batches)):
-        return
-    codes, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel(), sort=True)
-    ends, root = codes.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends := root[ends[root[ends[:, 0]] != root[ends[:, 1]]]]):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(root, flatter := root[root]):
-            root = flatter
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    ship_with_tasks(__name__)
+    steps: list[DataFrame] = []
+    while True:
+        links = edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        # Sorting puts the edges of a node side by side, so that most small components lie within one batch.
+        links, seen = materialize_observed(links.orderBy("a", "b"), n_edges=F.count("*"))
+        if not seen["n_edges"]:
+            break
+        parents = Lookup.build(_choose_parents(links, seed=len(steps)), "node")
+        steps.append(parents.table)
+        half_moved = parents.join(links.toDF("node", "b"), "inner").selectExpr("parent AS a", "b AS node")
+        edges = parents.join(half_moved, "inner", key_source=links.toDF("a", "node")).selectExpr("a", "parent AS b")
+
+    labels = (steps.pop() if steps else links).toDF("node", "component")
+    for children in reversed(steps):
+        labelled = Lookup.build(labels.toDF("parent", "component"), "parent").join(children)
+        labels = materialize(labelled.selectExpr("node", "coalesce(component, parent) AS component"))
+    return labels
+
+
+def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
+    hashed = links.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab"))
+    offers = hashed.mapInArrow(_offer_parents, hashed.select("a", "hash_b", "b").toDF("node", "hash", "parent").schema)
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "parent"))["parent"].alias("parent"))
+
+
+def _offer_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each batch, hook every tree to the lowest tree it has an edge to, until no edge joins two."""
+    for batch in batches:
+        hashes = np.concatenate([batch["hash_a"], batch["hash_b"]])
+        by_hash = np.argsort(hashes)
+        coded = pa.concat_arrays([batch["a"], batch["b"]]).take(by_hash).dictionary_encode()
+        nodes, codes = coded.dictionary, np.empty(len(hashes), np.int64)
+        codes[by_hash] = coded.indices
+        node_hashes = np.empty(len(nodes), np.int64)
+        node_hashes[codes] = hashes
+
+        ends, root = codes.reshape(2, -1).T, np.arange(len(nodes))
+        while len(ends := root[ends[root[ends[:, 0]] != root[ends[:, 1]]]]):
+            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+            while not np.array_equal(root, flatter := root[root]):
+                root = flatter
+        yield pa.record_batch({"node": nodes, "hash": node_hashes[root], "parent": nodes.take(root)})

@@ -86,8 +86,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint rows and take small aggregates of them in the same pass."""
+    return _observed(checkpoint, rows, aggregates)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows as Parquet in the shared folder and read them back.
+
+    Unlike a checkpoint, the copy is compressed, can be read by column, and has a size estimate of its own. A checkpoint
+    inherits that of its plan, which every join multiplies, so loops must use this.
+    """
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows and take small aggregates of them in the same pass."""
+    return _observed(materialize, rows, aggregates)
+
+
+def _observed(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    saved = save(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return saved, observation.get
 
 

@@ -42,12 +42,16 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, path: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Read a table whose rows take much computing.
+    """Read a table whose rows take much computing."""
+    return spread_single_file(read_table(spark, path, name), path, by)
 
-    Only a table that a single task might have to read, one small file, is dealt out to all cores: by its first column,
-    or by the keys of an aggregate that follows, which then needs no shuffle of its own.
+
+def spread_single_file(table: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Deal a table out to all cores if a single task might have to read it, because it is one small file.
+
+    It is dealt by its first column, or by the keys of an aggregate that follows, which then needs no shuffle.
     """
-    table, size = read_table(spark, path, name), files.file_size(spark, path)
+    size = files.file_size(table.sparkSession, path)
     if size is None or size > _ROW_GROUP_BYTES:
         return table
-    return table.repartition(spark.sparkContext.defaultParallelism, *(by or table.columns[:1]))
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *(by or table.columns[:1]))
