@@ -27,9 +27,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder of the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.annotation in _OPTION_KINDS:
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+            elif parameter.annotation in _OPTION_KINDS:
                 option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, default=parameter.default, **_OPTION_KINDS[parameter.annotation])
     return parser

@@ -4,3 +4,8 @@
 def let(name: str, value: str, body: str) -> str:
     """SQL for ``body``, with ``value`` evaluated once and known there as ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots or backticks."""
+    return f"`{name.replace('`', '``')}`"

@@ -22,10 +22,16 @@ from lotline.streaming import permits, totals
 
 _BATCH_MODULES = (workbooks, cleaning, locating, density, annual, regions, trends, growth, layers, checks, learning)
 
-# A job is a public function of these modules that starts with a session and a data folder.
+
+def _is_job(member: object) -> bool:
+    """A job is a function that starts with a session and a folder."""
+    parameters = list(inspect.signature(member).parameters) if inspect.isfunction(member) else []
+    return parameters[:2] in (["spark", "data_dir"], ["spark", "store_dir"])
+
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
+    name: member
     for module in (*_BATCH_MODULES, permits, totals)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    for name, member in vars(module).items()
+    if _is_job(member) and member.__module__ == module.__name__
 }

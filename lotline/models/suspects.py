@@ -1,11 +1,11 @@
 """Scoring permits by how unusual their figures are for their code, to find entry errors."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotline.models.terms import magnitude
 from lotline.operators.city import PERMIT
-from lotline.operators.frames import number_rows
+from lotline.operators.frames import number_rows, union_all
 from lotline.operators.lookup import Lookup
 from lotline.runtime import checkpoint
 
@@ -15,6 +15,10 @@ FIGURES = {
     "valuation_per_dwelling": ("try_divide(valuation, abs(dwellings))", "0"),
     "density": ("duac", magnitude("dwellings")),
 }
+# Fewer like permits than this say nothing about what is usual, so such a permit is compared with those of all codes.
+FEW_PEERS = 5
+# A code may be this many bits rarer than the commonest before the code itself is a surprise.
+_ORDINARY_CODE_BITS = 4
 
 
 def _observations() -> Column:
@@ -28,13 +32,31 @@ def _observations() -> Column:
 
 
 def _rarities(permits: DataFrame) -> Lookup:
-    """For each code, a map from an observation's hash to bits. Steps are logarithmic, so there are few of them."""
-    histogram = permits.select("permit_type", F.inline(_observations())).dropna()
-    histogram = histogram.groupBy(*histogram.columns).count()
-    commonest = F.max("count").over(Window.partitionBy("permit_type", "figure", "peers"))
-    entries = F.expr("map_from_entries(collect_list(struct(xxhash64(figure, peers, step), bits))) AS rarities")
-    by_code = histogram.withColumn("bits", F.log2(commonest / F.col("count"))).groupBy("permit_type").agg(entries)
-    return Lookup.build(by_code, "permit_type")
+    """For each code its own surprise, and a map from an observation's hash to bits.
+
+    Steps are logarithmic, so there are few of them.
+    """
+    observed = permits.select("permit_type", F.inline(_observations())).dropna()
+    histogram = checkpoint(observed.groupBy(*observed.columns).count())
+    in_all_codes = Window.partitionBy("figure", "peers")
+    like_permits = Window.partitionBy("permit_type", "figure", "peers")
+    pooled = histogram.groupBy("figure", "peers", "step").agg(F.sum("count").alias("count"))
+    pooled = Lookup.build(pooled.select("*", _bits(in_all_codes).alias("pooled")).drop("count"), *pooled.columns[:3])
+    bits = F.when(F.sum("count").over(like_permits) < FEW_PEERS, F.col("pooled")).otherwise(_bits(like_permits))
+
+    codes = permits.groupBy("permit_type").agg(F.count("*").alias("n_permits"))
+    rarity = F.log2(codes.agg(F.max("n_permits")).scalar() / F.col("n_permits"))
+    codes = codes.select("permit_type", F.greatest(rarity - _ORDINARY_CODE_BITS, F.lit(0)).alias("code_bits"))
+    entries = "collect_list(struct(xxhash64(figure, peers, step), bits)) FILTER (WHERE figure IS NOT NULL)"
+    by_code = union_all(pooled.join(histogram).withColumn("bits", bits), codes).groupBy("permit_type")
+    return Lookup.build(
+        by_code.agg(F.expr(f"map_from_entries({entries}) AS rarities"), F.max("code_bits").alias("code_bits")),
+        "permit_type",
+    )
+
+
+def _bits(among: WindowSpec) -> Column:
+    return F.log2(F.max("count").over(among) / F.col("count"))
 
 
 def rank_by_surprise(permits: DataFrame) -> DataFrame:
@@ -42,11 +64,12 @@ def rank_by_surprise(permits: DataFrame) -> DataFrame:
 
     Each figure is put on a scale of doublings. Its surprise is the number of bits by which its step is rarer than the
     commonest step among like permits, and the score adds those up (Goldstein and Dengel, "Histogram-based Outlier
-    Score", 2012). A missing figure is no surprise.
+    Score", 2012). A missing figure is no surprise, and a very rare code is one of its own.
     """
     bits = "coalesce(try_element_at(rarities, xxhash64(observed[{}])), 0D)"
     surprises = F.array(
-        *(F.expr(f"struct({bits.format(i)} AS bits, '{name}' AS figure)") for i, name in enumerate(FIGURES))
+        *(F.expr(f"struct({bits.format(i)} AS bits, '{name}' AS figure)") for i, name in enumerate(FIGURES)),
+        F.expr("struct(coalesce(code_bits, 0D) AS bits, 'code' AS figure)"),
     )
     judged = _rarities(permits).join(permits).withColumn("observed", _observations()).withColumn("surprises", surprises)
     scored = judged.selectExpr(

@@ -12,9 +12,9 @@ from lotline.functions.sql import let
 from lotline.runtime import checkpoint
 from lotline.sources.store import Store
 
-# Terms are hashed, so the model has a fixed size whatever the vocabulary. Only the commonest labels are learned.
+# Terms are hashed, so the model has a fixed size per label whatever the vocabulary.
 N_FEATURES = 1 << 15
-MAX_LABELS = 100
+MAX_MODEL_BYTES = 256 << 20
 # Small, because most hashed features stand for no term at all.
 _SMOOTHING = 0.02
 
@@ -51,14 +51,20 @@ class TermClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "TermClassifier":
-        """Learn from rows of ``terms``, a text ``label`` and the ``count`` of lines that each stands for."""
+        """Learn every label from rows of ``terms``, a text ``label`` and the ``count`` of lines that each stands for.
+
+        So many labels that the model would exceed ``MAX_MODEL_BYTES`` raise ``ValueError``.
+        """
         examples = checkpoint(_with_features(examples).select("features", "label", "count"))
-        commonest = examples.groupBy("label").sum("count").orderBy(F.desc("sum(count)"), "label").take(MAX_LABELS)
+        max_labels = MAX_MODEL_BYTES // (8 * N_FEATURES)
+        commonest = examples.groupBy("label").sum("count").orderBy(F.desc("sum(count)"), "label").take(max_labels + 1)
         labels = [row.label for row in commonest]
+        if len(labels) > max_labels:
+            raise ValueError(f"There are more than {max_labels} labels, and their model would not fit in memory.")
         if len(labels) < 2:
             return cls(labels, None)
         label_no = F.array_position(F.lit(labels), F.col("label")) - 1
-        numbered = examples.withColumn("label", label_no).filter("label >= 0")
+        numbered = examples.withColumn("label", label_no)
         return cls(labels, NaiveBayes(weightCol="count", smoothing=_SMOOTHING).fit(numbered))
 
     def predict(self, rows: DataFrame) -> DataFrame:

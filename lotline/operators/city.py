@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.permits import dwelling_count, permit_code
+from lotline.functions.sql import quoted
 from lotline.functions.text import dataset_name, year_in_file_name
-from lotline.operators.frames import with_reasons
+from lotline.operators.frames import union_all, with_reasons
+from lotline.operators.lookup import Lookup
 from lotline.rules import DEFAULT_RULES, Rules
 
 PERMIT = ("year", "permit_number")
@@ -19,15 +21,18 @@ _PRECEDENCE = "address, dwellings, line_id"
 
 
 def issued_in(lines: DataFrame, years: Iterable[int] | None) -> DataFrame:
-    """Keep the given issue years, or all. Written as date ranges, which Parquet scans can skip by."""
-    if years is None:
-        return lines
+    """Keep the given issue years, or all."""
+    return lines if years is None else lines.filter(is_issued_in(years))
+
+
+def is_issued_in(years: Iterable[int]) -> Column:
+    """Written as date ranges, which Parquet scans can skip by."""
     ranges = [
         f"permit_issued_date >= TIMESTAMP_NTZ '{year:04d}-01-01' "
         f"AND permit_issued_date <= TIMESTAMP_NTZ '{year:04d}-12-31 23:59:59.999999'"
         for year in years
     ]
-    return lines.filter(" OR ".join(ranges) or "false")
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def convert_lines(lines: DataFrame) -> DataFrame:
@@ -87,11 +92,12 @@ def merge_lines(lines: DataFrame, keys: Sequence[str], details: Sequence[str] =
     """
     first_line = F.expr(f"min(struct({_PRECEDENCE}, permit_issued_date, permit_type)) AS first_line")
     first_values = [
-        F.expr(f"min_by(`{name}`, IF(`{name}` IS NULL, NULL, struct({_PRECEDENCE}))) AS `{name}`") for name in details
+        F.expr(f"min_by({name}, IF({name} IS NULL, NULL, struct({_PRECEDENCE}))) AS {name}")
+        for name in map(quoted, details)
     ]
     merged = lines.groupBy(*keys).agg(first_line, *first_values, *(value.alias(name) for name, value in more.items()))
     from_first_line = [f"first_line.{name}" for name in ("permit_issued_date", "address", "permit_type", "dwellings")]
-    return merged.select(*keys, *from_first_line, *details, *more)
+    return merged.select(*keys, *from_first_line, *map(quoted, details), *more)
 
 
 def clean_permits(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -99,6 +105,20 @@ def clean_permits(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return merge_lines(residential_lines(lines, rules), PERMIT_ROW, DETAILS).withColumn("city", F.lit(rules.city_name))
 
 
+def prefer_uploads(loaded: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Pool the cleaned rows of report lines with those of workbooks, which have a ``source_file`` and ``received_at``.
+
+    A permit takes all its rows from the latest workbook that lists it, and is then marked as ``uploaded``.
+    """
+    upload = F.struct("received_at", "source_file")
+    latest = Lookup.build(uploaded.groupBy(*PERMIT).agg(F.max(upload).alias("latest")), *PERMIT)
+    from_uploads = latest.join(uploaded, "inner").filter(upload == F.col("latest")).select(*loaded.columns)
+    return union_all(
+        from_uploads.withColumn("uploaded", F.lit(True)),
+        latest.join(loaded, "left_anti").withColumn("uploaded", F.lit(False)),
+    )
+
+
 def permits_adding_dwellings(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Residential permits from lines with at least one dwelling, marking apartments that were filed as commerce."""
     as_commerce = (F.col("dwellings") >= 3) & F.col("construction_type").eqNullSafe(rules.commercial_filing)

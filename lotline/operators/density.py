@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.permits import acres, lift_zero_density, units_per_acre
 from lotline.operators.city import PERMIT
-from lotline.operators.frames import MAX_PART_SIZE, collect_in_parts, first_by, union_all
+from lotline.operators.frames import collect_distinct, first_by, union_all
 from lotline.operators.lookup import Lookup
 from lotline.operators.spatial_join import ShapeGrid, usable_shapes
 from lotline.operators.summaries import permit_totals
@@ -20,10 +20,12 @@ def measure_permits(located: DataFrame, touched_stacks: DataFrame, keys: Sequenc
     """One row for every permit, with the land it touches; ``acres`` and ``duac`` are null if there is none.
 
     A permit's count is repeated on each of its rows, so address and dwellings come from one row, the first by
-    geocode. ``row_sum`` adds the dwellings of all rows and ``unlocated_rows`` counts those without a point.
+    geocode. For corrected rows that is ``old_geocode``, so a correction never changes a count. ``row_sum`` adds the
+    dwellings of all rows and ``unlocated_rows`` counts those without a point.
     Rows and land are appended and aggregated together, which spares a join.
     """
-    rows = located.select(*keys, first_by(["geocode", "address", "dwellings"]).alias("lead"), "dwellings", "x")
+    geocode = "old_geocode" if "old_geocode" in located.columns else "geocode"
+    rows = located.select(*keys, first_by([geocode, "address", "dwellings"]).alias("lead"), "dwellings", "x")
     permits = (
         union_all(rows, touched_stacks)
         .groupBy(*keys)
@@ -63,10 +65,10 @@ class Measurement:
         return self.permits.filter("n_parcels > 0").select(*self.keys, *DENSITY_MEASURES)
 
 
-def multipoints(located: DataFrame, keys: Sequence[str] = PERMIT, part_size: int = MAX_PART_SIZE) -> DataFrame:
-    """Each permit's distinct points as ``geometry``, ordered by x, then y; see ``collect_in_parts`` on ``first_no``."""
+def multipoints(located: DataFrame, keys: Sequence[str] = PERMIT) -> DataFrame:
+    """Each permit's distinct points as one ``geometry``, ordered by x, then y."""
     points = located.filter("x IS NOT NULL").withColumn("point", F.struct("x", "y"))
-    return collect_in_parts(points, keys, "point", part_size).withColumnRenamed("items", "geometry")
+    return collect_distinct(points, keys, "point", "geometry")
 
 
 def new_units(permits: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -90,6 +92,15 @@ def tag_projects(permits: DataFrame, in_projects: DataFrame) -> DataFrame:
     return permits.join(tags, list(PERMIT), "left").fillna({"n_projects": 0})
 
 
+def tag_areas(located: DataFrame, **layers: DataFrame) -> DataFrame:
+    """For each permit that touches a named feature, a column per layer with the first name it touches there."""
+    named = (shapes.select(F.lit(tag).alias("tag"), "name", "geometry") for tag, shapes in layers.items())
+    features = usable_shapes(union_all(*named).filter("name IS NOT NULL")).groupBy("tag", "geometry")
+    grid = ShapeGrid.build(features.agg(F.min("name").alias("name")), cells_across=2)
+    first_names = (F.min(F.when(F.col("tag") == tag, F.col("name"))).alias(tag) for tag in layers)
+    return grid.hits(located.select(*PERMIT, "x", "y")).groupBy(*PERMIT).agg(*first_names)
+
+
 def project_density(density: DataFrame, in_projects: DataFrame, projects: DataFrame) -> DataFrame:
     """Dwellings per acre of each project and year. A project's land counts once, however many permits it has."""
     dwellings = Lookup.build(density.select(*PERMIT, "dwellings"), *PERMIT)

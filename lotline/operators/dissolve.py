@@ -1,7 +1,7 @@
 """Dissolving the footprints of each project into ground that counts once.
 
-A project can be any size. Its ground is cut into square tiles, and a tile with many footprints is dissolved in
-steps, a few at a time, so no task ever holds all footprints of a name.
+A project can be any size. Its ground is cut into square tiles, and a tile with many small footprints is split until
+its parts have few. Footprints that pile up on one spot are dissolved in steps, a few at a time.
 """
 
 from pyspark.sql import DataFrame
@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from lotline.functions.geometry import shape_area, shape_box
 from lotline.functions.overlay import disjoint_pieces
 from lotline.functions.permits import acres
-from lotline.operators.frames import collect_in_parts, union_all
+from lotline.operators.frames import collect_distinct, union_all
+from lotline.operators.lookup import Lookup
 from lotline.operators.spatial_join import usable_shapes
-from lotline.runtime import checkpoint, checkpoint_observed
+from lotline.runtime import checkpoint, materialize
 
 TILE_FEET = 4096.0
 FOOTPRINTS_AT_A_TIME = 32
-# Tiles grow if a footprint would otherwise be longer than this many of them.
-_MAX_TILES_ACROSS = 256
+TILE = ("name", "side", "tile_x", "tile_y")
+# A tile is split into this many parts each way.
+_SPLIT = 4
+# A project starts from larger tiles if one of its own footprints would be longer than this many of them.
+_MAX_TILES_ACROSS = 16
+_LENGTH = "greatest(max_x - min_x, max_y - min_y)"
 
 
 def project_footprints(condos: DataFrame) -> DataFrame:
@@ -27,10 +32,8 @@ def project_footprints(condos: DataFrame) -> DataFrame:
 
 def dissolve(footprints: DataFrame, tile_feet: float = TILE_FEET) -> tuple[DataFrame, DataFrame]:
     """One row per project with its true area and bounding box, and its ``ground`` in shapes that don't overlap."""
-    boxed, seen = checkpoint_observed(
-        footprints.withColumns(shape_box("geometry")), longest=F.expr("max(greatest(max_x - min_x, max_y - min_y))")
-    )
-    ground = checkpoint(_dissolve_tiles(boxed, max(tile_feet, (seen["longest"] or 0) / _MAX_TILES_ACROSS)))
+    boxed = checkpoint(footprints.withColumns(shape_box("geometry")))
+    ground = checkpoint(_dissolve_tiles(_sparse_tiles(boxed.distinct(), tile_feet)))
     projects = (
         union_all(boxed.drop("geometry"), ground.select("name", shape_area("ground").alias("area")))
         .groupBy("name")
@@ -44,28 +47,50 @@ def dissolve(footprints: DataFrame, tile_feet: float = TILE_FEET) -> tuple[DataF
     return projects, ground
 
 
-def _dissolve_tiles(boxed: DataFrame, tile_feet: float) -> DataFrame:
-    def tiles_along(axis: str) -> str:
-        return f"explode(sequence(floor(min_{axis} / {tile_feet}D), floor(max_{axis} / {tile_feet}D))) AS tile_{axis}"
+def _sparse_tiles(boxed: DataFrame, tile_feet: float) -> DataFrame:
+    """Each footprint once for every ``TILE`` that its box reaches. The tiles of a project don't overlap."""
+    coarsening = F.expr(f"ceil(log({_SPLIT}, max({_LENGTH}) / {tile_feet * _MAX_TILES_ACROSS}D)) AS coarsening")
+    oversized = Lookup.build(boxed.groupBy("name").agg(coarsening).filter("coarsening > 0"), "name")
+    tiled = oversized.join(boxed).withColumn("side", tile_feet * F.pow(_SPLIT, F.coalesce("coarsening", F.lit(0))))
+    for axis in "xy":
+        first, last = _reach(axis)
+        tiled = tiled.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+
+    settled = []
+    while True:
+        tiled = materialize(tiled)
+        counts = tiled.filter(f"{_LENGTH} < side").groupBy(*TILE).count()
+        crowded = Lookup.build(counts.filter(F.col("count") > FOOTPRINTS_AT_A_TIME).drop("count"), *TILE)
+        if crowded.is_empty:
+            return union_all(*settled, tiled).select(*TILE, F.col("geometry").alias("ground"))
+        settled.append(crowded.join(tiled, "left_anti"))
+        tiled = crowded.join(tiled, "left_semi").withColumn("side", F.col("side") / _SPLIT)
+        for axis in "xy":
+            first, last = _reach(axis)
+            parts = F.expr(f"explode(sequence(tile_{axis} * {_SPLIT}, tile_{axis} * {_SPLIT} + {_SPLIT - 1}))")
+            tiled = tiled.withColumn(f"tile_{axis}", parts).filter(f"tile_{axis} BETWEEN {first} AND {last}")
+
+
+def _reach(axis: str) -> tuple[str, str]:
+    """The first and last tile that a box reaches along an axis."""
+    return f"floor(min_{axis} / side)", f"floor(max_{axis} / side)"
 
-    tile = ("name", "tile_x", "tile_y")
-    window = F.struct(*((F.col(f"tile_{axis}") + far) * tile_feet for far in (0, 1) for axis in "xy"))
-    tiled = boxed.selectExpr("*", tiles_along("x")).selectExpr("name", "tile_x", tiles_along("y"), "geometry AS ground")
-    shapes = checkpoint(tiled.distinct())
-    fullest = shapes.groupBy(*tile).count().agg(F.max("count")).first()[0] or 0
 
+def _dissolve_tiles(shapes: DataFrame) -> DataFrame:
+    window = F.struct(*((F.col(f"tile_{axis}") + far) * F.col("side") for far in (0, 1) for axis in "xy"))
+    fullest = shapes.groupBy(*TILE).count().agg(F.max("count")).first()[0] or 0
     batch_counts = [1]
     while batch_counts[0] * FOOTPRINTS_AT_A_TIME < fullest:
         batch_counts.insert(0, batch_counts[0] * FOOTPRINTS_AT_A_TIME)
     shapes = shapes.withColumn("batch", F.xxhash64("ground"))
     for n_batches in batch_counts:
-        batches = shapes.groupBy(*tile, F.pmod("batch", F.lit(n_batches)).alias("batch"))
+        batches = shapes.groupBy(*TILE, F.pmod("batch", F.lit(n_batches)).alias("batch"))
         gathered = batches.agg(F.flatten(F.sort_array(F.collect_list("ground"))).alias("ground"))
         shapes = gathered.withColumn("ground", disjoint_pieces("ground", window))
     return shapes
 
 
 def project_shapes(ground: DataFrame) -> DataFrame:
-    """Each project's dissolved ground as one ``geometry``; see ``collect_in_parts`` on ``first_no``."""
+    """Each project's dissolved ground as one ``geometry``."""
     pieces = ground.select("name", F.explode("ground").alias("piece"))
-    return collect_in_parts(pieces, ["name"], "piece").withColumnRenamed("items", "geometry")
+    return collect_distinct(pieces, ["name"], "piece", "geometry")

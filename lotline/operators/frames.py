@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.operators.lookup import Lookup
+from lotline.operators.lookup import Lookup, total_bytes
 from lotline.runtime import checkpoint
 
-# The most items that are ever gathered in one array.
-MAX_PART_SIZE = 100_000
+# No row in Spark can be larger than this.
+MAX_ROW_BYTES = 2**31 - 1
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -57,19 +57,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return Lookup.build(shifts, "_stretch").join(placed).select(*rows.columns, F.expr("_id + _shift").alias(name))
 
 
-def collect_in_parts(rows: DataFrame, keys: Sequence[str], item: str, part_size: int = MAX_PART_SIZE) -> DataFrame:
-    """Gather each group's distinct items in sorted arrays named ``items``; keys must not be null.
+def collect_distinct(rows: DataFrame, keys: Sequence[str], item: str, name: str) -> DataFrame:
+    """One row per group with its distinct items as a sorted array. A group too large for a row raises ``ValueError``.
 
-    A group has one row, with ``first_no`` 1. Only a group too large for one array continues in further rows, where
-    ``first_no`` is the place in the group of the row's first item.
+    Repeats are removed across the cluster first, so a task gathers no more than the result holds.
     """
-    rows = rows.select(*keys, item)
-    items = F.sort_array(F.collect_set(item)).alias("items")
-    large = Lookup.build(rows.groupBy(*keys).count().filter(F.col("count") > part_size).drop("count"), *keys)
-    whole = rows if large.is_empty else large.join(rows, "left_anti")
-    parts = whole.groupBy(*keys).agg(items).withColumn("first_no", F.lit(1).cast("bigint"))
-    if large.is_empty:
-        return parts
-    numbered = number_rows(large.join(rows, "left_semi").distinct(), keys, [item], "item_no")
-    first_no = F.expr(f"item_no - (item_no - 1) % {part_size}").alias("first_no")
-    return parts.unionByName(numbered.groupBy(*keys, first_no).agg(items))
+    items = rows.select(*keys, item).distinct()
+    sizes = items.groupBy(*keys).agg(total_bytes(items.select(item)).alias("n_bytes"))
+    if oversized := sizes.filter(F.col("n_bytes") > MAX_ROW_BYTES).first():
+        raise ValueError(f"The {name} of {oversized[:-1]} has {oversized.n_bytes} bytes, more than a row can hold.")
+    return items.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias(name))

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.sql import quoted
 from lotline.functions.text import file_jurisdiction, report_timestamp
 from lotline.operators import city, county
 from lotline.operators.frames import with_costly_column
@@ -17,15 +18,11 @@ from lotline.runtime import checkpoint
 # A county export must spell its headers exactly so.
 COUNTY_HEADERS = tuple(cell.replace("_", " ").title() for cell in county.CELLS)
 
-# At most this many further columns of city reports get a column of their own; the rest share ``other_columns``.
-MAX_FURTHER_COLUMNS = 64
-_PLAIN_NAME = r"\A[a-z][a-z0-9_]*\z"
-# Columns that cleaning and locating add themselves.
-_TAKEN_NAMES = (
-    *CITY_COLUMNS,
-    *"source_file line_id year permit_type dwellings city other_columns first_line reasons report".split(),
-    *"outcome reason report_year notes match_fid x y".split(),
-)
+# Spark's CSV reader takes no more columns than this.
+_MAX_CSV_COLUMNS = 20_000
+# Columns that cleaning adds itself. A report's column of such a name gets a suffix with a space, which no header has.
+_TAKEN_NAMES = "source_file line_id year permit_type dwellings city first_line reasons report".split()
+_TAKEN_NAMES += "outcome reason report_year further_columns _bucket _ways _salt".split()
 
 
 @dataclass(frozen=True)
@@ -33,12 +30,14 @@ class Intake:
     """What became of some workbooks.
 
     ``files`` has a row for each, with its ``outcome`` ('loaded', 'unreadable', 'missing_columns' or 'not_one_year')
-    and the ``reason`` for a refusal. ``permits`` are the cleaned rows of the loaded ones.
+    and the ``reason`` for a refusal. ``permits`` are the cleaned rows of the loaded ones, with a text column for each
+    of the ``further`` names in their headers.
     """
 
     files: Lookup
     rejected_lines: DataFrame
     permits: DataFrame
+    further: Sequence[str] = ()
 
     @property
     def refused_files(self) -> DataFrame:
@@ -65,23 +64,29 @@ def _headers(sheets: DataFrame, jurisdiction: str, missing: Column) -> Lookup:
     return Lookup.build(judged, "source_file")
 
 
-def _commonest_further_columns(headers: DataFrame) -> list[str]:
-    names = headers.filter("outcome IS NULL").select(F.explode("columns.name").alias("name"))
-    usable = names.filter(F.col("name").rlike(_PLAIN_NAME) & ~F.col("name").isin(*_TAKEN_NAMES))
-    commonest = usable.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_FURTHER_COLUMNS)
-    return sorted(row.name for row in commonest)
+def pack_further(rows: DataFrame, further: Sequence[str]) -> DataFrame:
+    """Move the further columns into one JSON object, for tables whose schema must not depend on the reports."""
+    values = F.to_json(F.struct(*map(quoted, further))) if further else F.lit("{}")
+    return rows.withColumn("further_columns", F.nullif(values, F.lit("{}"))).drop(*further)
 
 
-def _city_lines(sheets: DataFrame, headers: Lookup, further: Sequence[str]) -> DataFrame:
+def _further_columns(headers: DataFrame) -> dict[str, str]:
+    """Every name in the accepted headers that cleaning doesn't need, with the name that its column gets."""
+    names = headers.filter("outcome IS NULL").select(F.explode("columns.name").alias("name")).distinct()
+    found = sorted(row.name for row in names.filter(~F.col("name").isin(*CITY_COLUMNS)).take(_MAX_CSV_COLUMNS + 1))
+    if len(found) > _MAX_CSV_COLUMNS:
+        raise ValueError(f"The reports name over {_MAX_CSV_COLUMNS} different columns; process fewer at a time.")
+    return {name: f"{name} in report" if name in _TAKEN_NAMES else name for name in found}
+
+
+def _city_lines(sheets: DataFrame, headers: Lookup, further: dict[str, str]) -> DataFrame:
     """The lines of the reports that have all needed columns, with their sheet row as ``line_id``."""
-    own_columns = (*CITY_COLUMNS, *further)
-    others = F.map_filter("by_name", lambda name, value: value.isNotNull() & ~name.isin(*own_columns))
+    columns = {name: name for name in CITY_COLUMNS} | further
     cells = lines_under(sheets, headers).filter("outcome IS NULL").withColumn("by_name", F.map_from_entries("fields"))
     lines = cells.select(
         "source_file",
         F.col("row_no").alias("line_id"),
-        *(F.try_element_at("by_name", F.lit(name)).alias(name) for name in own_columns),
-        F.nullif(F.to_json(others), F.lit("{}")).alias("other_columns"),
+        *(F.try_element_at("by_name", F.lit(name)).alias(column) for name, column in columns.items()),
     )
     return lines.withColumn("permit_issued_date", report_timestamp("permit_issued_date"))
 
@@ -97,19 +102,20 @@ def _judge_years(files: DataFrame, years: DataFrame) -> DataFrame:
     )
 
 
-def city_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES, further: Sequence[str] | None = None) -> Intake:
+def city_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES) -> Intake:
     """Clean each city report among ``first_sheets`` on its own, refusing it unless its lines fall in one year.
 
-    The columns named in ``further``, by default those that most reports have, are carried along as text. Any others
-    that a line fills are carried as one JSON object.
+    All further columns are carried along as text, each with the value of the first line of a row that fills it.
     """
     headers = _headers(sheets, "city", names_not_in(F.lit(list(CITY_COLUMNS)), "columns.name"))
-    further = _commonest_further_columns(headers.table) if further is None else further
+    further = _further_columns(headers.table)
     lines = checkpoint(_city_lines(sheets, headers, further))
     verdicts = Lookup.build(_judge_years(headers.table, city.years_per_report(lines, rules)), "source_file")
     accepted = verdicts.join(city.residential_lines(lines, rules), "inner").filter("outcome = 'loaded'")
-    permits = city.merge_lines(accepted, ("source_file", *city.PERMIT_ROW), (*further, "other_columns"))
-    return Intake(verdicts, city.rejected_lines(lines), permits.withColumn("city", F.lit(rules.city_name)))
+    carried = list(further.values())
+    permits = city.merge_lines(accepted, ("source_file", *city.PERMIT_ROW), carried)
+    rejected = pack_further(city.rejected_lines(lines), carried)
+    return Intake(verdicts, rejected, permits.withColumn("city", F.lit(rules.city_name)), carried)
 
 
 def county_intake(sheets: DataFrame, rules: Rules = DEFAULT_RULES) -> Intake:

@@ -10,6 +10,8 @@ from lotline.functions.topology import crosses_itself
 from lotline.operators.frames import with_costly_column
 
 POINT_LAYER = "addrs"
+# The stored layers that the input keeps in ``region_shapes``.
+REGION_LAYERS = ("nhoods", "ufda_regions")
 # The stored layers and their attributes, of which the first labels a feature.
 BASE_LAYERS = {
     "parcels": ("parcelid", "geocode"),
@@ -92,11 +94,13 @@ def layer_catalog(table: DataFrame, layer: str) -> DataFrame:
 def merge_features(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert by fid the delivered features that have a geometry, and say in ``merge_action`` what happened.
 
-    Each side is joined to the other's ids only, so a small delivery doesn't shuffle the stored shapes.
+    An updated feature keeps the attributes that deliveries don't have. Neither side is joined to the other's shapes,
+    so a small delivery doesn't shuffle the stored ones.
     """
-    updates = delivered.filter("geometry IS NOT NULL").select(*stored.columns)
+    undelivered = [name for name in stored.columns if name not in delivered.columns]
+    updates = delivered.filter("geometry IS NOT NULL").select(*stored.drop(*undelivered).columns)
     kept = stored.join(updates.select("fid"), "fid", "left_anti").withColumn("merge_action", F.lit("kept"))
-    merged = updates.join(stored.selectExpr("fid", "'updated' AS merge_action"), "fid", "left")
+    merged = updates.join(stored.selectExpr("fid", *undelivered, "'updated' AS merge_action"), "fid", "left")
     return kept.unionByName(merged.fillna({"merge_action": "inserted"}))
 
 

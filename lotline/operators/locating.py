@@ -10,7 +10,7 @@ from lotline.functions.geometry import interior_point
 from lotline.operators.frames import union_all, with_costly_column
 from lotline.operators.lookup import Lookup
 from lotline.operators.spatial_join import usable_points
-from lotline.runtime import checkpoint, in_parallel
+from lotline.runtime import Saver, checkpoint, checkpoint_observed, in_parallel
 
 # What ``notes`` says of each lookup, in the order they are tried: the geocode among the parcels, the whole address
 # among the address points, the geocode among the address points, and house number and street (townhouses and condos).
@@ -47,7 +47,9 @@ class Gazetteer:
     by_street: Lookup | None
 
     @classmethod
-    def build(cls, parcels: DataFrame, addrs: DataFrame, street_lookup: bool = True) -> "Gazetteer":
+    def build(
+        cls, parcels: DataFrame, addrs: DataFrame, street_lookup: bool = True, save: Saver = checkpoint_observed
+    ) -> "Gazetteer":
         points = usable_points(addrs)
         with_parcel_id = union_all(
             parcel_points(parcels).selectExpr("parcelid AS geocode", "fid AS parcel_fid", "x", "y"),
@@ -59,7 +61,8 @@ class Gazetteer:
         with_street = points.withColumn("_street", F.struct("addnum", "roadname"))
 
         def lookup(features: DataFrame, has_key: str, key: str, match: str) -> Lookup:
-            return Lookup.build(features.filter(has_key).groupBy(key).agg(F.expr(match).alias(f"_match_{key}")), key)
+            matches = features.filter(has_key).groupBy(key).agg(F.expr(match).alias(f"_match_{key}"))
+            return Lookup.build(matches, key, save=save)
 
         def by_street() -> Lookup | None:
             has_key = "addnum IS NOT NULL AND roadname != ''"

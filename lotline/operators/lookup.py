@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from lotline.runtime import checkpoint_observed, shuffle_partitions
+from lotline.functions.sql import quoted
+from lotline.runtime import Saver, checkpoint_observed, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.lotline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -29,8 +30,8 @@ class Lookup:
     n_bytes: int
 
     @classmethod
-    def build(cls, table: DataFrame, *keys: str) -> "Lookup":
-        saved, seen = checkpoint_observed(table, n_bytes=total_bytes(table))
+    def build(cls, table: DataFrame, *keys: str, save: Saver = checkpoint_observed) -> "Lookup":
+        saved, seen = save(table, n_bytes=total_bytes(table))
         return cls(saved, keys, seen["n_bytes"])
 
     @classmethod
@@ -81,18 +82,26 @@ class Lookup:
             table = table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
         def salt(frame: DataFrame, value: Column) -> DataFrame:
-            return frame.select("*", bucket).join(crowded, "_bucket", "left").select(*frame.columns, value)
+            marked = frame.select("*", bucket).join(crowded, "_bucket", "left")
+            return marked.select(*map(quoted, frame.columns), value)
 
         ways = F.coalesce("_ways", F.lit(1))
         # The salt comes from the row's values, so that a retried task deals its rows out the same way.
-        dealt = salt(rows, F.pmod(F.xxhash64(*rows.columns), ways).alias("_salt"))
+        dealt = salt(rows, F.pmod(_row_hash(rows), ways).alias("_salt"))
         copied = salt(table, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt"))
         return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns but maps, which Spark cannot hash. Of a long text, the start is enough to deal rows by."""
+    hashable = (field for field in rows.schema if "map<" not in field.dataType.simpleString())
+    values = {quoted(field.name): isinstance(field.dataType, StringType) for field in hashable}
+    return F.xxhash64(*(F.substring(name, 1, 200) if is_text else name for name, is_text in values.items()))
+
+
 def total_bytes(table: DataFrame) -> Column:
     """An aggregate for the uncompressed size of a table, which file sizes and plan estimates can miss by far."""
-    row = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    row = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in table.schema)
     return F.expr(f"coalesce(sum({row}), 0)")
 
 
@@ -110,7 +119,7 @@ def _value_bytes(value: str, kind: DataType) -> str:
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
         return _value_bytes(f"map_entries({value})", ArrayType(entry))
     if isinstance(kind, StructType):
-        content = " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        content = " + ".join(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
     elif not isinstance(kind, ArrayType):
         content = f"octet_length({value})"
     elif fixed := _fixed_bytes(kind.elementType):

@@ -78,3 +78,10 @@ def correction_line(permit_number: str, address: str, geocode: str) -> Column:
     """A line for a correction file. Tabs and line breaks in a field become spaces, as they would split it."""
     fields = [F.translate(F.coalesce(name, F.lit("")), "\t\r\n", "   ") for name in (permit_number, address, geocode)]
     return F.concat_ws(FIELD_SEPARATOR, *fields)
+
+
+def proposal_lines(proposals: DataFrame) -> DataFrame:
+    """The closest proposal for each permit number, as a correction file has room for one line each."""
+    closest = F.expr("min(struct(edits, addr_fid, new_address, new_geocode)) AS best")
+    best = proposals.groupBy("permit_number").agg(closest)
+    return best.select(correction_line("permit_number", "best.new_address", "best.new_geocode"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotline.operators.frames import union_all
 from lotline.operators.lookup import Lookup
 from lotline.operators.spatial_join import BoxGrid
-from lotline.runtime import checkpoint, checkpoint_observed, in_parallel
+from lotline.runtime import checkpoint, in_parallel, materialize, materialize_observed
 
 FEW_POINTS = 32
 _SPLIT = 4
@@ -65,7 +65,7 @@ def weights_in_reach(probes: DataFrame, targets: DataFrame, radius: float, few:
         judged = pairs.filter(partly).select("x", "y", "block", "square", "n_points", "weight", wholly.alias("whole"))
         (judged, seen), (crowded, sparse) = in_parallel(
             probes.sparkSession,
-            lambda: checkpoint_observed(judged, to_split=F.count_if(is_crowded & ~F.col("whole"))),
+            lambda: materialize_observed(judged, to_split=F.count_if(is_crowded & ~F.col("whole"))),
             lambda: _sort_out(targets, cells.filter(is_crowded)),
         )
         on_rim = judged.filter("NOT whole").drop("weight")
@@ -76,7 +76,7 @@ def weights_in_reach(probes: DataFrame, targets: DataFrame, radius: float, few:
 
         side /= _SPLIT
         finer = {"parent": F.col("square"), "square": _square(side)}
-        targets = checkpoint(crowded.join(targets, "left_semi").withColumns(finer))
+        targets = materialize(crowded.join(targets, "left_semi").withColumns(finer))
         children = Lookup.build(_cell_totals(targets, "parent", "square"), "parent")
         cells = children.table
         pairs = children.join(on_rim.filter(is_crowded).selectExpr("x", "y", "block", "square AS parent"), "inner")

@@ -4,7 +4,7 @@ Most functions take ``members``: one row per measured permit and region (``layer
 A null name is a region like any other. Windows run over totals per region, never over permits.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.permits import acres, size_class
@@ -33,9 +33,9 @@ def region_members(density: DataFrame, located: DataFrame, regions: ShapeGrid) -
     return density.join(touched, list(PERMIT)).select(*density.columns, F.inline("regions"))
 
 
-def class_totals(members: DataFrame) -> DataFrame:
+def class_totals(members: DataFrame, **more: Column) -> DataFrame:
     """Permits and dwellings per year, region and size class. A permit across a border counts in full on both sides."""
-    return permit_totals(members.filter("dwellings >= 1"), "year", *REGION, size_class().alias("size_class"))
+    return permit_totals(members.filter("dwellings >= 1"), "year", *REGION, size_class().alias("size_class"), **more)
 
 
 def totals_over_years(yearly: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from lotline.functions.geometry import bounding_box, cell_no_sql, is_usable_poin
 from lotline.functions.topology import band_at, edge_bands, touches_band
 from lotline.operators.frames import with_costly_column
 from lotline.operators.lookup import Lookup, total_bytes
-from lotline.runtime import checkpoint_observed
+from lotline.runtime import Saver, checkpoint_observed, materialize
 
 USUAL_CELL_FEET = 512
 GRID_RATIO = 8
@@ -66,10 +66,10 @@ class BoxGrid:
     cell_sizes: tuple[float, ...]
 
     @classmethod
-    def build(cls, boxes: DataFrame, cells_across: int = 8) -> "BoxGrid":
+    def build(cls, boxes: DataFrame, cells_across: int = 8, save: Saver = checkpoint_observed) -> "BoxGrid":
         """File each box on a grid where it is at most ``cells_across`` cells long."""
         filed = _covered_cells(boxes.withColumn("cell_size", _cell_size(cells_across)))
-        saved, seen = checkpoint_observed(filed, n_bytes=total_bytes(filed), sizes=F.collect_set("cell_size"))
+        saved, seen = save(filed, n_bytes=total_bytes(filed), sizes=F.collect_set("cell_size"))
         return cls(Lookup(saved, ("cell",), seen["n_bytes"]), tuple(sorted(seen["sizes"])) or (USUAL_CELL_FEET,))
 
     def on_each_grid(self, rows: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ class ShapeGrid:
     attributes: tuple[str, ...]
 
     @classmethod
-    def build(cls, shapes: DataFrame, cells_across: int = 8) -> "ShapeGrid":
+    def build(cls, shapes: DataFrame, cells_across: int = 8, save: Saver = checkpoint_observed) -> "ShapeGrid":
         """File usable shapes; their other columns come along. Fewer cells mean fewer copies of long outlines."""
         polygons = (
             shapes.selectExpr("* EXCEPT (geometry)", "explode(geometry) AS polygon")
@@ -100,10 +100,18 @@ class ShapeGrid:
             .withColumn("bands", edge_bands("edges", "min_y", "max_y"))
             .drop("polygon", "edges")
         )
-        return cls(BoxGrid.build(polygons, cells_across), tuple(name for name in shapes.columns if name != "geometry"))
+        attributes = tuple(name for name in shapes.columns if name != "geometry")
+        return cls(BoxGrid.build(polygons, cells_across, save), attributes)
 
     def hits(self, points: DataFrame) -> DataFrame:
         """Rows that have ``x`` and ``y``, with the attributes of each polygon they touch. Edges count; holes don't."""
+        if self.polygons.cells.fits_broadcast:
+            return self._test_each(points)
+        # Where the grid takes a shuffle anyway, each spot is tested once, however many rows lie on it.
+        spots = self._test_each(materialize(points.select("x", "y").dropna().distinct()))
+        return Lookup.build(spots, "x", "y").join(points, "inner").select(*points.columns, *self.attributes)
+
+    def _test_each(self, points: DataFrame) -> DataFrame:
         band = band_at("bands", "min_y", "max_y", "y")
         # This keeps the exact test out of the join, which can then run as generated code.
         candidates = with_costly_column(self.polygons.containing(points), "_band", band)

@@ -61,15 +61,38 @@ def summarize_run(measured: DataFrame, keys: Sequence[str], classed_by: str = "d
     return totals.select(*keys, *MEASURES, _is_balanced(), *checks)
 
 
-def reconcile(permits: DataFrame) -> DataFrame:
-    """Per year and jurisdiction of the register, total dwellings beside those in a size class and those in none."""
-    totals = permits.groupBy(*SUMMARY_KEY).agg(
-        *size_measures(),
-        F.expr("sum(least(dwellings, 0)) AS lost_dwellings"),
-        F.expr("count_if(dwellings IS NULL) AS review_permits"),
+def reconcile(summary: DataFrame, permits: DataFrame) -> DataFrame:
+    """For each year and jurisdiction of a register, its summary row's total beside the dwellings in a size class.
+
+    ``unexplained_dwellings`` is the part of their difference that the register's lost dwellings don't account for.
+    Without a summary row, it is null and the year is not ``balanced``.
+    """
+    known = permits.groupBy(*SUMMARY_KEY).agg(
+        F.expr("sum(least(dwellings, 0)) AS lost_dwellings"), F.expr("count_if(dwellings IS NULL) AS review_permits")
     )
     classed = F.expr(_CLASSED_DWELLINGS).alias("classed_dwellings")
-    return totals.select(*SUMMARY_KEY, "tot_dwellings", classed, "lost_dwellings", "review_permits", _is_balanced())
+    stored = summary.select(*SUMMARY_KEY, "tot_dwellings", classed, _is_balanced())
+    both = stored.join(known, list(SUMMARY_KEY), "right")
+    unexplained = F.expr("coalesce(tot_dwellings, 0) - classed_dwellings - lost_dwellings")
+    return both.fillna({"balanced": False}).withColumn("unexplained_dwellings", unexplained)
+
+
+def audit(summary: DataFrame, permits: DataFrame) -> DataFrame:
+    """Check every figure of a summary against a register, for both jurisdictions in each year that either has.
+
+    A ``finding`` is 'ok', 'differs', or 'missing' where there is no summary row. The check ``classes_add_up`` compares
+    the row's total with its own size classes.
+    """
+    figures = F.struct(*MEASURES, F.expr(_CLASSED_DWELLINGS).alias("classed"))
+    stored = summary.select(*SUMMARY_KEY, figures.alias("stored"))
+    expected = permits.groupBy(*SUMMARY_KEY).agg(F.struct(*size_measures()).alias("expected"))
+    both = stored.join(expected, list(SUMMARY_KEY), "full")
+    rows = zero_rows(both).join(both, list(SUMMARY_KEY), "left")
+    checks = [f"'{name}', stored.{name}, IF(expected IS NULL, {name}, expected.{name})" for name in MEASURES]
+    checks.append("'classes_add_up', IF(stored IS NULL, NULL, coalesce(stored.tot_dwellings, 0)), stored.classed")
+    compared = f"stack({len(checks)}, {', '.join(checks)}) AS (check_name, stored_value, expected_value)"
+    finding = "IF(stored IS NULL, 'missing', IF(stored_value <=> expected_value, 'ok', 'differs'))"
+    return rows.selectExpr(*SUMMARY_KEY, "stored", compared).withColumn("finding", F.expr(finding)).drop("stored")
 
 
 def zero_rows(years: DataFrame) -> DataFrame:
@@ -103,9 +126,10 @@ def register(city_rows: DataFrame, county_rows: DataFrame) -> DataFrame:
     return permits.select("jurisdiction", *PERMIT, *from_lead, its_class, "n_rows")
 
 
-def permit_totals(permits: DataFrame, *keys: str | Column) -> DataFrame:
-    """``n_permits`` and ``sum_dwellings`` for each key."""
-    return permits.groupBy(*keys).agg(F.count("*").alias("n_permits"), F.sum("dwellings").alias("sum_dwellings"))
+def permit_totals(permits: DataFrame, *keys: str | Column, **more: Column) -> DataFrame:
+    """``n_permits`` and ``sum_dwellings`` for each key; ``more`` names further aggregates."""
+    totals = {"n_permits": F.count("*"), "sum_dwellings": F.sum("dwellings")} | more
+    return permits.groupBy(*keys).agg(*(value.alias(name) for name, value in totals.items()))
 
 
 def housing_mix(permits: DataFrame) -> DataFrame:

@@ -7,20 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.operators import city, county, overrides
+from lotline.operators import city, county
 from lotline.operators.density import Measurement
 from lotline.operators.quality import warn_if_any
-from lotline.operators.summaries import JURISDICTIONS, SUMMARY_KEY, permit_totals, size_measures, summarize_run
+from lotline.operators.summaries import SUMMARY_KEY, permit_totals, size_measures, summarize_run
 from lotline.plans.cleaning import quarantine_city_lines, quarantine_county_lines
 from lotline.plans.inputs import CORE_COLUMNS, Inputs
-from lotline.plans.publishing import (
-    DensityTable,
-    YearlyTables,
-    checkpoint_with_years,
-    read_summary,
-    seed_summary,
-    update_summary,
-)
+from lotline.plans.publishing import DensityTable, YearlyTables, read_summary, update_summary, upsert_totals
 from lotline.rules import DEFAULT_RULES, Rules
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources.store import Store, years_of
@@ -29,19 +22,24 @@ _RUNS_TABLE = "city/runs"
 _FINISHED_TABLE = "city/finished_years"
 
 
-def _analyse(inputs: Inputs, store: Store, jurisdiction: str, cleaned: DataFrame, by_rows: bool = False) -> DataFrame:
-    """Locate, measure and total cleaned rows, publishing each stage. The summary rows are written last."""
-    (permits, years), gazetteer, parcels = in_parallel(
+def analyse_permits(
+    inputs: Inputs, store: Store, jurisdiction: str, cleaned: DataFrame, by_rows: bool = False, folder: str = ""
+) -> DataFrame:
+    """Locate, measure and total cleaned rows, and publish each stage in ``folder``, by default the jurisdiction's.
+
+    The summary rows are written last.
+    """
+    permits, gazetteer, parcels = in_parallel(
         inputs.spark,
-        lambda: checkpoint_with_years(cleaned, inputs.years),
+        lambda: checkpoint(cleaned),
         lambda: inputs.gazetteer(street_lookup=not by_rows),
         inputs.parcel_grid,
     )
-    tables = YearlyTables(store.within(jurisdiction), years)
+    tables = YearlyTables(store.within(folder or jurisdiction), inputs.years)
     located = checkpoint(gazetteer.locate(permits))
 
     def measure_and_total() -> DataFrame:
-        density = DensityTable.prepare(Measurement.of(located, parcels), years)
+        density = DensityTable.prepare(Measurement.of(located, parcels))
         measured = density.measured.permits.withColumn("jurisdiction", F.lit(jurisdiction))
         totals = summarize_run(measured, SUMMARY_KEY, classed_by="row_sum" if by_rows else "dwellings")
         steps = [lambda: checkpoint(totals), lambda: density.write(tables)]
@@ -51,7 +49,7 @@ def _analyse(inputs: Inputs, store: Store, jurisdiction: str, cleaned: DataFrame
         return in_parallel(inputs.spark, *steps)[0]
 
     summary, _ = in_parallel(inputs.spark, measure_and_total, lambda: tables.write_located(permits, located))
-    update_summary(store, jurisdiction, summary, years)
+    update_summary(store, jurisdiction, summary, inputs.years)
     warn_if_any(summary.filter("NOT balanced").select("year"), f"Years whose {jurisdiction} classes don't add up")
     return summary
 
@@ -59,11 +57,10 @@ def _analyse(inputs: Inputs, store: Store, jurisdiction: str, cleaned: DataFrame
 def _analyse_city(inputs: Inputs, out_dir: str | None, by_rows: bool = False, corrected: bool = False) -> DataFrame:
     store, permits = Store.open(inputs.spark, out_dir), inputs.city_permits()
     if corrected:
-        active = overrides.active_overrides(inputs.table("override_lines"))
-        permits = overrides.correct_permits(checkpoint(permits), active)
+        permits = inputs.corrected(checkpoint(permits))
     summary, _ = in_parallel(
         inputs.spark,
-        lambda: _analyse(inputs, store, "city", permits, by_rows),
+        lambda: analyse_permits(inputs, store, "city", permits, by_rows),
         lambda: quarantine_city_lines(inputs, store.within("city")),
     )
     return summary.drop("review_permits")
@@ -104,9 +101,10 @@ def corrected_annual_report(
     years: Sequence[int] | None = None,
     layer_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    correction_dir: str | None = None,
 ) -> DataFrame:
     """Run the city's whole analysis on the permits as the hand-kept corrections leave them."""
-    return _analyse_city(Inputs(spark, data_dir, rules, years, layer_dir), out_dir, corrected=True)
+    return _analyse_city(Inputs(spark, data_dir, rules, years, layer_dir, correction_dir), out_dir, corrected=True)
 
 
 def county_annual_report(
@@ -121,7 +119,7 @@ def county_annual_report(
     inputs, store = Inputs(spark, data_dir, rules, years, layer_dir), Store.open(spark, out_dir)
     summary, _ = in_parallel(
         spark,
-        lambda: _analyse(inputs, store, "county", county.identified(inputs.county_permits())),
+        lambda: analyse_permits(inputs, store, "county", county.identified(inputs.county_permits())),
         lambda: quarantine_county_lines(inputs, store.within("county")),
     )
     return summary
@@ -130,10 +128,7 @@ def county_annual_report(
 def upsert_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored summary up to date: a city and a county row per year, of zeros where there are no permits."""
     store = Store.open(spark, out_dir)
-    totals = checkpoint(Inputs(spark, data_dir).register().groupBy(*SUMMARY_KEY).agg(*size_measures()))
-    seed_summary(store, totals)
-    for jurisdiction in JURISDICTIONS:
-        update_summary(store, jurisdiction, totals.filter(F.col("jurisdiction") == jurisdiction))
+    upsert_totals(store, Inputs(spark, data_dir).register())
     return read_summary(store)
 
 
@@ -143,20 +138,28 @@ def finished_years(store: Store) -> DataFrame:
 
 
 def finish_annual_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
 ) -> DataFrame:
     """Publish the city's density and summary for every year that no earlier run has finished, and show all years.
 
     A year is recorded as finished only after its outputs, so whatever a stopped run left of it is replaced. The lines
     of finished years are dropped at the scan.
     """
-    inputs, store = Inputs(spark, data_dir, years=years), Store.open(spark, out_dir)
+    inputs, store = Inputs(spark, data_dir, years=years, layer_dir=layer_dir), Store.open(spark, out_dir)
     run_no = start_run(store)
-    pending = inputs.city_permits().filter(~F.col("year").isin(years_of(finished_years(store))))
-    close_years(store, publish_density(store, inputs.measured(pending.select(*CORE_COLUMNS))), run_no)
+    close_years(store, publish_density(store, inputs.measured(unfinished_permits(inputs, store))), run_no)
     return published_years(store)
 
 
+def unfinished_permits(inputs: Inputs, store: Store) -> DataFrame:
+    lines = inputs.city_lines().filter(~city.is_issued_in(years_of(finished_years(store))))
+    return city.clean_permits(lines, inputs.rules).select(*CORE_COLUMNS)
+
+
 def start_run(store: Store) -> int:
     """Note in the store that a run has begun, and give its number."""
     store.add_version(_RUNS_TABLE, store.spark.sql("SELECT current_timestamp() AS started_at"))
@@ -167,14 +170,14 @@ def publish_density(store: Store, measured: Measurement) -> DataFrame:
     """Replace the density rows of the measured years, and give the summary rows that are still to be written."""
     density = DensityTable.prepare(measured)
     totals = density.measured.permits.groupBy("year").agg(*size_measures())
-    tables = YearlyTables(store.within("city"), density.years)
+    tables = YearlyTables(store.within("city"), years_of(density.measured.permits))
     return in_parallel(store.spark, lambda: checkpoint(totals), lambda: density.write(tables))[0]
 
 
 def close_years(store: Store, summary: DataFrame, run_no: int) -> None:
     """Write the summary rows of some years, and only then record them as finished."""
     update_summary(store, "city", summary)
-    store.replace_years(_FINISHED_TABLE, summary.select("year", F.lit(run_no).alias("finished_in_run")))
+    store.replace_years(_FINISHED_TABLE, summary.select("year", F.lit(run_no).alias("finished_in_run")), years=())
 
 
 def published_years(store: Store) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotline.operators import city, county, overrides, quality, sketches, summaries
 from lotline.operators.frames import union_all
 from lotline.plans.cleaning import quarantine_city_lines, quarantine_county_lines
 from lotline.plans.inputs import Inputs
+from lotline.plans.publishing import REGISTER_TABLE, SUMMARY_TABLE, read_summary, upsert_totals
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources.store import Store
 
+_FINDING = "%(year)s %(jurisdiction)s %(check_name)s %(finding)s: stored %(stored_value)s, expected %(expected_value)s"
+
 
 def check_single_year(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check that each city report covers one calendar year, the one in its name; if strict, fail on any other."""
@@ -67,9 +71,32 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for both jurisdictions that each year's size classes add up, and say how much lost dwellings explain."""
-    return summaries.reconcile(Inputs(spark, data_dir).register())
+def reconcile_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check that the size classes of each stored summary row add up, and say how much lost dwellings explain.
+
+    A store without a summary is filled first.
+    """
+    store = Store.open(spark, out_dir)
+    register = checkpoint(Inputs(spark, data_dir).register().select(*summaries.SUMMARY_KEY, "dwellings"))
+    if not store.has(SUMMARY_TABLE):
+        upsert_totals(store, register)
+    return summaries.reconcile(read_summary(store), register)
+
+
+def audit_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Audit a store's summary against the register that ``permit_register`` left there, changing neither.
+
+    It finds rows that are stale, altered or missing, or whose size classes don't add up, and warns of each.
+    """
+    store = Store.open(spark, store_dir)
+    if not store.has(REGISTER_TABLE):
+        raise FileNotFoundError(f"{store_dir} has no register to audit against; run permit_register into it.")
+    register = store.read(REGISTER_TABLE, StructType.fromDDL("year int, jurisdiction string, dwellings int"))
+    findings = checkpoint(summaries.audit(read_summary(store), register))
+    # The calendar allows few summary rows.
+    for finding in findings.filter("finding != 'ok'").orderBy(*findings.columns).collect():
+        quality.log.warning(_FINDING, finding.asDict())
+    return findings
 
 
 def explain_summary_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lotline.operators import city, county
 from lotline.operators.frames import union_all
 from lotline.plans.inputs import Inputs
-from lotline.plans.publishing import checkpoint_with_years
 from lotline.rules import DEFAULT_RULES, Rules
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources.store import CSV, Store
@@ -71,7 +70,7 @@ def quarantine_county_lines(inputs: Inputs, store: Store) -> DataFrame:
 def _write_processed(
     store: Store, permits: DataFrame, years: Sequence[int] | None = None, order_by: Sequence[str] = ()
 ) -> DataFrame:
-    permits, years = checkpoint_with_years(permits, years)
+    permits = checkpoint(permits)
     store.replace_years(PROCESSED_TABLE, permits, years, CSV, order_by)
     return permits
 
@@ -90,7 +89,7 @@ def combine_county_exports(
         lambda: store.replace_years("combined", permits, file_format=CSV, order_by=_OLDEST_FIRST),
     )
     if write_each_system:
-        store.replace_partitions("by_system", permits, ["source_system", "year"], CSV, _OLDEST_FIRST)
+        store.write("by_system", permits, CSV, ["source_system", "year"], _OLDEST_FIRST)
     return combined.select(*place, "sort_position", *values, "in_both")
 
 

@@ -7,62 +7,80 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.operators import county, density
 from lotline.operators.city import PERMIT
 from lotline.operators.dissolve import dissolve, project_footprints, project_shapes
+from lotline.operators.locating import LOCATION
 from lotline.operators.sketches import density_quantiles
 from lotline.operators.spatial_join import ShapeGrid
 from lotline.plans.inputs import Inputs
+from lotline.plans.layers import MERGED_LAYERS, merge_layer_updates
 from lotline.plans.publishing import DensityTable, YearlyTables
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources import geojson
-from lotline.sources.store import JSON_LINES, Store, years_of
+from lotline.sources.store import JSON_LINES, Store
 
 
 def permit_density(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
 ) -> DataFrame:
     """Publish each city permit's dwellings per acre of the parcels that its points touch."""
-    table = DensityTable.prepare(Inputs(spark, data_dir, years=years).measured(), years)
-    table.write(YearlyTables(Store.open(spark, out_dir).within("city"), table.years))
+    table = DensityTable.prepare(Inputs(spark, data_dir, years=years, layer_dir=layer_dir).measured())
+    table.write(YearlyTables(Store.open(spark, out_dir).within("city"), years))
     return table.measured.density
 
 
 def county_permit_density(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
 ) -> DataFrame:
     """Publish each county permit's dwellings per acre. One whose dwellings are unknown has acres but no density."""
-    inputs = Inputs(spark, data_dir, years=years)
-    table = DensityTable.prepare(inputs.measured(county.identified(inputs.county_permits())), years)
-    table.write(YearlyTables(Store.open(spark, out_dir).within("county"), table.years))
+    inputs = Inputs(spark, data_dir, years=years, layer_dir=layer_dir)
+    table = DensityTable.prepare(inputs.measured(county.identified(inputs.county_permits())))
+    table.write(YearlyTables(Store.open(spark, out_dir).within("county"), years))
     return table.measured.density
 
 
 def export_density_geojson(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
 ) -> DataFrame:
     """Export the density table as GeoJSON Features in a folder per year, and give the points that the files hold."""
     store = Store.open(spark, out_dir).within("city")
-    table = DensityTable.prepare(Inputs(spark, data_dir, years=years).measured(), years)
+    table = DensityTable.prepare(Inputs(spark, data_dir, years=years, layer_dir=layer_dir).measured())
     features = geojson.to_features(table.measured.density.join(table.points, list(PERMIT)))
-    store.replace_years("geojson", features, table.years, JSON_LINES)
+    store.replace_years("geojson", features, years, JSON_LINES)
     points = geojson.feature_points(store.read("geojson", features.schema, JSON_LINES))
     return points.select(*PERMIT, "point_no", "lon", "lat", "geocode", "address", "dwellings", "acres", "duac")
 
 
-def approx_density_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_density_quantiles(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Estimate percentiles of density by year and size class, for map legends and zoning comparisons."""
-    return density_quantiles(Inputs(spark, data_dir).measured().density, (10, 50, 90, 99))
+    return density_quantiles(Inputs(spark, data_dir, layer_dir=layer_dir).measured().density, (10, 50, 90, 99))
 
 
-def new_units_per_parcel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def new_units_per_parcel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layer_dir: str | None = None
+) -> DataFrame:
     """Publish new units with one row per parcel and year, so that several permits on a parcel give one density."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     units = checkpoint(density.new_units(inputs.city_permits(), inputs.spread("parcels")))
     Store.open(spark, out_dir).within("city").replace_years("new_units", units)
     return units
 
 
-def dissolve_condo_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dissolve_condo_projects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layer_dir: str | None = None
+) -> DataFrame:
     """Publish one feature per condominium project, whose ground counts once however its footprints overlap."""
-    projects, ground = dissolve(project_footprints(Inputs(spark, data_dir).table("condos")))
+    projects, ground = dissolve(project_footprints(Inputs(spark, data_dir, layer_dir=layer_dir).table("condos")))
     projects, shapes = in_parallel(spark, lambda: checkpoint(projects), lambda: project_shapes(ground))
     Store.open(spark, out_dir).write("layers/condo_projects", projects.join(shapes, "name", "left"))
     return projects
@@ -72,9 +90,9 @@ def _footprint_grid(inputs: Inputs) -> ShapeGrid:
     return ShapeGrid.build(project_footprints(inputs.table("condos")).distinct())
 
 
-def tag_condo_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_condo_projects(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Tag each city permit with the condominium or townhouse project it lies in."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     located, footprints = in_parallel(spark, lambda: checkpoint(inputs.located()), lambda: _footprint_grid(inputs))
     return density.tag_projects(located.select(*PERMIT).distinct(), footprints.touching(located, PERMIT))
 
@@ -90,24 +108,72 @@ def _measure_with_projects(inputs: Inputs) -> tuple[density.Measurement, DataFra
     return measured, footprints.touching(measured.located, PERMIT), projects
 
 
-def condo_project_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def condo_project_density(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layer_dir: str | None = None
+) -> DataFrame:
     """Publish dwellings, acres and density for each townhouse or condominium project and year."""
-    measured, in_projects, projects = _measure_with_projects(Inputs(spark, data_dir))
-    by_project, years = in_parallel(
-        spark,
-        lambda: checkpoint(density.project_density(measured.density, in_projects, projects)),
-        lambda: years_of(measured.located),
-    )
-    Store.open(spark, out_dir).within("city").replace_years("projects", by_project, years)
+    measured, in_projects, projects = _measure_with_projects(Inputs(spark, data_dir, layer_dir=layer_dir))
+    by_project = checkpoint(density.project_density(measured.density, in_projects, projects))
+    Store.open(spark, out_dir).within("city").replace_years("projects", by_project)
     return by_project
 
 
-def apply_project_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_project_density(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layer_dir: str | None = None
+) -> DataFrame:
     """Republish the density table with project densities for townhouses and condominiums, and no density of zero."""
-    measured, touching, projects = _measure_with_projects(Inputs(spark, data_dir))
+    measured, touching, projects = _measure_with_projects(Inputs(spark, data_dir, layer_dir=layer_dir))
     table, in_projects = in_parallel(spark, lambda: DensityTable.prepare(measured), lambda: checkpoint(touching))
     by_project = checkpoint(density.project_density(table.measured.density, in_projects, projects))
     corrected = checkpoint(density.with_project_density(table.measured.density, in_projects, by_project))
-    tables = YearlyTables(Store.open(spark, out_dir).within("city"), table.years)
+    tables = YearlyTables(Store.open(spark, out_dir).within("city"), years=None)
     in_parallel(spark, lambda: table.write(tables, corrected), lambda: tables.write("projects", by_project))
     return corrected.select(*PERMIT, "dwellings", "condo_project", "parcel_duac", "duac")
+
+
+def measure_on_layers(
+    spark: SparkSession,
+    data_dir: str,
+    layer_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Locate and measure every city permit against a store of layers, and name the areas that it lies in.
+
+    Replaces the located and density tables. Gives one row per permit, also for those that touch no parcel.
+    """
+    inputs = Inputs(spark, data_dir, years=years, layer_dir=layer_dir)
+    tables = YearlyTables(Store.open(spark, out_dir).within("city"), years)
+    measured, regions = inputs.measured(inputs.city_permits()), inputs.region_shapes()
+    areas = {
+        "condo_project": inputs.table("condos"),
+        "annexation": inputs.table("annexations"),
+        "nhood": regions.filter("layer = 'nhoods'"),
+        "ufda_region": regions.filter("layer = 'ufda_regions'"),
+    }
+    table, tags, _ = in_parallel(
+        spark,
+        lambda: DensityTable.prepare(measured),
+        lambda: checkpoint(density.tag_areas(measured.located, **areas)),
+        lambda: tables.write_located(measured.located.drop(*LOCATION), measured.located),
+    )
+    table.write(tables)
+    permits = table.measured.permits.select(*PERMIT, "dwellings", "n_parcels", "acres", "duac")
+    return permits.join(tags, list(PERMIT), "left")
+
+
+def remeasure_after_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge a delivery into all stored layers, measure every city permit on them, and show how its density changed.
+
+    ``old_duac`` is a permit's density on the layers of the input tables.
+    """
+    store = Store.open(spark, out_dir)
+    _, before = in_parallel(
+        spark,
+        lambda: merge_layer_updates(spark, data_dir, store.folder),
+        lambda: checkpoint(Inputs(spark, data_dir).measured().density.selectExpr(*PERMIT, "duac AS old_duac")),
+    )
+    after = measure_on_layers(spark, data_dir, store.path(MERGED_LAYERS), store.folder)
+    columns = after.columns
+    columns.insert(columns.index("duac") + 1, "old_duac")
+    return after.join(before, list(PERMIT), "left").select(*columns)

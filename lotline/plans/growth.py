@@ -18,9 +18,11 @@ def _new_housing_points(inputs: Inputs) -> DataFrame:
     return checkpoint(hotspots.permit_points(inputs.located()).filter("dwellings >= 1"))
 
 
-def dwelling_grid(spark: SparkSession, data_dir: str, cell_feet: float = QUARTER_MILE_FEET) -> DataFrame:
+def dwelling_grid(
+    spark: SparkSession, data_dir: str, cell_feet: float = QUARTER_MILE_FEET, layer_dir: str | None = None
+) -> DataFrame:
     """Make a smoothed heat map of permitted dwellings on a square grid."""
-    return hotspots.heat_map(hotspots.permit_points(Inputs(spark, data_dir).located()), cell_feet)
+    return hotspots.heat_map(hotspots.permit_points(Inputs(spark, data_dir, layer_dir=layer_dir).located()), cell_feet)
 
 
 def development_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +30,9 @@ def development_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return developments.sites_of_permits(Inputs(spark, data_dir).city_permits())
 
 
-def contiguous_developments(spark: SparkSession, data_dir: str) -> DataFrame:
+def contiguous_developments(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Merge adjoining built parcels into tracts with a density, for townhouse rows that no project covers."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
 
     def stacks_and_grid() -> tuple[DataFrame, ShapeGrid]:
         saved = checkpoint(stack_parcels(inputs.spread("parcels")))
@@ -42,14 +44,19 @@ def contiguous_developments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_clusters(
-    spark: SparkSession, data_dir: str, radius_feet: float = 150.0, core_dwellings: int = 25
+    spark: SparkSession,
+    data_dir: str,
+    radius_feet: float = 150.0,
+    core_dwellings: int = 25,
+    layer_dir: str | None = None,
 ) -> DataFrame:
     """Find hot spots as clusters of permits that have many new dwellings within a short radius."""
-    clustered = hotspots.density_clusters(_new_housing_points(Inputs(spark, data_dir)), radius_feet, core_dwellings)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
+    clustered = hotspots.density_clusters(_new_housing_points(inputs), radius_feet, core_dwellings)
     return clustered.select(*PERMIT, "nearby_dwellings", "cluster_role", "cluster_id")
 
 
-def growth_centers(spark: SparkSession, data_dir: str, n_centers: int = 8) -> DataFrame:
+def growth_centers(spark: SparkSession, data_dir: str, n_centers: int = 8, layer_dir: str | None = None) -> DataFrame:
     """Place the centres that best represent where new dwellings go, for siting services."""
-    assigned = service_centers(_new_housing_points(Inputs(spark, data_dir)), n_centers)
+    assigned = service_centers(_new_housing_points(Inputs(spark, data_dir, layer_dir=layer_dir)), n_centers)
     return assigned.select(*PERMIT, "center_no", "center_x", "center_y")

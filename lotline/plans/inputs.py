@@ -6,15 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators import city, county, regions, summaries
+from lotline.operators import city, county, overrides, regions, summaries
 from lotline.operators.density import Measurement
-from lotline.operators.layers import BASE_LAYERS
+from lotline.operators.frames import union_all
+from lotline.operators.layers import BASE_LAYERS, REGION_LAYERS
 from lotline.operators.locating import Gazetteer
 from lotline.operators.parcels import stack_parcels
 from lotline.operators.spatial_join import ShapeGrid
 from lotline.rules import DEFAULT_RULES, Rules
-from lotline.runtime import checkpoint, in_parallel, tune
+from lotline.runtime import Saver, checkpoint, checkpoint_observed, in_parallel, tune
+from lotline.sources.corrections import read_correction_files
+from lotline.sources.layer_store import LayerStore
 from lotline.sources.tables import read_spread, read_table, table_path
+from lotline.sources.workbooks import read_workbook_folder
 
 # All that locating, measuring and totalling need of a cleaned row.
 CORE_COLUMNS = (*city.PERMIT_ROW, "address", "dwellings")
@@ -22,9 +26,11 @@ CORE_COLUMNS = (*city.PERMIT_ROW, "address", "dwellings")
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables under one set of rules, for some issue years or all. Nothing is kept between calls.
+    """The input tables under one set of rules, for some issue years or all.
 
-    With ``layer_dir``, the ``layers`` folder that ``refresh_base_layers`` wrote, the map layers come from there.
+    With ``layer_dir``, a folder that ``refresh_base_layers`` or ``merge_layer_updates`` wrote, the map layers come from
+    there, and gazetteer and parcel grid are kept there for later runs. With ``correction_dir`` and ``workbook_dir``,
+    corrections and workbooks come from the files in those folders.
     """
 
     spark: SparkSession
@@ -32,12 +38,21 @@ class Inputs:
     rules: Rules = DEFAULT_RULES
     years: Sequence[int] | None = None
     layer_dir: str | None = None
+    correction_dir: str | None = None
+    workbook_dir: str | None = None
 
     def __post_init__(self) -> None:
-        tune(self.spark)
+        tune(self.spark, self.data_dir)
+
+    @property
+    def _layers(self) -> LayerStore:
+        return LayerStore.open(self.spark, self.layer_dir, self.data_dir)
+
+    def _saver(self, *layers: str) -> Saver:
+        return self._layers.saver(*layers) if self.layer_dir else checkpoint_observed
 
     def path(self, name: str) -> str:
-        return f"{self.layer_dir}/{name}" if self.layer_dir and name in BASE_LAYERS else table_path(self.data_dir, name)
+        return self._layers.path(name) if self.layer_dir and name in BASE_LAYERS else table_path(self.data_dir, name)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), name)
@@ -45,6 +60,18 @@ class Inputs:
     def spread(self, name: str, *by: str) -> DataFrame:
         return read_spread(self.spark, self.path(name), name, by)
 
+    def workbooks(self) -> DataFrame:
+        return read_workbook_folder(self.spark, self.workbook_dir) if self.workbook_dir else self.spread("workbooks")
+
+    def override_lines(self) -> DataFrame:
+        if self.correction_dir:
+            return read_correction_files(self.spark, clerk=self.correction_dir)
+        return self.table("override_lines")
+
+    def corrected(self, permits: DataFrame) -> DataFrame:
+        """Cleaned rows as the corrections leave them."""
+        return overrides.correct_permits(permits, overrides.active_overrides(self.override_lines()))
+
     def city_lines(self) -> DataFrame:
         return city.issued_in(self.spread("city_lines", "permit_number", "geocode"), self.years)
 
@@ -60,15 +87,24 @@ class Inputs:
         return summaries.register(lines, self.county_permits()).drop("n_rows")
 
     def gazetteer(self, street_lookup: bool = True) -> Gazetteer:
-        return Gazetteer.build(self.spread("parcels"), self.table("addrs"), street_lookup)
+        save = self._saver("parcels", "addrs")
+        return Gazetteer.build(self.spread("parcels"), self.table("addrs"), street_lookup, save)
 
     def parcel_grid(self) -> ShapeGrid:
-        return ShapeGrid.build(stack_parcels(self.spread("parcels")))
+        return ShapeGrid.build(stack_parcels(self.spread("parcels")), save=self._saver("parcels"))
 
-    def region_grid(self, layer: str | None = None, name_column: str = "name") -> ShapeGrid:
-        """The regions of one layer or of all, named by any column that the table has, declared or not."""
+    def region_shapes(self, name_column: str = "name") -> DataFrame:
+        """The regions of all layers, with a column to name them by that need not be a declared one."""
         declared = self.spread("region_shapes")
         shapes = declared if name_column in declared.columns else self.spark.read.parquet(self.path("region_shapes"))
+        stored = [layer for layer in REGION_LAYERS if self.layer_dir and self._layers.has(layer)]
+        others = shapes.filter(F.isnull("layer") | ~F.col("layer").isin(stored))
+        newer = (self.spark.read.parquet(self.path(layer)).withColumn("layer", F.lit(layer)) for layer in stored)
+        return union_all(others, *newer)
+
+    def region_grid(self, layer: str | None = None, name_column: str = "name") -> ShapeGrid:
+        """The regions of one layer or of all."""
+        shapes = self.region_shapes(name_column)
         return regions.region_grid(shapes if layer is None else shapes.filter(F.col("layer") == layer), name_column)
 
     def located(self, permits: DataFrame | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from lotline.operators.locating import parcel_points
 from lotline.plans.inputs import Inputs
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources.store import Store
-from lotline.sources.tables import read_spread
 
+MERGED_LAYERS = "merged_layers"
 _TABLES_WITH_GEOMETRY = ("parcels", "addrs", "condos", "annexations", "region_shapes")
 
 
@@ -38,8 +38,7 @@ def refresh_base_layers(
     def stored_catalog(layer: str) -> DataFrame:
         table = layers.layer_table(features, layer)
         if layer in pending:
-            failures = features.filter((F.col("layer") == layer) & F.isnotnull("problem"))
-            store.write(f"unconverted/{layer}", failures.select("fid", "record_id", "srid", "problem"))
+            _list_unconverted(store, features, layer)
             store.write(layer, table)
         return layers.layer_catalog(store.read(layer, table.schema), layer)
 
@@ -48,17 +47,46 @@ def refresh_base_layers(
 
 def merge_parcel_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert newly delivered and redrawn parcels into the stored copy of the parcel layer, as its next version."""
-    inputs, store = Inputs(spark, data_dir), Store.open(spark, out_dir).within("layers")
-    versions = store.versions("merged_parcels")
-    current = read_spread(spark, store.path(versions[-1]) if versions else inputs.path("parcels"), "parcels")
-    delivery = layers.layer_table(layers.current_features(inputs.table("source_features"), ["parcels"]), "parcels")
-    stored = store.add_version("merged_parcels", layers.merge_features(current, checkpoint(delivery)))
+    (stored,) = _merge_delivery(Inputs(spark, data_dir), Store.open(spark, out_dir), ["parcels"])
     return stored.select("fid", "merge_action", "parcelid", "geocode", shape_area("geometry").alias("area_sqft"))
 
 
-def validate_layer_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_layer_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert a delivery into the stored copies of all six layers, and count what happened to their features."""
+    stored = _merge_delivery(Inputs(spark, data_dir), Store.open(spark, out_dir), list(layers.BASE_LAYERS))
+    named = zip(layers.BASE_LAYERS, stored, strict=True)
+    actions = union_all(*(table.select(F.lit(layer).alias("layer"), "merge_action") for layer, table in named))
+    return actions.groupBy("layer", "merge_action").agg(F.count("*").alias("n_features"))
+
+
+def _merge_delivery(inputs: Inputs, store: Store, names: list[str]) -> list[DataFrame]:
+    """Store the next version of some layers. The first is made from the input tables."""
+    merged = store.within(MERGED_LAYERS)
+    features = checkpoint(layers.current_features(inputs.table("source_features"), names))
+
+    def last_version(layer: str) -> DataFrame:
+        if path := merged.current(layer):
+            return inputs.spark.read.parquet(path).drop("merge_action")
+        if layer in layers.REGION_LAYERS:
+            return inputs.table("region_shapes").filter(F.col("layer") == layer).drop("layer")
+        return inputs.spread(layer)
+
+    def merge(layer: str) -> DataFrame:
+        _list_unconverted(merged, features, layer)
+        delivered = layers.layer_table(features, layer)
+        return merged.add_version(layer, layers.merge_features(last_version(layer), delivered))
+
+    return in_parallel(inputs.spark, *(partial(merge, layer) for layer in names))
+
+
+def _list_unconverted(store: Store, features: DataFrame, layer: str) -> None:
+    failures = features.filter((F.col("layer") == layer) & F.isnotnull("problem"))
+    store.write(f"unconverted/{layer}", failures.select("fid", "record_id", "srid", "problem"))
+
+
+def validate_layer_geometry(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """List the map features whose geometry is missing or faulty, before they distort locations and densities."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     return union_all(
         *(
             layers.geometry_faults(inputs.spread(name)).select(F.lit(name).alias("table_name"), "*")
@@ -67,29 +95,34 @@ def validate_layer_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parcel_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_areas(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Measure every parcel: square feet, acres and bounding box."""
-    measured = parcels.measure_parcels(Inputs(spark, data_dir).spread("parcels"))
+    measured = parcels.measure_parcels(Inputs(spark, data_dir, layer_dir=layer_dir).spread("parcels"))
     return measured.select("fid", "parcelid", "area_sqft", "acres", *BOX)
 
 
-def parcel_interior_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_interior_points(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Find for each usable parcel a point that is sure to lie inside it."""
-    return parcel_points(Inputs(spark, data_dir).spread("parcels")).select("fid", "parcelid", "x", "y")
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
+    return parcel_points(inputs.spread("parcels")).select("fid", "parcelid", "x", "y")
 
 
-def address_parcel_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_parcel_join(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Join address points to the parcels they lie on, and show where their recorded parcel id disagrees."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     return parcels.points_on_parcels(inputs.spread("addrs"), inputs.spread("parcels"))
 
 
-def snap_address_points(spark: SparkSession, data_dir: str, reach_feet: float = 100.0) -> DataFrame:
+def snap_address_points(
+    spark: SparkSession, data_dir: str, reach_feet: float = 100.0, layer_dir: str | None = None
+) -> DataFrame:
     """Find the nearest parcel for address points that miss the parcel layer, where permits get no density."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     return parcels.nearest_parcels(inputs.spread("addrs"), inputs.spread("parcels"), reach_feet)
 
 
-def overlapping_parcels(spark: SparkSession, data_dir: str, min_square_feet: float = 10.0) -> DataFrame:
+def overlapping_parcels(
+    spark: SparkSession, data_dir: str, min_square_feet: float = 10.0, layer_dir: str | None = None
+) -> DataFrame:
     """Find the pairs of parcels that cover the same ground, which makes density count acres twice."""
-    return parcels.overlapping_pairs(Inputs(spark, data_dir).spread("parcels"), min_square_feet)
+    return parcels.overlapping_pairs(Inputs(spark, data_dir, layer_dir=layer_dir).spread("parcels"), min_square_feet)

@@ -98,10 +98,15 @@ def learn_address_tagger(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def forecast_region_dwellings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_year: int = 2010, year: int = 2017
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_year: int = 2010,
+    year: int = 2017,
+    layer_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each region's new dwellings for a year from those before it, beside the number actually permitted."""
-    totals = checkpoint(regions.class_totals(Inputs(spark, data_dir).region_members()))
+    totals = checkpoint(regions.class_totals(Inputs(spark, data_dir, layer_dir=layer_dir).region_members()))
     series = regions.yearly_series(totals, range(first_year, year + 1))
     predictions = _settled(forecast_regions(series, year), *regions.REGION)
     _report(Store.open(spark, out_dir).within("models/region_forecast"), predictions.mean_absolute_error())
@@ -110,9 +115,9 @@ def forecast_region_dwellings(
     )
 
 
-def rank_suspect_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_suspect_permits(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Rank all city permits by how unusual their dwellings, valuation and density are together, given their code."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     measured = inputs.measured(inputs.city_permits().select(*CORE_COLUMNS, "permit_type", "valuation"))
     lead = F.min(first_by(["geocode"], "permit_type", "valuation")).alias("lead")
     permits = measured.permits.join(measured.located.groupBy(*city.PERMIT).agg(lead), list(city.PERMIT))

@@ -10,19 +10,21 @@ from pyspark.sql.types import StructType
 from lotline.operators.density import Measurement, multipoints
 from lotline.operators.locating import unlocated
 from lotline.operators.lookup import Lookup
-from lotline.operators.summaries import MEASURES, SUMMARY_KEY, SUMMARY_SCHEMA, zero_rows
+from lotline.operators.summaries import JURISDICTIONS, MEASURES, SUMMARY_KEY, SUMMARY_SCHEMA, size_measures, zero_rows
 from lotline.runtime import checkpoint, checkpoint_observed, in_parallel
 from lotline.sources.store import Store
 
 SUMMARY_TABLE = "summary"
+REGISTER_TABLE = "register"
+DENSITY_TABLE = "density"
 
 
 @dataclass(frozen=True)
 class YearlyTables:
-    """Writes that replace one run's ``years`` in a store, and no others."""
+    """Writes that replace one run's ``years`` in a store and no others, or without ``years`` all."""
 
     store: Store
-    years: Sequence[int | None]
+    years: Sequence[int] | None
 
     def write(self, table: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         self.store.replace_years(table, rows, self.years, order_by=order_by)
@@ -41,6 +43,7 @@ class YearlyTables:
 class ReportTables(YearlyTables):
     """Writes that replace only the rows of some ``reports`` within those years, by ``source_file``."""
 
+    years: Sequence[int]
     reports: Lookup
 
     def write(self, table: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
@@ -56,36 +59,27 @@ class DensityTable:
 
     measured: Measurement
     points: DataFrame
-    years: Sequence[int]
 
     @classmethod
-    def prepare(cls, measured: Measurement, requested_years: Sequence[int] | None = None) -> "DensityTable":
-        (permits, years), points = in_parallel(
+    def prepare(cls, measured: Measurement) -> "DensityTable":
+        permits, points = in_parallel(
             measured.located.sparkSession,
-            lambda: checkpoint_with_years(measured.permits, requested_years),
+            lambda: checkpoint(measured.permits),
             lambda: checkpoint(multipoints(measured.located, measured.keys)),
         )
-        return cls(replace(measured, permits=permits), points, years)
+        return cls(replace(measured, permits=permits), points)
 
     def write(self, tables: YearlyTables, corrected: DataFrame | None = None) -> None:
-        """Publish the density rows, or a corrected version of them, sorted by address.
-
-        The points of a permit that has more than fit in one row continue in ``density_overflow``.
-        """
+        """Publish the density rows, or a corrected version of them, sorted by address."""
         keys = list(self.measured.keys)
-        rows = self.measured.density if corrected is None else corrected
-        rows = rows.join(self.points.filter("first_no = 1").drop("first_no"), keys)
-        in_parallel(
-            tables.store.spark,
-            lambda: tables.write("density", rows, order_by=["address", *(key for key in keys if key != "year")]),
-            lambda: tables.write("density_overflow", self.points.filter("first_no > 1")),
-        )
+        rows = (self.measured.density if corrected is None else corrected).join(self.points, keys)
+        tables.write(DENSITY_TABLE, rows, order_by=["address", *(key for key in keys if key != "year")])
 
 
-def checkpoint_with_years(rows: DataFrame, requested: Sequence[int] | None = None) -> tuple[DataFrame, list[int]]:
-    """Checkpoint a run's rows, and give the years that the run answers for: those requested, or else those it found."""
+def checkpoint_with_years(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Checkpoint rows, and give the years that they fall in."""
     saved, seen = checkpoint_observed(rows, years=F.collect_set("year"))
-    return saved, sorted(seen["years"] if requested is None else requested)
+    return saved, sorted(seen["years"])
 
 
 def seed_summary(store: Store, years: DataFrame) -> None:
@@ -96,10 +90,21 @@ def seed_summary(store: Store, years: DataFrame) -> None:
     store.replace_partitions(SUMMARY_TABLE, missing, SUMMARY_KEY)
 
 
-def update_summary(store: Store, jurisdiction: str, yearly: DataFrame, years: Sequence[int] = ()) -> None:
-    """Insert or replace one jurisdiction's summary rows. Each row is a partition, so no other row is rewritten."""
+def update_summary(store: Store, jurisdiction: str, yearly: DataFrame, years: Sequence[int] | None = ()) -> None:
+    """Insert or replace one jurisdiction's summary rows, and take out its others in ``years``, or with None in all.
+
+    Each row is a partition, so no other row is rewritten.
+    """
     store.replace_years(SUMMARY_TABLE, yearly.select("year", *MEASURES), years, jurisdiction=jurisdiction.lower())
 
 
+def upsert_totals(store: Store, register: DataFrame) -> None:
+    """Total a register of permits into the summary table, with a row for both jurisdictions in each of its years."""
+    totals = checkpoint(register.groupBy(*SUMMARY_KEY).agg(*size_measures()))
+    seed_summary(store, totals)
+    for jurisdiction in JURISDICTIONS:
+        update_summary(store, jurisdiction, totals.filter(F.col("jurisdiction") == jurisdiction))
+
+
 def read_summary(store: Store) -> DataFrame:
     return store.read(SUMMARY_TABLE, StructType.fromDDL(SUMMARY_SCHEMA))

@@ -3,18 +3,27 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lotline.functions.geometry import POINT
 from lotline.operators import city, county, regions
 from lotline.operators.annexations import AnnexedAreas
 from lotline.operators.density import Measurement
+from lotline.operators.intake import city_intake
 from lotline.operators.lookup import Lookup
+from lotline.plans.cleaning import quarantine_city_lines
 from lotline.plans.inputs import CORE_COLUMNS, Inputs
-from lotline.plans.publishing import checkpoint_with_years
+from lotline.plans.publishing import DENSITY_TABLE, DensityTable, YearlyTables, checkpoint_with_years
+from lotline.plans.workbooks import list_problems, open_sheets
+from lotline.rules import DEFAULT_RULES
 from lotline.runtime import checkpoint, in_parallel
 from lotline.sources.store import Store
 
+_STORED_DENSITY = f"""
+    year int, permit_number string, dwellings int, uploaded boolean, overridden boolean, geometry array<{POINT}>"""
+
 
 def region_summary(
     spark: SparkSession,
@@ -23,9 +32,10 @@ def region_summary(
     years: Sequence[int] | None = None,
     layer: str | None = None,
     name_column: str = "name",
+    layer_dir: str | None = None,
 ) -> DataFrame:
     """Publish single, duplex and multi-dwelling totals per year for the regions of one layer, or of all."""
-    members = Inputs(spark, data_dir, years=years).region_members(layer, name_column)
+    members = Inputs(spark, data_dir, years=years, layer_dir=layer_dir).region_members(layer, name_column)
     return _publish_classes(Store.open(spark, out_dir).within(f"city/regions/{layer or 'all'}"), members, years)
 
 
@@ -36,16 +46,78 @@ def county_region_summary(
     years: Sequence[int] | None = None,
     layer: str | None = None,
     name_column: str = "name",
+    layer_dir: str | None = None,
 ) -> DataFrame:
     """Publish the county's totals by year, region and size class, as planning regions reach beyond the city."""
-    inputs = Inputs(spark, data_dir, years=years)
+    inputs = Inputs(spark, data_dir, years=years, layer_dir=layer_dir)
     members = inputs.region_members(layer, name_column, county.identified(inputs.county_permits()))
     return _publish_classes(Store.open(spark, out_dir).within(f"county/regions/{layer or 'all'}"), members, years)
 
 
-def _publish_classes(store: Store, members: DataFrame, requested_years: Sequence[int] | None) -> DataFrame:
+def publish_region_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    workbook_dir: str | None = None,
+    correction_dir: str | None = None,
+    layer_dir: str | None = None,
+) -> DataFrame:
+    """Bring the city's report lines, workbooks and corrections into one density table, and total its regions.
+
+    A permit comes whole from the latest workbook that lists it, or else from the report lines.
+    """
+    inputs = Inputs(spark, data_dir, DEFAULT_RULES, years, layer_dir, correction_dir, workbook_dir)
+    store = Store.open(spark, out_dir)
+
+    def uploaded_rows() -> DataFrame:
+        intake = city_intake(open_sheets(inputs, "city"))
+        list_problems(store.within("city/uploads"), intake)
+        arrivals = Lookup.build(inputs.workbooks().select("source_file", "received_at"), "source_file")
+        return checkpoint(arrivals.join(city.issued_in(intake.permits, years).select("source_file", *CORE_COLUMNS)))
+
+    loaded, uploaded, gazetteer, parcels, _ = in_parallel(
+        spark,
+        lambda: checkpoint(inputs.city_permits().select(*CORE_COLUMNS)),
+        uploaded_rows,
+        inputs.gazetteer,
+        inputs.parcel_grid,
+        lambda: quarantine_city_lines(inputs, store.within("city")),
+    )
+    located = checkpoint(gazetteer.locate(inputs.corrected(city.prefer_uploads(loaded, uploaded))))
+    measured = Measurement.of(located, parcels, (*city.PERMIT, "uploaded", "overridden"))
+    DensityTable.prepare(measured).write(YearlyTables(store.within("city"), years))
+    return total_stored_density(spark, data_dir, store.folder, years, layer_dir=layer_dir)
+
+
+def total_stored_density(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    years: Sequence[int] | None = None,
+    layer: str | None = None,
+    name_column: str = "name",
+    jurisdiction: str = "city",
+    layer_dir: str | None = None,
+) -> DataFrame:
+    """Publish region totals from the density table that an earlier job left in a store, without measuring anew.
+
+    ``uploaded_permits`` and ``corrected_permits`` count the permits that came from workbooks or were overridden.
+    """
+    store = Store.open(spark, store_dir).within(jurisdiction)
+    if not store.has(DENSITY_TABLE):
+        raise FileNotFoundError(f"{store.folder} has no density table to total.")
+    stored = store.read(DENSITY_TABLE, StructType.fromDDL(_STORED_DENSITY))
+    stored = stored if years is None else stored.filter(F.col("year").isin(*years))
+    grid = Inputs(spark, data_dir, layer_dir=layer_dir).region_grid(layer, name_column)
+    members = regions.region_members(stored.drop("geometry"), stored.select(*city.PERMIT, F.inline("geometry")), grid)
+    sources = {"uploaded_permits": F.count_if("uploaded"), "corrected_permits": F.count_if("overridden")}
+    return _publish_classes(store.within(f"regions/{layer or 'all'}"), members, years, **sources)
+
+
+def _publish_classes(store: Store, members: DataFrame, years: Sequence[int] | None, **more: Column) -> DataFrame:
     """Write one table per size class, sorted by region name."""
-    totals, years = checkpoint_with_years(regions.class_totals(members), requested_years)
+    totals = checkpoint(regions.class_totals(members, **more))
 
     def write_class(size_class: str) -> None:
         of_class = totals.filter(F.col("size_class") == size_class)
@@ -55,9 +127,10 @@ def _publish_classes(store: Store, members: DataFrame, requested_years: Sequence
     return totals
 
 
-def multi_year_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_year_region_totals(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Add the yearly region totals up over all years, per region and size class."""
-    return regions.totals_over_years(regions.class_totals(Inputs(spark, data_dir).region_members()))
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
+    return regions.totals_over_years(regions.class_totals(inputs.region_members()))
 
 
 def _multi_dwelling_members(inputs: Inputs, layer: str) -> DataFrame:
@@ -68,44 +141,50 @@ def _multi_dwelling_members(inputs: Inputs, layer: str) -> DataFrame:
     return inputs.region_members(layer, permits=large.join(rows, "left_semi", key_source=lines))
 
 
-def multi_year_projects(spark: SparkSession, data_dir: str, layer: str = "council_dists") -> DataFrame:
+def multi_year_projects(
+    spark: SparkSession, data_dir: str, layer: str = "council_dists", layer_dir: str | None = None
+) -> DataFrame:
     """Total multi-dwelling projects per region over all years, with and without those that recur unchanged."""
-    return regions.projects_over_years(_multi_dwelling_members(Inputs(spark, data_dir), layer)).drop("layer")
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
+    return regions.projects_over_years(_multi_dwelling_members(inputs, layer)).drop("layer")
 
 
-def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_coverage(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Show how many dwellings fall in no region of a layer or in several, and so why region totals miss the city's."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     measured, grid = in_parallel(spark, inputs.measured, inputs.region_grid)
     permits = checkpoint(measured.density.select(*measured.keys, "dwellings"))
     members = regions.region_members(permits, measured.located, grid)
-    return regions.coverage(permits, members, inputs.table("region_shapes"))
+    return regions.coverage(permits, members, inputs.region_shapes())
 
 
-def region_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_growth_trend(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Compare the regions from year to year: new dwellings, change, running total and rank."""
-    totals, years = checkpoint_with_years(regions.class_totals(Inputs(spark, data_dir).region_members()))
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
+    totals, years = checkpoint_with_years(regions.class_totals(inputs.region_members()))
     return regions.growth_trend(regions.yearly_series(totals, range(years[0], years[-1] + 1) if years else range(0)))
 
 
-def region_density_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_density_profile(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Describe how densely each region is being built: typical permit density, and net density on the land used."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     measured, grid = in_parallel(spark, inputs.measured, inputs.region_grid)
     measured = Measurement.on_stacks(measured.located, checkpoint(measured.touched_stacks))
     members = regions.region_members(measured.density, measured.located, grid)
     return regions.density_profile(members, measured.touched_stacks)
 
 
-def top_density_permits(spark: SparkSession, data_dir: str, layer: str = "nhoods", places: int = 5) -> DataFrame:
+def top_density_permits(
+    spark: SparkSession, data_dir: str, layer: str = "nhoods", places: int = 5, layer_dir: str | None = None
+) -> DataFrame:
     """List each region's densest multi-dwelling permits of every year."""
-    best = regions.densest_permits(_multi_dwelling_members(Inputs(spark, data_dir), layer), places)
+    best = regions.densest_permits(_multi_dwelling_members(Inputs(spark, data_dir, layer_dir=layer_dir), layer), places)
     return best.select("year", "name", "place", "permit_number", "address", "dwellings", "acres", "duac")
 
 
-def annexation_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def annexation_growth(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:
     """Count the dwellings that the city permitted in each annexed area, before and after its annexation."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
     located, areas = in_parallel(
         spark,
         lambda: checkpoint(inputs.located(inputs.city_permits().select(*CORE_COLUMNS, "permit_issued_date"))),

@@ -1,7 +1,8 @@
 -- uses: located_rows, permit_touches, parcel_areas
 WITH permits AS (
     SELECT run, year, permit_number,
-        first(COLUMNS(['address', 'dwellings', 'permit_issued_date']) ORDER BY geocode, address, dwellings, line_id),
+        first(COLUMNS(['address', 'dwellings', 'permit_issued_date'])
+            ORDER BY CASE run WHEN 'corrected' THEN old_geocode ELSE geocode END, address, dwellings, line_id),
         sum(dwellings) AS row_sum, count(*) FILTER (notes IS NULL) AS unlocated_rows
     FROM located_rows
     WHERE year IS NOT NULL AND permit_number IS NOT NULL

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators import summaries
 from lotline.plans.inputs import Inputs
+from lotline.plans.publishing import REGISTER_TABLE
+from lotline.sources.store import Store
 
 
-def permit_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce city and county rows to one row per permit, classed by its number of dwellings."""
-    inputs = Inputs(spark, data_dir)
-    return summaries.register(inputs.city_permits(), inputs.county_permits())
+def permit_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one row per permit of city and county, classed by its number of dwellings."""
+    inputs, store = Inputs(spark, data_dir), Store.open(spark, out_dir)
+    register = summaries.register(inputs.city_permits(), inputs.county_permits())
+    store.replace_years(REGISTER_TABLE, register)
+    return store.read(REGISTER_TABLE, register.schema)
 
 
 def housing_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

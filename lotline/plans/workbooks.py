@@ -9,35 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.functions.text import file_jurisdiction, file_name
-from lotline.operators import city, sheets
+from lotline.functions.text import file_jurisdiction
+from lotline.operators import city, county, sheets
 from lotline.operators.density import Measurement
-from lotline.operators.intake import Intake, city_intake, county_intake
+from lotline.operators.intake import Intake, city_intake, county_intake, pack_further
+from lotline.operators.lookup import Lookup
 from lotline.operators.quality import warn_if_any
 from lotline.operators.summaries import summarize_run
+from lotline.plans.annual import analyse_permits
 from lotline.plans.cleaning import PROCESSED_TABLE
-from lotline.plans.inputs import CORE_COLUMNS, Inputs
+from lotline.plans.inputs import Inputs
 from lotline.plans.publishing import DensityTable, ReportTables, checkpoint_with_years
+from lotline.plans.report_files import load_reports, write_reports
 from lotline.rules import DEFAULT_RULES, Rules
-from lotline.runtime import checkpoint, in_parallel, shuffle_partitions
-from lotline.sources.store import CSV, LENIENT_CSV, Store, years_of
-from lotline.sources.workbooks import first_sheets, read_workbook_folder, unreadable_files
+from lotline.runtime import checkpoint, in_parallel
+from lotline.sources.store import CSV, Store, years_of
+from lotline.sources.workbooks import first_sheets, unreadable_files
 
 _CITY_RESULT = "source_file permit_number geocode year permit_issued_date address permit_type dwellings".split()
 
 
-def _open_sheets(inputs: Inputs, workbook_dir: str | None, jurisdiction: str | None = None) -> DataFrame:
-    workbooks = read_workbook_folder(inputs.spark, workbook_dir) if workbook_dir else inputs.spread("workbooks")
+def open_sheets(inputs: Inputs, jurisdiction: str | None = None) -> DataFrame:
+    workbooks = inputs.workbooks()
     if jurisdiction:
         workbooks = workbooks.filter(file_jurisdiction("source_file") == jurisdiction)
     return checkpoint(first_sheets(workbooks))
 
 
-def _list_problems(store: Store, intake: Intake) -> None:
+def list_problems(store: Store, intake: Intake, keep_other_files: bool = False) -> None:
+    """Store the refused files and rejected lines, in place of all earlier ones or only of those of the same files."""
+
+    def write(table: str, rows: DataFrame) -> None:
+        if keep_other_files and store.has(table):
+            rows = rows.unionByName(checkpoint(intake.files.join(store.read(table, rows.schema), "left_anti")))
+        store.write(table, rows)
+
     in_parallel(
         store.spark,
-        lambda: store.write("refused_files", intake.refused_files),
-        lambda: store.write("rejected", intake.rejected_lines),
+        lambda: write("refused_files", intake.refused_files),
+        lambda: write("rejected", intake.rejected_lines),
     )
 
 
@@ -46,7 +56,7 @@ def ingest_workbooks(
 ) -> DataFrame:
     """Turn the first sheet of every workbook into a table of cells, and list the files that can't be read."""
     store = Store.open(spark, out_dir).within("workbooks")
-    opened = _open_sheets(Inputs(spark, data_dir), workbook_dir)
+    opened = open_sheets(Inputs(spark, data_dir, workbook_dir=workbook_dir))
     cells, _ = in_parallel(
         spark,
         lambda: store.keep("cells", sheets.cells_of(opened)),
@@ -55,19 +65,26 @@ def ingest_workbooks(
     return cells
 
 
-def _write_city_reports(store: Store, intake: Intake, years: Sequence[int] | None) -> tuple[DataFrame, list[int]]:
-    """Write each accepted report to ``processed/year=<year>/report=<file>_processed``; give the rows and years."""
+def _write_city_csv(inputs: Inputs, store: Store) -> tuple[Intake, DataFrame]:
+    intake = city_intake(open_sheets(inputs, "city"), inputs.rules)
+    written, _ = in_parallel(
+        inputs.spark,
+        lambda: write_reports(store, intake, inputs.years),
+        lambda: list_problems(store, intake, keep_other_files=True),
+    )
+    return intake, written
+
+
+def _write_county_csv(inputs: Inputs, store: Store) -> DataFrame:
+    intake = county_intake(open_sheets(inputs, "county"), inputs.rules)
 
-    def write_reports() -> tuple[DataFrame, list[int]]:
-        report = F.regexp_replace(file_name("source_file"), r"\.[^.]*\z", "_processed")
-        chosen = city.issued_in(intake.permits, years).withColumn("report", report)
-        permits, own_years = checkpoint_with_years(chosen, years)
-        # Ranges keep a small report in one task and spread a large one over several.
-        by_report = permits.repartitionByRange(shuffle_partitions(store.spark), "report", *city.PERMIT_ROW)
-        store.replace_partitions(PROCESSED_TABLE, by_report, ["year", "report"], CSV)
-        return permits, own_years
+    def write_permits() -> DataFrame:
+        permits = checkpoint(city.issued_in(intake.permits, inputs.years))
+        oldest_first = ("permit_issued_date", "source_file", "row_no")
+        store.replace_years(PROCESSED_TABLE, permits, inputs.years, CSV, oldest_first)
+        return permits
 
-    return in_parallel(store.spark, write_reports, lambda: _list_problems(store, intake))[0]
+    return in_parallel(inputs.spark, write_permits, lambda: list_problems(store, intake))[0]
 
 
 def city_workbooks_to_csv(
@@ -75,9 +92,7 @@ def city_workbooks_to_csv(
 ) -> DataFrame:
     """Turn each city report into a CSV of residential permits, refusing those that are broken or span years."""
     store = Store.open(spark, out_dir).within("city_workbooks")
-    intake = city_intake(_open_sheets(Inputs(spark, data_dir), workbook_dir, "city"))
-    permits, _ = _write_city_reports(store, intake, years=None)
-    return permits.select(*_CITY_RESULT)
+    return _write_city_csv(Inputs(spark, data_dir, workbook_dir=workbook_dir), store)[1].select(*_CITY_RESULT)
 
 
 def county_workbooks_to_csv(
@@ -85,15 +100,29 @@ def county_workbooks_to_csv(
 ) -> DataFrame:
     """Turn the county's exports into yearly CSV of new-housing permits, oldest first."""
     store = Store.open(spark, out_dir).within("county_workbooks")
-    intake = county_intake(_open_sheets(Inputs(spark, data_dir), workbook_dir, "county"))
+    return _write_county_csv(Inputs(spark, data_dir, workbook_dir=workbook_dir), store)
 
-    def write_permits() -> DataFrame:
-        permits = checkpoint(intake.permits)
-        oldest_first = ("permit_issued_date", "source_file", "row_no")
-        store.replace_years(PROCESSED_TABLE, permits, file_format=CSV, order_by=oldest_first)
-        return permits
 
-    return in_parallel(spark, write_permits, lambda: _list_problems(store, intake))[0]
+def process_county_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    workbook_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    layer_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Take the county's exports from workbook to yearly summary: clean, combine, locate, measure, total and reconcile.
+
+    All exports are pooled, so a permit that several of them list counts once. ``n_files`` says how many a year has.
+    """
+    inputs = Inputs(spark, data_dir, rules, years, layer_dir, workbook_dir=workbook_dir)
+    store, folder = Store.open(spark, out_dir), "county_workbooks"
+    written = _write_county_csv(inputs, store.within(folder))
+    loaded = store.read(f"{folder}/{PROCESSED_TABLE}", written.schema, CSV)
+    pooled = county.identified(loaded if years is None else loaded.filter(F.col("year").isin(*years)))
+    n_files = county.identified(written).groupBy("year").agg(F.count_distinct("source_file").alias("n_files"))
+    return analyse_permits(inputs, store, "county", pooled, folder=folder).join(n_files, "year")
 
 
 def process_city_workbooks(
@@ -104,22 +133,22 @@ def process_city_workbooks(
     years: Sequence[int] | None = None,
     layer_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    correction_dir: str | None = None,
 ) -> DataFrame:
     """Take every city report from workbook to summary: clean, locate, measure density, total and reconcile.
 
-    Each report is totalled on its own, and replaces what an earlier run stored of it. Other reports' rows stay.
+    Each report is totalled on its own, and replaces what an earlier run stored of it. Other reports' rows stay. The
+    correction files under ``correction_dir``, if that is given, are applied before locating.
     """
-    inputs = Inputs(spark, data_dir, rules, layer_dir=layer_dir)
+    inputs = Inputs(spark, data_dir, rules, years, layer_dir, correction_dir, workbook_dir)
     store = Store.open(spark, out_dir).within("city_workbooks")
     (permits, tables), gazetteer, parcels = in_parallel(
-        spark, lambda: _load_city_reports(inputs, store, workbook_dir, years), inputs.gazetteer, inputs.parcel_grid
+        spark, lambda: _load_city_reports(inputs, store), inputs.gazetteer, inputs.parcel_grid
     )
-    located = checkpoint(gazetteer.locate(permits))
+    located = checkpoint(gazetteer.locate(inputs.corrected(permits) if correction_dir else permits))
 
     def measure_and_total() -> DataFrame:
-        # A report's further columns can have any name, so they stay out of the spatial join.
-        placed = located.select("source_file", *CORE_COLUMNS, "x", "y")
-        density = DensityTable.prepare(Measurement.of(placed, parcels, ("source_file", *city.PERMIT)))
+        density = DensityTable.prepare(Measurement.of(located, parcels, ("source_file", *city.PERMIT)))
         totals = summarize_run(density.measured.permits, ["source_file", "year"]).drop("review_permits")
         return in_parallel(spark, lambda: checkpoint(totals), lambda: density.write(tables))[0]
 
@@ -129,20 +158,18 @@ def process_city_workbooks(
     return summary
 
 
-def _load_city_reports(
-    inputs: Inputs, store: Store, workbook_dir: str | None, years: Sequence[int] | None
-) -> tuple[DataFrame, ReportTables]:
+def _load_city_reports(inputs: Inputs, store: Store) -> tuple[DataFrame, ReportTables]:
     """Write the processed CSV and load it again; also gives the tables in which these reports are to be replaced."""
-    intake = city_intake(_open_sheets(inputs, workbook_dir, "city"), inputs.rules)
-    written, own_years = _write_city_reports(store, intake, years)
-    # The folder also holds other runs' reports, maybe with other columns, and older versions of these in other years.
-    in_folder = store.read(PROCESSED_TABLE, written.schema, LENIENT_CSV)
-    stored = in_folder.filter(F.col("year").isin(own_years)).drop("report")
-    permits = checkpoint(intake.files.join(stored, "inner").filter("year = report_year").select(*stored.columns))
-    if years is None and store.has("summary"):
-        earlier = store.read("summary", StructType.fromDDL("source_file string, year int"))
-        own_years = sorted({*own_years, *years_of(intake.files.join(earlier, "left_semi"))})
-    return permits, ReportTables(store, own_years, intake.files)
+    intake, written = _write_city_csv(inputs, store)
+    permits, years = checkpoint_with_years(pack_further(load_reports(store, written).drop("report"), intake.further))
+    years = sorted({*years, *_earlier_years(store, intake.files)}) if inputs.years is None else inputs.years
+    return permits, ReportTables(store, years, intake.files)
+
+
+def _earlier_years(store: Store, reports: Lookup) -> list[int]:
+    if not store.has("permits"):
+        return []
+    return years_of(reports.join(store.read("permits", StructType.fromDDL("source_file string, year int")), "semi"))
 
 
 def promote_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lotline.sources import files
+
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +24,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# On a cluster, shuffles start with a partition for this many bytes of stored input. Spark merges those that stay small.
+_INPUT_BYTES_PER_PARTITION = 256 << 20
+
+# A way to keep rows, such as ``checkpoint_observed``: it gives them as kept, with the named aggregates of them.
+Saver = Callable[..., tuple[DataFrame, dict[str, Any]]]
 
 
 def start_session(name: str = "lotline", settings: dict[str, str] | None = None) -> SparkSession:
@@ -30,18 +37,20 @@ def start_session(name: str = "lotline", settings: dict[str, str] | None = None)
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def tune(spark: SparkSession) -> None:
-    """Fit shuffles and streaming state to the cluster at hand. A setting that the session has is left alone."""
+def tune(spark: SparkSession, input_path: str | None = None) -> None:
+    """Fit shuffles and streaming state to the cluster and the input. A setting that the session has is left alone."""
     # Rows here are narrow but costly to process, so even a small shuffle is worth all cores.
     defaults = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
     cores = spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
         defaults[PARTITIONS_SETTING] = str(cores)
     else:
-        defaults[PARTITIONS_SETTING] = str(max(4 * cores, 200))
+        is_open = input_path and spark.conf.get(PARTITIONS_SETTING, None) is None
+        input_bytes = files.total_size(spark, str(input_path)) if is_open else 0
+        defaults[PARTITIONS_SETTING] = str(max(4 * cores, 200, input_bytes // _INPUT_BYTES_PER_PARTITION))
         # Streaming state never expires here, so it is kept off the heap.
         defaults["spark.sql.streaming.stateStore.providerClass"] = (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,8 @@
 """Read-only questions to whatever file system a path names."""
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -20,6 +22,19 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return None if status.isDirectory() else status.getLen()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path, or 0 if there is no such path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def signature(spark: SparkSession, path: str) -> list[str]:
+    """The name, size and time of a file or of each entry of a folder, which change whenever a table is written."""
+    file_system, location = _resolve(spark, path)
+    entries = file_system.listStatus(location)
+    return sorted(f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}" for entry in entries)
+
+
 def count_data_files(spark: SparkSession, folder: str) -> int:
     """The number of a folder's entries, without markers and hidden files."""
     file_system, location = _resolve(spark, f"{folder}/[^_.]*")
@@ -30,3 +45,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file under a folder, also of those of 0 bytes, which Spark's readers pass over."""
+    index = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    # One call fetches all the addresses, which are escaped and so hold no space.
+    addresses = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", index._jdf.inputFiles()).split()
+    escaped = spark.createDataFrame(pa.table({"address": pa.array(addresses, pa.string())}))
+    plain = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
+    return escaped.select(F.regexp_replace(plain, "^([^/]*:)///", "$1/").alias("path"))

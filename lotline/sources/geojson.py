@@ -7,24 +7,21 @@ from lotline.functions.projection import STATE_PLANE, ConicProjection
 
 
 def to_features(multipoints: DataFrame, projection: ConicProjection = STATE_PLANE) -> DataFrame:
-    """Rows that are Features when written as JSON, from rows with a ``geometry`` of map points and a ``first_no``.
+    """Rows that are Features when written as JSON, from rows with a ``geometry`` of map points.
 
     All other columns become properties. ``year`` is repeated outside them, to partition by.
     """
-    properties = [name for name in multipoints.columns if name not in ("geometry", "first_no")]
+    properties = [name for name in multipoints.columns if name != "geometry"]
     coordinates = F.transform("geometry", projection.unproject).alias("coordinates")
     return multipoints.select(
         F.lit("Feature").alias("type"),
         F.struct(F.lit("MultiPoint").alias("type"), coordinates).alias("geometry"),
         F.struct(*properties).alias("properties"),
-        F.col("first_no").alias("first_point_no"),
         "year",
     )
 
 
 def feature_points(features: DataFrame) -> DataFrame:
     """One row for each point of each Feature, with ``point_no``, ``lon``, ``lat`` and the properties."""
-    points = features.selectExpr("properties", "first_point_no", "posexplode(geometry.coordinates) AS (offset, point)")
-    return points.selectExpr(
-        "CAST(first_point_no + offset AS int) AS point_no", "point[0] AS lon", "point[1] AS lat", "properties.*"
-    )
+    points = features.selectExpr("properties", "posexplode(geometry.coordinates) AS (offset, point)")
+    return points.selectExpr("offset + 1 AS point_no", "point[0] AS lon", "point[1] AS lat", "properties.*")

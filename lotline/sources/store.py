@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotline.functions.sql import quoted
 from lotline.runtime import new_folder
 from lotline.sources import files
 
@@ -33,8 +34,8 @@ TEXT = FileFormat("text")
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 # Null is written as an empty field and '' as a quoted one. The reader tells them apart only if its own stand-in for
 # null differs from every text, hence the Unicode noncharacters.
-LENIENT_CSV = FileFormat("csv", _CSV_DIALECT, _CSV_DIALECT | {"multiLine": "true", "nullValue": "\ufdd0null\ufdd0"})
-CSV = FileFormat("csv", _CSV_DIALECT, LENIENT_CSV.read_options | {"mode": "FAILFAST"})
+_CSV_READING = {"multiLine": "true", "nullValue": "\ufdd0null\ufdd0", "mode": "FAILFAST"}
+CSV = FileFormat("csv", _CSV_DIALECT, _CSV_DIALECT | _CSV_READING)
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,21 @@ class Store:
         if not self.has(table):
             return self.empty(schema)
         reader = self.spark.read.format(file_format.name).options(**file_format.read_options).schema(schema)
-        return reader.load(self.path(table)).select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+        return reader.load(self.path(table)).select(*map(quoted, schema.names))
 
     def empty(self, schema: StructType) -> DataFrame:
         return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
-    def write(self, table: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> None:
-        """Replace the whole table."""
-        _writer(rows, file_format).save(self.path(table))
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: FileFormat = PARQUET,
+        by: Sequence[str] = (),
+        order_by: Sequence[str] = (),
+    ) -> None:
+        """Replace the whole table, partitioned ``by`` some columns and sorted as in ``replace_partitions``."""
+        _writer(rows, file_format, by, order_by).option("partitionOverwriteMode", "static").save(self.path(table))
 
     def keep(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and give it as stored."""
@@ -91,28 +99,31 @@ class Store:
 
         ``order_by`` sorts each partition across its files. End it with a key, so that equal values can be split.
         """
-        arranged = rows.orderBy(*by, *order_by) if order_by else rows
-        writer = _writer(arranged, file_format).option("partitionOverwriteMode", "dynamic").partitionBy(*by)
-        writer.save(self.path(table))
+        _writer(rows, file_format, by, order_by).option("partitionOverwriteMode", "dynamic").save(self.path(table))
 
     def replace_years(
         self,
         table: str,
         rows: DataFrame,
-        years: Iterable[int] = (),
+        years: Iterable[int] | None = None,
         file_format: FileFormat = PARQUET,
         order_by: Sequence[str] = (),
         **subpartition: str,
     ) -> None:
         """Replace the years that ``rows`` fall in, and empty those of ``years`` that have no rows any more.
 
-        ``subpartition`` gives the values of further partition columns, if only that part of each year is meant.
+        Without ``years``, the run answers for every stored year and for rows that have none. ``subpartition`` gives the
+        values of further partition columns, if only that part of each year is meant.
         """
+        if years is None and not subpartition:
+            self.write(table, rows, file_format, ["year"], order_by)
+            return
         below = "".join(f"/{name}={value}" for name, value in subpartition.items())
-        partitions = {year: f"{table}/year={year}{below}" for year in years} if self.has(table) else {}
-        if stored := {year for year, partition in partitions.items() if self.has(partition)}:
-            for year in stored - set(years_of(rows)):
-                self.write(partitions[year], rows.drop("year").limit(0), file_format)
+        folders = files.matching(self.spark, self.path(f"{table}/year=*{below}"))
+        stored = {folder.removesuffix(below).rpartition("=")[2] for folder in folders}
+        if own := stored if years is None else stored & set(map(str, years)):
+            for year in own - set(map(str, years_of(rows))):
+                self.write(f"{table}/year={year}{below}", rows.drop("year").limit(0), file_format)
         rows = rows.withColumns({name: F.lit(value) for name, value in subpartition.items()})
         self.replace_partitions(table, rows, ["year", *subpartition], file_format, order_by)
 
@@ -121,6 +132,11 @@ class Store:
         markers = files.matching(self.spark, self.path(f"{table}/*/_SUCCESS"))
         return sorted(f"{table}/{marker.split('/')[-2]}" for marker in markers)
 
+    def current(self, table: str) -> str | None:
+        """The path of a table's last complete version, or of the table itself if it is kept without versions."""
+        candidates = [table] if self.is_complete(table) else self.versions(table)
+        return self.path(candidates[-1]) if candidates else None
+
     def add_version(self, table: str, rows: DataFrame) -> DataFrame:
         """Store the next version of a table. The last one stays whole, so ``rows`` may be computed from it."""
         last = max((int(version.rpartition("/")[2]) for version in self.versions(table)), default=0)
@@ -132,5 +148,7 @@ def years_of(rows: DataFrame) -> list[int | None]:
     return [row.year for row in rows.select("year").distinct().collect()]
 
 
-def _writer(rows: DataFrame, file_format: FileFormat) -> DataFrameWriter:
-    return rows.write.format(file_format.name).options(**file_format.write_options).mode("overwrite")
+def _writer(rows: DataFrame, file_format: FileFormat, by: Sequence[str], order_by: Sequence[str]) -> DataFrameWriter:
+    arranged = rows.orderBy(*by, *order_by) if order_by else rows
+    writer = arranged.write.format(file_format.name).options(**file_format.write_options)
+    return writer.mode("overwrite").partitionBy(*by)

@@ -5,18 +5,22 @@ Only values are read, as the characters stored: a date stays a day count. All fu
 
 import io
 import itertools
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotline.runtime import ship_with_tasks
+from lotline.sources import files
 
 SHEET_SCHEMA = "source_file string, row_no bigint, cells array<string>, problem string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,24 +29,43 @@ _ARROW_SCHEMA = pa.schema(
     {"source_file": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string()), "problem": pa.string()}
 )
 _ROWS_PER_BATCH = 1000
+# The last row that the file format allows.
+_LAST_ROW = 1 << 20
 _CELL_NAME = re.compile(r"([A-Z]{1,3})[0-9]+")
 # What a cut, encrypted, incomplete or garbled file raises.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """All files under a folder, with the columns of the ``workbooks`` table. Spark skips files of 0 bytes."""
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    found = reader.option("recursiveFileLookup", "true").load(str(folder))
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files under a folder, with the columns of the ``workbooks`` table. One of 0 bytes has only its name."""
+    return _as_workbooks(spark.read, folder).unionByName(empty_files(spark, folder), allowMissingColumns=True)
+
+
+def stream_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that arrive under a folder, but for the ``empty_files``."""
+    return _as_workbooks(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source_file`` of each file that a listing of the folder has and Spark's reader skips."""
+    listed = files.listing(spark, str(folder)).toDF("source_file")
+    return listed.join(_as_workbooks(spark.read, folder).select("source_file"), "source_file", "left_anti")
+
+
+def _as_workbooks(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    found = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(str(folder))
     return found.selectExpr("path AS source_file", "CAST(modificationTime AS timestamp_ntz) AS received_at", "content")
 
 
@@ -119,10 +142,16 @@ def _cell_value(cell: ElementTree.Element, shared_strings: list[str]) -> str | N
         if tag == "is":
             return _rich_text(child)
         if tag == "v" and child.text:
-            return shared_strings[int(child.text)] if cell.get("t") == "s" else child.text
+            return _shared_string(int(child.text), shared_strings) if cell.get("t") == "s" else child.text
     return None
 
 
+def _shared_string(index: int, shared_strings: list[str]) -> str:
+    if not 0 <= index < len(shared_strings):
+        raise IndexError(f"there is no shared string {index}")
+    return shared_strings[index]
+
+
 def _column_no(cell_name: str) -> int:
     if not (match := _CELL_NAME.fullmatch(cell_name)):
         raise ValueError(f"no cell is named {cell_name!r}")
@@ -145,6 +174,8 @@ def _sheet_rows(package: zipfile.ZipFile) -> Iterator[tuple[int, list[str | None
     row_no = 0
     for row in _elements(package, parts[sheet_ids[0]], "row"):
         row_no, column_no, values = int(row.get("r", row_no + 1)), 0, {}
+        if not 1 <= row_no <= _LAST_ROW:
+            raise ValueError(f"no sheet has a row {row_no}")
         for cell in row:
             column_no = _column_no(cell.attrib["r"]) if "r" in cell.attrib else column_no + 1
             if value := _cell_value(cell, shared_strings):

@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from lotline.functions.text import file_jurisdiction
 from lotline.operators import city, county, overrides
 from lotline.operators.frames import union_all
-from lotline.operators.intake import city_intake, county_intake
+from lotline.operators.intake import city_intake, county_intake, pack_further
 from lotline.operators.locating import LOCATION, LOCATION_SCHEMA, unlocated
+from lotline.operators.lookup import Lookup
 from lotline.plans.inputs import Inputs
 from lotline.runtime import checkpoint, in_parallel
-from lotline.sources.workbooks import first_sheets, read_workbook_folder
-from lotline.streaming.running import first_copies, open_stream_store, run_available, table_stream
+from lotline.sources.workbooks import empty_files, first_sheets, stream_workbook_folder
+from lotline.streaming.running import MAX_FILES_PER_BATCH, first_copies, open_stream_store, run_available, table_stream
 from lotline.streaming.sinks import KeyedTable, append_batch
 
 _FILE_LOG_SCHEMA = "source_file string, jurisdiction string, outcome string, n_rows bigint"
@@ -29,17 +30,17 @@ def stream_workbook_inbox(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, workbook_dir: str | None = None
 ) -> DataFrame:
     """Process each uploaded workbook once, append its permits to a table by year, and give the log of files."""
-    store = open_stream_store(spark, out_dir, "workbooks")
+    store = open_stream_store(spark, data_dir, out_dir, "workbooks")
     if workbook_dir:
-        uploads = read_workbook_folder(spark, workbook_dir, streaming=True)
+        uploads = stream_workbook_folder(spark, workbook_dir, MAX_FILES_PER_BATCH)
     else:
         uploads = table_stream(store, data_dir, "workbooks")
 
     def take_in(workbooks: DataFrame, batch_id: int) -> None:
         named = workbooks.withColumn("jurisdiction", file_jurisdiction("source_file"))
         sheets = checkpoint(first_sheets(named.filter("jurisdiction IS NOT NULL")))
-        intakes = in_parallel(spark, lambda: city_intake(sheets, further=city.DETAILS), lambda: county_intake(sheets))
-        permits = union_all(*(intake.permits for intake in intakes))
+        intakes = in_parallel(spark, lambda: city_intake(sheets), lambda: county_intake(sheets))
+        permits = union_all(*(pack_further(intake.permits, intake.further) for intake in intakes))
         permits = checkpoint(permits.withColumn("jurisdiction", file_jurisdiction("source_file")))
         files = union_all(named.select("source_file"), *(intake.files.table for intake in intakes), permits)
         log = files.groupBy("source_file", file_jurisdiction("source_file").alias("jurisdiction")).agg(
@@ -54,35 +55,50 @@ def stream_workbook_inbox(
         )
 
     run_available(store, "inbox", uploads, take_in)
+    if workbook_dir:
+        # Spark's stream passes over files of 0 bytes, so they come in batches of their own, numbered downwards.
+        log = store.read("files", StructType.fromDDL("source_file string, batch_id bigint"))
+        missed = checkpoint(empty_files(spark, workbook_dir).join(log, "source_file", "left_anti"))
+        if not missed.isEmpty():
+            take_in(missed.withColumn("content", F.lit(b"")), min(log.agg(F.min("batch_id")).first()[0] or 0, 0) - 1)
     return store.read("files", StructType.fromDDL(_FILE_LOG_SCHEMA))
 
 
 def stream_city_permits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the cleaned city permits current through amendments, repeats and late lines, and give that table."""
-    store = open_stream_store(spark, out_dir, "city_permits")
+    store = open_stream_store(spark, data_dir, out_dir, "city_permits")
     lines = table_stream(store, data_dir, "city_lines")
     needed = ("line_id", *city.PERMIT_ROW, "permit_issued_date", "address", "permit_type", "dwellings", "valuation")
-    kept = first_copies(city.residential_lines(lines).select(*needed))
-    rows = city.merge_lines(kept, city.PERMIT_ROW, ["valuation"], n_lines=F.count("*"))
-    permits = KeyedTable(store, "permits", city.PERMIT_ROW, rows.schema)
+    kept = city.residential_lines(lines).select(*needed)
+
+    def merge(distinct_lines: DataFrame) -> DataFrame:
+        return city.merge_lines(distinct_lines, city.PERMIT_ROW, ["valuation"], n_lines=F.count("*"))
+
+    known_lines = KeyedTable(store, "lines", (*city.PERMIT, "line_id"), kept.schema)
+    permits = KeyedTable(store, "permits", city.PERMIT_ROW, merge(kept).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        touched = Lookup.of_keys(known_lines.upsert(batch.distinct(), batch_id), *city.PERMIT)
+        permits.upsert(merge(known_lines.read(batch_id, among=touched)), batch_id)
 
     def quarantine(rejected: DataFrame, batch_id: int) -> None:
         append_batch(store, "rejected", rejected, batch_id)
 
     in_parallel(
         spark,
-        lambda: run_available(store, "permits", rows, permits.upsert),
+        lambda: run_available(store, "permits", kept, update),
         lambda: run_available(store, "rejected", first_copies(city.rejected_lines(lines)), quarantine),
     )
     return permits.read()
 
 
-def stream_locate_county(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_locate_county(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layer_dir: str | None = None
+) -> DataFrame:
     """Clean and locate county lines as they arrive, pass the misses to a work list, and give the located table."""
-    store = open_stream_store(spark, out_dir, "county_locations")
-    lines, gazetteer = in_parallel(
-        spark, lambda: table_stream(store, data_dir, "county_lines"), Inputs(spark, data_dir).gazetteer
-    )
+    store = open_stream_store(spark, data_dir, out_dir, "county_locations")
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
+    lines, gazetteer = in_parallel(spark, lambda: table_stream(store, data_dir, "county_lines"), inputs.gazetteer)
     permits = county.clean_permits(lines)
 
     def locate(batch: DataFrame, batch_id: int) -> None:
@@ -104,7 +120,7 @@ def stream_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Joining the raw streams would pair every line of a permit with every correction of it. Instead one aggregation
     keeps the winning line of each permit row and, under a null year, the winning correction of each permit number.
     """
-    store = open_stream_store(spark, out_dir, "corrections")
+    store = open_stream_store(spark, data_dir, out_dir, "corrections")
     city_lines, override_lines = in_parallel(
         spark,
         lambda: table_stream(store, data_dir, "city_lines"),

@@ -6,11 +6,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotline.runtime import PARTITIONS_SETTING, is_single_machine, ship_with_tasks, shuffle_partitions, tune
+from lotline.runtime import PARTITIONS_SETTING, is_single_machine, shuffle_partitions, tune
 from lotline.sources import files
 from lotline.sources.store import PARQUET, Store
 from lotline.sources.tables import SCHEMAS, read_table, table_path
@@ -23,9 +22,9 @@ _SPLIT_FILE_BYTES = 1 << 20
 _starting = threading.Lock()
 
 
-def open_stream_store(spark: SparkSession, out_dir: str | None, name: str) -> Store:
+def open_stream_store(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> Store:
     """The folder for one stream's tables, progress and state."""
-    tune(spark)
+    tune(spark, data_dir)
     return Store.open(spark, out_dir).within(f"streams/{name}")
 
 
@@ -53,15 +52,13 @@ def _cut_into_files(store: Store, inbox: str, table: DataFrame, n_files: int) ->
 def first_copies(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` of a stream once, however far apart its copies arrive.
 
-    Spark's stateful deduplication shuffles every copy to one task, so each task first thins out its own.
+    Spark's stateful deduplication would shuffle every copy to one task, whereas an aggregate reduces them first. All
+    rows of a batch have the same ``now()``, so a line is new if it was first and last seen at the same time.
     """
-    ship_with_tasks(__name__)
-    return lines.mapInArrow(_thin_out_copies, lines.schema).dropDuplicates(["line_id"])
-
-
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
+    stamped = lines.select("line_id", F.struct(*lines.columns).alias("line"), F.now().alias("seen_at"))
+    is_new = F.min("seen_at") == F.max("seen_at")
+    once = stamped.groupBy("line_id").agg(F.any_value("line").alias("line"), is_new.alias("is_new"))
+    return once.filter("is_new").select("line.*")
 
 
 def run_available(store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:

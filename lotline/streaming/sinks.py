@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lotline.operators.frames import union_all
 from lotline.operators.lookup import Lookup
+from lotline.sources import files
 from lotline.sources.store import Store
 
 
@@ -21,8 +22,9 @@ def append_batch(store: Store, table: str, rows: DataFrame, batch_id: int, by: S
 class KeyedTable:
     """A table whose current row for a key is the one from the latest batch.
 
-    Each batch writes only its changed rows, to a folder of its own. Now and then a batch also writes a snapshot, and
-    readers ignore all folders before it.
+    Each batch writes only its changed rows, to a folder of its own. A table of permits is divided into *parts*, by year
+    and by a hash of the permit number, and a batch reads only the parts of its own permits. Now and then a batch also
+    writes a snapshot of the parts that have changed since their last, and readers ignore what came before it.
     """
 
     store: Store
@@ -30,20 +32,19 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType
     batches_per_snapshot: int = 20
+    parts_per_year: int = 4
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's changed rows, at most one per key, and give them as stored."""
-        stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
-        changed = self.store.keep(f"{self.name}/{batch_id:010d}-changes", rows.select(*self.schema.names, stamp))
+        changes = self._write(rows, batch_id, "changes")
         if (batch_id + 1) % self.batches_per_snapshot == 0:
-            self.store.write(f"{self.name}/{batch_id:010d}-snapshot", self.read(batch_id).select("*", stamp))
-        return changed.drop("batch_id")
+            grown = [folder for folders in self._folders(batch_id).values() if len(folders) > 1 for folder in folders]
+            self._write(self._latest(self._load(grown)), batch_id, "snapshot")
+        return self.store.read(changes, self.schema)
 
     def read(self, as_of: int | None = None, among: Lookup | None = None) -> DataFrame:
         """The rows now or after some batch; ``among`` limits them to its values of some of the keys."""
-        latest = F.max_by(F.struct(*self._values), "batch_id").alias("row")
-        rows = self._versions(as_of, among).groupBy(*self.keys).agg(latest)
-        return rows.select(*self.keys, "row.*").select(*self.schema.names)
+        return self._latest(self._versions(as_of, among))
 
     def after_and_before(self, batch_id: int, among: Lookup) -> DataFrame:
         """Some keys' rows as a batch left them, with a ``sign`` of 1, and as it found them, with a sign of -1."""
@@ -63,16 +64,44 @@ class KeyedTable:
     def _values(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.keys]
 
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self._values), "batch_id").alias("row")
+        return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "row.*").select(*self.schema.names)
+
+    def _part(self, known: Sequence[str]) -> Column:
+        """The part of a row by those of its keys that are ``known``, as a pattern if these don't settle it."""
+        if not {"year", "permit_number"} <= set(self.keys):
+            return F.lit("all")
+        year = "coalesce(string(year), 'none')" if "year" in known else "'*'"
+        bucket = f"pmod(xxhash64(permit_number), {self.parts_per_year})" if "permit_number" in known else "'*'"
+        return F.expr(f"concat_ws('_', {year}, {bucket})")
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
+        version, stamp = f"{self.name}/{batch_id:010d}-{kind}", F.lit(batch_id).cast("bigint").alias("batch_id")
+        stamped = rows.select(*self.schema.names, stamp, self._part(self.keys).alias("part"))
+        self.store.write(version, stamped.hint("rebalance", "part"), by=["part"])
+        return version
+
     def _versions(self, as_of: int | None, among: Lookup | None) -> DataFrame:
-        stamped, folders = StructType([*self.schema, StructField("batch_id", LongType())]), self._folders(as_of)
-        versions = self.store.spark.read.schema(stamped).parquet(*folders) if folders else self.store.empty(stamped)
+        parts = ["*"]
+        if among is not None:
+            # The calendar allows few years, and so few parts.
+            parts = [part for (part,) in among.table.select(self._part(among.keys)).distinct().collect()]
+        versions = self._load([folder for folders in self._folders(as_of, parts).values() for folder in folders])
         return versions if among is None else among.join(versions, "left_semi")
 
-    def _folders(self, as_of: int | None) -> list[str]:
-        """The complete folders to read. The snapshot of ``as_of`` itself is left out, as a retry writes it anew."""
-        needed: list[str] = []
-        for version in self.store.versions(self.name):
-            batch_id, kind = version.rpartition("/")[2].split("-")
-            if as_of is None or int(batch_id) < as_of or (int(batch_id), kind) == (as_of, "changes"):
-                needed = [version] if kind == "snapshot" else [*needed, version]
-        return [self.store.path(version) for version in needed]
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        stamped = StructType([*self.schema, StructField("batch_id", LongType())])
+        return self.store.spark.read.schema(stamped).parquet(*folders) if folders else self.store.empty(stamped)
+
+    def _folders(self, as_of: int | None, parts: Sequence[str] = ("*",)) -> dict[str, list[str]]:
+        """Each part's complete folders. The snapshot of ``as_of`` itself is left out, as a retry writes it anew."""
+        complete, needed = set(self.store.versions(self.name)), {}
+        pattern = self.store.path(f"{self.name}/*/part={{{','.join(parts)}}}")
+        for folder in sorted(files.matching(self.store.spark, pattern)):
+            *_, version, part = folder.split("/")
+            batch_id, kind = version.split("-")
+            is_due = as_of is None or int(batch_id) < as_of or (int(batch_id), kind) == (as_of, "changes")
+            if is_due and f"{self.name}/{version}" in complete:
+                needed[part] = [folder] if kind == "snapshot" else [*needed.get(part, ()), folder]
+        return needed

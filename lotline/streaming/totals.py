@@ -26,7 +26,7 @@ _REGION_TOTALS_SCHEMA = "month_start date, name string, n_permits bigint, sum_dw
 
 def stream_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the yearly summary of city and county current, moving amended permits between size classes."""
-    store = open_stream_store(spark, out_dir, "summary")
+    store = open_stream_store(spark, data_dir, out_dir, "summary")
     city_lines, county_lines = in_parallel(
         spark,
         lambda: city.residential_lines(table_stream(store, data_dir, "city_lines")),
@@ -54,10 +54,11 @@ def stream_summary(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def stream_region_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, layer: str = "nhoods"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layer: str = "nhoods", layer_dir: str | None = None
 ) -> DataFrame:
     """Keep monthly dwelling totals per region current, correcting past months as late lines come in."""
-    inputs, store = Inputs(spark, data_dir), open_stream_store(spark, out_dir, f"region_totals/{layer}")
+    inputs = Inputs(spark, data_dir, layer_dir=layer_dir)
+    store = open_stream_store(spark, data_dir, out_dir, f"region_totals/{layer}")
     lines, gazetteer, parcels, regions = in_parallel(
         spark,
         lambda: table_stream(store, data_dir, "city_lines"),

@@ -3,17 +3,18 @@
 import json
 import math
 from collections import defaultdict
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from lotline.definitions import definition
 from lotline.functions.projection import STATE_PLANE
-from lotline.operators.density import multipoints
+from lotline.operators.density import Measurement
 from lotline.operators.quality import DataQualityError
-from lotline.plans import annual, density, locating, publishing
-from tests.builders import box, city_line, parcel, point, write_tables
+from lotline.plans import annual, density, locating, publishing, regions
+from lotline.sources import geojson
+from lotline.sources.store import Store
+from tests.builders import box, city_line, county_line, override_line, parcel, point, write_tables
 from tests.comparison import assert_same_rows, sql_session
 
 
@@ -126,17 +127,42 @@ def test_geojson_files_are_features_in_degrees(spark, street_dir, tmp_path):
     assert -117.1 < west < east < -116.9 and 43.9 < north < 44.1
 
 
-def test_points_that_outgrow_a_row_continue_in_the_overflow_table(spark, street_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(publishing, "multipoints", partial(multipoints, part_size=1))
-    density.permit_density(spark, street_dir, tmp_path)
-    tables = [spark.read.parquet(f"{tmp_path}/city/{name}") for name in ("density", "density_overflow")]
-    stored = [table.filter("permit_number = 'two lots'").select("geometry").collect() for table in tables]
-    assert stored == [[([(165, 99)],)], [([(275, 99)],)]]
+def test_a_permit_with_very_many_points_is_one_row_and_one_feature(spark, tmp_path):
+    permit = ("2016 AS year", "'A' AS permit_number")
+    located = spark.range(200_002).selectExpr(
+        *permit, "string(id) AS geocode", "'' AS address", "1 AS dwellings", "double(id DIV 2) AS x", "0D AS y"
+    )
+    stack = spark.range(1).selectExpr(*permit, "1L AS n_parcels", "'G' AS parcel_geocode", "43560D AS area")
+    table = publishing.DensityTable.prepare(Measurement.on_stacks(located, stack))
+    table.write(publishing.YearlyTables(Store.open(spark, tmp_path), None))
+    assert [path.name for path in tmp_path.iterdir()] == ["density"]
+    features = geojson.to_features(spark.read.parquet(f"{tmp_path}/density"))
+    assert features.selectExpr("size(geometry.coordinates)").collect() == [(100_001,)]
+
+
+def test_a_correction_never_changes_a_count(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        city_lines=[city_line("A", "4"), city_line("A", "2", geocode="G2"), city_line("gone", "9")],
+        override_lines=[override_line("A,\t3 OAK ST,\tG3"), override_line("gone,\t,\tREMOVE")],
+        parcels=[parcel(3, "G3", box(0, 0, 110, 198))],
+    )
+    report = annual.corrected_annual_report(spark, data_dir)
+    assert report.select("tot_permits", "md_units", "dup_permits", "sum_duac").collect() == [(1, 4, 0, 8)]
+
+
+def test_county_density_and_regions(spark, tmp_path):
+    lot, wordings = parcel(1, "G1", box(0, 0, 110, 198)), {"C1": "duplex", "C2": "New SFR", "C3": "multi family"}
+    lines = [county_line(text, permit_id=number) for number, text in wordings.items()] + [county_line("duplex")]
+    region = lot | {"layer": "nhoods", "name": "Mill"}
+    data_dir = write_tables(tmp_path, county_lines=lines, parcels=[lot], region_shapes=[region])
+    measured = density.county_permit_density(spark, data_dir).select("permit_number", "acres", "duac")
+    assert sorted(measured.collect()) == [("C1", 0.5, 4), ("C2", 0.5, 2), ("C3", 0.5, None)]
+    totals = regions.county_region_summary(spark, data_dir).drop("year", "layer")
+    assert sorted(totals.collect()) == [("Mill", "duplex", 1, 2), ("Mill", "single", 1, 1)]
 
 
-@pytest.mark.parametrize("part_size", [2, 1000])
-def test_geojson_holds_the_density_table_and_every_point(spark, town_dir, monkeypatch, part_size):
-    monkeypatch.setattr(publishing, "multipoints", partial(multipoints, part_size=part_size))
+def test_geojson_holds_the_density_table_and_every_point(spark, town_dir):
     session = sql_session(town_dir)
     expected = session.sql(f"""
         SELECT d.* EXCLUDE (n_parcels), x, y,

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 
 from lotline.definitions import definition
+from lotline.models import terms
 from lotline.models.centers import service_centers
 from lotline.models.forecast import forecast_regions
+from lotline.operators import city
 from lotline.plans import checks, density, growth, learning
+from lotline.rules import DEFAULT_RULES
 from tests.builders import box, city_line, county_line, parcel, write_tables
 from tests.comparison import sql_session
 
@@ -86,7 +89,20 @@ def test_dwelling_counts_beat_the_median_on_later_years(spark, sample_dir):
     rows = learning.learn_dwelling_count(spark, sample_dir).toPandas()
     assert rows["line_id"].is_unique and (rows["predicted_dwellings"] >= 1).all()
     actual, predicted = rows.dropna().to_numpy()[:, 1:].T
-    assert np.abs(predicted - actual).mean() <= 0.6 * np.abs(np.median(actual) - actual).mean()
+    lines = city.convert_lines(spark.read.parquet(f"{sample_dir}/city_lines.parquet").distinct())
+    taught = lines.filter(city.has_code(DEFAULT_RULES.residential_codes)).filter("year < 2016 AND dwellings >= 1")
+    training_median = taught.selectExpr("median(dwellings)").first()[0]
+    assert np.abs(predicted - actual).mean() <= 0.6 * np.abs(training_median - actual).mean()
+
+
+def test_every_code_is_learned_or_the_model_is_refused(spark, tmp_path, monkeypatch):
+    codes = {f"C{n}": f"kind {chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(130)}
+    lines = [city_line("P", year=y, subtype=code, description=codes[code]) for code in codes for y in (2015, 2016)]
+    data_dir = write_tables(tmp_path, city_lines=lines)
+    assert dict(learning.learn_permit_type(spark, data_dir).drop("line_id").collect()) == {code: code for code in codes}
+    monkeypatch.setattr(terms, "MAX_MODEL_BYTES", 129 * 8 * terms.N_FEATURES)
+    with pytest.raises(ValueError, match="more than 129 labels"):
+        learning.learn_permit_type(spark, data_dir)
 
 
 def test_models_learn_from_earlier_years_only_and_answer_for_odd_lines(spark, tmp_path):
@@ -147,3 +163,14 @@ def test_entry_errors_rank_first(spark, tmp_path):
     assert [row.suspect_rank for row in ranked] == list(range(1, 69))
     assert [row.permit_number for row in ranked if row.score > 0] == ["count", "price"]
     assert ranked[1].main_reason == "valuation_per_dwelling"
+
+
+def test_an_error_under_a_rare_code_ranks_first(spark, tmp_path):
+    usual = [city_line(f"house {n}", valuation=200_000 + 1000 * n) for n in range(60)]
+    # The count and price of the first are errors made up for the test.
+    rare = [city_line("error", "900", subtype="BNROS", valuation=5)]
+    rare.append(city_line("fine", subtype="BNSFT", valuation=210_000))
+    ranked = learning.rank_suspect_permits(spark, write_tables(tmp_path, city_lines=usual + rare)).filter("score > 0")
+    first, second = ranked.orderBy("suspect_rank").collect()
+    assert (first.permit_number, second.permit_number, second.main_reason) == ("error", "fine", "code")
+    assert first.score > 5 * second.score

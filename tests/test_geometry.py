@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.geometry import POINT, SHAPE, interior_point, shape_area, shape_fault
 from lotline.functions.projection import STATE_PLANE
-from lotline.operators.dissolve import dissolve, project_shapes
+from lotline.operators.dissolve import TILE, dissolve, project_shapes
 from lotline.operators.spatial_join import ShapeGrid, meeting_boxes
 from lotline.plans.density import dissolve_condo_projects
 from lotline.plans.layers import overlapping_parcels
@@ -154,3 +154,16 @@ def test_a_crowded_project_is_dissolved_in_tiles_and_steps(spark):
     projects, ground = dissolve(footprints.selectExpr("'Crowd' AS name", "geometry"), tile_feet=30.5)
     assert projects.first().acres * 43560 == pytest.approx(len(covered), rel=1e-12)
     assert project_shapes(ground).select(shape_area("geometry")).collect() == [(len(covered),)]
+
+
+def test_a_huge_footprint_changes_only_its_own_tiles_and_crowded_ones_are_split(spark):
+    lots = [[[box(100 * x, 100 * y, 100 * x + 50, 100 * y + 20)]] for x in range(30) for y in range(30)]
+    estate = shapes_frame(spark, lots).selectExpr("'Estate' AS name", "geometry")
+    stray = shapes_frame(spark, [[[box(0, -1000, 10**6, -10)]], *lots]).selectExpr("'Stray' AS name", "geometry")
+    _, alone = dissolve(estate)
+    projects, together = dissolve(estate.union(stray))
+    tiles = [ground.filter("name = 'Estate'").selectExpr(*TILE, "sort_array(ground)") for ground in (alone, together)]
+    assert sorted(tiles[0].collect()) == sorted(tiles[1].collect())
+    assert together.selectExpr("max(size(ground))").first()[0] <= 33
+    square_feet = dict(projects.selectExpr("name", "acres * 43560").collect())
+    assert square_feet == pytest.approx({"Estate": 900_000, "Stray": 900_000 + 990 * 10**6}, rel=1e-12)

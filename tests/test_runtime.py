@@ -1,11 +1,16 @@
 """The shape of the plans, the shared folder and the command line."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from lotline import runtime
 from lotline.__main__ import build_parser, main
 from lotline.jobs import JOBS
+from lotline.plans import annual
 from lotline.plans.inputs import Inputs
+from lotline.sources import files
+from lotline.sources.store import Store
 from tests.builders import city_line, write_tables
 
 
@@ -21,6 +26,14 @@ def test_years_and_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "description" not in plan and "partial_min" in plan
 
 
+def test_finished_years_are_skipped_at_the_scan(spark, sample_dir, tmp_path, capsys):
+    store = Store.open(spark, tmp_path)
+    store.replace_years("city/finished_years", spark.sql("SELECT 2013 AS year, 1 AS finished_in_run"))
+    plan = plan_of(annual.unfinished_permits(Inputs(spark, sample_dir), store), capsys)
+    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert "Or(LessThan(permit_issued_date,2013-01-01" in pushed
+
+
 @pytest.mark.parametrize("job", ["top_density_permits", "region_coverage", "address_parcel_join"])
 def test_spatial_joins_are_equi_joins_without_python(spark, town_dir, capsys, job):
     plan = plan_of(JOBS[job](spark, town_dir), capsys)
@@ -32,8 +45,23 @@ def test_top_rows_are_limited_before_the_shuffle(spark, town_dir, capsys):
 
 
 def test_outputs_default_to_the_shared_folder(spark, town_dir):
-    files = JOBS["rejected_report_lines"](spark, town_dir).inputFiles()
-    assert files and all(runtime.shared_folder(spark).removeprefix("file:") in file for file in files)
+    paths = JOBS["rejected_report_lines"](spark, town_dir).inputFiles()
+    assert paths and all(runtime.shared_folder(spark).removeprefix("file:") in path for path in paths)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
+        runtime.shared_folder(cluster)
+
+
+def test_shuffles_on_a_cluster_grow_with_the_input(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.unset(runtime.PARTITIONS_SETTING)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(files, "total_size", lambda *_: 1 << 40)
+    runtime.tune(session, "tables")
+    assert runtime.shuffle_partitions(session) == 4096
 
 
 def test_tuning_leaves_chosen_settings_alone(spark):

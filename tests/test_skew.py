@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lotline.operators import frames
 from lotline.operators.components import connected_components
-from lotline.operators.frames import collect_in_parts, number_rows
+from lotline.operators.frames import collect_distinct, number_rows
 from lotline.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from lotline.operators.proximity import weights_in_reach
 from tests import brute_force
@@ -60,25 +61,44 @@ def test_numbering_equals_a_window(piled_rows):
     assert numbered.filter("key = 7").select(F.spark_partition_id()).distinct().count() > 1
 
 
-def test_large_groups_are_collected_in_parts(spark):
+def test_a_group_is_collected_in_one_row_or_named_as_too_large(spark, monkeypatch):
     values = [("big", n % 7) for n in range(20)] + [("small", 2), ("small", 1)]
     rows = spark.createDataFrame(values, "key string, n int")
-    assert sorted(collect_in_parts(rows, ["key"], "n", part_size=3).collect()) == [
-        ("big", [0, 1, 2], 1),
-        ("big", [3, 4, 5], 4),
-        ("big", [6], 7),
-        ("small", [1, 2], 1),
-    ]
+    collected = collect_distinct(rows, ["key"], "n", "numbers")
+    assert sorted(collected.collect()) == [("big", list(range(7))), ("small", [1, 2])]
+    monkeypatch.setattr(frames, "MAX_ROW_BYTES", 50)
+    with pytest.raises(ValueError, match="numbers of .*big"):
+        collect_distinct(rows, ["key"], "n", "numbers")
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_hub_and_a_random_graph(spark, finishing_edges):
+@pytest.fixture
+def size_estimates(monkeypatch) -> list[int]:
+    """Spark's estimate, in decimal digits, of each lookup table that is joined during a test."""
+    digits, join = [], Lookup.join
+
+    def noting_the_estimate(lookup, *arguments, **options):
+        digits.append(len(str(lookup.table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return join(lookup, *arguments, **options)
+
+    monkeypatch.setattr(Lookup, "join", noting_the_estimate)
+    return digits
+
+
+def test_a_long_chain_contracts_without_broadcasts_or_growing_estimates(spark, no_broadcast, size_estimates):
+    chain = spark.range(100_000).selectExpr("md5(string(id)) AS a", "md5(string(id + 1)) AS b")
+    assert connected_components(chain).groupBy("component").count().select("count").collect() == [(100_001,)]
+    assert len(size_estimates) > 6 and max(size_estimates) < 10
+
+
+@pytest.mark.parametrize("batch_edges", [40, 10_000])
+def test_components_of_a_chain_a_hub_and_a_random_graph(spark, configure, batch_edges):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_edges)
     draw = random.Random(4)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1300)] + [(5000, 5000), (1, 0)]
     edges += [(draw.randrange(2000, 2400), draw.randrange(2000, 2400)) for _ in range(220)]
     found = defaultdict(list)
     frame = spark.createDataFrame([*edges, (None, 6000)], "a bigint, b bigint")
-    for node, component in connected_components(frame, finishing_edges).collect():
+    for node, component in connected_components(frame).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, brute_force.components(edges)))
     assert all(component in nodes for component, nodes in found.items())
@@ -94,3 +114,10 @@ def test_radius_sums_in_a_crowd_are_exact_without_pairing_it(spark):
     found = {(x, y): total for x, y, total in parts.groupBy("x", "y").sum("weight").collect()}
     assert found == {spot: sum(w for other, w in weights.items() if math.dist(spot, other) <= 150) for spot in weights}
     assert parts.count() < len(crowd) ** 2 / 20
+
+
+def test_radius_sums_refine_without_growing_estimates(spark, no_broadcast, size_estimates):
+    targets = spark.range(8).selectExpr("133.3 + (id - 3.5) / 4D AS x", "0D AS y", "1L AS weight")
+    parts = weights_in_reach(spark.sql("SELECT -16.7D AS x, 0D AS y"), targets, 150.0, few=1)
+    assert parts.groupBy().sum("weight").first()[0] == 4
+    assert len(size_estimates) > 12 and max(size_estimates) < 20

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from lotline.definitions import definition
 from lotline.jobs import JOBS
+from lotline.operators.lookup import Lookup
 from lotline.sources.store import Store
 from lotline.streaming import permits, running, totals
 from lotline.streaming.sinks import KeyedTable
@@ -92,4 +93,27 @@ def test_keyed_table_through_snapshots_and_repeated_batches(spark, tmp_path):
         table.upsert(spark.createDataFrame(batches[batch_id], schema), batch_id)
     assert sorted(table.read().collect(), key=str) == [("a", None), ("b", 1), (None, 3)]
     assert dict(table.read(as_of=0).collect()) == dict(batches[0])
-    assert {path.split("/")[-2][-10:] for path in table.read().inputFiles()} == {"1-snapshot", "02-changes"}
+    assert {path.split("/")[-3][-10:] for path in table.read().inputFiles()} == {"1-snapshot", "02-changes"}
+
+
+def test_a_batch_of_one_permit_reads_and_compacts_only_its_own_part(spark, tmp_path):
+    rows = spark.range(60).selectExpr("int(2015 + id % 2) AS year", "string(id) AS permit_number", "1 AS dwellings")
+    table = KeyedTable(Store.open(spark, tmp_path), "table", rows.columns[:2], rows.schema, batches_per_snapshot=2)
+    table.upsert(rows, 0)
+    amended = table.upsert(spark.createDataFrame([(2016, "7", 2)], rows.schema), 1)
+    versions = table.after_and_before(1, among=Lookup.of_keys(amended, *table.keys))
+    assert sorted(versions.select("sign", "dwellings").collect()) == [(-1, 1), (1, 2)]
+    (own_part,) = {path.split("/")[-2] for path in versions.inputFiles()}
+    assert [path.name for path in tmp_path.glob("table/*-snapshot/part=*")] == [own_part]
+    assert len(list(tmp_path.glob("table/*0-changes/part=*"))) == 8
+    assert table.read().groupBy().sum("dwellings").first()[0] == 61
+
+
+def test_lines_that_are_delivered_again_count_once(spark, tmp_path):
+    lines = [city_line("A"), city_line("A", "two")]
+    data_dir = write_tables(tmp_path / "in")
+    for delivery in (lines * 2, [*lines, city_line("A", valuation=5)]):
+        add_rows(data_dir, "city_lines", delivery)
+        stored = permits.stream_city_permits(spark, data_dir, tmp_path)
+    assert stored.select("valuation", "n_lines").collect() == [(5, 2)]
+    assert spark.read.parquet(f"{tmp_path}/streams/city_permits/rejected").count() == 1

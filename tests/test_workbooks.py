@@ -1,17 +1,16 @@
 """Reading, judging and cleaning workbooks. The broken files are made up for the tests."""
 
 import csv
-import json
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lotline.definitions import definition
+from lotline.definitions import definition, with_dependencies
 from lotline.operators import county
 from lotline.operators.sheets import CITY_COLUMNS
-from lotline.plans import workbooks
+from lotline.plans import regions, workbooks
 from lotline.streaming.permits import stream_workbook_inbox
 from tests import brute_force
 from tests.builders import TABLES, box, parcel, upload, workbook, workbook_of, write_tables
@@ -82,15 +81,44 @@ def test_each_file_stands_or_falls_alone(spark, tmp_path):
     }
 
 
-def test_each_report_gets_a_csv_with_its_further_columns(spark, tmp_path):
-    header = [*CITY_HEADER, "Ward", None, "Fee ($)", "Year", "Order"]
-    report = city_report([*line("A"), None, "unnamed", "5", "MMXVI"], [*line("A", dwellings="2"), "3"], header=header)
-    data_dir = write_tables(tmp_path / "in", workbooks=[upload("city_2016.rev2.xlsx", report)])
-    workbooks.city_workbooks_to_csv(spark, data_dir, tmp_path)
-    (file,) = (tmp_path / "city_workbooks/processed/year=2016/report=city_2016.rev2_processed").glob("*.csv")
-    (row,) = csv.DictReader(file.read_text().splitlines())
-    assert (row["geocode"], row["dwellings"], row["ward"], row["order"]) == ("01", "1", "3", "")
-    assert json.loads(row["other_columns"]) == {"fee_($)": "5", "year": "MMXVI"}
+def test_each_report_gets_a_csv_with_all_its_further_columns(spark, tmp_path):
+    notes = [f"note_{n}" for n in range(70)]
+    header = [*CITY_HEADER, "Ward", None, "Fee ($)", "Year", "Order", "Sq. `Ft`", *notes]
+    first = [*line("A"), None, "unnamed", "5", "MMXVI"]
+    second = [*line("A", dwellings="2"), "3", None, "6", None, None, "900", *notes]
+    files = [upload(f"{folder}/city_2016.rev2.xlsx", city_report(first, second, header=header)) for folder in "ab"]
+    data_dir = write_tables(tmp_path / "in", workbooks=files)
+    assert workbooks.process_city_workbooks(spark, data_dir, tmp_path).count() == 2
+    one, other = (tmp_path / "city_workbooks/processed/year=2016").glob("report=city_2016.rev2_processed_*/*.csv")
+    (row,) = csv.DictReader(one.read_text().splitlines())
+    expected = {"geocode": "01", "dwellings": "1", "ward": "3", "order": "", "fee_($)": "5", "sq._`ft`": "900"}
+    assert row.items() >= (expected | {"year in report": "MMXVI"} | {note: note for note in notes}).items()
+    assert one.parent != other.parent
+
+
+@pytest.mark.parametrize("source", ["table", "folder", "stream"])
+def test_no_damaged_file_stops_a_job_or_goes_unlisted(spark, tmp_path, source):
+    files = {
+        "city_empty +%20é.xlsx": b"",
+        "city_far_row.xlsx": workbook_of('<row r="99999999999999999999"><c><v>1</v></c></row>'),
+        "city_no_string.xlsx": workbook_of('<row><c t="s"><v>-1</v></c></row>', "<si><t>last</t></si>"),
+        "city_sound +%20é.xlsx": city_report(line("A")),
+    }
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, content in files.items():
+        (inbox / name).write_bytes(content)
+    data_dir = write_tables(tmp_path / "in", workbooks=[upload(*file) for file in files.items()])
+    if source == "stream":
+        assert [stream_workbook_inbox(spark, data_dir, tmp_path, inbox).count() for _ in range(2)] == [4, 4]
+        listed = spark.read.parquet(f"{tmp_path}/streams/workbooks/files").filter("outcome = 'unreadable'")
+    else:
+        workbooks.ingest_workbooks(spark, data_dir, tmp_path, inbox if source == "folder" else None)
+        listed = spark.read.parquet(f"{tmp_path}/workbooks/unreadable")
+    assert sorted(listed.selectExpr("substring_index(source_file, '/', -1)", "reason").collect()) == [
+        ("city_empty +%20é.xlsx", "empty file"),
+        ("city_far_row.xlsx", "damaged file: no sheet has a row 99999999999999999999"),
+        ("city_no_string.xlsx", "damaged file: there is no shared string -1"),
+    ]
 
 
 def test_a_run_on_a_folder_replaces_only_its_own_reports(spark, tmp_path):
@@ -179,3 +207,40 @@ def test_sample_permits_and_log(spark, sample_dir, sample):
 def test_sample_summaries(spark, sample_dir, sample):
     expected = sample.of_loaded_files("city", "city_annual_report").drop_columns("jurisdiction")
     assert_same_rows(workbooks.process_city_workbooks(spark, sample_dir).toArrow(), expected)
+
+
+def test_sample_county_summary(spark, sample_dir, sample):
+    loaded = [name for name, outcome in sample.outcomes.items() if outcome == "loaded" and "/county_" in name]
+    session = sql_session(sample_dir)
+    pooled = [each for name in loaded for each in sample.lines[name]]
+    session.register("county_lines", pa.Table.from_pylist(pooled, pa.schema(TABLES["county_lines"])))
+    session.register("cleaned", sample.of_loaded_files("county", "clean_county_permits"))
+    expected = session.sql(f"""
+        FROM ({definition("county_annual_report")}) JOIN (
+            SELECT year, count(DISTINCT source_file) AS n_files FROM cleaned WHERE permit_number IS NOT NULL GROUP BY 1
+        ) USING (year)""")
+    assert_same_rows(workbooks.process_county_workbooks(spark, sample_dir).toArrow(), expected.to_arrow_table())
+
+
+def test_sample_region_reports(spark, sample_dir, sample):
+    session = sql_session(sample_dir)
+    session.register("cleaned", sample.of_loaded_files("city", "clean_city_permits"))
+    pooled = session.sql(f"""
+        SELECT *, row_number() OVER () AS line_id, permit_type AS subtype, dwellings::VARCHAR AS number_of_dwellings
+        FROM (FROM cleaned JOIN workbooks USING (source_file) UNION ALL BY NAME ({definition("clean_city_permits")}))
+        QUALIFY rank() OVER (PARTITION BY year, permit_number ORDER BY received_at DESC, source_file DESC) = 1""")
+    session.register("pooled", pooled := pooled.to_arrow_table())
+    session.register("city_lines", pooled.select(list(TABLES["city_lines"])))
+    expected = """-- uses: measured_permits, permit_touches, load_overrides
+        SELECT year, layer, name, ['single', 'duplex', 'multi'][least(dwellings, 3)] AS size_class,
+            count(*) AS n_permits, sum(dwellings)::BIGINT AS sum_dwellings,
+            count(source_file) AS uploaded_permits, count(line_id) AS corrected_permits
+        FROM measured_permits
+        JOIN (SELECT DISTINCT run, year, permit_number, layer, name FROM permit_touches JOIN region_shapes USING (fid)
+              WHERE table_name = 'region_shapes') USING (run, year, permit_number)
+        JOIN (SELECT DISTINCT year, permit_number, source_file FROM pooled) USING (year, permit_number)
+        LEFT JOIN (SELECT permit_number, line_id FROM load_overrides WHERE line_status = 'active') USING (permit_number)
+        WHERE run = 'corrected' AND n_parcels > 0 AND dwellings >= 1
+        GROUP BY ALL"""
+    expected = session.sql(with_dependencies(expected)).to_arrow_table()
+    assert_same_rows(regions.publish_region_reports(spark, sample_dir).toArrow(), expected)
