@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.functions.sql import quoted
 from lotline.llm import languages
 from lotline.llm.line_dedup import drop_repeated_lines
 from lotline.llm.near_duplicates import drop_near_duplicates
@@ -39,17 +40,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def _bundled(docs: DataFrame) -> DataFrame:
     """The id and text, with the other columns put where those that an operator adds cannot replace them."""
-    others = (F.col(_quoted(name)) for name in docs.columns if name != "text")
+    others = (quoted(name) for name in docs.columns if name != "text")
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
 def _unbundled(bundled: DataFrame, like: DataFrame) -> DataFrame:
-    return bundled.select(*(name if name == "text" else f"others.{_quoted(name)}" for name in like.columns))
+    return bundled.select(*(name if name == "text" else f"others.{quoted(name)}" for name in like.columns))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"

@@ -9,5 +9,5 @@ from lotline.sources.tables import spread_single_file, table_path
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``pages`` or ``embeddings``."""
     path = table_path(data_dir, name)
-    tune(spark)
+    tune(spark, path)
     return spread_single_file(spark.read.parquet(path), path)

@@ -32,7 +32,7 @@ _MASKS = [ord(mask) for mask in "*@$!"]
 
 # The contexts of a word, as patterns for the text of the window before it and after it. The first that fits applies.
 _CONTEXTS = {
-    "quoted": (r"""(?:(?<!\w)"(?! )|[“„«])[^"”»\n]*\Z|(?<!\w)['‘]\Z""", r"""\A[^\n]*?(?:\S"|[”“»])|\A['’]"""),
+    "quoted": (r"""(?:(?<!\w)"(?! )|[“„«])[^"”»\n]*\Z|(?<!\w)['‘]\Z""", r"""\A.*?(?:(?<! )"|[”“»])|\A['’]"""),
     "mentioned": (r"(?i)\b(?:the|das|le|la) (?:word|term|slur|insult|wort|mot|palabra)\W+\Z", ""),
     "reported": (r"(?i)\b(?:said|wrote|called|quoted|sagte|nannte|dijo|llamó|traité)\b[^.!?\n]*\Z", ""),
     "aimed": (r"(?i)\b(?:you|your|bist|vous|eres)\b[^.!?\n]*\Z", ""),
@@ -81,7 +81,7 @@ def learn(labelled: DataFrame, max_terms: int = 20_000, max_harmless: int = 200_
     usage, seen = materialize_observed(
         _word_usage(labelled),
         base_rate=F.expr("try_divide(sum(n_toxic), sum(n_toxic + n_clean))"),
-        n_tested=F.expr("count_if(n_settings > 1)"),
+        n_tested=F.expr("count_if(n_settings + n_clean > 2)"),
     )
     if not 0 < (base_rate := seen["base_rate"] or 0) < 1:
         return Lexicon({})
@@ -122,7 +122,7 @@ def _significant_terms(usage: DataFrame, base_rate: float, n_tested: int, max_te
     toxic, clean = F.col("n_settings"), F.col("n_clean")
     rate = toxic / (toxic + clean)
     evidence = toxic * F.ln(rate / base_rate) + F.coalesce(clean * F.ln((1 - rate) / (1 - base_rate)), F.lit(0))
-    terms = usage.filter((toxic > 1) & (rate > max(base_rate, 0.5)) & (evidence > math.log(n_tested + 1)))
+    terms = usage.filter((toxic > 2) & (rate > max(base_rate, 0.5)) & (evidence > math.log(n_tested + 1)))
     strongest = terms.orderBy(evidence.desc(), "word").limit(max_terms)
     return dict(strongest.select("word", (toxic + base_rate) / (toxic + clean + 1)).collect())
 
