@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 SLICE_SIZE = 2 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``SLICE_SIZE`` bytes of text, or items of lists, in one column."""
+def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about ``size`` bytes of text, or items of lists, in one column."""
     for batch in batches:
         values = batch[column]
         sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-        for start, end in runs(np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE_SIZE):
+        for start, end in runs(np.cumsum(sizes.fill_null(0).to_numpy()) // size):
             yield batch.slice(start, end - start)
 
 

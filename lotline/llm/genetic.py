@@ -22,6 +22,7 @@ class Island:
         self._lengths, self._capacity, self._size, self._random = lengths, capacity, size, random
         self.population: list[np.ndarray] = []
         self._ranks: list[tuple[int, int]] = []
+        self._fewest_bins, self._weights = least_bins(lengths, capacity), lengths.astype(np.float64)
 
     def seed(self) -> None:
         """Start with best-fit decreasing, and with the same for lengths that are blurred more and more."""
@@ -42,12 +43,11 @@ class Island:
 
     @property
     def is_optimal(self) -> bool:
-        return self._ranks[0][0] <= least_bins(self._lengths, self._capacity)
+        return self._ranks[0][0] <= self._fewest_bins
 
     def evolve(self, n_children: int) -> None:
-        fewest = least_bins(self._lengths, self._capacity)
         for _ in range(n_children):
-            if self._ranks[0][0] <= fewest:
+            if self.is_optimal:
                 return
             winners = self._random.integers(len(self.population), size=(2, 2)).min(axis=1)
             child = self.cross(*(self.population[winner] for winner in sorted(winners)))
@@ -56,9 +56,9 @@ class Island:
     def cross(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject some of the donor's fullest bins, and break up the host's bins that hold the same items again."""
         loads = self._loads(donor)
-        fullest = np.argsort(loads + self._random.random(len(loads)))[-self._random.integers(1, _INJECTED_BINS + 1) :]
-        injected = np.isin(donor, fullest)
-        child = np.where(np.isin(host, host[injected]), _UNPLACED, host)
+        fullest = _highest(loads + self._random.random(len(loads)), self._random.integers(1, _INJECTED_BINS + 1))
+        injected = _lies_in(donor, fullest)
+        child = np.where(_lies_in(host, host[injected]), _UNPLACED, host)
         child[injected] = host.max() + 1 + donor[injected]
         return child
 
@@ -66,8 +66,8 @@ class Island:
         """Dissolve a few bins, the emptier the likelier."""
         loads = self._loads(packing)
         gaps = np.where(loads > 0, self._capacity - loads, 0)
-        doomed = np.argsort(gaps * self._random.exponential(size=len(gaps)))[-_DISSOLVED_BINS:]
-        return np.where(np.isin(packing, doomed), _UNPLACED, packing)
+        doomed = _highest(gaps * self._random.exponential(size=len(gaps)), _DISSOLVED_BINS)
+        return np.where(_lies_in(packing, doomed), _UNPLACED, packing)
 
     def _replace_displaced(self, packing: np.ndarray) -> np.ndarray:
         """Let each displaced item swap with a shorter one where that fills a bin best, and best-fit what is left."""
@@ -101,7 +101,18 @@ class Island:
         return packing
 
     def _loads(self, packing: np.ndarray) -> np.ndarray:
-        return np.bincount(packing + 1, self._lengths)[1:].astype(np.int64)
+        return np.bincount(packing + 1, self._weights)[1:].astype(np.int64)
+
+
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    return np.argpartition(scores, -min(count, len(scores)))[-count:]
+
+
+def _lies_in(packing: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Whether each item is in one of some bins. The table's last entry serves the unplaced ones."""
+    is_chosen = np.zeros(packing.max() + 2, bool)
+    is_chosen[bins] = True
+    return is_chosen[packing]
 
 
 def least_bins(lengths: np.ndarray, capacity: int) -> int:

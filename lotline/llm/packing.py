@@ -82,14 +82,14 @@ def _evolve(rows: DataFrame, n_shards: int, capacity: int, evolution: Evolution)
 
 def _epoch_function(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Table], pa.Table]:
     def run_epoch(arrivals: pa.Table) -> pa.Table:
-        shard, island_no, lengths = (arrivals[name][0].as_py() for name in ("shard", "island", "lengths"))
+        shard, island_no = arrivals["shard"][0].as_py(), arrivals["island"][0].as_py()
         random = np.random.default_rng([evolution.seed, shard, island_no, epoch])
-        island = Island(np.array(lengths), capacity, evolution.population, random)
+        island = Island(np.array(arrivals["lengths"][0].values, np.int64), capacity, evolution.population, random)
         if epoch == 0:
             island.seed()
         else:
-            for packing in sorted(arrivals["packing"].to_pylist()):
-                island.admit(np.array(packing))
+            for packing in sorted(arrivals["packing"].to_numpy(), key=np.ndarray.tobytes):
+                island.admit(packing.astype(np.int64))
         island.evolve(evolution.children_per_epoch)
 
         packings = [*island.population, island.population[0]]

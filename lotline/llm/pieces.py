@@ -1,21 +1,16 @@
 """Turning documents into pieces of token ids that each fit in a training sequence."""
 
-import os
 from collections.abc import Iterator
-from itertools import batched
-from pathlib import Path
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lotline.llm.arrays import SPACE, binary_values, flat_bytes, offsets_of, spread
-from lotline.llm.batches import slices
-from lotline.llm.word_cache import WordCache
-
-# A text whose ids show whether a tokenizer lets words be encoded one by one.
-_PROBE = "It's  two words,\nor three. Été 12.5, x.y... end "
+from lotline.llm.arrays import binary_values, offsets_of, spread
+from lotline.llm.batches import SLICE_SIZE, slices
+from lotline.llm.word_encoder import TextEncoder, WordEncoder
 
 
 def cut_into_pieces(
@@ -27,20 +22,13 @@ def cut_into_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece of just the end id. Every row is a
     document, whatever its id.
 
-    ``by_word`` encodes each distinct word only once per task, which is several times faster. It is for tokenizers that
-    drop white space and end a word at a full stop or comma, and raises ``ValueError`` for others.
+    ``by_word`` gives the same ids several times faster, for the tokenizers that a ``WordEncoder`` accepts.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word:
-        tokenizer, probe = Tokenizer.from_str(definition), pa.array([_PROBE])
-        if _Encoder(tokenizer).by_word(probe) != _Encoder(tokenizer).whole(probe):
-            raise ValueError(f"{tokenizer_path} cannot encode a text word by word.")
+    encoder = _load_encoder(tokenizer_path, by_word)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for part in slices(batches, "text"):
-            encoder = encoder or _Encoder(Tokenizer.from_str(definition))
-            lists = (encoder.by_word if by_word else encoder.whole)(part["text"].fill_null(""))
+        for part in slices(batches, "text", 2 * SLICE_SIZE):
+            lists = encoder.encode(part["text"].fill_null(""))
             n_ids = lists.value_lengths().to_numpy()
             ids = np.insert(lists.flatten().to_numpy(), np.cumsum(n_ids), end_id).astype("<u4")
             row, piece = spread(n_ids // max_length + 1)
@@ -59,21 +47,6 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-class _Encoder:
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._words = tokenizer, WordCache(self.whole)
-
-    def whole(self, texts: pa.Array) -> pa.ListArray:
-        some_at_a_time = map(list, batched(texts.to_pylist(), 256))
-        encodings = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in some_at_a_time)
-        return pa.array([encoding.ids for some in encodings for encoding in some], pa.list_(pa.int32()))
-
-    def by_word(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = flat_bytes(texts)
-        follows_letter = np.roll((data | 0x20) - np.uint8(ord("a")) < 26, 1)
-        closes_word = follows_letter & ((data == ord(".")) | (data == ord(",")))
-        return self._words.encode(data, offsets, (data == SPACE) | (data == ord("\n")) | closes_word)
+@cache
+def _load_encoder(tokenizer_path: str, by_word: bool) -> TextEncoder | WordEncoder:
+    return (WordEncoder if by_word else TextEncoder)(Tokenizer.from_file(str(tokenizer_path)))

@@ -48,19 +48,18 @@ class Automaton:
 
 
 class PrefixTable:
-    """An encoder for tokens whose merges go by ``ranks``: the lowest first, and of equal ones the leftmost.
+    """An encoder that merges pairs of tokens by their ``ranks``: the lowest first, and of equal ones the leftmost.
 
     A character that is no token becomes ``unknown_id``.
     """
 
-    def __init__(self, ids: Mapping[str, int], ranks: Mapping[str, int], unknown_id: int):
+    def __init__(self, ids: Mapping[str, int], ranks: Mapping[tuple[str, str], int], unknown_id: int):
         n_ids = max(unknown_id, *ids.values()) + 1
         self._unknown_id = unknown_id
         self._lengths = np.ones(n_ids, np.int64)
         self._lengths[list(ids.values())] = list(map(len, ids))
         self._joinable = pd.Index(list({_pair(ord(a), ord(b)) for token in ids for a, b in pairwise(token)}))
-        splits = ((token[:cut], token[cut:]) for token in ids for cut in range(1, len(token)))
-        merges = {_pair(ids[a], ids[b]): ranks[a + b] for a, b in splits if a in ids and b in ids}
+        merges = {_pair(ids[left], ids[right]): rank for (left, right), rank in ranks.items()}
         self._merges, self._merge_ranks = pd.Index(list(merges)), np.array([*merges.values(), _NEVER])
 
         # Each token's history: at every stage of its making, its outermost parts and the rank of the next merge.
@@ -140,11 +139,11 @@ class PrefixTable:
             last[start:end] = table
 
 
-def _merge_history(token: str, ranks: Mapping[str, int]) -> list[tuple[str, str, int]]:
+def _merge_history(token: str, ranks: Mapping[tuple[str, str], int]) -> list[tuple[str, str, int]]:
     """Merge a token's characters as far as they go, noting the first part, the last part and the next merge's rank."""
     parts, history = list(token), []
     while True:
-        options = [ranks.get(left + right, _NEVER) for left, right in pairwise(parts)]
+        options = [ranks.get(pair, _NEVER) for pair in pairwise(parts)]
         rank = min(options, default=_NEVER)
         history.append((parts[0], parts[-1], rank))
         if rank == _NEVER:

@@ -83,7 +83,9 @@ class PieceCodec:
                 surfaces.append(piece.encode())
                 ids[piece] = piece_id
         ranks = np.unique([-model.get_score(piece_id) for piece_id in ids.values()], return_inverse=True)[1]
-        self._table = PrefixTable(ids, dict(zip(ids, ranks.tolist(), strict=True)), self._unknown_id)
+        ranked = zip(ids, ranks.tolist(), strict=True)
+        splits = ((piece[:cut], piece[cut:], rank) for piece, rank in ranked for cut in range(1, len(piece)))
+        self._table = PrefixTable(ids, {(a, b): rank for a, b, rank in splits if a in ids and b in ids}, model.unk_id())
         self._surfaces = pa.array(surfaces, pa.binary())
         self._words = WordCache(self._encode_words)
 
