@@ -14,13 +14,15 @@ import pyarrow as pa
 from lotline.llm.arrays import code_points, offsets_of, spread
 
 MAX_EDITS = 2
+# A term that ends in this mark is a stem: it matches every word that starts with just its letters.
+STEM_MARK = "-"
 _BAND = 2 * MAX_EDITS + 1
 _TOO_FAR = MAX_EDITS + 1
 
 
 def edits_allowed(term: str) -> int:
     """Short terms have too many harmless neighbours to allow much."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else MAX_EDITS
+    return 0 if len(term) < 5 or term.endswith(STEM_MARK) else 1 if len(term) < 9 else MAX_EDITS
 
 
 class TermTrie:
@@ -33,11 +35,13 @@ class TermTrie:
         self._first_child = 1 + offsets_of(np.bincount(parents, minlength=len(nodes)))
         self._characters = np.array([ord(prefix[-1]) if prefix else 0 for prefix in nodes], np.uint32)
         self._terms, self._edits_below = np.full(len(nodes), -1), np.zeros(len(nodes), np.int64)
-        self._edits_here = np.full(len(nodes), -1)
+        self._edits_here, self._stems = np.full((2, len(nodes)), -1)
         for term_no, term in enumerate(terms):
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
             self._terms[path[-1]], self._edits_here[path[-1]] = term_no, edits_allowed(term)
             self._edits_below[path] = np.maximum(self._edits_below[path], edits_allowed(term))
+            if term.endswith(STEM_MARK):
+                self._stems[path[-2]] = term_no
         self._bands, self._transitions = _universal_automaton()
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +68,8 @@ class TermTrie:
             edits = self._bands[state, whole_word.clip(0, _BAND - 1)]
             accepted = (edits <= self._edits_here[node]) & (whole_word >= 0) & (whole_word < _BAND)
             np.minimum.at(best, word[accepted], edits[accepted] * n_nodes + self._terms[node[accepted]])
+            has_stem = (self._stems[node] >= 0) & (self._bands[state, MAX_EDITS] == 0)
+            np.minimum.at(best, word[has_stem], self._stems[node[has_stem]])
 
             alive = least_edits[state] <= self._edits_below[node]
             parent, child_no = spread((self._first_child[node + 1] - self._first_child[node]) * alive)

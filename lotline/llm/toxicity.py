@@ -1,26 +1,27 @@
 """Toxicity scores from a lexicon that is learned from labelled documents.
 
-A word counts if it is a term of the lexicon or a misspelling of one. Its weight is then scaled by the window of words
-around it, which shows whether it is quoted, talked about, or aimed at the reader. A document's score joins its two
-strongest matches, so that weak ones do not add up in a long text.
+A word counts if it is a term of the lexicon, a misspelling of one, or starts with one of its stems. Its weight is then
+scaled by the window of words around it, which shows whether it is quoted, talked about, or aimed at the reader. A
+document's score joins its two strongest matches, so that weak ones do not add up in a long text, and labels then teach
+how far the total weight and the text's length should move it.
 """
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lotline.llm.arrays import SPACE, code_points, folding_table, mix, padded, stretches, text_of
 from lotline.llm.batches import add_columns, slices
-from lotline.llm.levenshtein import TermTrie
+from lotline.llm.levenshtein import STEM_MARK, TermTrie
 from lotline.llm.shingles import hash_values
 from lotline.runtime import materialize, materialize_observed
 
@@ -43,19 +44,22 @@ DEFAULT_CONTEXT_FACTORS = {"quoted": 0.2, "mentioned": 0.15, "reported": 0.4, "a
 _MISSPELLING_FACTOR = 0.45
 # A default counts as much as this many labelled examples.
 _DEFAULT_STRENGTH = 8
+_STEM_LENGTHS = range(4, 9)
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Terms with the chance that a text using one is toxic, and the same for their misspellings by number of edits.
 
-    ``harmless`` lists words near a term that are words in their own right.
+    ``harmless`` lists words near a term that are words in their own right. ``calibration`` shifts a score's log odds:
+    by a constant, and in proportion to the logarithms of the matches' total weight and of the text's length.
     """
 
     weights: Mapping[str, float]
     misspelling_weights: Mapping[tuple[str, int], float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset()
     context_factors: Mapping[str, float] = field(default_factory=DEFAULT_CONTEXT_FACTORS.copy)
+    calibration: Sequence[float] = (0.0, 0.0, 0.0)
 
     def weight(self, term: str, edits: int) -> float:
         return self.misspelling_weights.get((term, edits), self.weights[term] * _MISSPELLING_FACTOR**edits)
@@ -68,8 +72,17 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     matcher = _Matcher(lexicon, folding_table(_WORD_CATEGORIES))
     matched = add_columns(docs, matcher, ["text"], f"matches array<{_MATCH}>")
-    clean = F.expr("aggregate(slice(sort_array(matches.weight, false), 1, 2), 1D, (p, weight) -> p * (1 - weight))")
-    return matched.withColumn("score", 1 - clean)
+    log_odds, *signs = _signs(F.col("matches.weight"), F.length("text"))
+    log_odds += sum(slope * sign for slope, sign in zip(lexicon.calibration, signs, strict=True))
+    return matched.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
+
+
+def _signs(weights: Column, n_chars: Column) -> list[Column]:
+    """The log odds of the two strongest matches, null without any, and the three numbers that calibration weighs."""
+    strongest = F.slice(F.sort_array(weights, asc=False), 1, 2)
+    clean = F.greatest(F.aggregate(strongest, F.lit(1.0), lambda chance, weight: chance * (1 - weight)), F.lit(1e-6))
+    total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+    return [F.ln((1 - clean) / clean), F.lit(1.0), F.ln(total), F.log1p(n_chars / 1000)]
 
 
 def learn(labelled: DataFrame, max_terms: int = 20_000, max_harmless: int = 200_000) -> Lexicon:
@@ -85,8 +98,16 @@ def learn(labelled: DataFrame, max_terms: int = 20_000, max_harmless: int = 200_
     )
     if not 0 < (base_rate := seen["base_rate"] or 0) < 1:
         return Lexicon({})
-    lexicon = Lexicon(_significant_terms(usage, base_rate, seen["n_tested"], max_terms))
-    return _with_context_factors(_with_misspellings(lexicon, usage, base_rate, max_harmless), labelled)
+    evidence = _evidence(base_rate)
+    terms = usage.drop("n_toxic").unionByName(_stem_usage(usage)).filter(evidence > math.log(seen["n_tested"] + 1))
+    weight = (F.col("n_settings") + base_rate) / (F.col("n_settings") + F.col("n_clean") + 1)
+    strongest = terms.orderBy(evidence.desc(), "word").limit(max_terms).select("word", weight).collect()
+    lexicon = Lexicon(dict(sorted(strongest, key=lambda term: term.word.endswith(STEM_MARK))))
+    lexicon = _with_misspellings(lexicon, usage, base_rate, max_harmless)
+
+    unscaled = score(labelled, replace(lexicon, context_factors=dict.fromkeys(_CONTEXTS, 1.0)))
+    matched = materialize(unscaled.filter("size(matches) > 0").selectExpr("toxic", "matches", "len(text) AS n_chars"))
+    return _calibrated(_with_context_factors(lexicon, matched), matched)
 
 
 def _word_usage(labelled: DataFrame) -> DataFrame:
@@ -114,37 +135,42 @@ def _word_usage(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _significant_terms(usage: DataFrame, base_rate: float, n_tested: int, max_terms: int) -> dict[str, float]:
-    """The words that are mostly toxic, by a likelihood ratio that no word among those tested would reach by chance.
+def _stem_usage(usage: DataFrame) -> DataFrame:
+    """The same for the starts of words. A stem stands for forms never seen, so each known form is one use of it."""
+    lengths = usage.withColumn("n_letters", F.explode(F.lit(list(_STEM_LENGTHS)))).filter("n_letters <= length(word)")
+    stems = lengths.groupBy(F.concat(F.left("word", "n_letters"), F.lit(STEM_MARK)).alias("word"))
+    is_toxic = F.col("n_settings") > F.col("n_clean")
+    return stems.agg(F.count_if(is_toxic).alias("n_settings"), F.count_if(~is_toxic).alias("n_clean"))
+
+
+def _evidence(base_rate: float) -> Column:
+    """For a word that is mostly toxic, the log likelihood ratio against its being so by chance.
 
     Toxic uses between the same two words count once, or every rare word of a much-copied toxic text would be a term.
     """
     toxic, clean = F.col("n_settings"), F.col("n_clean")
     rate = toxic / (toxic + clean)
-    evidence = toxic * F.ln(rate / base_rate) + F.coalesce(clean * F.ln((1 - rate) / (1 - base_rate)), F.lit(0))
-    terms = usage.filter((toxic > 2) & (rate > max(base_rate, 0.5)) & (evidence > math.log(n_tested + 1)))
-    strongest = terms.orderBy(evidence.desc(), "word").limit(max_terms)
-    return dict(strongest.select("word", (toxic + base_rate) / (toxic + clean + 1)).collect())
+    ratio = toxic * F.ln(rate / base_rate) + F.coalesce(clean * F.ln((1 - rate) / (1 - base_rate)), F.lit(0))
+    return F.when((toxic > 2) & (rate > max(base_rate, 0.5)), ratio)
 
 
 def _with_misspellings(lexicon: Lexicon, usage: DataFrame, base_rate: float, max_harmless: int) -> Lexicon:
     """Weigh misspellings by the near words that were seen just once, which stand for those never seen."""
     terms = list(lexicon.weights)
     near = add_columns(usage, TermTrie(terms).nearest, ["word"], "term_no bigint, edits bigint")
-    near = materialize(near.filter("term_no >= 0 AND edits > 0"))
+    near = materialize(near.filter("term_no >= 0"))
     harmless = near.filter("n_clean > n_settings").orderBy(F.desc("n_clean"), "word").limit(max_harmless)
-    novel = near.filter("n_settings + n_clean = 1").groupBy("term_no", "edits").agg(F.count("*"), F.sum("n_settings"))
+    novel = near.filter("edits > 0 AND n_settings + n_clean = 1").groupBy("term_no", "edits")
     weights = {}
-    for term_no, edits, n_words, n_toxic in novel.collect():
+    for term_no, edits, n_words, n_toxic in novel.agg(F.count("*"), F.sum("n_settings")).collect():
         surplus = n_toxic - base_rate * n_words + _DEFAULT_STRENGTH * lexicon.weight(terms[term_no], edits)
         weights[terms[term_no], edits] = max(surplus, 0) / ((1 - base_rate) * n_words + _DEFAULT_STRENGTH)
     return replace(lexicon, misspelling_weights=weights, harmless=frozenset(row.word for row in harmless.collect()))
 
 
-def _with_context_factors(lexicon: Lexicon, labelled: DataFrame) -> Lexicon:
+def _with_context_factors(lexicon: Lexicon, matched: DataFrame) -> Lexicon:
     """Scale each context by the toxic matches found in it, over those that the terms' weights lead one to expect."""
-    unscaled = replace(lexicon, context_factors=dict.fromkeys(_CONTEXTS, 1.0))
-    matches = score(labelled, unscaled).select("toxic", F.inline("matches")).filter("edits = 0")
+    matches = matched.select("toxic", F.inline("matches")).filter("edits = 0")
     totals = matches.groupBy("context").agg(F.count_if("toxic"), F.sum("weight"))
     factors = dict(lexicon.context_factors)
     for context, found, expected in totals.collect():
@@ -154,6 +180,22 @@ def _with_context_factors(lexicon: Lexicon, labelled: DataFrame) -> Lexicon:
     return replace(lexicon, context_factors=factors)
 
 
+def _calibrated(lexicon: Lexicon, matched: DataFrame) -> Lexicon:
+    """Fit the calibration by ridge logistic regression, on counts per rounded signs, of which logarithms allow few."""
+    factors = F.create_map(*(F.lit(each) for entry in lexicon.context_factors.items() for each in entry))
+    weights = F.transform("matches", lambda match: F.least(match["weight"] * factors[match["context"]], F.lit(1.0)))
+    rounded = (F.round(4 * sign) / 4 for sign in _signs(weights, F.col("n_chars")))
+    cases = np.array(matched.groupBy(*rounded).agg(F.count("*"), F.count_if("toxic")).collect(), float).reshape(-1, 6)
+    cases = cases[~np.isnan(cases).any(axis=1)]
+    (log_odds, *_, n_texts, n_toxic), signs, slopes = cases.T, cases[:, 1:4], np.zeros(3)
+    # No curvature exceeds this, so every step lowers the loss.
+    step = np.linalg.inv(signs.T * n_texts @ signs / 4 + np.eye(3))
+    for _ in range(500):
+        expected = n_texts * (1 + np.tanh((log_odds + signs @ slopes) / 2)) / 2
+        slopes += step @ (signs.T @ (n_toxic - expected) - slopes)
+    return replace(lexicon, calibration=slopes.round(6).tolist())
+
+
 class _Words:
     """The lower-cased words of some texts: for each its text, its span in ``points``, and its code in ``distinct``."""
 

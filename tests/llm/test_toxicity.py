@@ -9,7 +9,7 @@ from lotline.llm import toxicity
 from lotline.llm.levenshtein import TermTrie, edits_allowed
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
-LEXICON = toxicity.Lexicon({"nitwit": 0.9, "dunderhead": 0.9, "oaf": 0.9}, harmless=frozenset({"nitpit"}))
+LEXICON = toxicity.Lexicon(dict.fromkeys(["nitwit", "dunderhead", "oaf", "clod-"], 0.9), harmless=frozenset({"nitpit"}))
 
 
 def distance(one: str, other: str) -> int:
@@ -45,8 +45,9 @@ def test_context_separates_quotation_from_abuse(spark):
         "The word nitwit is rude": ("mentioned", False),
         "They said that I was an oaf": ("reported", False),
         "They said no. Oaf!": ("plain", True),
+        "Such clodhoppers": ("plain", True),
         "a lone nitwt": ("plain", False),
-        "you nitpit, you loaf, you oak": (None, False),
+        "you nitpit, you loaf, you oak, you clot": (None, False),
     }
     scored = toxicity.score(documents(spark, list(enumerate(cases))), LEXICON).collect()
     assert {row.text: (row.matches[0].context if row.matches else None, row.score >= 0.5) for row in scored} == cases
@@ -55,8 +56,9 @@ def test_context_separates_quotation_from_abuse(spark):
 
 def test_odd_rows_score_zero_and_the_end_of_a_long_text_counts(spark):
     rows = [*ODD_ROWS, (1, "calm " * 500_000 + "oaf")]
-    scored = toxicity.score(documents(spark, rows, "score", "matches", "weight"), LEXICON).select("doc_id", "score")
-    assert in_order(scored.collect()) == in_order((doc_id, 0.9 * (doc_id == 1)) for doc_id, _ in rows)
+    scored = toxicity.score(documents(spark, rows, "score", "matches", "weight"), LEXICON)
+    found = scored.selectExpr("doc_id", "round(score, 9)").collect()
+    assert in_order(found) == in_order((doc_id, 0.9 * (doc_id == 1)) for doc_id, _ in rows)
     assert toxicity.score(documents(spark, []), LEXICON).collect() == []
 
 
@@ -76,6 +78,18 @@ def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     assert scored.filter("int(score >= 0.5) != toxic").collect() == []
 
 
+def test_a_stem_is_learned_from_forms_that_are_each_too_rare(spark):
+    draw = random.Random(9)
+
+    def examples(count: int):
+        rows = [(f"{prose(draw, 40)} {'snurg' * (n % 8 == 0)}{prose(draw, 1)}", int(n % 8 == 0)) for n in range(count)]
+        return spark.createDataFrame(rows, "text string, toxic int").coalesce(2)
+
+    lexicon = toxicity.learn(examples(200))
+    assert "snurg-" in lexicon.weights
+    assert toxicity.score(examples(100), lexicon).filter("int(score >= 0.5) != toxic").collect() == []
+
+
 @pytest.mark.parametrize("rows", [[], [("calm", 0)], [("oaf", 1)], [("", 1), ("oaf", 1), ("calm", 0)]])
 def test_too_few_labels_give_an_empty_lexicon(spark, rows):
     lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int").coalesce(1))

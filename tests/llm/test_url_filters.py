@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from lotline.llm import url_filters
 from lotline.llm.boosting import Booster
 from lotline.llm.queries import URL_RULES
