@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 from lotline.operators.lookup import Lookup
 from lotline.runtime import materialize, materialize_observed, ship_with_tasks
 
+# A shrinking graph takes fewer and fewer tasks, of about this many edges, but always one for each core.
+_EDGES_PER_TASK = 1 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that an edge ``a``, ``b`` links to another with its ``component``, one of its nodes."""
     ship_with_tasks(__name__)
     steps: list[DataFrame] = []
-    while True:
-        links = edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        # Sorting puts the edges of a node side by side, so that most small components lie within one batch.
-        links, seen = materialize_observed(links.orderBy("a", "b"), n_edges=F.count("*"))
-        if not seen["n_edges"]:
-            break
-        parents = Lookup.build(_choose_parents(links, seed=len(steps)), "node")
+    links, n_edges = _stored(_sorted_links(edges))
+    while n_edges:
+        n_tasks = max(n_edges // _EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
+        parents = Lookup.build(_choose_parents(links, seed=len(steps)).coalesce(n_tasks), "node")
         steps.append(parents.table)
         half_moved = parents.join(links.toDF("node", "b"), "inner").selectExpr("parent AS a", "b AS node")
         edges = parents.join(half_moved, "inner", key_source=links.toDF("a", "node")).selectExpr("a", "parent AS b")
+        links, n_edges = _stored(_sorted_links(edges).coalesce(n_tasks))
 
     labels = (steps.pop() if steps else links).toDF("node", "component")
     for children in reversed(steps):
@@ -38,6 +39,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _sorted_links(edges: DataFrame) -> DataFrame:
+    """Each link once. Sorting puts the edges of a node side by side, so that most small components lie in one batch."""
+    return edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().orderBy("a", "b")
+
+
+def _stored(links: DataFrame) -> tuple[DataFrame, int]:
+    stored, seen = materialize_observed(links, n_edges=F.count("*"))
+    return stored, seen["n_edges"]
+
+
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     hashed = links.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab"))
     offers = hashed.mapInArrow(_offer_parents, hashed.select("a", "hash_b", "b").toDF("node", "hash", "parent").schema)

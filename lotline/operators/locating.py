@@ -79,6 +79,14 @@ class Gazetteer:
 
     def locate(self, permits: DataFrame) -> DataFrame:
         """Add the columns of ``LOCATION`` to rows with a ``geocode`` and an ``address``; null where nothing matches."""
+        if self.by_address.fits_broadcast:
+            return self._look_up(permits)
+        # Only the distinct keys go through the lookups' shuffles, and the rows with their long texts through just one.
+        keyed = permits.withColumn("_typed", F.struct("geocode", "address"))
+        found = self._look_up(checkpoint(keyed.select("_typed", "geocode", "address").distinct()))
+        return Lookup.build(found.select("_typed", *LOCATION), "_typed").join(keyed).drop("_typed")
+
+    def _look_up(self, permits: DataFrame) -> DataFrame:
         tried = self.by_parcel_id.join(permits)
         if self.by_address.fits_broadcast:
             tried = self._try_addresses(tried)

@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
+from lotline.definitions import definition
 from lotline.plans import annual, checks, density, layers, locating, publishing, regions, trends, workbooks
 from lotline.sources.store import Store
 from tests.builders import add_rows, box, city_line, county_line, parcel, point, upload, write_tables
+from tests.comparison import assert_same_rows, sql_session
 from tests.test_store import data_files
 from tests.test_workbooks import city_report, line
 
@@ -128,6 +130,17 @@ def test_permits_are_measured_and_tagged_on_the_merged_layers(spark, tmp_path):
     assert sorted(actions.collect()) == [("condos", "kept", 1), ("parcels", "inserted", 1), ("parcels", "updated", 1)]
 
 
+def test_remeasuring_equals_measuring_on_tables_that_hold_the_merged_layers(spark, town_dir, tmp_path):
+    found = density.remeasure_after_refresh(spark, town_dir, tmp_path)
+    session, merged = sql_session(town_dir), Store.open(spark, tmp_path / layers.MERGED_LAYERS)
+    for layer in ("parcels", "addrs", "condos"):
+        session.register(layer, spark.read.parquet(merged.current(layer)).drop("merge_action").toArrow())
+    for name, rows in (("permit_density", found.filter("n_parcels > 0")), ("tag_condo_projects", found)):
+        expected = session.sql(definition(name)).to_arrow_table()
+        shared = [column for column in found.columns if column in expected.column_names]
+        assert_same_rows(rows.select(shared).toArrow(), expected.select(shared))
+
+
 def test_a_missing_layer_folder_is_an_error(spark, town_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no map layers"):
         layers.parcel_areas(spark, town_dir, layer_dir=tmp_path / "mistyped")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lotline.definitions import definition, with_dependencies
+from lotline.definitions import definition
 from lotline.operators import county
 from lotline.operators.sheets import CITY_COLUMNS
 from lotline.plans import regions, workbooks
@@ -231,16 +231,5 @@ def test_sample_region_reports(spark, sample_dir, sample):
         QUALIFY rank() OVER (PARTITION BY year, permit_number ORDER BY received_at DESC, source_file DESC) = 1""")
     session.register("pooled", pooled := pooled.to_arrow_table())
     session.register("city_lines", pooled.select(list(TABLES["city_lines"])))
-    expected = """-- uses: measured_permits, permit_touches, load_overrides
-        SELECT year, layer, name, ['single', 'duplex', 'multi'][least(dwellings, 3)] AS size_class,
-            count(*) AS n_permits, sum(dwellings)::BIGINT AS sum_dwellings,
-            count(source_file) AS uploaded_permits, count(line_id) AS corrected_permits
-        FROM measured_permits
-        JOIN (SELECT DISTINCT run, year, permit_number, layer, name FROM permit_touches JOIN region_shapes USING (fid)
-              WHERE table_name = 'region_shapes') USING (run, year, permit_number)
-        JOIN (SELECT DISTINCT year, permit_number, source_file FROM pooled) USING (year, permit_number)
-        LEFT JOIN (SELECT permit_number, line_id FROM load_overrides WHERE line_status = 'active') USING (permit_number)
-        WHERE run = 'corrected' AND n_parcels > 0 AND dwellings >= 1
-        GROUP BY ALL"""
-    expected = session.sql(with_dependencies(expected)).to_arrow_table()
+    expected = session.sql(definition("corrected_region_totals")).to_arrow_table()
     assert_same_rows(regions.publish_region_reports(spark, sample_dir).toArrow(), expected)
