@@ -1,4 +1,9 @@
-"""The stages that take raw documents to packed training sequences. All but the last keep the documents' columns."""
+"""The stages that take raw documents to packed training sequences. All but the last keep the documents' columns.
+
+Further columns may have any name, and an empty table gives an empty one. Every row is a document, also one with a null
+id, which no model learns from. Null and empty texts go in the first stage; a later stage would pass them on, and pack
+each as just the end id. Repeated rows stay until the near duplicates go, and texts of any length are read whole.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
