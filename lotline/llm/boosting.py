@@ -7,7 +7,7 @@ and curvatures per leaf, feature and value, whose size does not depend on the nu
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -89,7 +89,7 @@ class Booster:
         return tree
 
     def _possible_splits(self, histogram: list[Row]) -> Iterator[tuple[float, tuple[int, int], list[float]]]:
-        """Each split of one node, with its gain and the values of the two leaves."""
+        """Each split of one node, half way between two values seen, with its gain and the values of the two leaves."""
 
         def worth(gradient: float, curvature: float) -> float:
             return gradient**2 / (curvature + self.l2) / 2
@@ -97,7 +97,7 @@ class Booster:
         for feature, rows in groupby(histogram, key=lambda row: row.feature):
             _, _, values, *slopes = zip(*rows, strict=True)
             *partial, total = zip(*(map(float, accumulate(each)) for each in slopes), strict=True)
-            for value, low in zip(values, partial, strict=False):
+            for (below, above), low in zip(pairwise(values), partial, strict=True):
                 high = (total[0] - low[0], total[1] - low[1])
                 steps = [self.learning_rate * gradient / (curvature + self.l2) for gradient, curvature in (low, high)]
-                yield worth(*low) + worth(*high) - worth(*total), (feature, value), steps
+                yield worth(*low) + worth(*high) - worth(*total), (feature, (below + above) // 2), steps

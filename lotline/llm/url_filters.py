@@ -31,7 +31,7 @@ _LEXICAL_FEATURES = {
                                   (bits, c) -> bits - {_SHARE} * log2({_SHARE}))""",
     "parameters": "8 * log2(1 + regexp_count(regexp_extract(url, '^[^?#]*([^#]*)'), '[?&][^&]'))",
 }
-# What statistics are kept for: the endings of the host, and the folder and file extension that follow it.
+# What the share of blocked URLs is kept for: the endings of the host, and the path's first folder and extension.
 _SUFFIXES = {
     "top_level": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
@@ -83,11 +83,9 @@ def train(labelled: DataFrame, booster: Booster | None = None) -> UrlModel:
     examples, seen = materialize_observed(examples.withColumns(_host_and_path()), rate=F.expr("avg(int(label))"))
     base_rate, statistics = seen["rate"] or 0.0, []
     for name, suffix in _SUFFIXES.items():
-        counts = examples.groupBy(F.expr(suffix).alias(name)).agg(
-            ((F.count_if("label") + base_rate) / (F.count("*") + 1)).alias(f"{name}_share"),
-            F.count("*").alias(f"{name}_urls"),
-        )
-        statistics.append(Lookup.build(counts.filter(F.col(f"{name}_urls") >= _LEAST_URLS_PER_SUFFIX), name))
+        share = ((F.count_if("label") + base_rate) / (F.count("*") + 1)).alias(f"{name}_share")
+        shares = examples.groupBy(F.expr(suffix).alias(name)).agg(share, F.count("*").alias("n_urls"))
+        statistics.append(Lookup.build(shares.filter(F.col("n_urls") >= _LEAST_URLS_PER_SUFFIX).drop("n_urls"), name))
     return UrlModel(statistics, base_rate, (booster or Booster()).fit(_with_features(examples, statistics, base_rate)))
 
 
@@ -113,5 +111,5 @@ def _with_features(urls: DataFrame, suffix_statistics: Sequence[Lookup], base_ra
     features = list(_LEXICAL_FEATURES.values())
     for name, statistics in zip(_SUFFIXES, suffix_statistics, strict=True):
         joined = statistics.join(joined, key_source=suffixed)
-        features += [f"32 * coalesce({name}_share, {base_rate}D)", f"2 * log2(1 + coalesce({name}_urls, 0))"]
+        features.append(f"32 * coalesce({name}_share, {base_rate}D)")
     return with_costly_column(joined, "features", F.array(*(F.expr(f"int({feature})") for feature in features)))

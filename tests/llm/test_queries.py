@@ -73,6 +73,7 @@ def test_the_model_agrees_with_the_rules_it_learned_from(spark, sample_dir):
     rows = queries.filter_urls(spark, sample_dir).collect()
     assert sorted(row.page_id for row in rows) == sorted(column(sample_dir, "pages", "url"))
     assert np.mean([(row.block_score > 0.5) == (row.verdict == "block") for row in rows if row.rule]) >= 0.95
+    assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"}
 
 
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
