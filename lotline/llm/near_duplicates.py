@@ -22,12 +22,16 @@ from lotline.llm.odd_sketches import Sketcher
 from lotline.operators.components import connected_components
 from lotline.operators.frames import union_all
 from lotline.operators.lookup import Lookup
-from lotline.runtime import materialize, shuffle_partitions
+from lotline.runtime import materialize, materialize_observed, shuffle_partitions
 
 # The sides of a tile, as bits. A document on both is compared with the others on both.
 _LEFT, _RIGHT = 1, 2
 # A side holds about ``tile_docs`` short documents. One with this many shingles takes the room of two, and so on.
 _SHINGLES_PER_PLACE = 2048
+# Tiles shrink, but not below this, where there would be too few for all tasks.
+_SMALL_TILE_DOCS = 64
+# A bucket is typical of a component if it has one in this many of its members.
+_TYPICAL_SHARE = 64
 
 
 def find_near_duplicates(docs: DataFrame, sketcher: Sketcher | None = None, tile_docs: int = 512) -> DataFrame:
@@ -47,23 +51,22 @@ def find_near_duplicates(docs: DataFrame, sketcher: Sketcher | None = None, tile
     copies = Lookup.build(copied.filter("n > 1").drop("n"), "digest")
     node = F.when(takes_part, F.coalesce("original", "doc_id")).alias("node")
     representatives = copies.join(signed).filter(node == F.col("doc_id"))
-    members = _shared_buckets(representatives.select("doc_id", "n_shingles", F.explode("bands").alias("bucket")))
-
-    wanted = Lookup.of_keys(members, "doc_id").join(texts, "left_semi")
-    columns = "n_shingles bigint, sketch binary, shingles binary"
-    sets = materialize(add_columns(wanted, sketcher.sizes_sketches_sets, ["text"], columns, drop=["text"]))
-    components = _components(_links_in(_star_tiles(members, tile_docs), sets, sketcher))
-    further = _links_in(_remaining_tiles(members, components, tile_docs), sets, sketcher)
-    if not further.isEmpty():
-        components = _components(further.union(components.table))
-
-    labelled = components.join(copies.join(signed.drop("bands")).select("doc_id", "n_shingles", node))
-    result = labelled.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+    spokes, n_pairs = _spokes(representatives.select("doc_id", "n_shingles", F.explode("bands").alias("bucket")))
+
+    sets = _full_sets(texts, spokes, sketcher)
+    components = _components(_links_in(_star_tiles(spokes, _side(spokes, n_pairs, tile_docs)), sets, sketcher))
+    entrants, room = _entrants(spokes, components, sets, sketcher.percent, tile_docs)
+    labelled = _relabel(copies.join(signed.drop("bands")).select("doc_id", "n_shingles", node), components)
+    if room:
+        further = _links_in(_arena_tiles(entrants, _side(entrants, room, tile_docs)), sets, sketcher)
+        labelled = labelled if further.isEmpty() else _relabel(labelled, _components(further))
+
+    result = labelled.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
     return result.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher | None = None) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id, and of a repeated id the least row."""
+    """Keep of each group of near duplicates the document with the smallest id, and of a repeated id the least text."""
     by_id = find_near_duplicates(docs, sketcher).dropna(subset="doc_id").groupBy("doc_id")
     verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     verdicts = materialize(verdicts.filter("NOT kept OR n_rows > 1"))
@@ -71,52 +74,100 @@ def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher | None = None) -> D
     kept = Lookup.build(verdicts.select("doc_id"), "doc_id").join(rows, "left_anti")
     repeated = Lookup.build(verdicts.filter("kept").select("doc_id"), "doc_id")
     if not repeated.is_empty:
-        kept = kept.union(repeated.join(rows, "left_semi").groupBy("doc_id").agg(F.min("row")))
+        least_text = F.min_by("row", F.struct("row.text"))
+        kept = kept.union(repeated.join(rows, "left_semi").groupBy("doc_id").agg(least_text))
     return kept.select("row.*")
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The members of buckets that have several, each with the ``room`` it takes and the bucket's lowest id."""
+def _spokes(entries: DataFrame) -> tuple[DataFrame, int]:
+    """The members of each bucket but its ``pivot``, the lowest id; also about how many different pairs these make."""
     extremes = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
     members = Lookup.build(extremes.filter("pivot < last").drop("last"), "bucket").join(entries, "inner")
     room = F.expr(f"1 + n_shingles DIV {_SHINGLES_PER_PLACE}").alias("room")
-    return materialize(members.select("bucket", "pivot", "doc_id", room).distinct())
+    spokes = members.filter("doc_id != pivot").select("bucket", "pivot", "doc_id", room)
+    spokes, seen = materialize_observed(spokes, n_pairs=F.approx_count_distinct(F.xxhash64("pivot", "doc_id")))
+    return spokes, seen["n_pairs"]
+
+
+def _full_sets(texts: DataFrame, spokes: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The odd sketch and the shingles of each document that shares a bucket, once even if its row is repeated."""
+    wanted = Lookup.of_keys(spokes.selectExpr("explode(array(pivot, doc_id)) AS doc_id"), "doc_id")
+    columns = "n_shingles bigint, sketch binary, shingles array<bigint>"
+    sets = add_columns(wanted.join(texts, "semi"), sketcher.sizes_sketches_sets, ["text"], columns, drop=["text"])
+    sets, seen = materialize_observed(sets.filter("n_shingles > 0"), n_rows=F.count("*"))
+    return sets if seen["n_rows"] == wanted.table.count() else materialize(sets.distinct())
 
 
-def _star_tiles(members: DataFrame, tile_docs: int) -> DataFrame:
+def _side(rows: DataFrame, room: int, tile_docs: int) -> int:
+    return min(tile_docs, max(room // shuffle_partitions(rows.sparkSession), _SMALL_TILE_DOCS))
+
+
+def _star_tiles(spokes: DataFrame, side: int) -> DataFrame:
     """Tiles that set each pivot against everything in its buckets, once however many buckets they share."""
-    spokes = materialize(members.filter("doc_id != pivot").select("pivot", "doc_id", "room").distinct())
-    stars = Lookup.build(spokes.groupBy("pivot").agg(F.ceil(F.sum("room") / tile_docs).alias("n_blocks")), "pivot")
+    spokes = spokes.drop("bucket").distinct()
+    stars = Lookup.build(spokes.groupBy("pivot").agg(F.ceil(F.sum("room") / side).alias("n_blocks")), "pivot")
     hubs = stars.table.selectExpr("pivot", "pivot AS doc_id", "explode(sequence(0, n_blocks - 1)) AS block")
     rims = stars.join(spokes).withColumn("block", _block_among("n_blocks"))
     sides = union_all(hubs.withColumn("sides", F.lit(_LEFT)), rims.withColumn("sides", F.lit(_RIGHT)))
-    return sides.selectExpr("xxhash64(pivot, block) AS tile", "sides", "doc_id", "doc_id AS component")
+    return sides.selectExpr("xxhash64(pivot) DIV 2 + block AS tile", "sides", "doc_id", "doc_id AS component")
 
 
-def _remaining_tiles(members: DataFrame, components: Lookup, tile_docs: int) -> DataFrame:
-    """Tiles for the buckets that have several components besides their pivot.
+def _entrants(
+    spokes: DataFrame, components: Lookup, sets: DataFrame, percent: int, tile_docs: int
+) -> tuple[DataFrame, int]:
+    """The spokes that must still meet each other, by ``arena``, and the room they take.
 
-    The members of a bucket's largest component come in blocks of their own, after the *minor* blocks. Each minor block
-    meets itself and every later block, so the largest component is never compared with itself.
+    An arena is a bucket with several components, of which the largest is the *major* one. The many buckets that are
+    typical of one component and mostly filled by it are one arena, so that its members travel once and not per band.
     """
-    labelled = components.join(members.filter("doc_id != pivot").withColumn("node", F.col("doc_id")))
-    labelled = labelled.select("bucket", "doc_id", "room", F.coalesce("component", "doc_id").alias("component"))
-    shares = labelled.groupBy("bucket", "component").agg(F.sum("room").alias("room"))
-    largest = F.max(F.struct("room", "component")).alias("largest")
-    mixed = shares.groupBy("bucket").agg(largest, F.sum("room").alias("room")).filter("room > largest.room")
-    layouts = mixed.selectExpr(
+    labelled = components.join(spokes.withColumn("node", F.col("doc_id"))).fillna({"n_members": 1})
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    is_typical = (_TYPICAL_SHARE * F.count("*") >= F.max("n_members")).alias("is_typical")
+    shares = labelled.groupBy("bucket", "component").agg(F.sum("room").alias("room"), is_typical)
+    mixed = shares.groupBy("bucket").agg(
+        F.expr("max(struct(room, component, is_typical)) AS major"), F.expr("sum(room) - max(room) AS minor_room")
+    )
+    arenas = mixed.filter("minor_room > 0").selectExpr(
         "bucket",
-        "largest.component AS major",
-        f"ceil((room - largest.room) / {tile_docs}) AS n_minor",
-        f"n_minor + ceil(largest.room / {tile_docs}) AS n_blocks",
+        "major.component AS major_component",
+        f"minor_room > {tile_docs} AS is_crowded",
+        "if(major.is_typical AND major.room >= minor_room AND !is_crowded, xxhash64(major.component), bucket) AS arena",
     )
+    entered = Lookup.build(arenas, "bucket").join(labelled, "inner")
+    columns = ("arena", "is_crowded", "doc_id", "room", "component", "component = major_component AS is_major")
+    entrants, seen = materialize_observed(
+        entered.selectExpr(*columns).distinct(), room=F.sum("room"), n_crowded=F.count_if("is_crowded")
+    )
+    if seen["n_crowded"]:
+        crowds = _without_loners(entrants.filter("is_crowded"), sets, percent)
+        entrants = entrants.filter("NOT is_crowded").unionByName(crowds)
+    return entrants, seen["room"]
+
 
-    is_major = F.col("component") == F.col("major")
-    block = F.when(is_major, F.col("n_minor") + _block_among("n_blocks - n_minor")).otherwise(_block_among("n_minor"))
-    partners = F.sequence(F.lit(0), F.when(is_major, F.col("n_minor")).otherwise(F.col("n_blocks")) - 1)
-    placed = Lookup.build(layouts, "bucket").join(labelled, "inner").withColumn("block", block)
-    return placed.withColumn("partner", F.explode(partners)).selectExpr(
-        "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
+def _without_loners(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Take out the documents that share too little even with all other components together to be near any of them.
+
+    These fill the buckets of a common passage, where they would otherwise cost the square of their number.
+    """
+    docs = crowds.select("doc_id", "component").distinct().join(sets, "doc_id")
+    shingles = docs.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    shared = Lookup.build(holders.filter("is_shared").select("shingle"), "shingle").join(shingles, "semi")
+    sociable = shared.groupBy("doc_id", "n_shingles").count().filter(f"100 * count >= {percent} * n_shingles")
+    return materialize(crowds.join(sociable, "doc_id", "semi"))
+
+
+def _arena_tiles(entrants: DataFrame, side: int) -> DataFrame:
+    """Cut each arena into blocks, the major component's last. Each other block meets itself and every later one."""
+    layouts = entrants.groupBy("arena").agg(
+        F.expr(f"ceil(sum(if(is_major, 0, room)) / {side}) AS n_minor"),
+        F.expr(f"ceil(sum(if(is_major, room, 0)) / {side}) AS n_major"),
+    )
+    block = F.when(F.col("is_major"), F.col("n_minor") + _block_among("n_major")).otherwise(_block_among("n_minor"))
+    partner = F.expr("explode(sequence(0, n_minor + if(is_major, 0, n_major) - 1))")
+    placed = Lookup.build(layouts.filter("n_minor > 0"), "arena").join(entrants, "inner").withColumn("block", block)
+    return placed.withColumn("partner", partner).selectExpr(
+        "arena DIV 2 + greatest(block, partner) * n_minor + least(block, partner) AS tile",
         f"if(block <= partner, {_LEFT}, 0) | if(block >= partner, {_RIGHT}, 0) AS sides",
         "doc_id",
         "component",
@@ -128,10 +179,15 @@ def _block_among(n_blocks: str) -> Column:
 
 
 def _components(links: DataFrame) -> Lookup:
-    """For each linked ``node`` the smallest one of its ``component``."""
+    """For each linked ``node`` the smallest one of its ``component``, and how many members that has."""
     labels = connected_components(links.toDF("a", "b"))
-    smallest = Lookup.build(labels.groupBy("component").agg(F.min("node").alias("smallest")), "component")
-    return Lookup.build(smallest.join(labels).selectExpr("node", "smallest AS component"), "node")
+    totals = labels.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("n_members"))
+    named = Lookup.build(totals, "component").join(labels)
+    return Lookup.build(named.selectExpr("node", "smallest AS component", "n_members"), "node")
+
+
+def _relabel(rows: DataFrame, components: Lookup) -> DataFrame:
+    return components.join(rows).withColumn("node", F.coalesce("component", "node")).select(*rows.columns)
 
 
 def _links_in(tiles: DataFrame, sets: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -151,7 +207,10 @@ def _links_in(tiles: DataFrame, sets: DataFrame, sketcher: Sketcher) -> DataFram
             yield pa.record_batch({"a": batch["component"].take(first), "b": batch["component"].take(second)})
 
     def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile", "doc_id")
+        # The tiles of one star or arena are numbered in a row, and so go to different tasks.
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        dealt = rows.repartitionById(n_tasks, F.expr(f"int(pmod(tile, {n_tasks}))"))
+        return dealt.sortWithinPartitions("tile", "doc_id")
 
     hopeful = materialize(by_tile(tiles.join(sets.drop("shingles"), "doc_id")).mapInArrow(screen, tiles.schema))
     return materialize(by_tile(hopeful.join(sets, "doc_id")).mapInArrow(confirm, "a bigint, b bigint"))
@@ -174,8 +233,8 @@ def _candidates_by_tile(batch: pa.RecordBatch, sketcher: Sketcher) -> Iterator[t
 
 def _spanning_links(batch: pa.RecordBatch, sketcher: Sketcher) -> Iterator[tuple[int, int]]:
     """Pairs of rows whose full sets are near. A pair that its tile has connected already is not tested."""
-    data, offsets = flat_bytes(batch["shingles"])
-    sets, sizes = np.split(np.frombuffer(data, np.uint64), offsets[1:-1] // 8), np.diff(offsets) // 8
+    sizes = batch["n_shingles"].to_numpy()
+    sets = np.split(batch["shingles"].flatten().to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
     labels = batch["component"].to_numpy().copy()
     for tile, candidates in _candidates_by_tile(batch, sketcher):
         for row, partners in candidates:

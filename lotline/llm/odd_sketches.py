@@ -69,14 +69,14 @@ class Sketcher:
         return [np.diff(offsets), pa.array(digests, pa.binary()), keys.cast(pa.list_(pa.int64()))]
 
     def sizes_sketches_sets(self, texts: pa.Array) -> list:
-        """For each text the size of its set, its odd sketch and the set itself, both as bytes."""
+        """For each text the size of its set, its odd sketch as bytes, and the set itself."""
         sets, offsets = shingle_sets(texts, self.shingle_words)
         flipped = (self._samples(sets, offsets) % np.uint64(self.sketch_bits)).astype(np.int64)
         parities = np.zeros((len(texts), self.sketch_bits), np.uint8)
         for column in flipped.T:
             parities[np.arange(len(texts)), column] ^= 1
         sketches = binary_values(np.packbits(parities), np.arange(len(texts) + 1) * (self.sketch_bits // 8))
-        return [np.diff(offsets), sketches, binary_values(sets, offsets)]
+        return [np.diff(offsets), sketches, pa.ListArray.from_arrays(offsets.astype(np.int32), sets.view(np.int64))]
 
     def _samples(self, sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each set's least element under each of the permutations, hashed together with the permutation's number."""
