@@ -10,16 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Kernels need some tens of bytes of memory per byte of text, so they get this much at a time, or one longer text.
-SLICE_SIZE = 2 << 20
+_SLICE_SIZE = 2 << 20
+# A whole batch lies in memory twice on either side of the pipe to Python, and Spark's default is 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``size`` bytes of text, or items of lists, in one column."""
-    for batch in batches:
-        values = batch[column]
-        sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-        for start, end in runs(np.cumsum(sizes.fill_null(0).to_numpy()) // size):
-            yield batch.slice(start, end - start)
+def map_slices(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str, by: str
+) -> DataFrame:
+    """Apply a kernel to slices of the rows that have a bounded amount of text, or of items of lists, in a column."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * _SLICE_SIZE)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measure = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
+            ends = np.cumsum(measure(batch[by]).fill_null(0).to_numpy())
+            for start, end in runs(ends * round(ends[-1] / _SLICE_SIZE) // (ends[-1] + 1)):
+                yield from kernel(batch.slice(start, end - start))
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -56,9 +68,9 @@ def add_columns(
     result = StructType([*(rows.schema[place] for place in kept), *added])
     names = result.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, inputs[0]):
-            computed = kernel(*(part[place] for place in inputs))
-            yield pa.record_batch([*(part[place] for place in kept), *computed], names)
+    def extend(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        computed = kernel(*(part[place] for place in inputs))
+        yield pa.record_batch([*(part[place] for place in kept), *computed], names)
 
-    return rows.toDF(*(f"column_{place}" for place in range(len(rows.columns)))).mapInArrow(run, result)
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    return map_slices(numbered, extend, result, by=numbered.columns[inputs[0]])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import SPACE, code_points, folding_table, mix, offsets_of, padded
-from lotline.llm.batches import add_columns, slices
+from lotline.llm.batches import add_columns, map_slices
 from lotline.operators.frames import union_all
 from lotline.operators.lookup import Lookup
 from lotline.runtime import materialize, materialize_observed
@@ -171,15 +171,14 @@ def _four_grams(texts: pa.Array, alphabet: np.ndarray) -> tuple[np.ndarray, np.n
 def _count_four_grams(labelled: DataFrame, alphabet: np.ndarray) -> DataFrame:
     """How often each 4-gram is ``seen``: in all texts, and for the trial models in those that are not set aside."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            groups = part.select(["lang", "set_aside"]).to_pandas().groupby(["lang", "set_aside"]).indices
-            for rows in groups.values():
-                grams, seen = np.unique(_four_grams(part["text"].take(rows), alphabet)[0], return_counts=True)
-                labels = part.select(["lang", "set_aside"]).take(np.full(len(grams), rows[0]))
-                yield labels.append_column("gram", pa.array(grams.view(np.int64))).append_column("seen", pa.array(seen))
+    def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        groups = part.select(["lang", "set_aside"]).to_pandas().groupby(["lang", "set_aside"]).indices
+        for rows in groups.values():
+            grams, seen = np.unique(_four_grams(part["text"].take(rows), alphabet)[0], return_counts=True)
+            labels = part.select(["lang", "set_aside"]).take(np.full(len(grams), rows[0]))
+            yield labels.append_column("gram", pa.array(grams.view(np.int64))).append_column("seen", pa.array(seen))
 
-    counts = labelled.mapInArrow(count, "lang string, set_aside boolean, gram bigint, seen bigint")
+    counts = map_slices(labelled, count, "lang string, set_aside boolean, gram bigint, seen bigint", by="text")
     sums = (F.expr("sum(seen) AS in_all"), F.expr("sum(if(set_aside, 0, seen)) AS in_trial"))
     both = "stack(2, false, in_all, true, in_trial) AS (is_trial, seen)"
     return counts.groupBy("lang", "gram").agg(*sums).selectExpr("lang", "gram", both).filter("seen > 0")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lotline.llm.batches import add_columns, runs, slices
+from lotline.llm.batches import add_columns, map_slices, runs
 from lotline.llm.perfect_hash import PerfectHash
 from lotline.operators.lookup import Lookup
 from lotline.runtime import materialize, materialize_observed
@@ -120,13 +120,13 @@ def _holder() -> Column:
 def _distinct_keys(docs: DataFrame, min_length: int) -> DataFrame:
     """The two halves of the hash of each long key, once for each row that holds it."""
 
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            lines = _Lines(part["text"], min_length)
-            rows, high, low = np.unique(np.column_stack([lines.rows, lines.keys]), axis=0).T
-            yield pa.record_batch({"holder": part["holder"].take(rows), "high": high, "low": low})
+    def hash_lines(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lines = _Lines(part["text"], min_length)
+        rows, high, low = np.unique(np.column_stack([lines.rows, lines.keys]), axis=0).T
+        yield pa.record_batch({"holder": part["holder"].take(rows), "high": high, "low": low})
 
-    return docs.select(_holder().alias("holder"), "text").mapInArrow(hash_lines, "holder long, high long, low long")
+    texts = docs.select(_holder().alias("holder"), "text")
+    return map_slices(texts, hash_lines, "holder long, high long, low long", by="text")
 
 
 def _keys_of(rows: pa.Table) -> np.ndarray:

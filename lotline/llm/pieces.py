@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from lotline.llm.arrays import binary_values, offsets_of, spread
-from lotline.llm.batches import SLICE_SIZE, slices
+from lotline.llm.batches import map_slices
 from lotline.llm.word_encoder import TextEncoder, WordEncoder
 
 
@@ -26,25 +26,24 @@ def cut_into_pieces(
     """
     encoder = _load_encoder(tokenizer_path, by_word)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 2 * SLICE_SIZE):
-            lists = encoder.encode(part["text"].fill_null(""))
-            n_ids = lists.value_lengths().to_numpy()
-            ids = np.insert(lists.flatten().to_numpy(), np.cumsum(n_ids), end_id).astype("<u4")
-            row, piece = spread(n_ids // max_length + 1)
-            lengths = np.minimum(n_ids[row] + 1 - piece * max_length, max_length)
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * max_length,
-                    "length": lengths,
-                    "ids": binary_values(ids, offsets_of(lengths)),
-                }
-            )
+    def cut(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lists = encoder.encode(part["text"].fill_null(""))
+        n_ids = lists.value_lengths().to_numpy()
+        ids = np.insert(lists.flatten().to_numpy(), np.cumsum(n_ids), end_id).astype("<u4")
+        row, piece = spread(n_ids // max_length + 1)
+        lengths = np.minimum(n_ids[row] + 1 - piece * max_length, max_length)
+        yield pa.record_batch(
+            {
+                "doc_id": part["doc_id"].take(row),
+                "piece": piece.astype(np.int32),
+                "start": piece * max_length,
+                "length": lengths,
+                "ids": binary_values(ids, offsets_of(lengths)),
+            }
+        )
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_slices(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary", by="text")
 
 
 @cache

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lotline.llm.arrays import SPACE, code_points, folding_table, mix, padded, stretches, text_of
-from lotline.llm.batches import add_columns, slices
+from lotline.llm.batches import add_columns, map_slices
 from lotline.llm.levenshtein import STEM_MARK, TermTrie
 from lotline.llm.shingles import hash_values
 from lotline.runtime import materialize, materialize_observed
@@ -113,21 +113,20 @@ def learn(labelled: DataFrame, max_terms: int = 20_000, max_harmless: int = 200_
 def _word_usage(labelled: DataFrame) -> DataFrame:
     """Each word's uses in toxic and in clean texts, and its toxic *settings*: different pairs of words around it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            words = _Words(part["text"], folding)
-            toxic = np.array(part["toxic"])[words.texts]
-            around = np.pad(hash_values(words.distinct)[words.codes], 1)
-            same_text = np.diff(words.texts, prepend=-1, append=-1) == 0
-            settings = mix(around[:-2] * same_text[:-1]) ^ (around[2:] * same_text[1:])
-            uses = pa.table({"code": words.codes, "setting": pa.array(settings.view(np.int64), mask=~toxic)})
-            totals = uses.group_by(["code", "setting"], use_threads=False).aggregate([([], "count_all")])
-            for counted in totals.to_batches():
-                word = words.distinct.take(counted["code"])
-                yield pa.record_batch({"word": word, "setting": counted["setting"], "n": counted["count_all"]})
+    def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = _Words(part["text"], folding)
+        toxic = np.array(part["toxic"])[words.texts]
+        around = np.pad(hash_values(words.distinct)[words.codes], 1)
+        same_text = np.diff(words.texts, prepend=-1, append=-1) == 0
+        settings = mix(around[:-2] * same_text[:-1]) ^ (around[2:] * same_text[1:])
+        uses = pa.table({"code": words.codes, "setting": pa.array(settings.view(np.int64), mask=~toxic)})
+        totals = uses.group_by(["code", "setting"], use_threads=False).aggregate([([], "count_all")])
+        for counted in totals.to_batches():
+            word = words.distinct.take(counted["code"])
+            yield pa.record_batch({"word": word, "setting": counted["setting"], "n": counted["count_all"]})
 
     folding = folding_table(_WORD_CATEGORIES)
-    uses = labelled.mapInArrow(count, "word string, setting bigint, n bigint")
+    uses = map_slices(labelled, count, "word string, setting bigint, n bigint", by="text")
     return uses.groupBy("word").agg(
         F.expr("sum(if(setting IS NULL, 0, n)) AS n_toxic"),
         F.expr("sum(if(setting IS NULL, n, 0)) AS n_clean"),
