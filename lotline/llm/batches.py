@@ -24,12 +24,15 @@ def map_slices(
         settings.set(_BATCH_SETTING, 2 * _SLICE_SIZE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers outlive their tasks. If Arrow allocates where NumPy does, each reuses what the other has freed, and
+        # all of it can be given back in the end.
+        pa.set_memory_pool(pool := pa.system_memory_pool())
         for batch in batches:
             measure = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
             ends = np.cumsum(measure(batch[by]).fill_null(0).to_numpy())
             for start, end in runs(ends * round(ends[-1] / _SLICE_SIZE) // (ends[-1] + 1)):
                 yield from kernel(batch.slice(start, end - start))
-            pa.default_memory_pool().release_unused()
+        pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
