@@ -16,6 +16,8 @@ from lotline.sources import files
 from lotline.sources.store import CSV, Store
 
 _DIGEST_LENGTH = 16
+# A folder's name may have 255 bytes, and a character takes up to four.
+_NAME_LENGTH = 50
 
 
 def write_reports(store: Store, intake: Intake, years: Sequence[int] | None) -> DataFrame:
@@ -23,8 +25,7 @@ def write_reports(store: Store, intake: Intake, years: Sequence[int] | None) ->
 
     A report that is refused now, has lost its permits or has moved to another year leaves no rows behind.
     """
-    name = F.concat(F.regexp_replace(file_name("source_file"), r"\.[^.]*\z", "_processed_"), _path_digest())
-    permits = checkpoint(city.issued_in(intake.permits, years).withColumn("report", name))
+    permits = checkpoint(city.issued_in(intake.permits, years).withColumn("report", _report_name()))
     if store.has(PROCESSED_TABLE):
         own = _stored_folders(store).join(intake.files.table.select(_path_digest()), "digest", "left_semi")
         own = own if years is None else own.filter(F.col("year").isin(*years))
@@ -45,6 +46,11 @@ def load_reports(store: Store, written: DataFrame) -> DataFrame:
     return reader.csv([store.path(row.folder) for row in folders]).select(*map(quoted, written.columns))
 
 
+def _report_name() -> Column:
+    stem = F.regexp_replace(file_name("source_file"), r"\.[^.]*\z", "")
+    return F.concat(F.left(stem, F.lit(_NAME_LENGTH)), F.lit("_processed_"), _path_digest())
+
+
 def _path_digest() -> Column:
     """Tells apart files of one name in different folders."""
     return F.left(F.sha2("source_file", 256), F.lit(_DIGEST_LENGTH)).alias("digest")

@@ -139,6 +139,14 @@ def test_a_run_on_a_folder_replaces_only_its_own_reports(spark, tmp_path):
     assert run("north", line("A", "2015-05-05", "4")) == [(2015, 4), (2016, 2)]
 
 
+def test_no_file_name_stops_the_run(spark, tmp_path):
+    names = ["city_{draft}.xlsx", "city_[1]*?.xlsx", *(f"city_{'long ' * 48}{n}.xlsx" for n in (1, 2))]
+    files = [upload(name, city_report(line("A", dwellings=str(n)))) for n, name in enumerate(names, 1)]
+    summary = workbooks.process_city_workbooks(spark, write_tables(tmp_path, workbooks=files))
+    expected = [(file["source_file"], n) for n, file in enumerate(files, 1)]
+    assert sorted(summary.select("source_file", "tot_dwellings").collect()) == sorted(expected)
+
+
 class SampleWorkbooks:
     """The sample's workbooks, opened in plain Python and judged one file at a time by the SQL definitions."""
 
