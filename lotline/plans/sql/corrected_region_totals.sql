@@ -6,7 +6,8 @@ SELECT year, layer, name, ['single', 'duplex', 'multi'][least(dwellings, 3)] AS
 FROM measured_permits
 JOIN (SELECT DISTINCT run, year, permit_number, layer, name FROM permit_touches JOIN region_shapes USING (fid)
       WHERE table_name = 'region_shapes') USING (run, year, permit_number)
-JOIN (SELECT DISTINCT year, permit_number, source_file FROM city_lines) USING (year, permit_number)
+JOIN (SELECT DISTINCT year(l.permit_issued_date)::INT AS year, l.permit_number, l.source_file FROM city_lines l)
+    USING (year, permit_number)
 LEFT JOIN (SELECT permit_number, line_id FROM load_overrides WHERE line_status = 'active') USING (permit_number)
 WHERE run = 'corrected' AND n_parcels > 0 AND dwellings >= 1
 GROUP BY ALL
