@@ -10,7 +10,7 @@ from lotline.operators.dissolve import dissolve, project_footprints, project_sha
 from lotline.operators.locating import LOCATION
 from lotline.operators.sketches import density_quantiles
 from lotline.operators.spatial_join import ShapeGrid
-from lotline.plans.inputs import Inputs
+from lotline.plans.inputs import CORE_COLUMNS, Inputs
 from lotline.plans.layers import MERGED_LAYERS, merge_layer_updates
 from lotline.plans.publishing import DensityTable, YearlyTables
 from lotline.runtime import checkpoint, in_parallel
@@ -137,14 +137,17 @@ def measure_on_layers(
     layer_dir: str,
     out_dir: str | None = None,
     years: Sequence[int] | None = None,
+    cleaned: DataFrame | None = None,
 ) -> DataFrame:
     """Locate and measure every city permit against a store of layers, and name the areas that it lies in.
 
     Replaces the located and density tables. Gives one row per permit, also for those that touch no parcel.
+    A caller that already has the ``cleaned`` rows of those years can hand them over.
     """
     inputs = Inputs(spark, data_dir, years=years, layer_dir=layer_dir)
     tables = YearlyTables(Store.open(spark, out_dir).within("city"), years)
-    measured, regions = inputs.measured(inputs.city_permits()), inputs.region_shapes()
+    measured = inputs.measured(inputs.city_permits() if cleaned is None else cleaned)
+    regions = inputs.region_shapes()
     areas = {
         "condo_project": inputs.table("condos"),
         "annexation": inputs.table("annexations"),
@@ -167,13 +170,17 @@ def remeasure_after_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
 
     ``old_duac`` is a permit's density on the layers of the input tables.
     """
-    store = Store.open(spark, out_dir)
-    _, before = in_parallel(
-        spark,
-        lambda: merge_layer_updates(spark, data_dir, store.folder),
-        lambda: checkpoint(Inputs(spark, data_dir).measured().density.selectExpr(*PERMIT, "duac AS old_duac")),
+    inputs, store = Inputs(spark, data_dir), Store.open(spark, out_dir)
+
+    def clean_and_measure() -> tuple[DataFrame, DataFrame]:
+        rows = checkpoint(inputs.city_permits())
+        measured = inputs.measured(rows.select(*CORE_COLUMNS))
+        return rows, checkpoint(measured.density.selectExpr(*PERMIT, "duac AS old_duac"))
+
+    (cleaned, before), _ = in_parallel(
+        spark, clean_and_measure, lambda: merge_layer_updates(spark, data_dir, store.folder)
     )
-    after = measure_on_layers(spark, data_dir, store.path(MERGED_LAYERS), store.folder)
+    after = measure_on_layers(spark, data_dir, store.path(MERGED_LAYERS), store.folder, cleaned=cleaned)
     columns = after.columns
     columns.insert(columns.index("duac") + 1, "old_duac")
     return after.join(before, list(PERMIT), "left").select(*columns)
