@@ -55,7 +55,7 @@ def export_density_geojson(
     """Export the density table as GeoJSON Features in a folder per year, and give the points that the files hold."""
     store = Store.open(spark, out_dir).within("city")
     table = DensityTable.prepare(Inputs(spark, data_dir, years=years, layer_dir=layer_dir).measured())
-    features = geojson.to_features(table.measured.density.join(table.points, list(PERMIT)))
+    features = geojson.to_features(table.rows)
     store.replace_years("geojson", features, years, JSON_LINES)
     points = geojson.feature_points(store.read("geojson", features.schema, JSON_LINES))
     return points.select(*PERMIT, "point_no", "lon", "lat", "geocode", "address", "dwellings", "acres", "duac")
