@@ -43,7 +43,9 @@ def load_reports(store: Store, written: DataFrame) -> DataFrame:
     if not folders:
         return store.empty(written.schema)
     reader = store.spark.read.options(**CSV.read_options, basePath=store.path(PROCESSED_TABLE)).schema(written.schema)
-    return reader.csv([store.path(row.folder) for row in folders]).select(*map(quoted, written.columns))
+    loaded = reader.csv([store.path(row.folder) for row in folders]).select(*map(quoted, written.columns))
+    # The scan has a task for every few files, however small. Later steps get tasks by the size of the rows.
+    return loaded.hint("rebalance", "year", "permit_number")
 
 
 def _report_name() -> Column:
