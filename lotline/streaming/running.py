@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.runtime import PARTITIONS_SETTING, is_single_machine, shuffle_partitions, tune
+from lotline.runtime import PARTITIONS_SETTING, is_single_machine, new_folder, shuffle_partitions, tune
 from lotline.sources import files
 from lotline.sources.store import PARQUET, Store
 from lotline.sources.tables import SCHEMAS, read_table, table_path
@@ -67,7 +67,15 @@ def run_available(store: Store, name: str, stream: DataFrame, handle: Callable[[
     Progress and state are kept in the store, so the next run goes on from there. A batch that was cut short is handed
     over again with the same id, which every sink here uses to replace what it had written of it.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+    scratch = Store.open(store.spark, new_folder(store.spark, "stream"))
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        # A stream with state turns adaptive execution off in its session, for all that is built on a batch too. Small
+        # partitions would never be merged nor writes rebalanced, so such a batch is read again in the caller's session.
+        is_adaptive = batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        handle(batch if is_adaptive else scratch.keep("batch", batch), batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(hand_over).trigger(availableNow=True)
     with _state_partitions(store.spark):
         query = writer.option("checkpointLocation", store.path(f"progress/{name}")).start()
     try:

@@ -117,3 +117,15 @@ def test_lines_that_are_delivered_again_count_once(spark, tmp_path):
         stored = permits.stream_city_permits(spark, data_dir, tmp_path)
     assert stored.select("valuation", "n_lines").collect() == [(5, 2)]
     assert spark.read.parquet(f"{tmp_path}/streams/city_permits/rejected").count() == 1
+
+
+def test_work_on_a_batch_with_state_merges_small_partitions(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", city_lines=[city_line(str(n)) for n in range(40)])
+    store, sizes = Store.open(spark, tmp_path), []
+
+    def regroup(batch, _):
+        sizes.append(batch.groupBy("permit_number").count().rdd.glom().map(len).collect())
+
+    counted = running.table_stream(store, data_dir, "city_lines").groupBy("permit_number", "geocode").count()
+    running.run_available(store, "counts", counted, regroup)
+    assert [partitions for partitions in sizes if any(partitions)] == [[40]]
